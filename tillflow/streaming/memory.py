@@ -1,0 +1,104 @@
+"""What a job remembers between micro-batches besides Spark's own state.
+
+All of it lies beside the job's checkpoint and is tagged with the batch that wrote it. A batch reads only what earlier
+batches wrote, so a replay sees exactly what the first attempt saw.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.functions.times import SLOT_SECONDS
+from tillflow.operators.picking import first_per_key
+from tillflow.schemas import LONG, record
+from tillflow.sources.feeds import BatchFeed, batch_name
+from tillflow.sources.tables import Table
+from tillflow.streaming.runs import END_OF_INPUT, Handler, Run, cached
+
+
+class Ledger:
+    """The keys that a job has already let through. It never forgets, since a resend may come at any time.
+
+    The first key column should be one that tends to grow, like an id or a time: a batch then reads only the part of
+    the ledger that its own range of that column overlaps.
+    """
+
+    def __init__(self, run: Run, job: str, keys: StructType):
+        self.keys = keys.names
+        schema = record(keys, batch_id=LONG)
+        self.table = Table(run.spark, run.progress / f"{job}/ledger", schema, sorted_by=self.keys)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those of ``rows``, which have one row per key, whose key no earlier batch recorded."""
+        if self.table.is_empty():
+            return rows
+        leading = F.col(self.keys[0])
+        lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
+        nearby = self.table.read().where((F.col("batch_id") < batch_id) & leading.between(lowest, highest))
+        # Narrowing the ledger to the batch's keys first means that a small batch never makes Spark shuffle it.
+        return rows.join(nearby.join(rows.select(*self.keys), self.keys, "left_semi"), self.keys, "left_anti")
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.append(rows.select(*self.keys, F.lit(batch_id).alias("batch_id")), batch_id)
+
+
+def first_deliveries(run: Run, job: str, handler: Handler, keys: StructType | None = None) -> Handler:
+    """Wrap a handler so that it sees each key, by default ``id``, once: in its lowest-``seq`` row of the first batch.
+
+    Spark's own streaming deduplication keeps an arbitrary row of a batch and sends all copies of a key to one task.
+    """
+    ledger = Ledger(run, job, keys or record(id=LONG))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(ledger.unseen(first_per_key(batch, ledger.keys), batch_id)) as fresh:
+            if fresh.count():
+                run.together(lambda: handler(fresh, batch_id), lambda: ledger.record(fresh, batch_id))
+
+    return handle
+
+
+class Carry:
+    """Rows that each batch hands to the next. What a batch does not hand on is forgotten."""
+
+    def __init__(self, run: Run, job: str, name: str, schema: StructType):
+        self.feed = BatchFeed(run.spark, run.progress / f"{job}/{name}", schema)
+
+    def received(self, batch_id: int) -> DataFrame:
+        # Once a batch has started, the one before it is committed and what that one received is no longer needed.
+        self.feed.folder.discard(batch_name(batch_id - 2))
+        return self.feed.read_batch(batch_id - 1)
+
+    def hand_on(self, rows: DataFrame, batch_id: int) -> None:
+        self.feed.append(rows, batch_id)
+
+
+class Settled(NamedTuple):
+    """The rows whose turn has come, and the epoch second before which nothing more can arrive."""
+
+    rows: DataFrame
+    until: int
+
+
+class SlotGate:
+    """Holds back the rows of arrival slots that are still open.
+
+    The rules that rank rows within a slot then never depend on where one batch ended and the next began. The
+    column ``clock`` shows how far the input has come, and ``due`` is a row's own time; a row without one passes.
+    """
+
+    def __init__(self, run: Run, job: str, schema: StructType, clock: str, due: str):
+        self.held = Carry(run, job, "held", schema)
+        self.lateness = run.lateness
+        self.clock = clock
+        self.due = due
+
+    def settle(self, batch: DataFrame, batch_id: int) -> Settled:
+        rows = batch.unionByName(self.held.received(batch_id))
+        reached = rows.agg(F.coalesce(F.unix_seconds(F.max(self.clock)), F.lit(-END_OF_INPUT))).first()[0]
+        until = (reached - self.lateness) // SLOT_SECONDS * SLOT_SECONDS
+        is_open = (F.unix_seconds(self.due) >= until).eqNullSafe(True)
+        if reached < END_OF_INPUT:
+            self.held.hand_on(rows.where(is_open), batch_id)
+        return Settled(rows.where(~is_open), until)
