@@ -39,20 +39,19 @@ def member_json(path: str, document: str = "document") -> Column:
     return F.nullif(F.to_json(F.try_variant_get(document, f"$[0].{path}", "variant")), F.lit("null"))
 
 
-def convert(text: Column, kind: DataType) -> Column:
-    """A database value's text as the declared type; null if it is not such a value or does not fit."""
-    if kind == schemas.TEXT:
-        return text
-    if kind == schemas.DATE:
-        return F.when(text.rlike(_DATE), text.try_cast("date"))
-    if kind == schemas.TIME:
-        return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-    number = F.when(text.rlike(_NUMBER), text.try_cast("decimal(37,18)"))
+def convert(text: str, kind: DataType) -> Column:
+    """The column ``text``, a database value, as the declared type; null if it is no such value or does not fit."""
+    number = f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal(37,18)), NULL)"
+    whole_number = f"if({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
     if kind == schemas.MONEY:
-        return round_cents(number)
-    if kind == schemas.LONG:
-        return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(number % 1 == 0, number.try_cast("bigint"))
-    raise TypeError(f"No conversion from text to {kind.simpleString()}.")
+        return round_cents(F.expr(number))
+    conversions = {
+        schemas.TEXT: text,
+        schemas.LONG: f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), {whole_number})",
+        schemas.DATE: f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)",
+        schemas.TIME: f"if({text} RLIKE r'{_TIME}', try_cast({text} || 'Z' AS timestamp), NULL)",
+    }
+    return F.expr(conversions[kind])
 
 
 def to_document(columns: Sequence[str]) -> Column:

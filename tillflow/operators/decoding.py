@@ -1,8 +1,5 @@
 """From JSON bodies of unknown quality to typed columns."""
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,11 +20,11 @@ def decode_record(rows: DataFrame, schema: StructType, under: str | None = None)
     ``bad_values``, so one bad field never costs the rest of the record.
     """
     prefix = f"{under}." if under else ""
-    texts = {name: F.col(f"_text_{name}") for name in schema.names}
-    failures = [F.expr(f"int(`_text_{name}` IS NOT NULL AND `{name}` IS NULL)") for name in schema.names]
+    texts = {name: f"_text_{name}" for name in schema.names}
+    failures = " + ".join(f"int({text} IS NOT NULL AND {name} IS NULL)" for name, text in texts.items())
     return (
-        rows.withColumns({f"_text_{name}": member(prefix + name) for name in schema.names})
+        rows.withColumns({text: member(prefix + name) for name, text in texts.items()})
         .withColumns({field.name: convert(texts[field.name], field.dataType) for field in schema})
-        .withColumn("bad_values", functools.reduce(operator.add, failures))
+        .withColumn("bad_values", F.expr(failures))
         .drop(*texts.values())
     )

@@ -31,11 +31,13 @@ def lookup_as_of(
     on: tuple[str, str],
     columns: Mapping[str, Column | str],
     at: str = "arrived_at",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns`` from the highest-``seq`` change of each fact's key that had arrived by the fact's time ``at``.
 
     ``on`` names the key in the facts and in the changes. A fact with a null key or time, or with no such change, is
-    kept with nulls. Changes need not have arrived in ``seq`` order.
+    kept with nulls. Changes need not have arrived in ``seq`` order. They are first counted per key to find long
+    histories, and ``sizes`` may name rows with the same keys that are cheaper to count.
     """
     key, change_key = on
     values = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
@@ -44,7 +46,8 @@ def lookup_as_of(
         F.col("arrived_at").alias("_since"),
         F.struct(F.col("seq").alias("_seq"), *values).alias("_version"),
     )
-    busy = versions.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
+    keys = (changes if sizes is None else sizes).select(F.col(change_key).alias(key)).dropna()
+    busy = keys.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
     if busy.isEmpty():
         found = _by_validity(facts, versions, key, at)
     else:

@@ -42,7 +42,7 @@ def route_changes(events: DataFrame) -> DataFrame:
         key = F.when(named, member(f"data.{schemas.primary_key(table)}")).otherwise(key)
         topic = F.when(named, schemas.change_topic(table)).otherwise(topic)
     addressed = classify_changes(events).withColumns({"topic": topic, "key": key})
-    return addressed.withColumn("key", convert(F.col("key"), schemas.LONG).cast("string")).drop("document")
+    return addressed.withColumn("key", convert("key", schemas.LONG).cast("string")).drop("document")
 
 
 def decode_order_inserts(events: DataFrame) -> DataFrame:

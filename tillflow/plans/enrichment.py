@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.times import utc_day, utc_hour
 from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.plans.dimensions import name_sku_parents
 
 # The columns that a fact gains, and the dimension columns that they come from.
 PROVINCE_COLUMNS = {"province_name": "name", "province_area_code": "area_code", "province_3166_2_code": "iso_3166_2"}
@@ -25,9 +26,12 @@ def enrich_orders_on_arrival(orders: DataFrame, province_changes: DataFrame, use
     return lookup_as_of(located, user_changes, ("user_id", "id"), USER_COLUMNS)
 
 
-def enrich_lines_on_arrival(lines: DataFrame, named_sku_changes: DataFrame) -> DataFrame:
+def enrich_lines_on_arrival(
+    lines: DataFrame, sku_changes: DataFrame, parent_changes: Mapping[str, DataFrame]
+) -> DataFrame:
     """Add family, brand and category from the version of the SKU that was known when each line arrived."""
-    return lookup_as_of(lines, named_sku_changes, ("sku_id", "id"), SKU_COLUMNS)
+    named = name_sku_parents(sku_changes, parent_changes)
+    return lookup_as_of(lines, named, ("sku_id", "id"), SKU_COLUMNS, sizes=sku_changes)
 
 
 def with_current(facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:

@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# A JSON object that repeats a member name is still well formed; the last value counts.
-DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+DEFAULTS = {
+    # A JSON object that repeats a member name is still well formed; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Micro-batches are cached for seconds, and compressing them costs more than all their reads.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 # On a cluster, join and window state outgrows the heap, and uploading only its changes keeps batches short.
 CLUSTER_DEFAULTS = {

@@ -14,6 +14,8 @@ from tillflow.session import apply_defaults
 from tillflow.sources.feeds import Feed, ParquetFeed, no_rows
 from tillflow.sources.topics import Broker, ChangeFeed, FolderBroker, KafkaBroker
 
+RAW_FEEDS = ("log_request", "cdc_event")
+
 
 class Shop:
     """Named input feeds with the schemas of ``schemas.INPUTS``. An input without a feed reads as empty."""
@@ -45,7 +47,7 @@ class Shop:
     @classmethod
     def on(cls, spark: SparkSession, broker: Broker) -> "Shop":
         """The inputs as topics: the two raw feeds under their own names, and the routed database changes."""
-        raw = {name: broker.topic(name) for name in ("log_request", "cdc_event")}
+        raw = {name: broker.topic(name) for name in RAW_FEEDS}
         return cls(spark, raw | {table: ChangeFeed(broker, table) for table in schemas.CAPTURED_TABLES})
 
     def only(self, names: Collection[str]) -> "Shop":
@@ -53,17 +55,19 @@ class Shop:
         return Shop(self.spark, {name: self.feeds[name] for name in names})
 
     def stream(self, name: str) -> DataFrame:
-        return self.feeds[name].stream()
+        return self._ready_to_parse(name, self.feeds[name].stream())
 
     def log_stream(self) -> DataFrame:
         return logs.flatten_logs(self.stream("app_log"))
 
     def table(self, name: str) -> DataFrame:
         """Everything that an input has delivered so far."""
-        return self.feeds[name].read() if name in self.feeds else no_rows(self.spark, schemas.INPUTS[name])
+        if name not in self.feeds:
+            return no_rows(self.spark, schemas.INPUTS[name])
+        return self._ready_to_parse(name, self.feeds[name].read())
 
     def changes_for(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """The changes so far of those rows of a dimension that the column ``key`` of ``rows`` points to."""
+        """The changes so far of at least those rows of a dimension that the column ``key`` of ``rows`` points to."""
         if table not in self.feeds:
             return self.table(table)
         return self.feeds[table].read_keys(rows.select(F.col(key).alias(schemas.primary_key(table))).distinct())
@@ -121,6 +125,9 @@ class Shop:
         lines = enrichment.with_sku(self.shares(orders), self.named_skus(), *schemas.SKU_LINEAGE.names)
         return enrichment.wide_lines(lines)
 
+    def _ready_to_parse(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.feeds[name].spread(rows) if name in RAW_FEEDS else rows
+
 
 # Where a query finds its inputs: anything that ``Shop.at`` understands, or a shop that is already set up.
 Location = str | Shop

@@ -1,5 +1,6 @@
 """Feeds: sequences of rows that can be followed as a stream or read whole as a table."""
 
+import math
 import posixpath
 from abc import ABC, abstractmethod
 
@@ -9,6 +10,11 @@ from pyspark.sql.types import StructType
 from tillflow.schemas import record
 from tillflow.sources.folders import Folder
 
+# A feed below this size is read whole sooner than it is narrowed to some keys.
+NARROWING_BYTES = 4 << 20
+# A feed with less than this per core may be too few files or row groups to keep every core busy.
+SPLIT_BYTES = 2 << 20
+
 
 class Feed(ABC):
     """Rows with a declared schema."""
@@ -22,8 +28,17 @@ class Feed(ABC):
         """All rows received so far. Each call looks afresh."""
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows received so far whose primary key is in the single column of ``keys``."""
-        return self.read().join(keys, keys.columns, "left_semi")
+        """At least the rows received so far whose primary key is in the single column of ``keys``."""
+        return self.read() if self.size() < NARROWING_BYTES else self.read().join(keys, keys.columns, "left_semi")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """This feed's ``rows`` on all cores, for work that is heavy per row. A large feed is never shuffled."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self.size() < cores * SPLIT_BYTES else rows
+
+    def size(self) -> float:
+        """The bytes received so far; infinite if that is not known."""
+        return math.inf
 
 
 class ParquetFeed(Feed):
@@ -31,7 +46,7 @@ class ParquetFeed(Feed):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.files_per_batch = files_per_batch
 
@@ -40,11 +55,14 @@ class ParquetFeed(Feed):
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spelled as a pattern, the path may be a single file, or a folder that does not exist yet.
-        parent, name = posixpath.split(self.path)
+        parent, name = posixpath.split(self.folder.path)
         return reader.parquet(posixpath.join(parent, "{" + name + "}"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
+
+    def size(self) -> float:
+        return self.folder.size()
 
 
 class BatchFeed(ParquetFeed):
@@ -52,7 +70,6 @@ class BatchFeed(ParquetFeed):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, record(schema))
-        self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
         return super().read() if self.folder.exists() else no_rows(self.spark, self.schema)

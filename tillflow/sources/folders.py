@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
         self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._resolve("")).getLength() if self.exists() else 0
+
     def glob(self, pattern: str) -> list[str]:
         """Relative names of the entries that match ``pattern``."""
         depth = pattern.count("/") + 1
@@ -85,5 +89,13 @@ class Folder:
         finally:
             self.discard(draft)
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _fs(self):
+        return self._resolve("").getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def _resolve(self, name: str):
         return self._hadoop_path(self / name)

@@ -2,6 +2,7 @@
 
 import functools
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +10,15 @@ from tillflow.session import is_single_process
 from tillflow.sources.folders import Folder
 
 _roots: dict[str, Folder] = {}
+_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new location below the folder that ``spark.checkpoint.dir`` names."""
-    path = _shared_path(spark)
-    if path not in _roots:
-        _roots[path] = Folder(spark, path)
-    return _roots[path] / _roots[path].reserve(f"tillflow-{label}")
+    with _lock:
+        path = _shared_path(spark)
+        root = _roots.setdefault(path, Folder(spark, path))
+    return root / root.reserve(f"tillflow-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

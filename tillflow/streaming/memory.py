@@ -14,6 +14,7 @@ from tillflow.functions.times import SLOT_SECONDS
 from tillflow.operators.picking import first_per_key
 from tillflow.schemas import LONG, record
 from tillflow.sources.feeds import BatchFeed, batch_name
+from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table
 from tillflow.streaming.runs import END_OF_INPUT, Handler, Run, cached
 
@@ -86,10 +87,12 @@ class SlotGate:
 
     The rules that rank rows within a slot then never depend on where one batch ended and the next began. The
     column ``clock`` shows how far the input has come, and ``due`` is a row's own time; a row without one passes.
+    After the end of the input the gate stays open.
     """
 
     def __init__(self, run: Run, job: str, schema: StructType, clock: str, due: str):
         self.held = Carry(run, job, "held", schema)
+        self.opened = Folder(run.spark, run.progress / f"{job}/gate_opened")
         self.lateness = run.lateness
         self.clock = clock
         self.due = due
@@ -97,8 +100,11 @@ class SlotGate:
     def settle(self, batch: DataFrame, batch_id: int) -> Settled:
         rows = batch.unionByName(self.held.received(batch_id))
         reached = rows.agg(F.coalesce(F.unix_seconds(F.max(self.clock)), F.lit(-END_OF_INPUT))).first()[0]
-        until = (reached - self.lateness) // SLOT_SECONDS * SLOT_SECONDS
+        if reached >= END_OF_INPUT:
+            self.opened.make()
+        has_ended = self.opened.exists()
+        until = ((END_OF_INPUT if has_ended else reached) - self.lateness) // SLOT_SECONDS * SLOT_SECONDS
         is_open = (F.unix_seconds(self.due) >= until).eqNullSafe(True)
-        if reached < END_OF_INPUT:
+        if not has_ended:
             self.held.hand_on(rows.where(is_open), batch_id)
         return Settled(rows.where(~is_open), until)

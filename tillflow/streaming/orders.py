@@ -14,7 +14,7 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key, latest_per_key
 from tillflow.operators.spans import with_session_start
 from tillflow.plans import enrichment, first_orders
-from tillflow.plans.dimensions import label_users, name_sku_parents
+from tillflow.plans.dimensions import label_users
 from tillflow.plans.facts import LINE_NEEDS, ORDER_NEEDS, missing_field
 from tillflow.schemas import DATE, LONG, MONEY, TEXT, TIME, record
 from tillflow.shop import Shop
@@ -77,9 +77,9 @@ def enrich_lines(run: Run, shop: Shop) -> None:
     job = "line_enrichment"
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        with cached(shop.changes_for("sku_info", lines, "sku_id")) as skus:
-            enriched = enrichment.enrich_lines_on_arrival(lines, name_sku_parents(skus, shop.parent_changes(skus)))
-            run.broker.publish(to_messages(enriched, LINE_TOPIC, schemas.ENRICHED_LINE, key="id"), batch_id)
+        skus = shop.changes_for("sku_info", lines, "sku_id")
+        enriched = enrichment.enrich_lines_on_arrival(lines, skus, shop.parent_changes(skus))
+        run.broker.publish(to_messages(enriched, LINE_TOPIC, schemas.ENRICHED_LINE, key="id"), batch_id)
 
     run.start(job, shop.stream("order_detail"), first_deliveries(run, job, publish), reject=missing_field(LINE_NEEDS))
 

@@ -1,6 +1,7 @@
 """A run of one or more streaming jobs: where they write, where they save progress and when they stop."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ Handler = Callable[[DataFrame, int], None]
 END_OF_INPUT = 253_370_764_800
 
 log = logging.getLogger(__name__)
+# A job copies the session's settings when it starts, so no two may start at once.
+_starting = threading.Lock()
 
 
 class Run:
@@ -90,13 +93,14 @@ class Run:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The union moves the batch into the caller's session. A stateful stream's own session has adaptive
-            # execution switched off, and with it the splitting of hot keys.
-            with cached(no_rows(self.spark, batch.schema).union(batch)) as rows:
+            # execution switched off, and with it the splitting of hot keys. The alias keeps a later union from
+            # being flattened into this one, which would bypass the cache and run the stateful operators again.
+            with cached(no_rows(self.spark, batch.schema).union(batch).alias("batch")) as rows:
                 handler(rows, batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", on_idle):
+        with _starting, setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", on_idle):
             self._running[job] = writer.start(checkpointLocation=self.progress / f"{job}/checkpoint")
 
     def catch_up(self) -> None:
