@@ -114,12 +114,11 @@ class AwkwardShop:
                 "category3_id": self._key(4),
             },
         }
-        return {
-            table: self._with_resends(
-                [{"arrived_at": at(self._moment()), "change_type": self._pick(*CHANGE_TYPES)} | make() for _ in range(50)]
-            )
-            for table, make in makers.items()
-        }
+        changes = {table: [self._change() | make() for _ in range(50)] for table, make in makers.items()}
+        return {table: self._with_resends(rows) for table, rows in changes.items()}
+
+    def _change(self) -> dict:
+        return {"arrived_at": at(self._moment()), "change_type": self._pick(*CHANGE_TYPES)}
 
     def _log(self) -> dict:
         common = {
@@ -129,7 +128,8 @@ class AwkwardShop:
             "ch": self._pick("web", "Web", ""),
             "vc": self._pick("v1", "v2"),
         }
-        ts = self._pick(*[clock(self._moment() + shift) for shift in (0, 0, 0, 1800, 1800.001)], self._pick(-1, 0, 2**62))
+        readings = [clock(self._moment() + shift) for shift in (0, 0, 0, 1800, 1800.001)]
+        ts = self._pick(*readings, self._pick(-1, 0, 2**62))
         start = self._pick("{}", '{"entry":"icon"}', "")
         return {"arrived_at": at(self._moment()), "common": self._pick(common), "start_json": start, "ts": ts}
 

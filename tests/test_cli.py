@@ -33,7 +33,8 @@ def test_wide_job_also_previews_and_feeds_a_database(spark, inbox, capsys):
     inbox.deliver("order_info", order(1, original=40))
     inbox.deliver("order_detail", line(1, 1, sku_name="red kettle"))
     database, places = Database.at(spark, None), ["--output", inbox.output, "--progress", inbox.progress]
-    command(spark, "order_wide_buffer_job", "--input", inbox.path, *places, "--final", "--preview", "--url", database.url)
+    sinks = ["--preview", "--url", database.url]
+    command(spark, "order_wide_buffer_job", "--input", inbox.path, *places, "--final", *sinks)
 
     assert "red kettle" in capsys.readouterr().out
     assert rows_of(database.query("SELECT * FROM order_wide"), "final_detail_amount") == [(money(100),)]

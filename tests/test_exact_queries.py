@@ -65,6 +65,6 @@ def test_change_feed_gives_the_brand_revenue_of_the_tables_it_carries(spark, fol
         selection = f"SELECT seq, arrived_at, change_type, {columns} FROM routed WHERE table_name = '{table}'"
         connection.execute(f"CREATE OR REPLACE VIEW {table} AS {selection}")
     increments = equivalents.equivalent_sql("trademark_stat_job")
-    expected = connection.sql(f"SELECT stat_date, tm_id, tm_name, sum(amount) AS amount FROM ({increments}) GROUP BY ALL")
+    expected = connection.sql(increments).aggregate("stat_date, tm_id, tm_name, sum(amount) AS amount")
 
     assert_same_rows(live_orders.cdc_to_brand_revenue(spark, folder), expected.to_arrow_table())

@@ -53,9 +53,13 @@ def test_gross_that_does_not_fit_is_null(spark):
 
 def test_days_hours_and_slots_are_utc_on_both_sides_of_the_epoch(spark):
     before_epoch = datetime.datetime(1969, 12, 31, 23, 59, 59, 999_999, datetime.UTC)
-    parts = F.concat_ws(" ", times.utc_day("t"), times.utc_hour("t"), times.utc_minute("t"), F.pmod(times.slot("t"), 12))
-    cases = {at(43_199.999): "2024-01-15 23 59 11", at(43_200): "2024-01-16 00 00 0", before_epoch: "1969-12-31 23 59 11"}
-    check(spark, "t timestamp", cases, parts)
+    parts = [times.utc_day("t"), times.utc_hour("t"), times.utc_minute("t"), F.pmod(times.slot("t"), 12)]
+    cases = {
+        at(43_199.999): "2024-01-15 23 59 11",
+        at(43_200): "2024-01-16 00 00 0",
+        before_epoch: "1969-12-31 23 59 11",
+    }
+    check(spark, "t timestamp", cases, F.concat_ws(" ", *parts))
 
 
 @pytest.mark.parametrize("day", ["yesterday", "2024-02-30", "20240115", "2024-01-15 10:00", ""])
@@ -77,20 +81,23 @@ def test_only_an_exact_code_is_male(spark):
 
 def test_tokens_are_whole_runs_of_letters_and_digits(spark):
     cases = {"Red Sea": 1, "KETTLE_red red": 2, "😀red": 1, "hundred": 0, "red2": 0, "réd": 0, "red色": 0, None: None}
+    cases |= {"red\N{COMBINING ACUTE ACCENT}": 0, "\N{HEAVY BLACK HEART}\N{VARIATION SELECTOR-16}red": 1}
     check(spark, "name string", cases, text.matching_tokens("name", "Red, kettle; red"))
 
 
 def test_only_one_whole_object_is_well_formed(spark):
     # The broken bodies are made up for the test.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},2', '{"a":1}]', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":', "[{}]", "4", ""]
-    cases = dict.fromkeys([*broken, None], False) | dict.fromkeys(["{}", ' \n{"a":[1]}\t', '{"a":1,"a":2}'], True)
+    trailing = ['{"a":1} x', '{"a":1}{}', '{"a":1},2', '{"a":1}]']
+    broken = ['{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":', "[{}]", "4", "", None]
+    cases = dict.fromkeys(trailing + broken, False) | dict.fromkeys(["{}", ' \n{"a":[1]}\t', '{"a":1,"a":2}'], True)
     check(spark, "body string", cases, documents.parse_object(F.col("body")).isNotNull())
 
 
 @pytest.mark.parametrize(
     ("kind", "cases"),
     [
-        (schemas.LONG, {"12": 12, "-12.0": -12, "1e3": 1000, "12.5": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}),
+        (schemas.LONG, {"12": 12, "-12.0": -12, "1e3": 1000, "12.5": None}),
+        (schemas.LONG, {str(2**63 - 1): 2**63 - 1, str(2**63): None}),
         (schemas.MONEY, {"-0.125": money(-0.12), "9999999999999999.99": Decimal("9999999999999999.99"), "1e16": None}),
         (schemas.TIME, {"2024-01-15 12:00:00": NOON, "2024-02-30 00:00:00": None, "2024-01-15": None}),
         (schemas.DATE, {"2024-01-15": NOON.date(), "0000-00-00": None, "2024-1-5": None}),

@@ -1,12 +1,11 @@
-"""Results do not change when every key is treated as hot and every feed as large."""
+"""Results do not change when a key with a handful of rows counts as hot and every feed as large."""
 
 import pytest
 
 from tests.awkward import AwkwardShop
 from tests.support import Inbox, assert_equals_its_sql
 from tillflow.cli import all_queries
-from tillflow.operators import joins
-from tillflow.operators.running import OrderedGroups
+from tillflow.operators import joins, skew
 from tillflow.sources import feeds
 
 QUERIES = [
@@ -19,13 +18,15 @@ QUERIES = [
     "sku_version_history",
     "channel_revenue_attribution",
     "buyer_rfm_scores",
+    "brand_revenue_correction",
+    "topic_delivery_audit",
 ]
 
 
 @pytest.fixture(scope="module")
 def awkward(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(OrderedGroups, "sized_by", lambda rows, keys, order: OrderedGroups(keys, order, split=True))
+        patch.setattr(skew, "hot_limit", lambda rows, partitions: 3)
         patch.setattr(joins, "SHORT_HISTORY", 3)
         patch.setattr(feeds, "NARROWING_BYTES", 0)
         yield AwkwardShop(seed=3, in_order=False).deliver(Inbox(spark, tmp_path_factory.mktemp("hot")))

@@ -29,7 +29,8 @@ def area_under_curve(scores, outcomes) -> float:
             predictions.repeat_purchase_model,
             "repeat_purchase_quality",
             1,
-            """SELECT user_id, count(*) FILTER (dt < '2024-01-24') AS n, bool_or(dt BETWEEN '2024-01-24' AND '2024-01-30')
+            """SELECT user_id, count(*) FILTER (dt < '2024-01-24') AS n,
+                      bool_or(dt BETWEEN '2024-01-24' AND '2024-01-30')
                FROM placed_orders WHERE user_id IS NOT NULL GROUP BY user_id HAVING n > 0""",
         ),
         (
@@ -110,7 +111,11 @@ LEARNERS = {
     "repeat_purchase": (propensity.repeat_purchase, lambda shop: shop.orders, ["user_id", "score"]),
     "churn": (propensity.device_churn, lambda shop: shop.launches, ["mid", "score"]),
     "recommendations": (recommendations.recommend, lambda shop: facts.pair(shop.orders, shop.lines), []),
-    "forecast": (forecast.forecast_week, lambda shop: activity.devices_by_hour(shop.launches), ["dt", "hr", "forecast"]),
+    "forecast": (
+        forecast.forecast_week,
+        lambda shop: activity.devices_by_hour(shop.launches),
+        ["dt", "hr", "forecast"],
+    ),
 }
 
 
@@ -131,7 +136,8 @@ def test_discount_abuse_on_first_orders_ranks_highest(spark, inbox):
         return order(number, placed=number * DAY, paid=40 - benefit, original=40, user_id=user, **amounts)
 
     abusers = [900, 901, 902, 903]
-    inbox.deliver("order_info", *[purchase(n, n % 50, n % 3 * 4) for n in range(300)], *[purchase(n, n, 38) for n in abusers])
+    inbox.deliver("order_info", *[purchase(n, n % 50, n % 3 * 4) for n in range(300)])
+    inbox.deliver("order_info", *[purchase(n, n, 38) for n in abusers])
     inbox.deliver("order_detail", *[line(n, n) for n in [*range(300), *abusers]])
     inbox.deliver("app_log", *[app_log(f"own_{n}", 0, uid=str(n)) for n in range(50)])
     inbox.deliver("app_log", *[app_log("farm", 0, uid=str(n)) for n in abusers])

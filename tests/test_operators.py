@@ -8,17 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
-from tillflow.operators import baskets, joins
+from tillflow.operators import baskets, joins, skew
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.picking import sorted_page
 from tillflow.operators.running import OrderedGroups, ranked
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_running_aggregates(spark, split):
+@pytest.mark.parametrize("hot", [None, "key = 5", "true"])
+def test_running_aggregates(spark, hot):
     rng = random.Random(3)
-    rows = [(rng.choice([5, 5, rng.randint(1, 9)]), step, rng.choice([None, rng.randint(-9, 9)])) for step in range(300)]
-    groups = OrderedGroups(["key"], ["step"], split)
+    keys = [rng.choice([5, 5, rng.randint(1, 9)]) for _ in range(300)]
+    rows = [(key, step, rng.choice([None, rng.randint(-9, 9)])) for step, key in enumerate(keys)]
+    groups = OrderedGroups("key", ["step"], hot and F.expr(hot))
     arranged = groups.arrange(frame(spark, "key int, step int, value int", rows))
     scanned = groups.after(groups.before(arranged, total=(F.sum, "value"), top=(F.max, "value")), low=(F.min, "value"))
 
@@ -102,11 +103,12 @@ class TestBaskets:
         expected = {item: partners[item] for item in itertools.chain(*contents)}
         assert dict(rows_of(subject.neighbour_counts())) == expected
 
-    def test_page_rank(self, subject, shared):
+    @pytest.mark.parametrize("hot_limit", [20, 1000])
+    def test_page_rank(self, subject, shared, monkeypatch, hot_limit):
+        monkeypatch.setattr(skew, "hot_limit", lambda rows, partitions: hot_limit)
         strength = Counter(a for a, _ in shared.elements())
         scores = dict.fromkeys(strength, 1 / len(strength))
         for _ in range(5):
-            scores = {
-                b: 0.15 / len(scores) + 0.85 * sum(scores[a] * shared[a, b] / strength[a] for a in scores) for b in scores
-            }
+            inflow = {b: sum(scores[a] * shared[a, b] / strength[a] for a in scores) for b in scores}
+            scores = {item: 0.15 / len(scores) + 0.85 * inflow[item] for item in scores}
         assert dict(rows_of(subject.page_rank(5, 0.85))) == pytest.approx(scores, rel=1e-12)

@@ -85,7 +85,8 @@ def test_first_order_flag_survives_a_replay_and_ignores_an_older_latecomer(spark
     inbox.deliver("order_info", order(3, arrives=1, placed=0))
     live_orders.order_job(spark, inbox.path, inbox.run())
     inbox.deliver("order_info", order(4, arrives=2, placed=-1), order(5, arrives=60))
-    assert rows_of(live_orders.order_job(spark, inbox.path, inbox.run()), "id", "if_first_order") == [(3, "0"), (4, "1")]
+    published = live_orders.order_job(spark, inbox.path, inbox.run())
+    assert rows_of(published, "id", "if_first_order") == [(3, "0"), (4, "1")]
 
     inbox.forget_last_commits()
     inbox.deliver("order_info", order(1, arrives=70, placed=-500), order(None), order(6, create_time=None))
@@ -121,7 +122,8 @@ def test_revenue_counts_once_on_a_broker_that_delivers_twice(spark, inbox):
     inbox.deliver("order_info", order(1))
     inbox.deliver("order_detail", line(1, 1), line(2, 1), line(3, 1, arrives=6))
     run = inbox.run(final=True, broker=Stuttering(spark, f"{inbox.output}/topics"))
-    assert rows_of(live_orders.trademark_stat_job(spark, inbox.path, run), "amount") == [(money(33.34),), (money(66.66),)]
+    increments = live_orders.trademark_stat_job(spark, inbox.path, run)
+    assert rows_of(increments, "amount") == [(money(33.34),), (money(66.66),)]
 
 
 def test_second_redelivery_without_new_input_delivers_nothing(spark, inbox):

@@ -128,7 +128,8 @@ def test_older_change_does_not_revive_a_deleted_user(spark, inbox):
 
 
 @pytest.mark.parametrize(
-    "name", ["order_wide_backfill", "user_purchase_state", "user_merge_with_deletes", "sku_version_history", "log_decode"]
+    "name",
+    ["order_wide_backfill", "user_purchase_state", "user_merge_with_deletes", "sku_version_history", "log_decode"],
 )
 def test_rerun_changes_nothing(side_by_side, small, tmp_path_factory, name):
     def check(spark, name):

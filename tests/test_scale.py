@@ -24,7 +24,7 @@ def cluster(spark):
 
 
 def with_hot_third(session):
-    return session.range(0, 120_000, 1, 8).selectExpr("xxhash64(id) AS step", "if(id % 3 = 0, 0, id % 5000) AS key")
+    return session.range(0, 360_000, 1, 8).selectExpr("xxhash64(id) AS step", "if(id % 3 = 0, 0, id % 5000) AS key")
 
 
 def test_lookup_splits_a_hot_key_even_against_an_aggregate(cluster):
@@ -35,9 +35,9 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(cluster):
 
 def test_hot_group_is_detected_and_cut_into_even_ranges(cluster):
     rows = with_hot_third(cluster)
-    assert not OrderedGroups.sized_by(rows.where("key > 0"), ["key"], ["step"]).split
-    ranges = OrderedGroups.sized_by(rows, ["key"], ["step"]).arrange(rows).drop("step")
-    assert ranges.groupBy(*ranges.columns).count().agg(F.max("count")).first()[0] < 120_000 / 16
+    assert OrderedGroups.sized_by(rows.where("key > 0"), "key", ["step"]).hot is None
+    ranges = OrderedGroups.sized_by(rows, "key", ["step"]).arrange(rows).drop("step")
+    assert ranges.groupBy(*ranges.columns).count().agg(F.max("count")).first()[0] < 360_000 / 16
 
 
 def test_giant_basket_is_not_expanded_into_pairs(spark):

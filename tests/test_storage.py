@@ -127,8 +127,8 @@ def test_kafka_records_carry_position_and_change_type(spark):
     received = sent.withColumns({"partition": F.lit(2), "offset": F.lit(1).cast("long"), "timestamp": F.lit(at(9))})
     assert rows_of(topics.from_kafka_records(received)) == [message]
 
-    foreign = received.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert rows_of(topics.from_kafka_records(foreign), "seq", "arrived_at") == [(topics.MAX_KAFKA_PARTITIONS + 2, at(9))]
+    foreign = topics.from_kafka_records(received.withColumn("headers", F.when(F.lit(False), F.col("headers"))))
+    assert rows_of(foreign, "seq", "arrived_at") == [(topics.MAX_KAFKA_PARTITIONS + 2, at(9))]
 
 
 def test_kafka_subscription_takes_a_group_and_start_offsets(spark):

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"[\p{L}\p{N}]+"
+# Letters and digits, and the combining accents that may follow them.
+_TOKEN = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"
 
 
 def tokens(text: Column | str) -> Column:
@@ -14,9 +15,3 @@ def tokens(text: Column | str) -> Column:
 def matching_tokens(text: Column | str, search: str) -> Column:
     """How many distinct tokens of ``search`` a text has; null for a null text."""
     return F.array_size(F.array_intersect(tokens(F.lit(search)), tokens(text)))
-
-
-def is_filled(text: Column | str) -> Column:
-    """Whether a text is neither null nor empty. Never null itself."""
-    text = F.col(text) if isinstance(text, str) else text
-    return text.isNotNull() & (text != "")

@@ -1,20 +1,31 @@
 """Unusual orders, by a histogram-based outlier score (Goldstein and Dengel, 2012).
 
-Each trait of an order falls in a band, and the model is how common each band is. An order's score is the sum of the
+Each trait of an order falls in a band, and the model is how common each band is. An order's score adds up the
 surprise, in bits, of its bands, so that every score can be explained by the trait that contributed most.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import gross, total
-from tillflow.functions.text import is_filled
+from tillflow.functions.nulls import is_filled
 from tillflow.models.learned import Learned
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import ranked
 from tillflow.plans.facts import order_side
 from tillflow.sources.scratch import materialize
 
+# Traits that move together. Only the most surprising of each group counts, or big orders would fill the ranking.
+RELATED_TRAITS = (
+    ("payment", "basket_lines", "largest_quantity"),
+    ("lines_against_total", "paid_against_due"),
+    ("discount",),
+    ("buyer_orders_that_day",),
+    ("accounts_on_device",),
+)
+
 
 def score_orders(flagged_orders: DataFrame, lines: DataFrame, logs: DataFrame) -> Learned:
     """Rank all orders by ``score``, most unusual first. The summary is the model: each band's orders and surprise."""
@@ -23,21 +34,30 @@ def score_orders(flagged_orders: DataFrame, lines: DataFrame, logs: DataFrame) -
     identity = ["order_id", "user_id", "dt", "if_first_order", "final_total_amount", "benefit_reduce_amount"]
     orders = materialize(described.select(*identity, *traits), "order-traits")
 
-    bands = orders.unpivot(identity, list(traits), "trait", "band")
-    commonest = F.max("orders").over(Window.partitionBy("trait"))
-    histogram = bands.groupBy("trait", "band").agg(F.count("*").alias("orders"))
-    model = materialize(histogram.withColumn("surprise", F.log2(commonest / F.col("orders"))), "order-bands")
+    histogram = orders.unpivot([], list(traits), "trait", "band").groupBy("trait", "band").count()
+    surprise = F.log2(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
+    model = materialize(histogram.withColumn("surprise", surprise).withColumnRenamed("count", "orders"), "order-bands")
 
-    reason = F.max_by(F.concat_ws(": ", "trait", "band"), F.struct("surprise", "trait"))
+    bits = [F.greatest(F.lit(0), *[f"{trait}_bits" for trait in related]) for related in RELATED_TRAITS]
+    reasons = [F.when(F.expr(f"{trait}_bits = most"), F.concat(F.lit(f"{trait}: "), trait)) for trait in traits]
     scored = (
-        bands.join(model, ["trait", "band"])
-        .groupBy(*identity)
-        .agg(F.round(F.sum("surprise"), 6).alias("score"), reason.alias("main_reason"))
+        _with_surprises(orders, model, traits)
+        .withColumn("most", F.greatest(*bits))
+        .withColumns({"score": F.round(sum(bits), 6), "main_reason": F.coalesce(*reasons)})
+        .select(*identity, "score", "main_reason")
     )
     placed = ranked(scored.withColumn("normality", -F.col("score")), ["normality", "order_id"])
     return Learned(placed.select("place", *identity, "score", "main_reason"), model)
 
 
+def _with_surprises(orders: DataFrame, model: DataFrame, traits: Iterable[str]) -> DataFrame:
+    """Add ``<trait>_bits`` for each trait. No trait has more than about 130 bands, so each is broadcast."""
+    for trait in traits:
+        bands = model.where(F.col("trait") == trait).selectExpr(f"band AS {trait}", f"surprise AS {trait}_bits")
+        orders = orders.join(F.broadcast(bands), trait)
+    return orders
+
+
 def _describe(flagged_orders: DataFrame, lines: DataFrame, logs: DataFrame) -> DataFrame:
     """Orders with what their lines, their buyer's other orders and their buyer's devices say about them."""
     baskets = lines.groupBy("order_id").agg(

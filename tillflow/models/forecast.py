@@ -27,7 +27,8 @@ def forecast_week(hourly: DataFrame, first_day: datetime.date) -> Learned:
     )
     counts = materialize(placed, "hourly-devices")
     history = counts.where(F.col("week") < 0)
-    observed = counts.groupBy("weekday", "hr").pivot("week", [-1, 0]).sum("value").toDF("weekday", "hr", "naive", "actual")
+    last_two_weeks = counts.groupBy("weekday", "hr").pivot("week", [-1, 0]).sum("value")
+    observed = last_two_weeks.toDF("weekday", "hr", "naive", "actual")
 
     hours = hourly.sparkSession.range(7 * 24).select(
         F.floor(F.col("id") / 24).cast("int").alias("weekday"), two_digits(F.col("id") % 24).alias("hr")

@@ -70,7 +70,8 @@ def _learn(examples: Callable[[datetime.date], DataFrame], cut: datetime.date, l
     rows, positives = _outcome_counts(held_out)
 
     def area_under_curve(column: str) -> Column:
-        area = BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(held_out) if 0 < positives < rows else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column)
+        area = evaluator.evaluate(held_out) if 0 < positives < rows else None
         return F.lit(area).cast("double").alias(f"{column}_auc")
 
     counts = [F.lit(rows).alias("rows"), F.lit(positives).alias(label)]
@@ -84,7 +85,8 @@ def _score(training: DataFrame, subjects: DataFrame) -> DataFrame:
     if not 0 < positives < rows:
         return subjects.withColumn("score", F.lit((positives + 1) / (rows + 2)))
     as_vector = array_to_vector(F.col("features"))
-    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5).fit(distinct.withColumn("features", as_vector))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5)
+    model = regression.fit(distinct.withColumn("features", as_vector))
     predicted = model.transform(subjects.withColumn("features", as_vector))
     return predicted.select(*subjects.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
 

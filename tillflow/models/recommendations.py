@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.nulls import all_present
 from tillflow.models.learned import Learned
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import top_per_key
@@ -30,7 +31,7 @@ def recommend(pairs: DataFrame, cut: datetime.date, count: int = 10) -> Learned:
 
     The summary says for how many of them a later order held a recommended SKU.
     """
-    bought = pairs.dropna(subset=["user_id", "sku_id"])
+    bought = pairs.where(all_present("user_id", "sku_id"))
     earlier = bought.where(F.col("dt") < cut).groupBy("user_id", "sku_id").agg(F.min("create_time").alias("bought_at"))
     sizes = earlier.groupBy("user_id").agg(F.count("*").alias("owned"))
     history = materialize(lookup(earlier, sizes, "user_id", "inner"), "purchases")

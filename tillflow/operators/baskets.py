@@ -7,22 +7,26 @@ its items, so it costs as much as its size and not the square of it.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.nulls import all_present
 from tillflow.operators.joins import lookup
+from tillflow.operators.skew import find_hot_keys
 from tillflow.session import shuffle_partitions
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import cached, materialize
 
 BLOCK_ITEMS = 64
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many items, their scores of 16 bytes each are broadcast.
+MAX_BROADCAST_ITEMS = 2_000_000
 
 
 class Baskets:
     """The distinct non-null items of each basket."""
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+        members = rows.where(all_present(basket, item)).select(basket, item).toDF("basket", "item").distinct()
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         self.members = materialize(lookup(members, sizes, "basket", "inner"), "baskets")
 
@@ -78,37 +82,51 @@ class Baskets:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank ``score`` of each ``item`` that has a neighbour, a link weighing as many baskets as it has.
 
-        Links are never built. Each item pays into its baskets and draws the total of each. To take back what it
-        drew from itself, it also has a private basket that it draws from negatively, once per real basket.
+        Links are never built. Each item pays into each of its baskets, and draws from it what the others paid in.
+        Memberships stay laid out by basket, so while the scores are small enough to broadcast they never move.
         """
         linked = self.items.where(F.col("links") > 0)
-        even_score = 1 / max(linked.count(), 1)
-        shared = lookup(self.members, linked, "item", "inner").selectExpr(
-            "item", "links", "named_struct('id', basket, 'private', false) AS pool", "1 AS draws"
-        )
-        private = linked.selectExpr(
-            "item", "links", "named_struct('id', item, 'private', true) AS pool", "-baskets AS draws"
-        )
-        stakes = materialize(shared.unionByName(private), "stakes")
-
-        scores = linked.select("item", F.lit(even_score).alias("score"))
-        paid_in = F.sum(F.col("score") / F.col("links")).alias("paid_in")
-        drawn = ((1 - damping) * even_score + damping * F.sum(F.col("draws") * F.col("paid_in"))).alias("score")
-        for iteration in range(1, iterations + 1):
-            pools = lookup(stakes, scores, "item", "inner").groupBy("pool").agg(paid_in)
-            scores = lookup(stakes, pools, "pool", "inner").groupBy("item").agg(drawn)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores, "scores")
-        return scores
+        item_count = linked.count()
+        even_score = 1 / max(item_count, 1)
+        scores = linked.select("item", "links", F.lit(even_score).alias("score"))
+        next_score = (1 - damping) * even_score + damping * F.sum(F.col("paid_in") - F.col("paid"))
+        totals = [F.sum(F.col("size") - 1).alias("links"), next_score.alias("score")]
+
+        shared = self.members.where(F.col("size") > 1)
+        hot = find_hot_keys(shared, "basket")
+        part = F.lit(0) if hot is None else F.when(hot, F.pmod(F.xxhash64("item"), _blocks())).otherwise(0)
+        layout = ["basket"] if hot is None else ["basket", "part"]
+        with cached(shared.withColumn("part", part).repartition(*layout).sortWithinPartitions(*layout)) as members:
+            for remaining in reversed(range(iterations)):
+                dues = scores.selectExpr("item", "score / links AS paid")
+                payments = lookup(members, F.broadcast(dues) if item_count <= MAX_BROADCAST_ITEMS else dues, "item")
+                scores = _with_basket_totals(payments, layout, hot).groupBy("item").agg(*totals)
+                if hot is not None or remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                    scores = materialize(scores, "scores")
+        return scores.drop("links")
 
     def _lesser_memberships(self) -> DataFrame:
         largest = self.items.selectExpr("item", "largest.basket AS largest_basket")
         return lookup(self.members, largest, "item", "inner").where("basket != largest_basket AND size > 1")
 
 
+def _blocks() -> Column:
+    return F.ceil(F.col("size") / BLOCK_ITEMS)
+
+
+def _with_basket_totals(payments: DataFrame, layout: list[str], hot: Column | None) -> DataFrame:
+    """Add what was ``paid_in`` to each basket. A ``hot`` basket lies in many parts, so its total is joined on."""
+    within_part = F.sum("paid").over(Window.partitionBy(*layout))
+    if hot is None:
+        return payments.withColumn("paid_in", within_part)
+    # There are fewer hot baskets than shuffle partitions.
+    hot_totals = F.broadcast(payments.where(hot).groupBy("basket").agg(F.sum("paid").alias("paid_in")))
+    return payments.join(hot_totals, "basket", "left").withColumn("paid_in", F.coalesce("paid_in", within_part))
+
+
 def _partners(seekers: DataFrame, members: DataFrame) -> DataFrame:
     """Each seeker as ``item_a`` beside each member ``item_b`` of its basket, a large basket spread over many tasks."""
-    blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
+    blocks = _blocks()
     listed = members.groupBy("basket", F.pmod(F.xxhash64("item"), blocks).alias("block")).agg(
         F.collect_list("item").alias("block_items")
     )

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _simplified(edges.toDF("a", "b"))
     steps = []
     while not remaining.isEmpty():
-        names = materialize(_lowest_neighbours(remaining, seed=len(steps)), "contraction")
+        names = materialize(_new_names(remaining, step=len(steps)), "contraction")
         steps.append(names)
         for end in "ab":
             renamed = lookup(remaining, names.withColumnRenamed("node", end), end, "inner")
@@ -36,10 +36,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(undirected.distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("name"))
+def _new_names(edges: DataFrame, step: int) -> DataFrame:
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("name"))
 
+    neighbour = F.min(hashed("neighbour"))
+    chosen = F.least(neighbour, hashed("node"))
+    if step % 2:
+        # Leaves that always give way fold into one at once, where chance would only halve them. In every step,
+        # though, this would have the two ends of a lone edge swap names for ever.
+        chosen = F.when(F.count("*") == 1, neighbour).otherwise(chosen)
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return both_ways.groupBy("node").agg(lowest["name"].alias("component"))
+    return both_ways.groupBy("node").agg(chosen["name"].alias("component"))

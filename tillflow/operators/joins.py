@@ -76,6 +76,6 @@ def _by_timeline(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Da
         versions.withColumnRenamed("_version", "_change").withColumn("_is_fact", F.lit(False)),
         allowMissingColumns=True,
     )
-    groups = OrderedGroups([key], ["_since", "_is_fact"], split=True)
+    groups = OrderedGroups(key, ["_since", "_is_fact"], hot=F.lit(True))
     scanned = groups.before(groups.arrange(timeline), _version=(F.max, "_change"))
     return scanned.where("_is_fact").select(*facts.columns, "_version")

@@ -3,18 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import find_hot_keys
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
 
-# A group below this size is never worth splitting, whatever its share of the rows.
-MIN_HOT_ROWS = 20_000
-
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
-_SLICE = "_slice"
+_RANGE, _UNSPLIT = "_range", -1
 _COMBINE = {
     F.sum: lambda near, far: F.coalesce(near + far, near, far),
     F.max: F.greatest,
@@ -22,33 +20,32 @@ _COMBINE = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` and ordered by ``order`` within each group.
+    """Rows grouped by a non-null ``key`` and ordered by ``order`` within each group.
 
-    A window function puts each group in one task. With ``split``, the rows are instead cut into equal ranges of key
-    and order; each range is scanned on its own and then takes over the totals of the ranges beside it. Results are
-    the same either way. Pass rows through ``arrange`` once, then through ``before`` and ``after`` as often as needed.
+    A window function puts each group in one task. The groups whose key meets the condition ``hot`` are instead cut
+    into equal ranges; each range is scanned on its own and then takes over the totals of the ranges beside it.
+    Pass rows through ``arrange`` once, then through ``before`` and ``after`` as often as needed.
     """
 
-    keys: Sequence[str]
+    key: str
     order: Sequence[str]
-    split: bool
+    hot: Column | None = None
 
     @classmethod
-    def sized_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Count ``rows`` per key, and split only if one key has more than a shuffle partition's fair share."""
-        sizes = rows.dropna(subset=list(keys)).groupBy(*keys).count()
-        largest, overall = sizes.agg(F.max("count"), F.sum("count")).first()
-        fair_share = (overall or 0) / shuffle_partitions(rows.sparkSession)
-        return cls(keys, order, split=(largest or 0) > max(MIN_HOT_ROWS, fair_share))
+    def sized_by(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
+        """Count ``rows`` per key to learn which groups, if any, need splitting."""
+        return cls(key, order, find_hot_keys(rows, key))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Assign rows to ranges. The range bounds are sampled, so the assignment is written down to pin it."""
-        if not self.split:
+        """Assign hot rows to ranges. The bounds are sampled, so the assignment is written down to pin it."""
+        if self.hot is None:
             return rows
-        ranges = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *self.keys, *self.order)
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "ranges")
+        count = 2 * shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(self.hot).repartitionByRange(count, self.key, *self.order)
+        pinned = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
+        return pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
 
     def before(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add a column for each ``name=(F.sum | F.max | F.min, value)`` over the group's earlier rows."""
@@ -59,20 +56,18 @@ class OrderedGroups:
         return self._scan(rows, aggregates, F.desc)
 
     def _scan(self, rows: DataFrame, aggregates: dict[str, Aggregate], direction: Callable[[str], Column]) -> DataFrame:
-        def passed(keys: Sequence[str], order: Sequence[str]):
+        def passed(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
             return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
-        part = [*self.keys, _SLICE] if self.split else list(self.keys)
+        part = [self.key] if self.hot is None else [self.key, _RANGE]
         within = passed(part, self.order)
         scanned = rows.withColumns({name: fold(value).over(within) for name, (fold, value) in aggregates.items()})
-        if not self.split:
+        if self.hot is None:
             return scanned
 
-        # A group that spans ranges is the first group of one of them: at most one key per range.
-        spanning = rows.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("first")).select("first.*")
-        across = passed(self.keys, [_SLICE])
+        across = passed([self.key], [_RANGE])
         carried = (
-            rows.join(F.broadcast(spanning), list(self.keys), "left_semi")
+            rows.where(F.col(_RANGE) != _UNSPLIT)
             .groupBy(*part)
             .agg(*[fold(value).alias(name) for name, (fold, value) in aggregates.items()])
             .select(*part, *[fold(name).over(across).alias(f"_far_{name}") for name, (fold, _) in aggregates.items()])
@@ -83,6 +78,6 @@ class OrderedGroups:
 
 def ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's ``place``, from 1, in a total ``order`` of the whole table, without sorting it in one task."""
-    everything = OrderedGroups(["_all"], order, split=True)
+    everything = OrderedGroups("_all", order, hot=F.lit(True))
     counted = everything.before(everything.arrange(rows.withColumn("_all", F.lit(0))), _ahead=(F.sum, F.lit(1)))
     return counted.select(*rows.columns, (F.coalesce("_ahead", F.lit(0)) + 1).alias("place"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.text import is_filled
+from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import clock_parts, utc_hour
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import lookup

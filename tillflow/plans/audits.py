@@ -1,4 +1,7 @@
-"""Checks on the order data, and on what the live jobs make of it."""
+"""Checks on the data, and on what the live jobs make of it."""
+
+import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import MONEY_SUM, gross, or_zero, total
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.operators.running import OrderedGroups
 from tillflow.plans.dimensions import is_delete
+from tillflow.plans.enrichment import with_sku
 from tillflow.plans.facts import BUFFERED, WINDOWED, order_side, pair
 
 
@@ -44,6 +49,39 @@ def join_losses(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def brand_corrections(shares: DataFrame, live_shares: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per day and brand, what must be added to the live revenue to get that of the whole history."""
+    true_part = shares.selectExpr("dt", "sku_id", "1 AS missed_lines", "final_detail_amount AS true_amount")
+    live_part = live_shares.selectExpr("dt", "sku_id", "-1 AS missed_lines", "final_detail_amount AS live_amount")
+    amounts = [total(name).alias(name) for name in ("live_amount", "true_amount")]
+    return (
+        with_sku(true_part.unionByName(live_part, allowMissingColumns=True), skus, "tm_id")
+        .groupBy("dt", "tm_id")
+        .agg(F.sum("missed_lines").alias("missed_lines"), *amounts)
+        .withColumn("correction", (F.col("true_amount") - F.col("live_amount")).cast(MONEY_SUM))
+        .where("missed_lines > 0 OR correction != 0")
+    )
+
+
+def delivery_quality(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and day: replayed copies, how far arrival times ran backwards, and the longest pause."""
+    labelled = [rows.select(F.lit(name).alias("topic"), "seq", "arrived_at") for name, rows in topics.items()]
+    received = functools.reduce(DataFrame.unionByName, labelled)
+    messages = received.groupBy("topic", "seq", "arrived_at").count().withColumn("at", F.unix_millis("arrived_at"))
+    by_position = OrderedGroups.sized_by(received, "topic", ["seq"])
+    advance = or_zero(F.col("at") - F.col("reached"))
+    return (
+        by_position.before(by_position.arrange(messages), reached=(F.max, "at"))
+        .groupBy("topic", utc_day("arrived_at").alias("dt"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(F.col("count") - 1).alias("copies"),
+            F.greatest(F.max(-advance), F.lit(0)).alias("worst_disorder_ms"),
+            F.greatest(F.max(advance), F.lit(0)).alias("longest_pause_ms"),
+        )
+    )
+
+
 def lookup_outcomes(facts: DataFrame, key: str, changes: DataFrame, dimension: str) -> DataFrame:
     """Per day, how the lookup of ``key`` in a dimension's changes went at the moment each fact arrived."""
     probes = lookup_as_of(facts.select(key, "arrived_at"), changes, (key, "id"), {"deleted": is_delete()})

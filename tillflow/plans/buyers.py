@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import MONEY_SUM, or_zero, total
-from tillflow.functions.text import is_filled
+from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import OrderedGroups
@@ -51,7 +51,7 @@ def channel_attribution(launches: DataFrame, orders: DataFrame, lookback_hours:
         "final_total_amount",
     )
     timeline = touches.unionByName(purchases, allowMissingColumns=True)
-    users = OrderedGroups.sized_by(timeline, ["uid"], ["at", "is_order"])
+    users = OrderedGroups.sized_by(timeline, "uid", ["at", "is_order"])
     credited = users.before(users.arrange(timeline), last_touch=(F.max, "touch")).where("is_order")
 
     recent = (F.col("at") - F.col("last_touch.at") <= lookback_hours * 3_600_000_000).eqNullSafe(True)
@@ -138,7 +138,7 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
         .groupBy("measure", "merit")
         .count()
     )
-    measures = OrderedGroups.sized_by(values, ["measure"], ["merit"])
+    measures = OrderedGroups.sized_by(values, "measure", ["merit"])
     thresholds = (
         measures.before(measures.arrange(values), worse=(F.sum, "count"))
         .withColumn("worse", or_zero("worse"))

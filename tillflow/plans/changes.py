@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.documents import convert, member, member_json
+from tillflow.functions.nulls import all_present, missing_field
 from tillflow.functions.times import utc_day
 from tillflow.operators.decoding import decode_record, with_document
-from tillflow.plans.facts import ORDER_NEEDS, missing_field
+from tillflow.plans.facts import ORDER_NEEDS
 
 
 def classify_changes(events: DataFrame) -> DataFrame:
@@ -54,6 +55,24 @@ def decode_order_inserts(events: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", missing_field(ORDER_NEEDS)).drop("document")
 
 
+def status_funnel(events: DataFrame) -> DataFrame:
+    """Of the orders placed on each day, how many were ever reported in each status, and how long that took."""
+    rows = with_document(events).where((member("table") == "order_info") & member("type").isin("insert", "update"))
+    fields = schemas.record(id=schemas.LONG, order_status=schemas.TEXT, create_time=schemas.TIME)
+    reports = decode_record(rows, fields, under="data").where(all_present(*fields.names))
+    delay = F.unix_seconds("arrived_at") - F.unix_seconds("create_time")
+    # The subtotal over all statuses has one row per order, and so counts the day's orders in the same pass.
+    return (
+        reports.withColumn("dt", utc_day("create_time"))
+        .groupingSets([["dt", "id", "order_status"], ["dt", "id"]], "dt", "id", "order_status")
+        .agg(F.min(delay).alias("seconds"))
+        .groupBy("dt", "order_status")
+        .agg(F.count("*").alias("orders"), F.avg("seconds").alias("mean_seconds"))
+        .withColumn("share", F.col("orders") / F.max("orders").over(Window.partitionBy("dt")))
+        .where(F.isnotnull("order_status"))
+    )
+
+
 def feed_quality(events: DataFrame) -> DataFrame:
     """Messages per day, table, type and outcome, and how many of them repeat an earlier body.
 

@@ -87,7 +87,7 @@ def sku_versions(sku_changes: DataFrame) -> DataFrame:
     """One row per stretch of time in which a SKU stayed the same. Changes that change nothing start no version."""
     state = F.struct("spu_id", "price", "sku_name", "tm_id", "category3_id", is_delete().alias("deleted"))
     changes = sku_changes.where(F.isnotnull("id")).select("id", "seq", "arrived_at", state.alias("state"))
-    history = OrderedGroups.sized_by(changes, ["id"], ["seq"])
+    history = OrderedGroups.sized_by(changes, "id", ["seq"])
     compared = history.before(history.arrange(changes), previous=(F.max, F.struct("seq", "state")))
     starts = compared.where(~F.col("previous.state").eqNullSafe(F.col("state"))).drop("previous")
     numbered = history.before(starts, earlier=(F.sum, F.lit(1)))

@@ -1,12 +1,12 @@
 """Orders and order lines: which deliveries count, and when the two belong together."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import gross
+from tillflow.functions.nulls import all_present
 from tillflow.functions.times import seconds, slot
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key
@@ -32,19 +32,14 @@ WINDOWED = Wait(seconds=15, slots=2)
 BUFFERED = Wait(seconds=600)
 
 
-def missing_field(required: Sequence[str]) -> Column:
-    """``no_<column>`` for the first required column that is null; null for a complete row."""
-    return F.coalesce(*[F.when(F.isnull(name), f"no_{name}") for name in required])
-
-
 def distinct_orders(order_info: DataFrame) -> DataFrame:
     """One row per order: its first complete delivery. Resends change nothing, even if their values differ."""
-    return first_per_key(_complete(order_info, ORDER_NEEDS), ["id"])
+    return first_per_key(order_info.where(all_present(*ORDER_NEEDS)), ["id"])
 
 
 def distinct_lines(order_detail: DataFrame) -> DataFrame:
     """One row per order line: its first complete delivery."""
-    return first_per_key(_complete(order_detail, LINE_NEEDS), ["id"])
+    return first_per_key(order_detail.where(all_present(*LINE_NEEDS)), ["id"])
 
 
 def order_side(orders: DataFrame) -> DataFrame:
@@ -75,7 +70,3 @@ def pair_full_outer(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("status", status)
         .unionByName(bare_orders.withColumn("status", F.lit("order_only")), allowMissingColumns=True)
     )
-
-
-def _complete(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in required))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.documents import member
-from tillflow.functions.text import is_filled
+from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import is_plausible_clock, utc_day
 from tillflow.operators.decoding import with_document
 

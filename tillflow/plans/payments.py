@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import MONEY, or_zero, pro_rata
+from tillflow.functions.times import slot
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import OrderedGroups
-from tillflow.plans.facts import line_side, order_side, pair
+from tillflow.operators.skew import salted_join
+from tillflow.plans.facts import Wait, line_side, order_side
 
 
 def allocate(pairs: DataFrame, groups: OrderedGroups, opening: DataFrame | None = None) -> DataFrame:
@@ -20,13 +22,13 @@ def allocate(pairs: DataFrame, groups: OrderedGroups, opening: DataFrame | None
     ``opening`` continues orders that earlier batches began: per ``order_id``, the ``gross_so_far`` and
     ``shares_so_far`` of those lines and whether one of them ``closed`` the order.
     """
-    rows = pairs.withColumn("_share", pro_rata("final_total_amount", "gross", "original_total_amount"))
     if opening is None:
-        rows = rows.withColumns({"gross_so_far": F.lit(0), "shares_so_far": F.lit(0), "closed": F.lit(False)})
+        rows = pairs.withColumns({"gross_so_far": F.lit(0), "shares_so_far": F.lit(0), "closed": F.lit(False)})
     else:
-        rows = lookup(rows, opening.select("order_id", "gross_so_far", "shares_so_far", "closed"), "order_id")
+        rows = lookup(pairs, opening.select("order_id", "gross_so_far", "shares_so_far", "closed"), "order_id")
 
-    rows = groups.before(groups.arrange(rows), _gross_before=(F.sum, "gross"), _shares_before=(F.sum, "_share"))
+    rows = groups.arrange(rows).withColumn("_share", pro_rata("final_total_amount", "gross", "original_total_amount"))
+    rows = groups.before(rows, _gross_before=(F.sum, "gross"), _shares_before=(F.sum, "_share"))
     running_gross = or_zero("gross_so_far") + or_zero("_gross_before") + F.col("gross")
     meets_total = (running_gross == F.col("original_total_amount")) & F.isnotnull("final_total_amount")
     rows = groups.before(rows.withColumn("_meets", meets_total), _met_before=(F.max, "_meets"))
@@ -42,7 +44,14 @@ def allocate_history(orders: DataFrame, lines: DataFrame, sizes: DataFrame | Non
 
     ``sizes`` may name rows that are cheaper to count per ``order_id`` than ``lines``, such as the raw topic.
     """
-    groups = OrderedGroups.sized_by(lines if sizes is None else sizes, ["order_id"], ["order_detail_id"])
-    # Without a hot order, a plain join leaves the pairs partitioned as the running sums need them.
-    pairs = pair(orders, lines) if groups.split else line_side(lines).join(order_side(orders), "order_id")
+    groups = OrderedGroups.sized_by(lines if sizes is None else sizes, "order_id", ["order_detail_id"])
+    pairs = salted_join(line_side(lines), order_side(orders), "order_id", groups.hot, spread_by="order_detail_id")
     return allocate(pairs, groups)
+
+
+def allocate_as_live(orders: DataFrame, lines: DataFrame, wait: Wait, sizes: DataFrame | None = None) -> DataFrame:
+    """What the live join with the given ``wait`` makes of a history: fewer pairs, allocated as they arrived."""
+    groups = OrderedGroups.sized_by(lines if sizes is None else sizes, "order_id", ["slot", "order_detail_id"])
+    pairs = salted_join(line_side(lines), order_side(orders), "order_id", groups.hot, spread_by="order_detail_id")
+    in_time = pairs.where(wait.covers(F.col("order_at"), F.col("line_at")))
+    return allocate(in_time.withColumn("slot", slot(F.greatest("order_at", "line_at"))), groups)

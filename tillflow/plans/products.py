@@ -30,9 +30,8 @@ def search_page(skus: DataFrame, search: str, offset: int, size: int) -> DataFra
 
 def markdowns(lines: DataFrame, sku_changes: DataFrame) -> DataFrame:
     """Per SKU, what was charged against the list price in force when each line was created."""
-    listed = lookup_as_of(
-        lines.where(F.isnotnull("sku_id")), sku_changes, ("sku_id", "id"), {"list_price": "price"}, at="create_time"
-    )
+    sales = lines.where(F.isnotnull("sku_id")).select("sku_id", "create_time", "order_price", "sku_num")
+    listed = lookup_as_of(sales, sku_changes, ("sku_id", "id"), {"list_price": "price"}, at="create_time")
     priced = F.isnotnull("list_price") & F.isnotnull("order_price") & F.isnotnull("sku_num")
     return listed.groupBy("sku_id").agg(
         F.count("*").alias("lines"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.times import clock_parts, instant, utc_day
-from tillflow.plans import changes, logs
+from tillflow.plans import audits, changes, logs
 from tillflow.queries.defaults import REPORT_DAY, given_or_one_off, output_folder
 from tillflow.shop import Location, Shop
 from tillflow.sources.scratch import materialize
@@ -59,6 +59,17 @@ def cdc_feed_quality(spark: SparkSession, inputs: Location) -> DataFrame:
     return changes.feed_quality(Shop.at(spark, inputs).table("cdc_event"))
 
 
+def order_status_funnel(spark: SparkSession, inputs: Location) -> DataFrame:
+    """How many of each day's orders reach each status, from the order updates that the router leaves out."""
+    return changes.status_funnel(Shop.at(spark, inputs).table("cdc_event"))
+
+
+def topic_delivery_audit(spark: SparkSession, inputs: Location) -> DataFrame:
+    """Replays, disorder and pauses on every input topic, which tell what lateness the live jobs must allow."""
+    shop = Shop.at(spark, inputs)
+    return audits.delivery_quality({name: shop.table(name) for name in schemas.INPUTS if name != "user_state"})
+
+
 def topic_resume_from_offsets(
     spark: SparkSession,
     inputs: Location,

@@ -115,15 +115,19 @@ class Shop:
         return first_orders.flag_first_orders(self.orders, buyers)
 
     def shares(self, orders: DataFrame | None = None) -> DataFrame:
-        """The lines of all orders, or of the given ones, each with its order and its share of the payment."""
+        """The lines of all orders, or of the given ones, with their SKU, their order's time and their share."""
         chosen = self.orders if orders is None else orders
-        return payments.allocate_history(chosen, self.lines, sizes=self.table("order_detail"))
+        return payments.allocate_history(
+            chosen.select("id", "dt", "create_time", "final_total_amount", "original_total_amount"),
+            self.lines.select("id", "order_id", "sku_id", "order_price", "sku_num"),
+            sizes=self.table("order_detail"),
+        )
 
     def wide_lines(self, as_of: datetime.date) -> DataFrame:
         """The wide table of the whole history, with the dimensions as they are now."""
         orders = enrichment.enrich_orders(self.flagged_orders, self.current("base_province"), self.users(as_of))
-        lines = enrichment.with_sku(self.shares(orders), self.named_skus(), *schemas.SKU_LINEAGE.names)
-        return enrichment.wide_lines(lines)
+        pairs = payments.allocate_history(orders, self.lines, sizes=self.table("order_detail"))
+        return enrichment.wide_lines(enrichment.with_sku(pairs, self.named_skus(), *schemas.SKU_LINEAGE.names))
 
     def _ready_to_parse(self, name: str, rows: DataFrame) -> DataFrame:
         return self.feeds[name].spread(rows) if name in RAW_FEEDS else rows

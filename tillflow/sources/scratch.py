@@ -3,10 +3,11 @@
 import functools
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.session import is_single_process
 from tillflow.sources.folders import Folder
 
 _roots: dict[str, Folder] = {}
@@ -31,6 +32,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed now and only once for all their uses within a ``with`` block. The lineage is kept."""
+    try:
+        rows.persist().select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def release_scratch() -> None:
     """Remove the scratch locations that this process made. DataFrames that read them stop working."""
     for root in _roots.values():
@@ -41,7 +52,7 @@ def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not is_single_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file:{_local_directory().name}"
 

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.schemas import TEXT, record
@@ -175,10 +175,15 @@ class KeyedTable(Table):
         self.tombstone = tombstone
         self._merge = merge
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key; with ``matching``, only the rows that agree with one of its rows of key columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """One row per key, optionally only those ``matching`` a row of key columns, or for which ``where`` holds.
+
+        Both narrow the scan before the merge, so ``where`` must hold for a key's latest row if it does for an older.
+        """
         commits = self._commits()
         rows = self._scan(commits)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(commits) > len({commit.partition for commit in commits}):

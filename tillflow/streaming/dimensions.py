@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.functions.nulls import missing_field
 from tillflow.operators.picking import latest_per_key
 from tillflow.plans.dimensions import is_delete, label_users, name_sku_parents, stale_skus
-from tillflow.plans.facts import missing_field
 from tillflow.schemas import BOOL, INT, LONG, TEXT, record
 from tillflow.shop import Shop
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import cached, materialize
 from tillflow.sources.tables import KeyedTable
-from tillflow.streaming.runs import Run, cached
+from tillflow.streaming.runs import Run
 
 SKU_ROW = record(schemas.SKU, category3_name=TEXT, spu_name=TEXT, tm_name=TEXT, seq=LONG)
 

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import SLOT_SECONDS
 from tillflow.operators.picking import first_per_key
+from tillflow.operators.ranges import near_values_of
 from tillflow.schemas import LONG, record
 from tillflow.sources.feeds import BatchFeed, batch_name
 from tillflow.sources.folders import Folder
+from tillflow.sources.scratch import cached
 from tillflow.sources.tables import Table
-from tillflow.streaming.runs import END_OF_INPUT, Handler, Run, cached
+from tillflow.streaming.runs import END_OF_INPUT, Handler, Run
 
 
 class Ledger:
@@ -35,9 +37,9 @@ class Ledger:
         """Those of ``rows``, which have one row per key, whose key no earlier batch recorded."""
         if self.table.is_empty():
             return rows
-        leading = F.col(self.keys[0])
-        lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.table.read().where((F.col("batch_id") < batch_id) & leading.between(lowest, highest))
+        leading = self.keys[0]
+        earlier = self.table.read().where(F.col("batch_id") < batch_id)
+        nearby = earlier.where(near_values_of(rows, leading, start=leading, end=leading))
         # Narrowing the ledger to the batch's keys first means that a small batch never makes Spark shuffle it.
         return rows.join(nearby.join(rows.select(*self.keys), self.keys, "left_semi"), self.keys, "left_anti")
 
@@ -54,8 +56,7 @@ def first_deliveries(run: Run, job: str, handler: Handler, keys: StructType | No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(ledger.unseen(first_per_key(batch, ledger.keys), batch_id)) as fresh:
-            if fresh.count():
-                run.together(lambda: handler(fresh, batch_id), lambda: ledger.record(fresh, batch_id))
+            run.together(lambda: handler(fresh, batch_id), lambda: ledger.record(fresh, batch_id))
 
     return handle
 

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.documents import to_document
 from tillflow.functions.money import total
+from tillflow.functions.nulls import all_present, missing_field
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key, latest_per_key
 from tillflow.operators.spans import with_session_start
 from tillflow.plans import enrichment, first_orders
 from tillflow.plans.dimensions import label_users
-from tillflow.plans.facts import LINE_NEEDS, ORDER_NEEDS, missing_field
+from tillflow.plans.facts import LINE_NEEDS, ORDER_NEEDS
 from tillflow.schemas import DATE, LONG, MONEY, TEXT, TIME, record
 from tillflow.shop import Shop
 from tillflow.sources.feeds import BatchFeed
+from tillflow.sources.scratch import cached
 from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import to_messages
 from tillflow.streaming.memory import Carry, SlotGate, first_deliveries
-from tillflow.streaming.runs import Run, cached
+from tillflow.streaming.runs import Run, computed_once
 
 ORDER_TOPIC, LINE_TOPIC = "DWD_ORDER_INFO", "DWD_ORDER_DETAIL"
 
@@ -136,18 +138,20 @@ def drop_redelivered_lines(run: Run, lines: DataFrame, idle_seconds: int = 600)
     passed = Table(run.spark, run.output / job, DELIVERY)
     memory = Carry(run, job, "memory", record(order_id=LONG, id=LONG, at=LONG))
 
+    @computed_once
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A remembered id re-enters as a row at its order's last activity. It has no seq, and so sorts first.
+        # A remembered id re-enters as a row without seq at its order's last activity, and goes before any delivery.
         rows = batch.unionByName(memory.received(batch_id), allowMissingColumns=True)
         newest = rows.agg(F.max("at")).first()[0]
-        with cached(first_per_key(_with_visit_end(rows, gap), ["order_id", "visit_end", "id"], ["at", "seq"])) as firsts:
+        visits = _with_visit_end(rows.withColumn("delivered", F.isnotnull("seq")), gap)
+        with cached(first_per_key(visits, ["order_id", "visit_end", "id"], ["delivered", "at", "seq"])) as firsts:
             awake = firsts.where(F.col("visit_end") + gap + run.lateness * 1_000_000 >= newest)
             run.together(
-                lambda: passed.append(firsts.where(F.isnotnull("seq")), batch_id),
+                lambda: passed.append(firsts.where("delivered"), batch_id),
                 lambda: memory.hand_on(awake.withColumn("at", F.col("visit_end")), batch_id),
             )
 
-    deliveries = lines.dropna(subset=list(LINE_NEEDS)).select(*DELIVERY.names, F.unix_micros("arrived_at").alias("at"))
+    deliveries = lines.where(all_present(*LINE_NEEDS)).select(*DELIVERY.names, F.unix_micros("arrived_at").alias("at"))
     run.start(job, deliveries, handle)
     return passed
 

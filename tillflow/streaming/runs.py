@@ -2,9 +2,8 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import apply_defaults, setting
 from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import scratch_path
+from tillflow.sources.scratch import cached, scratch_path
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Broker, FolderBroker
 
@@ -90,13 +89,12 @@ class Run:
         if reject is not None:
             stream = stream.withColumn("reason", reject)
             handler = self._quarantining(job, stream, handler)
+        nothing = no_rows(self.spark, stream.schema)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The union moves the batch into the caller's session. A stateful stream's own session has adaptive
-            # execution switched off, and with it the splitting of hot keys. The alias keeps a later union from
-            # being flattened into this one, which would bypass the cache and run the stateful operators again.
-            with cached(no_rows(self.spark, batch.schema).union(batch).alias("batch")) as rows:
-                handler(rows, batch_id)
+            # execution switched off, and with it the splitting of hot keys.
+            handler(nothing.union(batch), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
@@ -139,6 +137,7 @@ class Run:
     def _quarantining(self, job: str, stream: DataFrame, handler: Handler) -> Handler:
         quarantine = self.quarantines[job] = Table(self.spark, self.output / f"quarantine/{job}", stream.schema)
 
+        @computed_once
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.together(
                 lambda: handler(batch.where("reason IS NULL").drop("reason"), batch_id),
@@ -155,13 +154,15 @@ class Run:
                     _warn_of_late_rows(job, self._running.pop(job))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows``, computed once for all their uses within a ``with`` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def computed_once(handler: Handler) -> Handler:
+    """Wrap a handler that uses its batch several times, so that the stream's own work is not repeated."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Without the alias, Spark would flatten a union of the batch with other rows and so miss the cache.
+        with cached(batch.alias("batch")) as rows:
+            handler(rows, batch_id)
+
+    return handle
 
 
 def preview(limit: int = 1000) -> Handler:
