@@ -6,21 +6,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import Inbox
-from tillflow.session import apply_defaults
+from tillflow.session import STARTUP_SETTINGS, apply_defaults
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, so that any dependence on it shows."""
-    settings = {
-        "spark.ui.enabled": "false",
+    settings = STARTUP_SETTINGS | {
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -9,7 +9,7 @@ _TOKEN = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and digits in a text, lower-cased, accents kept."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.lower(token))
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
 def matching_tokens(text: Column | str, search: str) -> Column:

@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Live jobs build the same plans every few seconds: skip recording call sites, and keep the generated code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 DEFAULTS = {
     # A JSON object that repeats a member name is still well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -23,13 +31,7 @@ CLUSTER_DEFAULTS = {
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. The master and the sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(f"tillflow {name}")
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return builder.config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(f"tillflow {name}").config(map=STARTUP_SETTINGS).getOrCreate()
 
 
 def apply_defaults(spark: SparkSession) -> None:
