@@ -40,3 +40,25 @@ def test_wide_job_also_previews_and_feeds_a_database(spark, inbox, capsys):
     assert rows_of(database.query("SELECT * FROM order_wide"), "final_detail_amount") == [(money(100),)]
     hours = command(spark, "realtime_hour_amount", "--input", inbox.path, "--live-output", inbox.output)
     assert rows_of(hours) == [("12", None, money(100))]
+
+
+def test_device_job_follows_the_collector(spark, inbox):
+    inbox.deliver("log_request", {"body": '{"common":{"mid":7},"start":{},"ts":"5"}'}, {"body": '{"common":{"mid":8}}'})
+    places = ["--output", inbox.output, "--progress", inbox.progress]
+    command(spark, "log_collector_job", "--input", inbox.path, *places)
+    devices = command(spark, "dau_job", "--input", f"topics:{inbox.output}/topics", *places)
+    assert rows_of(devices, "mid", "ts") == [("7", 5)]
+
+
+def test_stages_of_the_order_path_run_as_separate_applications(spark, inbox):
+    inbox.deliver("order_info", order(1, original=40))
+    inbox.deliver("order_detail", line(1, 1))
+
+    def stage(job, *options):
+        places = ["--input", inbox.path, "--output", inbox.output, "--progress", f"{inbox.progress}/{job}"]
+        return command(spark, job, *places, "--final", *options)
+
+    stage("order_job")
+    stage("order_line_job")
+    stage("order_wide_window_job", "--last-stage-only")
+    assert rows_of(stage("trademark_stat_job", "--last-stage-only"), "amount") == [(money(100),)]

@@ -10,11 +10,13 @@ from tests.awkward import AwkwardShop
 from tests.support import Inbox, app_log, assert_equals_its_sql, assert_same_rows, change, line, money, order, rows_of
 from tillflow import schemas
 from tillflow.cli import all_queries
+from tillflow.plans.facts import BUFFERED, WINDOWED
 from tillflow.queries import equivalents, feeds, live_orders
 from tillflow.session import CLUSTER_DEFAULTS
 from tillflow.shop import Shop
 from tillflow.sources.topics import FolderBroker
-from tillflow.streaming import devices, dimensions
+from tillflow.streaming import devices, dimensions, pairs
+from tillflow.streaming.runs import Run
 
 JOBS_AND_STREAMS = {
     "cdc_to_brand_revenue": ["cdc_event"],
@@ -153,3 +155,28 @@ def test_running_jobs_see_new_files_and_new_parent_names(spark, inbox):
         eventually(daily, "mid", [("a",)])
     finally:
         run.stop()
+
+
+def test_join_state_holds_only_recent_rows_and_is_tied_to_its_wait(spark, inbox):
+    def join(wait):
+        with inbox.run() as run:
+            joined = pairs.join_streams(run, "join", shop.stream("order_info"), shop.stream("order_detail"), wait)
+            run.start("join", joined, lambda batch, _: batch.count())
+
+    shop = Shop.at(spark, inbox.path)
+    for number in range(3):
+        inbox.deliver("order_info", order(number, 100 * number))
+        inbox.deliver("order_detail", line(number, number, 100 * number))
+        join(WINDOWED)
+    for side, column in {"left": "order_detail_id", "right": "order_id"}.items():
+        state = spark.read.format("statestore").option("joinSide", side).load(f"{inbox.progress}/join/checkpoint")
+        assert rows_of(state.select(f"value.{column}").distinct()) == [(1,), (2,)]
+    with pytest.raises(ValueError, match="Start the job afresh"):
+        join(BUFFERED)
+
+
+def test_old_output_is_not_continued_with_new_progress(spark, inbox, tmp_path):
+    inbox.deliver("order_info", order(1))
+    live_orders.order_daily_store(spark, inbox.path, inbox.run())
+    with pytest.raises(ValueError, match="not with this progress location"):
+        live_orders.order_daily_store(spark, inbox.path, Run(spark, inbox.output, tmp_path / "elsewhere"))

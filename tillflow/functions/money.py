@@ -5,8 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
-MONEY_SUM = "decimal(28,2)"
+from tillflow.schemas import MONEY, MONEY_SUM
+
+# Twice the largest amount.
+_LIFT = 2 * 10**16
 
 
 def gross(quantity: Column | str = "sku_num", price: Column | str = "order_price") -> Column:
@@ -31,13 +33,11 @@ def round_cents(amount: Column) -> Column:
 def pro_rata(amount: str, part: str, whole: str) -> Column:
     """``amount * part / whole`` to the cent, halves toward positive infinity.
 
-    Nothing of a zero whole is 0, and any other part of it is null. Decimal division would round once at six places
-    and again at two, so the quotient is taken in whole cents with an exact remainder.
+    Nothing of a zero whole is 0, and any other part of it is null. Decimal division would round at six places and
+    then again at two, so this divides to whole cents. That truncates toward zero, hence the lift into the positive.
     """
-    amount_cents, part_cents, whole_cents = (f"CAST(`{name}` * 100 AS decimal(28,0))" for name in (amount, part, whole))
-    divisor = f"(2 * {whole_cents})"
-    shifted = f"try_add(try_multiply(2 * {amount_cents}, {part_cents}), {whole_cents})"
-    dividend = f"if(`{whole}` < 0, -{shifted}, {shifted})"
-    multiple = f"try_subtract({dividend}, pmod({dividend}, abs({divisor})))"
-    share = f"try_divide({multiple}, abs({divisor}) * 100)"
-    return F.expr(f"try_cast(if(`{whole}` = 0, if(`{part}` = 0, `{amount}` * 0, NULL), {share}) AS {MONEY})")
+    lifted = f"{amount} * {part} + {whole} * {_LIFT}.005"
+    cents = f"({lifted}) div ({whole} * 0.01) - {_LIFT * 100}"
+    below_lift = f"abs(double({amount}) * double({part})) < {0.75 * _LIFT} * abs(double({whole}))"
+    share = f"CASE WHEN {below_lift} THEN ({cents}) * 0.01 WHEN {whole} = 0 AND {part} = 0 THEN {amount} * 0 END"
+    return F.expr(share).try_cast(MONEY)

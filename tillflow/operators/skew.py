@@ -28,7 +28,11 @@ def hot_limit(rows: int, partitions: int) -> float:
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: Column | None, spread_by: str) -> DataFrame:
-    """Inner join on ``key``. Facts of ``hot`` keys go to all tasks by the hash of ``spread_by``, as does their row."""
+    """Inner join on ``key``. Facts of ``hot`` keys go to all tasks by the hash of ``spread_by``, as does their row.
+
+    It is meant for two large tables, so it always shuffles, and leaves the result partitioned by an unsalted key.
+    """
+    dimension = dimension.hint("merge")
     if hot is None:
         return facts.join(dimension, key)
     salts = F.when(hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1).cast("long")

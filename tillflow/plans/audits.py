@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import MONEY_SUM, gross, or_zero, total
+from tillflow.functions.money import gross, or_zero, total
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup, lookup_as_of
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans.dimensions import is_delete
 from tillflow.plans.enrichment import with_sku
 from tillflow.plans.facts import BUFFERED, WINDOWED, order_side, pair
+from tillflow.schemas import MONEY_SUM
 
 
 def amount_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import MONEY_SUM, or_zero, total
+from tillflow.functions.money import or_zero, total
 from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup
@@ -13,6 +13,7 @@ from tillflow.operators.running import OrderedGroups
 from tillflow.plans.enrichment import with_sku
 from tillflow.plans.facts import order_side
 from tillflow.plans.first_orders import without_known_buyers
+from tillflow.schemas import MONEY_SUM
 from tillflow.sources.scratch import materialize
 
 SCORE_LEVELS = 5

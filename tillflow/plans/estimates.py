@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import MONEY
 from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import utc_day
+from tillflow.schemas import MONEY
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
 

@@ -36,6 +36,13 @@ def decode_logs(requests: DataFrame) -> DataFrame:
     return flat.withColumn("defect", F.when(parsed, log_defect()).otherwise("malformed")).drop("document")
 
 
+def typed_logs(requests: DataFrame) -> DataFrame:
+    """Raw bodies in the layout of the typed log topic."""
+    device = F.struct(*[member(f"common.{name}").alias(name) for name in schemas.DEVICE.names])
+    typed = with_document(requests).withColumns({"common": device, "start_json": member("start"), "ts": _clock()})
+    return typed.select(*schemas.INPUTS["app_log"].names)
+
+
 def flatten_logs(app_log: DataFrame) -> DataFrame:
     """The typed log topic in the flat layout."""
     return app_log.select(*schemas.POSITION.names, is_filled("start_json").alias("is_launch"), "common.*", "ts")

@@ -8,12 +8,13 @@ Closing goes by amount rather than by position because no message says how many
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import MONEY, or_zero, pro_rata
+from tillflow.functions.money import or_zero, pro_rata
 from tillflow.functions.times import slot
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import OrderedGroups
 from tillflow.operators.skew import salted_join
 from tillflow.plans.facts import Wait, line_side, order_side
+from tillflow.schemas import MONEY
 
 
 def allocate(pairs: DataFrame, groups: OrderedGroups, opening: DataFrame | None = None) -> DataFrame:

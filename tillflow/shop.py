@@ -17,6 +17,19 @@ from tillflow.sources.topics import Broker, ChangeFeed, FolderBroker, KafkaBroke
 RAW_FEEDS = ("log_request", "cdc_event")
 
 
+class CollectedLogs(Feed):
+    """The log collector's two topics, read as the typed log topic."""
+
+    def __init__(self, broker: Broker):
+        self.launches, self.events = broker.topic(logs.LAUNCH_TOPIC), broker.topic(logs.EVENT_TOPIC)
+
+    def stream(self) -> DataFrame:
+        return logs.typed_logs(self.launches.stream().union(self.events.stream()))
+
+    def read(self) -> DataFrame:
+        return logs.typed_logs(self.launches.read().union(self.events.read()))
+
+
 class Shop:
     """Named input feeds with the schemas of ``schemas.INPUTS``. An input without a feed reads as empty."""
 
@@ -46,9 +59,10 @@ class Shop:
 
     @classmethod
     def on(cls, spark: SparkSession, broker: Broker) -> "Shop":
-        """The inputs as topics: the two raw feeds under their own names, and the routed database changes."""
+        """The inputs as topics: the raw feeds under their own names, the collected logs and the routed changes."""
         raw = {name: broker.topic(name) for name in RAW_FEEDS}
-        return cls(spark, raw | {table: ChangeFeed(broker, table) for table in schemas.CAPTURED_TABLES})
+        changes = {table: ChangeFeed(broker, table) for table in schemas.CAPTURED_TABLES}
+        return cls(spark, raw | changes | {"app_log": CollectedLogs(broker)})
 
     def only(self, names: Collection[str]) -> "Shop":
         """The same shop without the inputs that cannot affect the result at hand."""

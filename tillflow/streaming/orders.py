@@ -49,7 +49,10 @@ def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> None:
     The purchase state records which order was a buyer's first, not just that there was one, so a replayed batch
     finds its own orders there and flags them as before.
     """
+    job = "order_enrichment"
+    stream = shop.stream("order_info")
     state = purchase_state(run.spark, run.output.path, shop.table("user_state"))
+    gate = SlotGate(run, job, stream.schema, clock="arrived_at", due="arrived_at")
 
     def publish(orders: DataFrame, batch_id: int) -> None:
         known = state.read(matching=orders.select("user_id").distinct())
@@ -62,28 +65,39 @@ def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> None:
             messages = to_messages(enriched, ORDER_TOPIC, schemas.ENRICHED_ORDER, key="id")
             run.together(lambda: state.upsert(newcomers), lambda: run.broker.publish(messages, batch_id))
 
-    _start_enrichment(run, "order_enrichment", shop.stream("order_info"), ORDER_NEEDS, publish)
+    publish_once = first_deliveries(run, job, publish)
+    run.start(
+        job,
+        run.with_end(job, stream, id=F.lit(0), create_time=F.timestamp_seconds(F.lit(0))),
+        lambda batch, batch_id: publish_once(gate.settle(batch, batch_id).rows, batch_id),
+        reject=missing_field(ORDER_NEEDS),
+    )
 
 
 def enrich_lines(run: Run, shop: Shop) -> None:
     """Publish each line once, with the product family, brand and category of its SKU."""
+    job = "line_enrichment"
 
     def publish(lines: DataFrame, batch_id: int) -> None:
         skus = shop.changes_for("sku_info", lines, "sku_id")
         enriched = enrichment.enrich_lines_on_arrival(lines, skus, shop.parent_changes(skus))
         run.broker.publish(to_messages(enriched, LINE_TOPIC, schemas.ENRICHED_LINE, key="id"), batch_id)
 
-    _start_enrichment(run, "line_enrichment", shop.stream("order_detail"), LINE_NEEDS, publish)
+    run.start(job, shop.stream("order_detail"), first_deliveries(run, job, publish), reject=missing_field(LINE_NEEDS))
 
 
 def distinct_orders(run: Run, shop: Shop) -> BatchFeed:
-    """A feed with the first complete delivery of each order, for jobs that need no dimensions."""
-    return _distinct_feed(run, "distinct_orders", shop.stream("order_info"), ORDER_NEEDS)
+    """A feed with the keys and amounts of each order's first complete delivery, for jobs that need no more."""
+    orders = shop.stream("order_info").select(
+        *schemas.POSITION.names, *ORDER_NEEDS, "user_id", "final_total_amount", "original_total_amount"
+    )
+    return _distinct_feed(run, "distinct_orders", orders, ORDER_NEEDS)
 
 
 def distinct_lines(run: Run, shop: Shop) -> BatchFeed:
-    """A feed with the first complete delivery of each line."""
-    return _distinct_feed(run, "distinct_lines", shop.stream("order_detail"), LINE_NEEDS)
+    """A feed with the keys and amounts of each line's first complete delivery."""
+    lines = shop.stream("order_detail").select(*schemas.POSITION.names, *LINE_NEEDS, "order_price", "sku_num")
+    return _distinct_feed(run, "distinct_lines", lines, LINE_NEEDS)
 
 
 def store_order_documents(run: Run, orders: DataFrame) -> KeyedTable:
@@ -146,19 +160,6 @@ def drop_redelivered_lines(run: Run, lines: DataFrame, idle_seconds: int = 600)
     return passed
 
 
-def _start_enrichment(run: Run, job: str, facts: DataFrame, required: Sequence[str], publish: Handler) -> None:
-    """Hand each complete fact to ``publish`` once, when its slot is over and the dimension changes up to it are in."""
-    gate = SlotGate(run, job, facts.schema, clock="arrived_at", due="arrived_at")
-    publish_once = first_deliveries(run, job, publish)
-    run.start(
-        job,
-        run.with_end(job, facts),
-        lambda batch, batch_id: publish_once(gate.settle(batch, batch_id).rows, batch_id),
-        # Only the row that marks the end has no position.
-        reject=F.when(F.isnotnull("seq"), missing_field(required)),
-    )
-
-
 def _distinct_feed(run: Run, job: str, stream: DataFrame, required: Sequence[str]) -> BatchFeed:
     feed = BatchFeed(run.spark, run.output / job, stream.schema)
     run.start(job, stream, first_deliveries(run, job, feed.append), reject=missing_field(required))

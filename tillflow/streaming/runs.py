@@ -86,6 +86,10 @@ class Run:
         gives a reason go to the job's quarantine table instead. ``on_idle`` is for streams that emit rows when the
         watermark moves, and so need a batch even without input.
         """
+        checkpoint, claim = f"{job}/checkpoint", f"_written_by/{job}"
+        if self.output.exists(claim) and not self.progress.exists(checkpoint):
+            # Batch ids would start again at 0, and the tables would take the new batches for replays.
+            raise ValueError(f"{job} has written to {self.output.path} before, but not with this progress location.")
         if reject is not None:
             stream = stream.withColumn("reason", reject)
             handler = self._quarantining(job, stream, handler)
@@ -99,7 +103,15 @@ class Run:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
         with _starting, setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", on_idle):
-            self._running[job] = writer.start(checkpointLocation=self.progress / f"{job}/checkpoint")
+            self._running[job] = writer.start(checkpointLocation=self.progress / checkpoint)
+        self.output.make(claim)
+
+    def pin(self, job: str, choice: str) -> None:
+        """Record a choice that shapes a job's saved state, and refuse to resume the job under a different one."""
+        pinned = f"{job}/pinned/{choice}"
+        if others := set(self.progress.glob(f"{job}/pinned/*")) - {pinned}:
+            raise ValueError(f"The saved progress is for {others.pop()}, not {choice}. Start the job afresh.")
+        self.progress.make(pinned)
 
     def catch_up(self) -> None:
         """Let the jobs started so far finish before those that read their output start. Live jobs just overlap."""
@@ -117,10 +129,11 @@ class Run:
         """
         ends = Folder(self.spark, self.progress / f"{job}/end")
         ends.make()
-        if ends.exists("marker") and not self.final:
+        if self.final:
+            # A new marker each time makes a repeated final run process a batch, and so finish what the first did not.
+            ends.write_text(f"marker-{len(ends.glob('marker-*'))}", "end")
+        elif ends.glob("marker-*"):
             raise ValueError(f"A final run has closed {job}. Start it afresh with new output and progress locations.")
-        if self.final and not ends.exists("marker"):
-            ends.write_text("marker", "end")
         values["arrived_at"] = F.timestamp_seconds(F.lit(END_OF_INPUT))
         marker = self.spark.readStream.text(ends.path).withColumns(values).drop("value")
         return stream.unionByName(marker, allowMissingColumns=True)
