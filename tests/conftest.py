@@ -46,7 +46,7 @@ def inbox(spark, tmp_path) -> Inbox:
 
 @pytest.fixture(scope="session")
 def started_cases():
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
     yield pool, {}
     pool.shutdown(cancel_futures=True)
 

@@ -62,3 +62,8 @@ def test_stages_of_the_order_path_run_as_separate_applications(spark, inbox):
     stage("order_line_job")
     stage("order_wide_window_job", "--last-stage-only")
     assert rows_of(stage("trademark_stat_job", "--last-stage-only"), "amount") == [(money(100),)]
+
+
+def test_mistyped_input_is_an_error_and_not_an_empty_stream(spark, inbox):
+    with pytest.raises(FileNotFoundError):
+        command(spark, "dau_job", "--input", f"{inbox.path}x", "--output", inbox.output, "--progress", inbox.progress)

@@ -180,3 +180,11 @@ def test_old_output_is_not_continued_with_new_progress(spark, inbox, tmp_path):
     live_orders.order_daily_store(spark, inbox.path, inbox.run())
     with pytest.raises(ValueError, match="not with this progress location"):
         live_orders.order_daily_store(spark, inbox.path, Run(spark, inbox.output, tmp_path / "elsewhere"))
+
+
+def test_rows_beyond_the_allowed_lateness_are_reported(spark, inbox, caplog):
+    for order_id, arrives in enumerate([1000, 2000, 0]):
+        inbox.deliver("order_info", order(order_id, arrives))
+        assert not caplog.text
+        live_orders.stream_sliding_orders(spark, inbox.path, inbox.run())
+    assert "of sliding_orders passed over rows" in caplog.text

@@ -101,11 +101,11 @@ def test_dashboard_replies(spark, inbox):
 
     assert reply(dashboard.realtime_hour_dau) == '{"yesterday":{},"today":{"09":1,"12":1}}'
     assert reply(dashboard.realtime_hour_amount, "2024-01-16") == '{"yesterday":{"12":30.50},"today":{}}'
-    assert json.loads(reply(dashboard.realtime_total)) == [
-        {"id": "dau", "name": "新增日活", "value": 2},
-        {"id": "new_mid", "name": "新增设备", "value": 1},
-        {"id": "order_amount", "name": "新增交易额", "value": 30.5},
-    ]
+    assert reply(dashboard.realtime_total) == (
+        '[{"id":"dau","name":"新增日活","value":2},'
+        '{"id":"new_mid","name":"新增设备","value":1},'
+        '{"id":"order_amount","name":"新增交易额","value":30.5}]'
+    )
     assert [tile["value"] for tile in json.loads(reply(dashboard.realtime_total, "2020-03-01"))] == [0, 0, 0]
     with pytest.raises(ValueError):
         reply(dashboard.realtime_total, "2024-13-01")

@@ -33,8 +33,9 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(cluster):
     assert "skew=true" in executed_plan(joined.agg(F.max("step"), F.max("count")))
 
 
-def test_hot_group_is_detected_and_cut_into_even_ranges(cluster):
-    rows = with_hot_third(cluster)
+@pytest.mark.parametrize("step", ["step", "0"], ids=["distinct", "copies"])
+def test_hot_group_is_detected_and_cut_into_even_ranges(cluster, step):
+    rows = with_hot_third(cluster).withColumn("step", F.expr(step))
     assert OrderedGroups.sized_by(rows.where("key > 0"), "key", ["step"]).hot is None
     ranges = OrderedGroups.sized_by(rows, "key", ["step"]).arrange(rows).drop("step")
     assert ranges.groupBy(*ranges.columns).count().agg(F.max("count")).first()[0] < 360_000 / 16

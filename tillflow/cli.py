@@ -27,6 +27,30 @@ from tillflow.streaming.runs import Run
 
 QUERY_MODULES = (feeds, dimensions, devices, live_orders, order_history, dashboard, sales, products, predictions)
 
+OPTION_HELP = {
+    "as_json": "return the dashboard's JSON reply instead of rows",
+    "as_of": "the day on which ages and recency are measured",
+    "crash_at": "the UTC time at which the join is made to crash",
+    "cut": "the first day that the model may not learn from",
+    "date": "the day to report on",
+    "idle_minutes": "the longest pause within a session",
+    "iterations": "the number of PageRank iterations",
+    "last_stage_only": "only follow the topics of the earlier stages, which other applications run",
+    "line_position": "the last position of the line topic not to deliver",
+    "live_output": "read the tables in this output folder of the live jobs, instead of the inputs",
+    "offset": "the number of hits to skip",
+    "order_position": "the last position of the order topic not to deliver",
+    "output": "the folder for the tables that the job stores; without it they are discarded",
+    "places": "the length of each ranking",
+    "preview": "print up to 1,000 rows of each batch",
+    "search": "the words to look for, any of which is a match",
+    "since": "the UTC day or time from which messages count as new",
+    "size": "the number of hits on a page",
+    "sql": "the query to run on the database",
+    "table": "the name of the database table",
+    "url": "the JDBC URL of the database",
+}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name."""
@@ -89,10 +113,12 @@ def _own_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    explanation = OPTION_HELP[parameter.name]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=explanation)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        default = "" if parameter.default is None else " (default: %(default)s)"
+        command.add_argument(flag, type=kind, default=parameter.default, help=explanation + default)
 
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.running import OrderedGroups
+from tillflow.sources.scratch import materialize
 
 # Up to this many changes of a key, testing a fact against each version is cheaper than sorting the facts.
 SHORT_HISTORY = 256
@@ -14,7 +15,7 @@ SHORT_HISTORY = 256
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", condition: Column | None = None
 ) -> DataFrame:
-    """Join facts to the dimension rows of their ``key``, as a ``left`` or ``inner`` join. A null key finds nothing.
+    """Join facts to the dimension rows of their ``key``: ``left``, ``inner`` or ``left_semi``. Null finds nothing.
 
     There is no broadcast hint: Spark broadcasts the dimension if it measures small, and otherwise splits the
     partition of a hot key. It can split only a join that shuffles both sides, while a dimension fresh from an
@@ -51,6 +52,7 @@ def lookup_as_of(
     if busy.isEmpty():
         found = _by_validity(facts, versions, key, at)
     else:
+        busy = materialize(busy, "busy-keys")
         quiet_part = _by_validity(facts.join(busy, key, "left_anti"), versions.join(busy, key, "left_anti"), key, at)
         busy_part = _by_timeline(facts.join(busy, key, "left_semi"), versions.join(busy, key, "left_semi"), key, at)
         found = quiet_part.unionByName(busy_part)

@@ -42,8 +42,9 @@ class OrderedGroups:
         """Assign hot rows to ranges. The bounds are sampled, so the assignment is written down to pin it."""
         if self.hot is None:
             return rows
-        count = 2 * shuffle_partitions(rows.sparkSession)
-        ranges = rows.where(self.hot).repartitionByRange(count, self.key, *self.order)
+        # Rows that tie, such as copies, are told apart by the partition they came from, so that they can be cut too.
+        hot_rows = rows.where(self.hot).withColumn(_RANGE, F.spark_partition_id())
+        ranges = hot_rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), self.key, *self.order, _RANGE)
         pinned = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
         return pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
 

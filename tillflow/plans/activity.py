@@ -15,6 +15,7 @@ from tillflow.functions.times import clock_parts, utc_hour
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key
+from tillflow.sources.scratch import materialize
 
 BREAKDOWN = ("ar", "ch", "vc")
 WEEK_DAYS, MONTH_DAYS = 7, 30
@@ -123,7 +124,7 @@ def streaks(launches: DataFrame) -> DataFrame:
 def identities(logs: DataFrame) -> DataFrame:
     """Group the devices that are connected through shared accounts, naming each group by its least ``mid``."""
     account = F.when(is_filled("uid"), F.col("uid")).alias("uid")
-    sign_ins = logs.where(is_filled("mid")).select("mid", account).distinct()
+    sign_ins = materialize(logs.where(is_filled("mid")).select("mid", account).distinct(), "sign-ins")
     # Linking each device to one anchor device per account connects the same devices as linking them all in pairs.
     anchors = sign_ins.where(F.isnotnull("uid")).groupBy("uid").agg(F.min("mid").alias("anchor"))
     anchored = lookup(sign_ins, anchors, "uid")

@@ -86,6 +86,7 @@ def delivery_quality(topics: Mapping[str, DataFrame]) -> DataFrame:
 def lookup_outcomes(facts: DataFrame, key: str, changes: DataFrame, dimension: str) -> DataFrame:
     """Per day, how the lookup of ``key`` in a dimension's changes went at the moment each fact arrived."""
     probes = lookup_as_of(facts.select(key, "arrived_at"), changes, (key, "id"), {"deleted": is_delete()})
+    per_key = probes.groupBy(utc_day("arrived_at").alias("dt"), key, "deleted").count()
     ever_seen = changes.select(F.col("id").alias(key), F.lit(True).alias("exists")).distinct()
     status = (
         F.when(F.isnull(key), "no_key")
@@ -95,7 +96,7 @@ def lookup_outcomes(facts: DataFrame, key: str, changes: DataFrame, dimension: s
         .otherwise("found")
     )
     return (
-        lookup(probes, ever_seen, key)
-        .groupBy(utc_day("arrived_at").alias("dt"), F.lit(dimension).alias("dimension"), status.alias("status"))
-        .agg(F.count("*").alias("facts"), F.count_distinct(key).alias("distinct_keys"))
+        lookup(per_key, ever_seen, key)
+        .groupBy("dt", F.lit(dimension).alias("dimension"), status.alias("status"))
+        .agg(F.sum("count").alias("facts"), F.count(key).alias("distinct_keys"))
     )

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Micro-batches are cached for seconds, and compressing them costs more than all their reads.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A small cached batch is coalesced, rather than written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # On a cluster, join and window state outgrows the heap, and uploading only its changes keeps batches short.
@@ -36,7 +38,8 @@ def build_session(name: str) -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the library's defaults wherever the session has made no choice of its own."""
-    for name, value in (DEFAULTS if is_single_process(spark) else DEFAULTS | CLUSTER_DEFAULTS).items():
+    local_defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for name, value in (DEFAULTS | (local_defaults if is_single_process(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.operators.joins import lookup
 from tillflow.schemas import record
 from tillflow.sources.folders import Folder
 
@@ -29,7 +30,7 @@ class Feed(ABC):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """At least the rows received so far whose primary key is in the single column of ``keys``."""
-        return self.read() if self.size() < NARROWING_BYTES else self.read().join(keys, keys.columns, "left_semi")
+        return self.read() if self.size() < NARROWING_BYTES else lookup(self.read(), keys, *keys.columns, "left_semi")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """This feed's ``rows`` on all cores, for work that is heavy per row. A large feed is never shuffled."""
@@ -51,10 +52,12 @@ class ParquetFeed(Feed):
         self.files_per_batch = files_per_batch
 
     def stream(self) -> DataFrame:
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no input at {self.folder.path}.")
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # Spelled as a pattern, the path may be a single file, or a folder that does not exist yet.
+        # Spelled as a pattern, the path may also be a single file.
         parent, name = posixpath.split(self.folder.path)
         return reader.parquet(posixpath.join(parent, "{" + name + "}"))
 
@@ -71,6 +74,10 @@ class BatchFeed(ParquetFeed):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, record(schema))
 
+    def stream(self) -> DataFrame:
+        self.folder.make()
+        return super().stream()
+
     def read(self) -> DataFrame:
         return super().read() if self.folder.exists() else no_rows(self.spark, self.schema)
 

@@ -24,8 +24,9 @@ from tillflow.sources.scratch import cached
 from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import to_messages
 from tillflow.streaming.memory import Carry, SlotGate, first_deliveries
-from tillflow.streaming.runs import Handler, Run, computed_once
+from tillflow.streaming.runs import Run, computed_once
 
+# The topics of enriched orders and lines, under the names that their consumers subscribe to.
 ORDER_TOPIC, LINE_TOPIC = "DWD_ORDER_INFO", "DWD_ORDER_DETAIL"
 
 ORDER_DOCUMENT = record(

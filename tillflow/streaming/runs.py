@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +22,7 @@ Handler = Callable[[DataFrame, int], None]
 
 # The arrival time of the row that marks the end of an input: 9999-01-01, in epoch seconds.
 END_OF_INPUT = 253_370_764_800
+LATE_ROW_CHECK_SECONDS = 120
 
 log = logging.getLogger(__name__)
 # A job copies the session's settings when it starts, so no two may start at once.
@@ -60,6 +62,7 @@ class Run:
         self.broker = broker or FolderBroker(spark, self.output / "topics")
         self.quarantines: dict[str, Table] = {}
         self._running: dict[str, StreamingQuery] = {}
+        self._last_warned: dict[str, int] = {}
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Run":
@@ -161,10 +164,23 @@ class Run:
 
     def _wait(self) -> None:
         """Wait for all jobs, and raise as soon as any of them fails."""
+        next_check = time.monotonic() + LATE_ROW_CHECK_SECONDS
         while self._running:
+            is_due = time.monotonic() >= next_check
             for job, query in list(self._running.items()):
-                if query.awaitTermination(1):
-                    _warn_of_late_rows(job, self._running.pop(job))
+                if has_ended := query.awaitTermination(1):
+                    del self._running[job]
+                if has_ended or is_due:
+                    self._warn_of_late_rows(job, query)
+            if is_due:
+                next_check += LATE_ROW_CHECK_SECONDS
+
+    def _warn_of_late_rows(self, job: str, query: StreamingQuery) -> None:
+        for batch in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if late and batch.batchId > self._last_warned.get(job, -1):
+                self._last_warned[job] = batch.batchId
+                log.warning("Batch %d of %s passed over rows that came later than allowed.", batch.batchId, job)
 
 
 def computed_once(handler: Handler) -> Handler:
@@ -181,9 +197,3 @@ def computed_once(handler: Handler) -> Handler:
 def preview(limit: int = 1000) -> Handler:
     """A handler that prints up to ``limit`` rows of each batch."""
     return lambda batch, _: batch.show(limit, truncate=False)
-
-
-def _warn_of_late_rows(job: str, query: StreamingQuery) -> None:
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        log.warning("%s passed over %d rows that came later than allowed. A backfill recovers them.", job, late)
