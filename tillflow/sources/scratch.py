@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, computed now and only once for all their uses within a ``with`` block. The lineage is kept."""
     try:
-        rows.persist().select().write.format("noop").mode("append").save()
+        _compute(rows.persist())
         yield rows
     finally:
         rows.unpersist()
@@ -48,6 +48,10 @@ def release_scratch() -> None:
         root.discard_all()
 
 
+def _compute(rows: DataFrame) -> None:
+    rows.select().write.format("noop").mode("append").save()
+
+
 def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
