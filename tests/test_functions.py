@@ -1,4 +1,5 @@
 import datetime
+import itertools
 import math
 import random
 from decimal import Decimal
@@ -11,6 +12,7 @@ from tests.support import NOON, at, frame, money, rows_of
 from tillflow import schemas
 from tillflow.functions import documents, people, text, times
 from tillflow.functions.money import gross, pro_rata, round_cents
+from tillflow.operators.decoding import with_document
 
 
 def evaluate(spark, schema, inputs, column):
@@ -37,6 +39,8 @@ def test_pro_rata_equals_exact_fractions(spark):
         return Decimal(cents).scaleb(-2) if abs(cents) < 10**18 else None
 
     cases = {case: exact(*case) for case in [(amount(), amount(), amount()) for _ in range(5000)]}
+    beside_a_half = [sign * money(20_000_000 + step) for sign in (1, -1) for step in (-0.01, 0, 0.01)]
+    cases |= {case: exact(*case) for case in itertools.product([money(1), money(-1)], [money(100_000)], beside_a_half)}
     cases |= {(None, money(0), money(0)): None, (money(1), None, money(1)): None, (money(1), money(0), None): None}
     check(spark, "f decimal(18,2), g decimal(28,2), o decimal(18,2)", cases, pro_rata("f", "g", "o"))
 
@@ -90,7 +94,15 @@ def test_only_one_whole_object_is_well_formed(spark):
     trailing = ['{"a":1} x', '{"a":1}{}', '{"a":1},2', '{"a":1}]']
     broken = ['{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":', "[{}]", "4", "", None]
     cases = dict.fromkeys(trailing + broken, False) | dict.fromkeys(["{}", ' \n{"a":[1]}\t', '{"a":1,"a":2}'], True)
-    check(spark, "body string", cases, documents.parse_object(F.col("body")).isNotNull())
+    parsed = with_document(frame(spark, "body string", [(body,) for body in cases]))
+    assert dict(rows_of(parsed.select("body", F.isnotnull("document")))) == cases
+
+
+def test_a_member_counts_unless_it_is_absent_null_or_the_empty_string(spark):
+    values = {"{}": True, "[]": True, '" "': True, '"null"': True, "0": True, "false": True, '""': False, "null": False}
+    cases = {f'{{"a":{value}}}': counts for value, counts in values.items()} | {'{"b":{"a":1}}': False, "{": False}
+    parsed = with_document(frame(spark, "body string", [(body,) for body in cases]))
+    assert dict(rows_of(parsed.select("body", documents.has_member("a")))) == cases
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, rows_of
 from tillflow.operators import joins
 from tillflow.operators.baskets import Baskets
+from tillflow.operators.picking import first_per_key
 from tillflow.operators.running import OrderedGroups
 from tillflow.queries import dashboard, order_history, sales
 
@@ -57,3 +58,8 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small):
 
 def test_allocation_reuses_the_partitioning_of_its_join(cluster, small):
     assert executed_plan(order_history.allocate_payment(cluster, small)).count("+- Exchange ") == 3
+
+
+def test_copies_of_a_row_collapse_before_the_shuffle(cluster):
+    plan = executed_plan(first_per_key(with_hot_third(cluster), ["key"], ["step"]))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)

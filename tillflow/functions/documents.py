@@ -17,26 +17,21 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_object(text: Column) -> Column:
-    """Parse text for ``member``; null unless the text is exactly one well-formed JSON object.
+def member(path: str, kind: str = "string") -> Column:
+    """A member of the parsed ``document``: strings unescaped, other values as JSON text, null if absent or null."""
+    return F.try_variant_get("document", f"$.{path}", kind)
 
-    Spark's parsers stop after the first value and ignore what trails it. The text is therefore parsed as the first
-    element of an array whose second is the text's own hash, which is found in second place only if nothing trails.
-    The variant type is used because it keeps decimals digit for digit, where ``from_json`` goes through doubles.
-    """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    return F.get(F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal), 0)
 
+def member_json(path: str) -> Column:
+    """A member as compact JSON text, null if absent or null."""
+    value = member(path, "variant")
+    return F.when(~F.is_variant_null(value), F.to_json(value))
 
-def member(path: str, document: str = "document") -> Column:
-    """A member of a parsed object: strings unescaped, other values as JSON text, null if absent or null."""
-    return F.try_variant_get(document, f"$[0].{path}", "string")
 
-
-def member_json(path: str, document: str = "document") -> Column:
-    """A member of a parsed object as compact JSON text, null if absent or null."""
-    return F.nullif(F.to_json(F.try_variant_get(document, f"$[0].{path}", "variant")), F.lit("null"))
+def has_member(path: str) -> Column:
+    """Whether a member is present and neither null nor the empty string. It is not rendered as text to find out."""
+    value = member(path, "variant")
+    return value.isNotNull() & ~F.is_variant_null(value) & ~F.length(member(path, "binary")).eqNullSafe(0)
 
 
 def convert(text: str, kind: DataType) -> Column:
@@ -61,4 +56,4 @@ def to_document(columns: Sequence[str]) -> Column:
 
 def from_document(text: Column | str, schema: StructType) -> Column:
     """The struct that ``to_document`` wrote."""
-    return F.from_json(text, schema, _WIRE_FORMAT)
+    return F.from_json(text, schema)

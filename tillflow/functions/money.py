@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import MONEY, MONEY_SUM
 
-# Twice the largest amount.
-_LIFT = 2 * 10**16
+CENT, HALF_CENT = Decimal("0.01"), Decimal("0.005")
 
 
 def gross(quantity: Column | str = "sku_num", price: Column | str = "order_price") -> Column:
@@ -27,17 +26,18 @@ def or_zero(amount: Column | str) -> Column:
 
 def round_cents(amount: Column) -> Column:
     """Round a decimal to cents, halves toward positive infinity. Spark's ``round`` takes them away from zero."""
-    return F.floor(amount + Decimal("0.005"), 2).try_cast(MONEY)
+    return F.floor(amount + HALF_CENT, 2).try_cast(MONEY)
 
 
 def pro_rata(amount: str, part: str, whole: str) -> Column:
     """``amount * part / whole`` to the cent, halves toward positive infinity.
 
-    Nothing of a zero whole is 0, and any other part of it is null. Decimal division would round at six places and
-    then again at two, so this divides to whole cents. That truncates toward zero, hence the lift into the positive.
+    Nothing of a zero whole is 0, and any other part of it is null. Decimal division rounds at six places, which can
+    lift a quotient from just below a half cent onto it. Multiplying back finds those cases exactly.
     """
-    lifted = f"{amount} * {part} + {whole} * {_LIFT}.005"
-    cents = f"({lifted}) div ({whole} * 0.01) - {_LIFT * 100}"
-    below_lift = f"abs(double({amount}) * double({part})) < {0.75 * _LIFT} * abs(double({whole}))"
-    share = f"CASE WHEN {below_lift} THEN ({cents}) * 0.01 WHEN {whole} = 0 AND {part} = 0 THEN {amount} * 0 END"
-    return F.expr(share).try_cast(MONEY)
+    product = F.try_multiply(amount, part).try_cast("decimal(38,5)")
+    rounded = round_cents(F.try_divide(product, whole))
+    was_lifted = F.sign((rounded - HALF_CENT) * F.col(whole) - product) == F.sign(whole)
+    share = rounded - F.when(was_lifted, CENT).otherwise(0)
+    of_nothing = F.when((F.col(whole) == 0) & (F.col(part) == 0) & F.isnotnull(amount), 0)
+    return F.coalesce(share, of_nothing).try_cast(MONEY)

@@ -14,4 +14,7 @@ def tokens(text: Column | str) -> Column:
 
 def matching_tokens(text: Column | str, search: str) -> Column:
     """How many distinct tokens of ``search`` a text has; null for a null text."""
-    return F.array_size(F.array_intersect(tokens(F.lit(search)), tokens(text)))
+    wanted = tokens(F.lit(search))
+    # Most texts do not even contain a wanted token as a substring, and so need not be split.
+    may_match = F.regexp_like(F.lower(text), F.array_join(wanted, "|"))
+    return F.when(may_match, F.array_size(F.array_intersect(wanted, tokens(text)))).when(F.isnotnull(text), 0)

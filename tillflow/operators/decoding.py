@@ -1,16 +1,25 @@
 """From JSON bodies of unknown quality to typed columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import convert, member, parse_object
+from tillflow.functions.documents import convert, member
 
 
-def with_document(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``document``, the parsed body, which is null unless the body is one well-formed JSON object."""
-    # Filters are not pushed through a generator, so each body is parsed once however many members are tested.
-    return rows.withColumn("document", F.explode(F.array(parse_object(F.col(body)))))
+def with_document(rows: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed ``body``, which is null unless the body is exactly one well-formed JSON object.
+
+    Spark's parsers stop after the first value and ignore what trails it. The body is therefore parsed as the first
+    element of an array whose second is the body's own hash, which is found in second place only if nothing trails.
+    The variant type is used because it keeps decimals digit for digit, where ``from_json`` goes through doubles.
+    """
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.try_parse_json(F.when(F.btrim("body", F.lit(" \t\r\n")).startswith("{"), sealed))
+    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
+    unsealed = F.when(is_whole, F.try_variant_get("document", "$[0]", "variant"))
+    return rows.withColumn("document", _once(parsed)).withColumn("document", _once(unsealed))
 
 
 def decode_record(rows: DataFrame, schema: StructType, under: str | None = None) -> DataFrame:
@@ -28,3 +37,8 @@ def decode_record(rows: DataFrame, schema: StructType, under: str | None = None)
         .withColumn("bad_values", F.expr(failures))
         .drop(*texts.values())
     )
+
+
+def _once(value: Column) -> Column:
+    """A value that is computed once per row however often it is tested, since no filter is pushed into a generator."""
+    return F.explode(F.array(value))

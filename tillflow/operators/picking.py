@@ -6,20 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("seq",)) -> DataFrame:
     """The row that comes first by ``order`` for each key. Rows that tie must be copies of each other."""
-    return _pick(rows, keys, order, "min_by")
+    if set(rows.columns) == set(keys):
+        return rows.distinct()
+    return top_per_key(rows, keys, order, 1, place="_place").drop("_place")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """The row that comes last by ``order`` for each key. Rows that tie must be copies of each other."""
-    return _pick(rows, keys, order, "max_by")
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in ``place``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str = "place"
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
+
+    Spark turns the filter on the row number into a limit per key that also runs ahead of the shuffle.
+    """
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)
 
 
 def sorted_page(rows: DataFrame, order: Sequence[Column | str], offset: int, size: int) -> DataFrame:
@@ -28,10 +35,3 @@ def sorted_page(rows: DataFrame, order: Sequence[Column | str], offset: int, siz
         raise ValueError("A page needs an offset of at least 0 and a size of at least 1.")
     page = rows.orderBy(*order).offset(offset).limit(size)
     return page.select((F.row_number().over(Window.orderBy(*order)) + offset).alias("place"), "*")
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
-    # One aggregate per column rather than one struct, so that unused columns are pruned all the way to the scan.
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    picks = [F.expr(f"{function}(`{name}`, {rank}) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks) if picks else rows.distinct()

@@ -7,19 +7,24 @@ from tillflow.session import shuffle_partitions
 
 # A group below this size is never worth splitting, whatever its share of the rows.
 MIN_HOT_ROWS = 100_000
+BUCKETS_PER_PARTITION = 4
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """A condition for the keys with more than a shuffle partition's fair share of ``rows``; None if there are none.
 
-    There are necessarily fewer such keys than shuffle partitions, which bounds what is collected here.
+    Rows are first counted per hash bucket, which shuffles next to nothing, and single keys only within the buckets
+    that are heavy enough to hold a hot one. What is collected is bounded by the number of shuffle partitions.
     """
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    largest, overall = sizes.agg(F.max("count"), F.sum("count")).first()
-    limit = hot_limit(overall or 0, shuffle_partitions(rows.sparkSession))
-    if (largest or 0) <= limit:
+    partitions = shuffle_partitions(rows.sparkSession)
+    keyed, bucket = rows.where(F.isnotnull(key)), F.pmod(F.xxhash64(key), BUCKETS_PER_PARTITION * partitions)
+    loads = dict(keyed.groupBy(bucket).count().collect())
+    limit = hot_limit(sum(loads.values()), partitions)
+    heavy_buckets = [number for number, load in loads.items() if load > limit]
+    if not heavy_buckets:
         return None
-    return F.col(key).isin([row[key] for row in sizes.where(F.col("count") > limit).collect()])
+    hot = keyed.where(bucket.isin(heavy_buckets)).groupBy(key).count().where(F.col("count") > limit).collect()
+    return F.col(key).isin([row[key] for row in hot]) if hot else None
 
 
 def hot_limit(rows: int, partitions: int) -> float:

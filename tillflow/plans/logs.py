@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.documents import member
+from tillflow.functions.documents import has_member, member
 from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import is_plausible_clock, utc_day
 from tillflow.operators.decoding import with_document
@@ -18,19 +18,18 @@ LAUNCH_TOPIC, EVENT_TOPIC, REJECTED = "start", "event", "rejected"
 
 def route_logs(requests: DataFrame) -> DataFrame:
     """Add each body's ``topic`` and its archive day ``dt``: the day of its clock, or failing that of its arrival."""
-    topic = F.when(F.isnull("document"), REJECTED).when(is_filled(member("start")), LAUNCH_TOPIC).otherwise(EVENT_TOPIC)
-    day = utc_day(F.coalesce(F.timestamp_millis(_clock()), "arrived_at"))
-    return with_document(requests).select(*schemas.RAW_FEED.names, topic.alias("topic"), day.alias("dt"))
+    topic = F.when(F.isnull("document"), REJECTED).when(has_member("start"), LAUNCH_TOPIC).otherwise(EVENT_TOPIC)
+    day = utc_day(F.coalesce(F.timestamp_millis("ts"), "arrived_at"))
+    return _parse(requests).select(*schemas.RAW_FEED.names, topic.alias("topic"), day.alias("dt"))
 
 
 def decode_logs(requests: DataFrame) -> DataFrame:
     """Flatten raw bodies, keeping each body and saying in ``defect`` why it is unusable, if it is."""
     parsed = F.isnotnull("document")
-    flat = with_document(requests).withColumns(
+    flat = _parse(requests).withColumns(
         {
-            "is_launch": F.when(parsed, is_filled(member("start"))),
+            "is_launch": F.when(parsed, has_member("start")),
             **{name: member(f"common.{name}") for name in schemas.DEVICE.names},
-            "ts": _clock(),
         }
     )
     return flat.withColumn("defect", F.when(parsed, log_defect()).otherwise("malformed")).drop("document")
@@ -39,7 +38,7 @@ def decode_logs(requests: DataFrame) -> DataFrame:
 def typed_logs(requests: DataFrame) -> DataFrame:
     """Raw bodies in the layout of the typed log topic."""
     device = F.struct(*[member(f"common.{name}").alias(name) for name in schemas.DEVICE.names])
-    typed = with_document(requests).withColumns({"common": device, "start_json": member("start"), "ts": _clock()})
+    typed = _parse(requests).withColumns({"common": device, "start_json": member("start")})
     return typed.select(*schemas.INPUTS["app_log"].names)
 
 
@@ -64,7 +63,12 @@ def launches(logs: DataFrame) -> DataFrame:
     return usable_logs(logs).where("is_launch").withColumn("dt", utc_day(F.timestamp_millis("ts")))
 
 
-def _clock() -> Column:
-    text = member("ts")
-    reading = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
-    return F.when(is_plausible_clock(reading), reading)
+def _parse(requests: DataFrame) -> DataFrame:
+    """Add each body's ``document``, and its clock ``ts`` if that is a plausible whole number."""
+    ts = F.col("ts")
+    return (
+        with_document(requests)
+        .withColumn("ts", member("ts"))
+        .withColumn("ts", F.when(ts.rlike(r"^[0-9]+\z"), ts.try_cast("bigint")))
+        .withColumn("ts", F.when(is_plausible_clock(ts), ts))
+    )

@@ -14,7 +14,7 @@ from tillflow.sources.folders import Folder
 # A feed below this size is read whole sooner than it is narrowed to some keys.
 NARROWING_BYTES = 4 << 20
 # A feed with less than this per core may be too few files or row groups to keep every core busy.
-SPLIT_BYTES = 2 << 20
+SPLIT_BYTES = 16 << 20
 
 
 class Feed(ABC):
@@ -35,7 +35,7 @@ class Feed(ABC):
     def spread(self, rows: DataFrame) -> DataFrame:
         """This feed's ``rows`` on all cores, for work that is heavy per row. A large feed is never shuffled."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(cores) if self.size() < cores * SPLIT_BYTES else rows
+        return rows.repartition(cores, "seq") if self.size() < cores * SPLIT_BYTES else rows
 
     def size(self) -> float:
         """The bytes received so far; infinite if that is not known."""
