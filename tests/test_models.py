@@ -2,14 +2,16 @@
 
 import datetime
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, app_log, line, money, order, rows_of, sql_rows
+from tests.support import DAY, TODAY, app_log, frame, line, money, order, rows_of, sql_rows
 from tillflow.models import forecast, propensity, recommendations
+from tillflow.operators.communities import communities, with_degrees
 from tillflow.plans import activity, facts
 from tillflow.queries import predictions
 from tillflow.shop import Shop
@@ -90,6 +92,23 @@ def test_recommendations_beat_the_bestseller_list(spark, medium, tmp_path):
     assert spark.read.parquet(str(tmp_path / "recommendation_quality")).first().hits == hits
 
 
+def test_recommendations_are_the_best_of_all_skus_under_the_model(spark):
+    rng = random.Random(8)
+    owned = {user: set(rng.sample(range(user % 4 * 9, user % 4 * 9 + 14), rng.randint(1, 8))) for user in range(60)}
+    links = frame(spark, "user_id long, sku_id long", [(user, sku) for user, skus in owned.items() for sku in skus])
+    learned = communities(with_degrees(links, "user_id", "sku_id"), "user_id", "sku_id", recommendations.ITERATIONS)
+    community = dict(rows_of(learned, "user_id", "community"))
+    buyers, expected = Counter(itertools.chain(*owned.values())), []
+    for user, skus in owned.items():
+        peers = Counter(itertools.chain(*[owned[peer] for peer in owned if community[peer] == community[user]]))
+        unbought = sorted(buyers.keys() - skus, key=lambda sku: (-peers[sku], -buyers[sku], sku))
+        expected += [(user, place, sku) for place, sku in enumerate(unbought[:10], start=1)]
+
+    purchases = links.union(links).union(frame(spark, links.schema, [(None, 1), (1, None)]))
+    recommended = recommendations.recommend(purchases.withColumn("dt", F.lit(TODAY)), CUT).predictions
+    assert rows_of(recommended, "user_id", "place", "sku_id") == expected
+
+
 def test_buyer_of_nearly_everything_gets_what_is_left(spark, inbox, monkeypatch):
     monkeypatch.setattr(recommendations, "STRAND_LENGTH", 7)
     inbox.deliver("order_info", order(1, user_id=1), order(2, user_id=2))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tillflow.operators import baskets, joins, skew
+from tillflow.operators.communities import communities, with_degrees
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.picking import sorted_page
 from tillflow.operators.running import OrderedGroups, ranked
@@ -37,6 +38,14 @@ def test_ranked_numbers_a_whole_table(spark):
     assert rows_of(placed, "place", "value") == list(enumerate(sorted(values), start=1))
 
 
+@pytest.mark.parametrize("hot_limit", [50, 1000])
+def test_ranked_numbers_each_group(spark, monkeypatch, hot_limit):
+    monkeypatch.setattr(skew, "hot_limit", lambda rows, partitions: hot_limit)
+    rows = [(key, value) for key, size in enumerate([120, 1, 7]) for value in range(size)]
+    placed = ranked(frame(spark, "key int, value int", rows[::-1]), ["value"], within="key")
+    assert rows_of(placed) == [(key, value, value + 1) for key, value in rows]
+
+
 def test_pages_continue_the_numbering(spark):
     assert rows_of(sorted_page(spark.range(7), [F.desc("id")], offset=5, size=4)) == [(6, 1), (7, 0)]
     with pytest.raises(ValueError):
@@ -76,6 +85,16 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert sorted(members.values()) == [list(range(300)), list(range(1000, 1200)), [2000, 2001]]
 
 
+def test_communities_stay_apart_although_everybody_shares_a_hub(spark):
+    hub = -1
+    links = [(fan, song) for fan in range(30) for song in [hub, *range(fan // 10 * 10, fan // 10 * 10 + 5)]]
+    found = communities(with_degrees(frame(spark, "fan int, song int", links), "fan", "song"), "fan", "song", 2)
+    members = defaultdict(list)
+    for fan, community in rows_of(found, "fan", "community"):
+        members[community].append(fan)
+    assert sorted(members.values()) == [list(range(first, first + 10)) for first in (0, 10, 20)]
+
+
 class TestBaskets:
     @pytest.fixture
     def contents(self):

@@ -1,29 +1,26 @@
-"""Next-purchase recommendations from an item-to-item model.
+"""Next-purchase recommendations: what buyers of similar taste have bought.
 
-Two SKUs are related when buyers take them close together in their sequences of purchases. A buyer's score for a SKU
-is the chance of reaching it in one step from something they bought, plus a little for its general popularity.
-Weights are summed as whole numbers, so the ranking does not depend on how the rows are partitioned.
+Buyers are grouped into communities by the SKUs that they share. A buyer's score for a SKU is the share of their
+community who bought it, counting one average buyer as a member, so that general popularity settles ties and covers
+what nobody in the community has. Every SKU thus has a score, and the best unbought ones are found exactly.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.nulls import all_present
 from tillflow.models.learned import Learned
+from tillflow.operators.communities import communities, with_degrees
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import top_per_key
 from tillflow.operators.running import ranked
 from tillflow.sources.scratch import materialize
 
-# Model size: how many purchases on either side count as close, and how many relations a SKU keeps.
-CONTEXT = 10
-RELATIONS = 20
-POPULARITY_WEIGHT = 0.1
-# A longer history is dealt out into sequences of about this length, so that no buyer fills a task.
+ITERATIONS = 3
+# The chart places that one buyer needs are listed in stretches of this length, so that no buyer fills a task.
 STRAND_LENGTH = 1000
-UNIT = 10**9
 
 
 def recommend(pairs: DataFrame, cut: datetime.date, count: int = 10) -> Learned:
@@ -31,28 +28,20 @@ def recommend(pairs: DataFrame, cut: datetime.date, count: int = 10) -> Learned:
 
     The summary says for how many of them a later order held a recommended SKU.
     """
-    bought = pairs.where(all_present("user_id", "sku_id"))
-    earlier = bought.where(F.col("dt") < cut).groupBy("user_id", "sku_id").agg(F.min("create_time").alias("bought_at"))
-    sizes = earlier.groupBy("user_id").agg(F.count("*").alias("owned"))
-    history = materialize(lookup(earlier, sizes, "user_id", "inner"), "purchases")
+    dated = pairs.select("user_id", "sku_id", (F.col("dt") < cut).alias("known"))
+    bought = materialize(dated.where(all_present("user_id", "sku_id")).distinct(), "purchases")
+    history = materialize(with_degrees(bought.where("known"), "user_id", "sku_id"), "purchase-history")
+    members = communities(history, "user_id", "sku_id", ITERATIONS)
 
-    related = lookup(history, _relations(history), "sku_id", "inner").select(
-        "user_id", F.col("related_id").alias("sku_id"), _units(F.col("chance") / F.col("owned"))
-    )
-    scores = (
-        related.unionByName(_popular_candidates(history, count))
-        .groupBy("user_id", "sku_id")
-        .agg((F.sum("weight") / UNIT).alias("score"))
-        .join(history, ["user_id", "sku_id"], "left_anti")
-    )
-    best = top_per_key(scores, ["user_id"], [F.desc("score"), "sku_id"], count)
+    unbought = _leading_scores(history, members, count).join(history, ["user_id", "sku_id"], "left_anti")
+    best = top_per_key(unbought, ["user_id"], [F.desc("score"), "sku_id"], count)
     recommended = materialize(best.select("user_id", "place", "sku_id", "score"), "recommendations")
-    return Learned(recommended, hit_rate(recommended, bought.where(F.col("dt") >= cut)))
+    return Learned(recommended, hit_rate(recommended, bought.where("NOT known")))
 
 
 def hit_rate(recommended: DataFrame, later_purchases: DataFrame) -> DataFrame:
     """The number of ``users``, and the number and share of them who went on to buy something recommended."""
-    taken = later_purchases.select("user_id", "sku_id", F.lit(True).alias("taken")).distinct()
+    taken = later_purchases.select("user_id", "sku_id", F.lit(True).alias("taken"))
     return (
         recommended.join(taken, ["user_id", "sku_id"], "left")
         .groupBy("user_id")
@@ -62,39 +51,35 @@ def hit_rate(recommended: DataFrame, later_purchases: DataFrame) -> DataFrame:
     )
 
 
-def _relations(history: DataFrame) -> DataFrame:
-    """For each SKU its strongest relations, with the ``chance`` of stepping to each ``related_id``."""
-    strand = F.pmod(F.xxhash64("sku_id", "user_id"), F.ceil(F.col("owned") / STRAND_LENGTH))
-    nearby = Window.partitionBy("user_id", strand).orderBy("bought_at", "sku_id").rowsBetween(-CONTEXT, CONTEXT)
-    steps = history.select("sku_id", F.collect_list("sku_id").over(nearby).alias("context")).select(
-        "sku_id", F.explode("context").alias("related_id"), _units(1 / F.size("context"))
-    )
-    strengths = steps.where("sku_id != related_id").groupBy("sku_id", "related_id").agg(F.sum("weight").alias("weight"))
-    strongest = top_per_key(strengths, ["sku_id"], [F.desc("weight"), "related_id"], RELATIONS)
-    return strongest.join(_buyers_per_sku(history), "sku_id").select(
-        "sku_id", "related_id", (F.col("weight") / UNIT / F.col("buyers")).alias("chance")
-    )
+def _leading_scores(history: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For a buyer who owns n SKUs, the n + ``count`` with the highest ``score``, which include the best unbought.
 
+    They head the chart of the buyer's community, and where that is too short, continue on the chart of all buyers.
+    """
+    popularity = F.first("sku_id_degree") / (members.count() + 1)
+    per_community = lookup(history, members, "user_id", "inner").groupBy("community", "sku_id")
+    local = materialize(per_community.agg((F.count("*") + popularity).alias("buyers")), "community-purchases")
+    overall = history.groupBy("sku_id").agg(popularity.alias("buyers"))
 
-def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
-    """For a buyer who owns n SKUs, the n + ``count`` most popular, of which at least ``count`` must be new to them."""
-    chart = ranked(_buyers_per_sku(history).withColumn("rarity", -F.col("buyers")), ["rarity", "sku_id"])
-    last_place = F.col("owned") + count
-    strand_end = F.least(F.col("strand_start") + STRAND_LENGTH - 1, last_place)
-    places = (
-        history.select("user_id", "owned")
-        .distinct()
-        .withColumn("strand_start", F.explode(F.sequence(F.lit(1), last_place, F.lit(STRAND_LENGTH))))
-        .repartition("user_id", "strand_start")
-        .withColumn("place", F.explode(F.sequence("strand_start", strand_end)))
-    )
-    popularity = POPULARITY_WEIGHT * F.col("buyers") / max(history.count(), 1)
-    return lookup(places, chart, "place", "inner").select("user_id", "sku_id", _units(popularity))
+    sizes = members.groupBy("community").agg(F.count("*").alias("members"))
+    lengths = local.groupBy("community").agg(F.count("*").alias("chart_length"))
+    seekers = lookup(members, sizes.join(lengths, "community"), "community", "inner")
+    places = _with_places(seekers.withColumn("needed", F.col("degree") + count))
+    from_local = places.join(_chart(local, "community"), ["community", "place"])
+    from_overall = lookup(places.where("chart_length < needed"), _chart(overall), "place", "inner")
+    score = F.max(F.col("buyers") / (F.col("members") + 1))
+    return from_local.unionByName(from_overall).groupBy("user_id", "sku_id").agg(score.alias("score"))
 
 
-def _buyers_per_sku(history: DataFrame) -> DataFrame:
-    return history.groupBy("sku_id").agg(F.count("*").alias("buyers"))
+def _chart(skus: DataFrame, within: str | None = None) -> DataFrame:
+    return ranked(skus.withColumn("rarity", -F.col("buyers")), ["rarity", "sku_id"], within).drop("rarity")
 
 
-def _units(share: Column) -> Column:
-    return F.ceil(share * UNIT).alias("weight")
+def _with_places(seekers: DataFrame) -> DataFrame:
+    """One row for each ``place`` from 1 to ``needed``."""
+    strand_end = F.least(F.col("strand_start") + STRAND_LENGTH - 1, "needed")
+    return (
+        seekers.withColumn("strand_start", F.explode(F.sequence(F.lit(1), "needed", F.lit(STRAND_LENGTH))))
+        .repartition("user_id", "strand_start")
+        .withColumn("place", F.explode(F.sequence("strand_start", strand_end)))
+    )

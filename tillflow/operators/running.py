@@ -12,6 +12,9 @@ from tillflow.sources.scratch import materialize
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
+# Ranges reach their tasks by hash, so it takes several per task to even out the load.
+RANGES_PER_PARTITION = 4
+
 _RANGE, _UNSPLIT = "_range", -1
 _COMBINE = {
     F.sum: lambda near, far: F.coalesce(near + far, near, far),
@@ -44,7 +47,8 @@ class OrderedGroups:
             return rows
         # Rows that tie, such as copies, are told apart by the partition they came from, so that they can be cut too.
         hot_rows = rows.where(self.hot).withColumn(_RANGE, F.spark_partition_id())
-        ranges = hot_rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), self.key, *self.order, _RANGE)
+        count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranges = hot_rows.repartitionByRange(count, self.key, *self.order, _RANGE)
         pinned = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
         return pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
 
@@ -77,8 +81,11 @@ class OrderedGroups:
         return scanned.join(carried, part, "left").withColumns(whole).select(*scanned.columns)
 
 
-def ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``place``, from 1, in a total ``order`` of the whole table, without sorting it in one task."""
-    everything = OrderedGroups("_all", order, hot=F.lit(True))
-    counted = everything.before(everything.arrange(rows.withColumn("_all", F.lit(0))), _ahead=(F.sum, F.lit(1)))
+def ranked(rows: DataFrame, order: Sequence[str], within: str | None = None) -> DataFrame:
+    """Add each row's ``place``, from 1, in a total ``order`` of its group ``within``, or else of the whole table."""
+    if within:
+        groups, grouped = OrderedGroups.sized_by(rows, within, order), rows
+    else:
+        groups, grouped = OrderedGroups("_all", order, hot=F.lit(True)), rows.withColumn("_all", F.lit(0))
+    counted = groups.before(groups.arrange(grouped), _ahead=(F.sum, F.lit(1)))
     return counted.select(*rows.columns, (F.coalesce("_ahead", F.lit(0)) + 1).alias("place"))
