@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import utc_day
+from tillflow.operators.sketches import sketch_per_group
 from tillflow.schemas import MONEY
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
@@ -14,9 +15,9 @@ from tillflow.sources.scratch import materialize
 # Standard errors: 0.6% for the device sketch and 0.8% for the buyer sketch, which is exact up to 2^14 buyers.
 DEVICE_SKETCH_BITS = 15
 BUYER_SKETCH_BITS = 14
-# Rank errors: under 0.1% for amounts and 0.01% for gaps.
+# Rank errors: under 0.1% for amounts and 0.02% for gaps.
 AMOUNT_SKETCH_SIZE = 4096
-GAP_ACCURACY = 10_000
+GAP_SKETCH_SIZE = 16_384
 # Counts are off by at most 3.5 / 16384, or 0.02%, of the day's logs.
 TRACKED_DEVICES = 10_000
 BRANDS_PER_TILE = 16
@@ -24,7 +25,8 @@ BRANDS_PER_TILE = 16
 
 def device_sketches(launches: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the devices of each day and channel."""
-    return launches.groupBy("dt", "ch").agg(F.hll_sketch_agg("mid", DEVICE_SKETCH_BITS).alias("sketch"))
+    devices = F.hll_sketch_agg("mid", DEVICE_SKETCH_BITS)
+    return sketch_per_group(launches, ["dt", "ch"], devices, F.hll_union_agg("sketch")).drop("rows")
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
@@ -42,14 +44,15 @@ def brand_overlap(purchases: DataFrame) -> DataFrame:
     The answer is a triangle with a cell for each two brands, whatever the number of buyers. It is filled in square
     tiles, so that a task sees the sketches of only two short runs of brands.
     """
-    per_brand = purchases.groupBy("tm_id").agg(F.theta_sketch_agg("user_id", BUYER_SKETCH_BITS).alias("buyers"))
+    buyers = F.theta_sketch_agg("user_id", BUYER_SKETCH_BITS)
+    per_brand = sketch_per_group(purchases, ["tm_id"], buyers, F.theta_union_agg("sketch", BUYER_SKETCH_BITS))
     sketches = materialize(per_brand, "brand-buyers")
     runs = sketches.count() // BRANDS_PER_TILE + 1
 
     def side(name: str, other: str) -> DataFrame:
         tiled = sketches.select(
             F.col("tm_id").alias(f"tm_{name}"),
-            F.col("buyers").alias(f"buyers_{name}"),
+            F.col("sketch").alias(f"buyers_{name}"),
             F.pmod(F.hash("tm_id"), runs).alias(f"run_{name}"),
             F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias(f"run_{other}"),
         )
@@ -67,44 +70,43 @@ def brand_overlap(purchases: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of each day's payments. The sketch holds whole cents, so each is an amount that was really paid."""
     cents = (F.col("final_total_amount") * 100).cast("bigint")
-    days = (
-        orders.where(F.isnotnull("final_total_amount"))
-        .groupBy(utc_day("create_time").alias("dt"))
-        .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint(cents, AMOUNT_SKETCH_SIZE).alias("sketch"))
-    )
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
-    return days.select("dt", "orders", _per_rank(percents, quantiles).alias("pct", "cents")).select(
-        "dt", "pct", "orders", (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("amount")
-    )
+    quantiles = _daily_quantiles(orders, "create_time", cents, percents, 100, AMOUNT_SKETCH_SIZE)
+    amount = (F.col("value").cast("decimal(20,0)") / 100).cast(MONEY)
+    return quantiles.withColumn("value", amount).toDF("dt", "pct", "orders", "amount")
 
 
 def arrival_gap_quantiles(pairs: DataFrame, permilles: Sequence[int] = (500, 900, 950, 990, 999)) -> DataFrame:
     """Quantiles of the milliseconds between the arrivals of an order and of each of its lines, per day."""
     gap = F.expr("abs(unix_micros(line_at) - unix_micros(order_at)) div 1000")
-    days = pairs.groupBy(utc_day("order_at").alias("dt")).agg(
-        F.count("*").alias("pairs"),
-        F.percentile_approx(gap, [permille / 1000 for permille in permilles], GAP_ACCURACY).alias("gaps"),
-    )
-    ranked = days.select("dt", "pairs", _per_rank(permilles, F.col("gaps")).alias("permille", "gap_ms"))
-    return ranked.select("dt", "permille", "pairs", "gap_ms")
+    quantiles = _daily_quantiles(pairs, "order_at", gap, permilles, 1000, GAP_SKETCH_SIZE)
+    return quantiles.toDF("dt", "permille", "pairs", "gap_ms")
 
 
 def heavy_devices(logs: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The devices estimated to have written at least ``min_share`` of a day's logs, from a frequent-items sketch."""
     most_possible = int(1 / min_share) + 1
-    days = (
-        logs.where(is_filled("mid"))
-        .groupBy(utc_day("arrived_at").alias("dt"))
-        .agg(
-            F.count("*").alias("day_logs"),
-            F.expr(f"approx_top_k(mid, {most_possible}, {max(TRACKED_DEVICES, most_possible)})").alias("busiest"),
-        )
+    tracked = max(TRACKED_DEVICES, most_possible)
+    days = sketch_per_group(
+        logs.where(is_filled("mid")).withColumn("dt", utc_day("arrived_at")),
+        ["dt"],
+        build=F.expr(f"approx_top_k_accumulate(mid, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
     )
-    return (
-        days.select("dt", F.inline("busiest").alias("mid", "logs"), "day_logs")
-        .where(F.col("logs") >= F.col("day_logs") * min_share)
+    busiest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_possible})"))
+    estimated = days.select("dt", busiest.alias("mid", "logs"), F.col("rows").alias("day_logs"))
+    return estimated.where(F.col("logs") >= F.col("day_logs") * min_share)
+
+
+def _daily_quantiles(
+    rows: DataFrame, time: str, value: Column, ranks: Sequence[int], out_of: int, sketch_size: int
+) -> DataFrame:
+    """``(dt, rank, rows, value)`` for each day of ``time`` and each of ``ranks``, over the non-null integer values."""
+    days = sketch_per_group(
+        rows.select(utc_day(time).alias("dt"), value.alias("value")).where(F.isnotnull("value")),
+        ["dt"],
+        build=F.kll_sketch_agg_bigint("value", sketch_size),
+        merge=F.kll_merge_agg_bigint("sketch", sketch_size),
     )
-
-
-def _per_rank(ranks: Sequence[int], values: Column) -> Column:
-    return F.explode(F.map_from_arrays(F.lit(list(ranks)), values))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([rank / out_of for rank in ranks]))
+    per_rank = F.explode(F.map_from_arrays(F.lit(list(ranks)), quantiles)).alias("rank", "value")
+    return days.select("dt", "rows", per_rank).select("dt", "rank", "rows", "value")
