@@ -1,7 +1,12 @@
 """Live jobs give the same result however their input is cut into batches and whenever they crash."""
 
+import itertools
+import json
 import random
+import threading
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +19,7 @@ from tillflow.plans.facts import BUFFERED, WINDOWED
 from tillflow.queries import equivalents, feeds, live_orders
 from tillflow.session import CLUSTER_DEFAULTS
 from tillflow.shop import Shop
+from tillflow.sources.scratch import materialize
 from tillflow.sources.topics import FolderBroker
 from tillflow.streaming import devices, dimensions, pairs
 from tillflow.streaming.runs import Run
@@ -188,3 +194,63 @@ def test_rows_beyond_the_allowed_lateness_are_reported(spark, inbox, caplog):
         assert not caplog.text
         live_orders.stream_sliding_orders(spark, inbox.path, inbox.run())
     assert "of sliding_orders passed over rows" in caplog.text
+
+
+@pytest.mark.parametrize("topics_reached", [1, 2, 3])
+def test_router_that_crashes_halfway_has_published_no_row_before_what_it_refers_to(
+    spark, inbox, monkeypatch, topics_reached
+):
+    tables = ["spu_info", "user_info", "sku_info", "order_info", "order_detail"]
+    envelopes = [{"table": table, "type": "insert", "data": {"id": 1}} for table in tables]
+    inbox.deliver("cdc_event", *[{"body": json.dumps(envelope)} for envelope in envelopes])
+    run = inbox.run()
+    move, moves = run.broker.folder.move, itertools.count()
+
+    def move_or_crash(source, target):
+        if next(moves) == topics_reached:
+            raise ConnectionError("storage is gone")
+        move(source, target)
+
+    monkeypatch.setattr(run.broker.folder, "move", move_or_crash)
+    with pytest.raises(StreamingQueryException, match="storage is gone"):
+        feeds.cdc_route_job(spark, inbox.path, run)
+    published = [table for table in tables if not run.broker.topic(schemas.change_topic(table)).read().isEmpty()]
+    assert published == tables[:topics_reached]
+    assert feeds.cdc_route_job(spark, inbox.path, inbox.run()).count() == len(tables)
+
+
+def test_scratch_tables_of_a_batch_end_with_it(spark, inbox):
+    def write_scratch(rows):
+        return [Path(urlparse(name).path) for name in materialize(rows, "numbers").inputFiles()]
+
+    inbox.deliver("order_info", order(1))
+    lasting, passing = write_scratch(spark.range(3)), []
+    with inbox.run() as run:
+        orders = Shop.at(spark, inbox.path).stream("order_info")
+        run.start("job", orders, lambda batch, _: run.together(lambda: passing.extend(write_scratch(batch))))
+    assert passing and not any(path.exists() for path in passing)
+    assert all(path.exists() for path in lasting)
+
+
+def test_stage_waits_for_its_own_jobs_only(spark, inbox):
+    inbox.deliver("order_info", order(1))
+    orders, stage_ended, finished = Shop.at(spark, inbox.path).stream("order_info"), threading.Event(), []
+    with inbox.run() as run:
+        run.start("beside", orders, lambda *_: finished.append("beside" if stage_ended.wait(60) else "timed out"))
+        with run.stage():
+            run.start("within", orders, lambda *_: finished.append("within"))
+        stage_ended.set()
+    assert finished == ["within", "beside"]
+
+
+@pytest.mark.parametrize("lanes", [1, 32])
+def test_lines_of_one_order_spread_over_the_lanes_and_pair_once(spark, inbox, lanes):
+    inbox.deliver("order_info", order(1))
+    inbox.deliver("order_detail", *[line(number, 1) for number in range(1000)])
+    shop, paired = Shop.at(spark, inbox.path), []
+    with inbox.run(lanes=lanes) as run:
+        joined = pairs.join_streams(run, "join", shop.stream("order_info"), shop.stream("order_detail"), WINDOWED)
+        run.start("join", joined, lambda batch, _: paired.extend(rows_of(batch, "order_detail_id")))
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{inbox.progress}/join/checkpoint")
+    assert state.select("key").distinct().count() == lanes
+    assert paired == [(number,) for number in range(1000)]

@@ -145,3 +145,10 @@ def test_records_survive_a_database_and_appending_keeps_them(spark):
     assert rows_of(stored) == [*EXTREME_ROWS[:2], *EXTREME_ROWS[1:]]
     with pytest.raises(Exception, match="already exists"):
         database.create(rows, "extremes")
+
+
+def test_replayed_batch_adds_only_its_missing_rows_to_a_database(spark):
+    database, rows = Database.at(spark, None), frame(spark, EXTREMES, EXTREME_ROWS)
+    for attempt in (rows.where("id = 0"), rows.limit(0), rows, rows):
+        database.append_missing(attempt, "extremes", "id")
+    assert rows_of(database.query("SELECT * FROM extremes")) == EXTREME_ROWS

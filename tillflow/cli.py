@@ -126,6 +126,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--progress", required=True, help="the folder for saved progress; reuse it to resume")
     command.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of to folders below the output")
     command.add_argument("--lateness", type=int, default=5, help="seconds by which arrival times may be out of order")
+    command.add_argument("--lanes", type=int, default=4, help="tasks over which a join spreads one order's lines")
     command.add_argument("--batch-limit", type=int, help="the most input files, or Kafka messages, per micro-batch")
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '5 seconds'")
@@ -136,4 +137,5 @@ def _run_from(spark: SparkSession, options: argparse.Namespace) -> Run:
     if options.final and options.batch_limit:
         raise ValueError("Catch up with --batch-limit first, and then finish with --final.")
     broker = KafkaBroker(spark, options.kafka) if options.kafka else None
-    return Run(spark, options.output, options.progress, options.every, options.final, options.lateness, broker)
+    settings = {name: getattr(options, name) for name in ("every", "final", "lateness", "lanes")}
+    return Run(spark, options.output, options.progress, broker=broker, **settings)

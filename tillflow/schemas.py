@@ -28,6 +28,11 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in (inherited | fields).items()])
 
 
+def fields_of(schema: StructType, *names: str) -> StructType:
+    """Those fields of ``schema`` that are among ``names``."""
+    return StructType([field for field in schema if field.name in names])
+
+
 # Every message has a position in its topic and a time of receipt. Rows equal in seq are copies.
 POSITION = record(seq=LONG, arrived_at=TIME)
 CHANGE = record(POSITION, change_type=TEXT)

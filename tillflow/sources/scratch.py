@@ -5,6 +5,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tillflow.sources.folders import Folder
 
 _roots: dict[str, Folder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list[tuple[Folder, str]]] = ContextVar("scratch_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -19,7 +21,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     with _lock:
         path = _shared_path(spark)
         root = _roots.setdefault(path, Folder(spark, path))
-    return root / root.reserve(f"tillflow-{label}")
+    name = root.reserve(f"tillflow-{label}")
+    _scope.get([]).append((root, name))
+    return root / name
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch locations made within a ``with`` block when it ends, so that a live job piles up none."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        for root, name in _scope.get():
+            root.discard(name)
+        _scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

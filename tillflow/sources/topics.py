@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,11 @@ class Broker(ABC):
         """Subscribe to a topic."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send each message of a micro-batch to the topic that its ``topic`` column names."""
+    def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
+        """Send each message of a micro-batch to the topic that its ``topic`` column names.
+
+        The topics in ``last`` get theirs one after the other, and only when all other topics have theirs.
+        """
 
 
 class FolderBroker(Broker):
@@ -44,12 +47,13 @@ class FolderBroker(Broker):
     def topic(self, name: str) -> Feed:
         return BatchFeed(self.spark, self.folder / f"topic={name}", schemas.MESSAGE)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
+        turns = {f"topic={name}": turn for turn, name in enumerate(last, start=1)}
         with self.folder.drafts(_addressed(messages), "topic") as drafts:
-            for topic, draft in drafts.items():
+            for topic in sorted(drafts, key=lambda topic: turns.get(topic, 0)):
                 target = f"{topic}/{batch_name(batch_id)}"
                 if not self.folder.exists(target):
-                    self.folder.move(draft, target)
+                    self.folder.move(drafts[topic], target)
 
 
 class KafkaBroker(Broker):
@@ -72,8 +76,10 @@ class KafkaBroker(Broker):
             following["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return KafkaTopic(self.spark, self.options | {"subscribe": name, "includeHeaders": "true"}, following)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.options).save()
+    def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
+        records, topic = to_kafka_records(messages), F.col("topic")
+        for turn in [~topic.isin(*last), *[topic == name for name in last]]:
+            records.where(turn).write.format("kafka").options(**self.options).save()
 
 
 class KafkaTopic(Feed):

@@ -11,6 +11,8 @@ from tillflow.streaming.runs import Run
 
 LOG_COLLECTOR = "log_collector"
 ARCHIVED_LOG = schemas.record(schemas.RAW_FEED, topic=schemas.TEXT, dt=schemas.DATE)
+# The tables whose rows refer to other tables, each after those that it refers to.
+REFERRING_TABLES = ("sku_info", "order_info", "order_detail")
 
 
 def collect_logs(run: Run, requests: DataFrame) -> Table:
@@ -25,13 +27,18 @@ def collect_logs(run: Run, requests: DataFrame) -> Table:
 
 
 def fan_out_changes(run: Run, events: DataFrame) -> None:
-    """Publish the row of each wanted database change to its table's topic, with the change's type and position."""
+    """Publish the row of each wanted database change to its table's topic, with the change's type and position.
+
+    Dimensions go out before the rows that refer to them. A job that follows the topics thus never sees an order
+    without a user change of the same batch, even if this job crashes halfway through that batch.
+    """
+    referring_topics = [schemas.change_topic(table) for table in REFERRING_TABLES]
     outcome = F.col("outcome")
     # A rejected event keeps its whole envelope for inspection; any other needs only the row.
     body = F.when(outcome == "malformed", F.col("body")).when(outcome == "routed", F.col("payload"))
     messages = route_changes(events).withColumn("body", body).select(*schemas.MESSAGE.names, "topic", "outcome")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run.broker.publish(batch.where(outcome == "routed"), batch_id)
+        run.broker.publish(batch.where(outcome == "routed"), batch_id, last=referring_topics)
 
     run.start("change_router", messages, handle, reject=F.when(outcome == "malformed", outcome))

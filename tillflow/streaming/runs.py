@@ -1,10 +1,12 @@
 """A run of one or more streaming jobs: where they write, where they save progress and when they stop."""
 
+import contextvars
 import logging
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import apply_defaults, setting
 from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import cached, scratch_path
+from tillflow.sources.scratch import cached, scratch_path, scratch_scope
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Broker, FolderBroker
 
@@ -35,7 +37,8 @@ class Run:
     By default the jobs work through what has arrived and stop; a later run with the same ``output`` and ``progress``
     carries on from there. With ``every``, such as ``"5 seconds"``, they keep running. ``final`` declares that nothing
     more will ever arrive, so rows still waiting for a partner or for their window to close are settled too.
-    ``lateness`` is the number of seconds by which the arrival times of one input may be out of order.
+    ``lateness`` is the number of seconds by which the arrival times of one input may be out of order. ``lanes`` is
+    the number of tasks over which a join spreads the lines that one order receives at once; each holds the order.
     """
 
     def __init__(
@@ -47,11 +50,14 @@ class Run:
         final: bool = False,
         lateness: int = 5,
         broker: Broker | None = None,
+        lanes: int = 4,
     ):
         if every and final:
             raise ValueError("A run that keeps following its inputs cannot be final.")
         if lateness < 1:
             raise ValueError("Arrival times may tie, so lateness must be at least one second.")
+        if lanes < 1:
+            raise ValueError("A join needs at least one lane.")
         apply_defaults(spark)
         self.spark = spark
         self.output = Folder(spark, output)
@@ -59,6 +65,7 @@ class Run:
         self.every = every
         self.final = final
         self.lateness = lateness
+        self.lanes = lanes
         self.broker = broker or FolderBroker(spark, self.output / "topics")
         self.quarantines: dict[str, Table] = {}
         self._running: dict[str, StreamingQuery] = {}
@@ -76,7 +83,7 @@ class Run:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             if error is None:
-                self._wait()
+                self._wait(set(self._running))
         finally:
             self.stop()
 
@@ -101,7 +108,8 @@ class Run:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The union moves the batch into the caller's session. A stateful stream's own session has adaptive
             # execution switched off, and with it the splitting of hot keys.
-            handler(nothing.union(batch), batch_id)
+            with scratch_scope():
+                handler(nothing.union(batch), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
@@ -116,10 +124,13 @@ class Run:
             raise ValueError(f"The saved progress is for {others.pop()}, not {choice}. Start the job afresh.")
         self.progress.make(pinned)
 
-    def catch_up(self) -> None:
-        """Let the jobs started so far finish before those that read their output start. Live jobs just overlap."""
+    @contextmanager
+    def stage(self) -> Iterator[None]:
+        """Let the jobs started in a ``with`` block finish before those that read their output. Live jobs overlap."""
+        earlier = set(self._running)
+        yield
         if not self.every:
-            self._wait()
+            self._wait(self._running.keys() - earlier)
 
     def stop(self) -> None:
         while self._running:
@@ -146,8 +157,9 @@ class Run:
 
     def together(self, *steps: Callable[[], None]) -> None:
         """Do independent writes of one batch side by side, so that the batch takes as long as the slowest."""
+        in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(len(steps)) as pool:
-            for started in [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]:
+            for started in [pool.submit(contextvars.copy_context().run, in_job_group(step)) for step in steps]:
                 started.result()
 
     def _quarantining(self, job: str, stream: DataFrame, handler: Handler) -> Handler:
@@ -162,14 +174,15 @@ class Run:
 
         return handle
 
-    def _wait(self) -> None:
-        """Wait for all jobs, and raise as soon as any of them fails."""
+    def _wait(self, jobs: set[str]) -> None:
+        """Wait for ``jobs`` to end, and raise as soon as any job of the run fails."""
         next_check = time.monotonic() + LATE_ROW_CHECK_SECONDS
-        while self._running:
+        while awaited := jobs & self._running.keys():
+            self._running[awaited.pop()].awaitTermination(1)
             is_due = time.monotonic() >= next_check
             for job, query in list(self._running.items()):
-                if has_ended := query.awaitTermination(1):
-                    del self._running[job]
+                if has_ended := not query.isActive:
+                    self._running.pop(job).awaitTermination()
                 if has_ended or is_due:
                     self._warn_of_late_rows(job, query)
             if is_due:
