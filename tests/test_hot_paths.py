@@ -6,11 +6,13 @@ from tests.awkward import AwkwardShop
 from tests.support import Inbox, assert_equals_its_sql
 from tillflow.cli import all_queries
 from tillflow.operators import joins, skew
-from tillflow.sources import feeds
+from tillflow.sources import feeds, tables
 
 QUERIES = [
     "order_wide_buffer_job",
     "stream_order_completion",
+    "stream_unmatched_records",
+    "stream_brand_leaderboard",
     "dim_sku_job",
     "dimension_miss_audit",
     "allocate_payment",
@@ -29,6 +31,7 @@ def awkward(spark, tmp_path_factory):
         patch.setattr(skew, "hot_limit", lambda rows, partitions: 3)
         patch.setattr(joins, "SHORT_HISTORY", 3)
         patch.setattr(feeds, "NARROWING_BYTES", 0)
+        patch.setattr(tables, "NARROWING_BYTES", 0)
         yield AwkwardShop(seed=3, in_order=False).deliver(Inbox(spark, tmp_path_factory.mktemp("hot")))
 
 

@@ -15,13 +15,15 @@ from tests.awkward import AwkwardShop
 from tests.support import Inbox, app_log, assert_equals_its_sql, assert_same_rows, change, line, money, order, rows_of
 from tillflow import schemas
 from tillflow.cli import all_queries
+from tillflow.operators import skew
 from tillflow.plans.facts import BUFFERED, WINDOWED
 from tillflow.queries import equivalents, feeds, live_orders
 from tillflow.session import CLUSTER_DEFAULTS
 from tillflow.shop import Shop
 from tillflow.sources.scratch import materialize
 from tillflow.sources.topics import FolderBroker
-from tillflow.streaming import devices, dimensions, pairs
+from tillflow.streaming import devices, dimensions
+from tillflow.streaming.joining import join_streams
 from tillflow.streaming.runs import Run
 
 JOBS_AND_STREAMS = {
@@ -166,7 +168,7 @@ def test_running_jobs_see_new_files_and_new_parent_names(spark, inbox):
 def test_join_state_holds_only_recent_rows_and_is_tied_to_its_wait(spark, inbox):
     def join(wait):
         with inbox.run() as run:
-            joined = pairs.join_streams(run, "join", shop.stream("order_info"), shop.stream("order_detail"), wait)
+            joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], wait)
             run.start("join", joined, lambda batch, _: batch.count())
 
     shop = Shop.at(spark, inbox.path)
@@ -249,8 +251,29 @@ def test_lines_of_one_order_spread_over_the_lanes_and_pair_once(spark, inbox, la
     inbox.deliver("order_detail", *[line(number, 1) for number in range(1000)])
     shop, paired = Shop.at(spark, inbox.path), []
     with inbox.run(lanes=lanes) as run:
-        joined = pairs.join_streams(run, "join", shop.stream("order_info"), shop.stream("order_detail"), WINDOWED)
+        joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], WINDOWED)
         run.start("join", joined, lambda batch, _: paired.extend(rows_of(batch, "order_detail_id")))
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{inbox.progress}/join/checkpoint")
     assert state.select("key").distinct().count() == lanes
     assert paired == [(number,) for number in range(1000)]
+
+
+def test_hot_order_of_the_backlog_spreads_over_all_tasks_and_stays_so_after_a_restart(spark, inbox, monkeypatch):
+    def join(lanes):
+        with inbox.run(lanes=lanes) as run:
+            joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], WINDOWED)
+            run.start("join", joined, lambda batch, _: paired.extend(rows_of(batch, "order_detail_id")))
+
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    shop, paired = Shop.at(spark, inbox.path), []
+    inbox.deliver("order_info", order(2))
+    inbox.deliver("order_detail", *[line(number, 1) for number in range(200)])
+    join(lanes=1)
+    inbox.deliver("order_info", order(1))
+    inbox.deliver("order_detail", *[line(number, 2) for number in range(200, 1000)])
+    join(lanes=3)
+
+    state = spark.read.format("statestore").option("joinSide", "right").load(f"{inbox.progress}/join/checkpoint")
+    # Noon is the boundary of two periods, and the orders are in each lane of both.
+    assert rows_of(state.groupBy("value.order_id").count()) == [(1, 2 * skew.parts_for_all_tasks(spark)), (2, 2)]
+    assert paired == [(number,) for number in range(1000)]

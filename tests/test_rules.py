@@ -111,6 +111,14 @@ def test_dashboard_replies(spark, inbox):
         reply(dashboard.realtime_total, "2024-13-01")
 
 
+def test_day_report_goes_by_the_first_delivery_whatever_a_resend_names(spark, inbox):
+    last_week = -7 * DAY
+    inbox.deliver("order_info", order(1, placed=last_week), order(50), order(900, placed=last_week))
+    inbox.deliver("order_info", order(1), order(50, placed=last_week))
+    inbox.deliver("order_detail", line(1, 1), line(50, 50), line(900, 900), line(900, 50), line(50, 900))
+    assert rows_of(dashboard.realtime_hour_amount(spark, inbox.path)) == [("12", None, money(33.33))]
+
+
 def test_second_parent_refresh_changes_nothing(spark, inbox):
     inbox.deliver("base_trademark", change(0, tm_id=1, tm_name="old"), change(2, tm_id=1, tm_name="north_star"))
     inbox.deliver("sku_info", change(1, id=7, tm_id=1))

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows_of
+from tests.support import TODAY, executed_plan, rows_of
+from tillflow.functions.times import midnight
 from tillflow.operators import joins
 from tillflow.operators.baskets import Baskets
 from tillflow.operators.picking import first_per_key
 from tillflow.operators.running import OrderedGroups
+from tillflow.plans import facts
 from tillflow.queries import dashboard, order_history, sales
+from tillflow.shop import Shop
 
 
 @pytest.fixture
@@ -63,3 +66,20 @@ def test_allocation_reuses_the_partitioning_of_its_join(cluster, small):
 def test_copies_of_a_row_collapse_before_the_shuffle(cluster):
     plan = executed_plan(first_per_key(with_hot_third(cluster), ["key"], ["step"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
+
+
+def test_report_for_one_day_shuffles_little_more_than_that_day(spark, medium):
+    shop = Shop.at(spark, medium)
+    deliveries = shop.table("order_info"), shop.table("order_detail")
+    _, lines = facts.placed_between(*deliveries, midnight(TODAY), midnight(TODAY, 1))
+    assert 0 < lines.count() < shop.lines.count() / 5
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id", executed_plan(lines))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_wanted_keys_are_broadcast_only_below_the_limit(cluster, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
+    table = cluster.range(100).selectExpr("-id AS value", "nullif(id, 5) AS key")
+    wanted = joins.having_keys(table, cluster.range(4, 7).selectExpr("nullif(id, 6) AS key"))
+    assert join in executed_plan(wanted)
+    assert rows_of(wanted) == [(-4, 4)]

@@ -61,6 +61,7 @@ def test_upsert_and_replace_leave_other_days_untouched(spark, tmp_path):
     assert rows_of(snapshot) == [(TODAY, 1, 1), (TOMORROW, 1, 5), (TOMORROW, 2, 6)]
     assert rows_of(table.read()) == [(TODAY, 1, 1), (TOMORROW, 3, 0)]
     assert files(tmp_path / f"dt={TODAY}") == todays_files
+    assert table.superseded() == [f"{tmp_path}/dt={TOMORROW}/commit={numbers}" for numbers in ("0-0", "1-1")]
     assert "PartitionFilters: [isnotnull(dt" in executed_plan(table.read().where(F.col("dt") == TODAY))
 
 

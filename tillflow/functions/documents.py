@@ -1,4 +1,4 @@
-"""JSON documents: strict parsing, member access and loss-free round trips of typed records."""
+"""JSON documents: the members of what ``with_document`` parsed, and loss-free round trips of typed records."""
 
 from collections.abc import Sequence
 

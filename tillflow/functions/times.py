@@ -67,6 +67,11 @@ def parse_day(day: str | datetime.date) -> datetime.date:
         raise ValueError(f"{day!r} is not a date of the form yyyy-MM-dd.") from None
 
 
+def midnight(day: datetime.date, days_later: int = 0) -> Column:
+    """The timestamp at which a day, or one some ``days_later``, begins."""
+    return F.timestamp_seconds((F.unix_date(F.lit(day)).cast("bigint") + days_later) * 86_400)
+
+
 def instant(text: str) -> Column:
     """An ISO date or time as a timestamp literal, read as UTC unless it names an offset."""
     moment = datetime.datetime.fromisoformat(text)

@@ -10,6 +10,9 @@ from tillflow.sources.scratch import materialize
 
 # Up to this many changes of a key, testing a fact against each version is cheaper than sorting the facts.
 SHORT_HISTORY = 256
+# The largest set of keys that is broadcast, counting each key's text and its entry in the hash table.
+MAX_BROADCAST_KEY_BYTES = 128 << 20
+BYTES_PER_ENTRY = 24
 
 
 def lookup(
@@ -26,6 +29,19 @@ def lookup(
     return facts.join(keyed, matches if condition is None else matches & condition, how).drop("_key")
 
 
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key is among the distinct values in the single column of ``keys``.
+
+    Left to itself, Spark starts shuffling the table before it knows how few the keys are. So they are measured
+    first, and while they are small enough to broadcast the table is merely scanned.
+    """
+    (key,) = keys.columns
+    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()[0] or 0
+    if size <= MAX_BROADCAST_KEY_BYTES:
+        return table.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
+    return lookup(table, keys, key, "left_semi")
+
+
 def lookup_as_of(
     facts: DataFrame,
     changes: DataFrame,

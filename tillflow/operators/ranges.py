@@ -1,19 +1,36 @@
-"""Telling a scan which stretches of a large table a small batch can concern."""
+"""Telling a scan which stretches of a large table a small set of rows can concern."""
 
 import functools
 import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def near_values_of(rows: DataFrame, column: str, start: str, end: str, margin: int = 0) -> Column:
-    """A condition that holds for every span ``start`` to ``end`` within ``margin`` of an integer in ``column``.
+@dataclass(frozen=True)
+class Ranges:
+    """A few inclusive ranges that hold all of some integers, and others besides.
 
-    It is a disjunction of plain ranges, which Parquet checks against its statistics to skip whole files. There is
-    a range per power of two, 129 at most, so that a stray value, like a clock reset to 1970, does not widen the rest.
+    Their conditions are plain comparisons, which Parquet checks against its statistics. For values that tend to grow,
+    like ids and times, most files are thus skipped.
     """
-    magnitude = F.signum(column) * F.ceil(F.log2(F.abs(F.col(column).cast("double")) + 1))
-    ranges = rows.groupBy(magnitude).agg(F.min(column), F.max(column)).collect()
-    overlaps = [(F.col(end) >= lowest - margin) & (F.col(start) <= highest + margin) for _, lowest, highest in ranges]
-    return functools.reduce(operator.or_, overlaps, F.lit(False))
+
+    bounds: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Ranges":
+        """One range per power of two, 129 at most, so that a stray value like a clock reset to 1970 widens no other."""
+        magnitude = F.signum(column) * F.ceil(F.log2(F.abs(F.col(column).cast("double")) + 1))
+        found = rows.where(F.isnotnull(column)).groupBy(magnitude).agg(F.min(column), F.max(column)).collect()
+        return cls([(lowest, highest) for _, lowest, highest in found])
+
+    def hold(self, column: str) -> Column:
+        """Whether a value lies in one of the ranges."""
+        return self.reach(column, column)
+
+    def reach(self, start: str, end: str, margin: int = 0) -> Column:
+        """Whether the span from ``start`` to ``end`` comes within ``margin`` of one of the ranges."""
+        overlaps = [(F.col(end) >= low - margin) & (F.col(start) <= high + margin) for low, high in self.bounds]
+        return functools.reduce(operator.or_, overlaps, F.lit(False))

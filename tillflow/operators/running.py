@@ -6,15 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import find_hot_keys
-from tillflow.session import shuffle_partitions
+from tillflow.operators.skew import find_hot_keys, parts_for_all_tasks
 from tillflow.sources.scratch import materialize
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
-# Ranges reach their tasks by hash, so it takes several per task to even out the load.
-RANGES_PER_PARTITION = 4
-
 _RANGE, _UNSPLIT = "_range", -1
 _COMBINE = {
     F.sum: lambda near, far: F.coalesce(near + far, near, far),
@@ -47,8 +43,7 @@ class OrderedGroups:
             return rows
         # Rows that tie, such as copies, are told apart by the partition they came from, so that they can be cut too.
         hot_rows = rows.where(self.hot).withColumn(_RANGE, F.spark_partition_id())
-        count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        ranges = hot_rows.repartitionByRange(count, self.key, *self.order, _RANGE)
+        ranges = hot_rows.repartitionByRange(parts_for_all_tasks(rows.sparkSession), self.key, *self.order, _RANGE)
         pinned = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
         return pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
 

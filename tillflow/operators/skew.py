@@ -1,30 +1,41 @@
 """Finding the keys that would overload one task, and joining on them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import shuffle_partitions
 
 # A group below this size is never worth splitting, whatever its share of the rows.
-MIN_HOT_ROWS = 100_000
-BUCKETS_PER_PARTITION = 4
+MIN_HOT_ROWS = 20_000
+# Buckets, salts and ranges reach their tasks by hash, so it takes several per task to even out the load.
+PARTS_PER_TASK = 4
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition for the keys with more than a shuffle partition's fair share of ``rows``; None if there are none.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than a shuffle partition's fair share of ``rows``, and so fewer than there are partitions.
 
     Rows are first counted per hash bucket, which shuffles next to nothing, and single keys only within the buckets
-    that are heavy enough to hold a hot one. What is collected is bounded by the number of shuffle partitions.
+    that are heavy enough to hold a hot one.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    keyed, bucket = rows.where(F.isnotnull(key)), F.pmod(F.xxhash64(key), BUCKETS_PER_PARTITION * partitions)
+    keyed, bucket = rows.where(F.isnotnull(key)), F.pmod(F.xxhash64(key), parts_for_all_tasks(rows.sparkSession))
     loads = dict(keyed.groupBy(bucket).count().collect())
-    limit = hot_limit(sum(loads.values()), partitions)
+    limit = hot_limit(sum(loads.values()), shuffle_partitions(rows.sparkSession))
     heavy_buckets = [number for number, load in loads.items() if load > limit]
     if not heavy_buckets:
-        return None
-    hot = keyed.where(bucket.isin(heavy_buckets)).groupBy(key).count().where(F.col("count") > limit).collect()
-    return F.col(key).isin([row[key] for row in hot]) if hot else None
+        return []
+    sizes = keyed.where(bucket.isin(heavy_buckets)).groupBy(key).count()
+    return [row[key] for row in sizes.where(F.col("count") > limit).collect()]
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """A condition for the ``hot_keys`` of ``rows``; None if there are none."""
+    keys = hot_keys(rows, key)
+    return F.col(key).isin(keys) if keys else None
+
+
+def parts_for_all_tasks(spark: SparkSession) -> int:
+    """Into how many parts to cut a group so that all tasks share it."""
+    return PARTS_PER_TASK * shuffle_partitions(spark)
 
 
 def hot_limit(rows: int, partitions: int) -> float:
@@ -40,7 +51,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, hot: Column |
     dimension = dimension.hint("merge")
     if hot is None:
         return facts.join(dimension, key)
-    salts = F.when(hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1).cast("long")
+    salts = F.when(hot, parts_for_all_tasks(facts.sparkSession)).otherwise(1).cast("long")
     return (
         facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
         .join(dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"])

@@ -26,6 +26,11 @@ def device_day_rows(launches: DataFrame) -> DataFrame:
     return launches.withColumns(clock_parts("ts")).select(*schemas.DEVICE_DAY.names, "seq")
 
 
+def launched_between(launches: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The launches from ``start`` until before ``end``, by a test of the raw clock that reaches the scan."""
+    return launches.where((F.col("ts") >= F.unix_millis(start)) & (F.col("ts") < F.unix_millis(end)))
+
+
 def earliest_launches(launches: DataFrame) -> DataFrame:
     """Each device's earliest launch of each day by its own clock, in the layout of the daily device table."""
     return device_day_rows(first_per_key(launches, ["dt", "mid"], ["ts", "seq"]))

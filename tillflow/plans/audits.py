@@ -3,16 +3,18 @@
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import gross, or_zero, total
+from tillflow.functions.nulls import all_present
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup, lookup_as_of
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans.dimensions import is_delete
 from tillflow.plans.enrichment import with_sku
-from tillflow.plans.facts import BUFFERED, WINDOWED, order_side, pair
+from tillflow.plans.facts import BUFFERED, ORDER_NEEDS, WINDOWED, order_side, pair
+from tillflow.plans.logs import log_defect
 from tillflow.schemas import MONEY_SUM
 
 
@@ -83,6 +85,44 @@ def delivery_quality(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def resend_conflicts(order_info: DataFrame) -> DataFrame:
+    """Per day of ordering, the orders whose last delivery disagrees with the first, and by how much money.
+
+    Only the first delivery is booked, so this is what the reports would change by if the last one were.
+    """
+    delivery = F.struct("seq", "create_time", "order_status", F.col("final_total_amount").alias("paid"))
+    ends = (
+        order_info.where(all_present(*ORDER_NEEDS))
+        .groupBy("id")
+        .agg(F.min(delivery).alias("booked"), F.max(delivery).alias("latest"))
+    )
+
+    def differ_in(field: str) -> Column:
+        return F.count_if(~F.col(f"booked.{field}").eqNullSafe(F.col(f"latest.{field}")))
+
+    return ends.groupBy(utc_day("booked.create_time").alias("dt")).agg(
+        F.count("*").alias("orders"),
+        differ_in("seq").alias("resent"),
+        differ_in("order_status").alias("status_changed"),
+        differ_in("paid").alias("amount_changed"),
+        total(or_zero("latest.paid") - or_zero("booked.paid")).alias("amount_drift"),
+    )
+
+
+def clock_quality(logs: DataFrame, tolerance_minutes: int = 10) -> DataFrame:
+    """Per day of arrival and app version, the logs that are unusable, dated ahead of their arrival, or delayed.
+
+    A device counts on the day that its own clock names, so a release that breaks that clock distorts active devices.
+    """
+    tolerance, arrival = tolerance_minutes * 60_000, F.unix_millis("arrived_at")
+    timing = F.when(F.col("ts") > arrival + tolerance, "ahead").when(F.col("ts") < arrival - tolerance, "delayed")
+    fault = F.coalesce(log_defect(), timing)
+    return logs.groupBy(utc_day("arrived_at").alias("dt"), "vc").agg(
+        F.count("*").alias("logs"),
+        *[F.count_if(fault == name).alias(name) for name in ("no_mid", "bad_ts", "ahead", "delayed")],
+    )
+
+
 def lookup_outcomes(facts: DataFrame, key: str, changes: DataFrame, dimension: str) -> DataFrame:
     """Per day, how the lookup of ``key`` in a dimension's changes went at the moment each fact arrived."""
     probes = lookup_as_of(facts.select(key, "arrived_at"), changes, (key, "id"), {"deleted": is_delete()})

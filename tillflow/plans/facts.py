@@ -10,6 +10,7 @@ from tillflow.functions.nulls import all_present
 from tillflow.functions.times import seconds, slot
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key
+from tillflow.operators.ranges import Ranges
 
 ORDER_NEEDS = ("id", "create_time")
 LINE_NEEDS = ("id", "order_id")
@@ -42,6 +43,21 @@ def distinct_lines(order_detail: DataFrame) -> DataFrame:
     return first_per_key(order_detail.where(all_present(*LINE_NEEDS)), ["id"])
 
 
+def placed_between(
+    order_info: DataFrame, order_detail: DataFrame, start: Column, end: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct orders placed from ``start`` until before ``end``, and distinct lines that include all of theirs.
+
+    A resend may name another time or order than the delivery that counts, so filtering the deliveries by those would
+    be wrong. They are narrowed to ranges of ids instead, which keeps all deliveries of an id together.
+    """
+    in_period = (F.col("create_time") >= start) & (F.col("create_time") < end)
+    order_ids = Ranges.of(order_info.where(in_period), "id")
+    line_ids = Ranges.of(order_detail.where(order_ids.hold("order_id")), "id")
+    orders = distinct_orders(order_info.where(order_ids.hold("id"))).where(in_period)
+    return orders, distinct_lines(order_detail.where(line_ids.hold("id"))).where(order_ids.hold("order_id"))
+
+
 def order_side(orders: DataFrame) -> DataFrame:
     """Orders under the column names that they have in a pair."""
     return orders.withColumnsRenamed({"id": "order_id", "arrived_at": "order_at"}).drop("seq")

@@ -31,6 +31,21 @@ def new_buyers(orders: DataFrame, state: DataFrame, sequence: Column) -> DataFra
     )
 
 
+def state_after(orders: DataFrame, state: DataFrame, sequence: Column) -> DataFrame:
+    """The purchase state of every buyer of ``orders`` once those count; ``is_new`` where that changes ``state``."""
+    is_new = F.isnull("if_consumed")
+    return (
+        _first_orders(orders, first=sequence)
+        .join(state.where(F.col("if_consumed") == "1"), "user_id", "left")
+        .select(
+            "user_id",
+            F.lit("1").alias("if_consumed"),
+            F.when(is_new, F.col("first.id")).otherwise(F.col("first_order_id")).alias("first_order_id"),
+            is_new.alias("is_new"),
+        )
+    )
+
+
 def merge_purchase_state(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per user. Having ordered is never undone."""
     ranked = rows.withColumn("has_ordered", F.col("if_consumed").eqNullSafe("1"))

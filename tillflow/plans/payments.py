@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero, pro_rata
-from tillflow.functions.times import slot
+from tillflow.functions.times import slot, utc_day
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import OrderedGroups
 from tillflow.operators.skew import salted_join
@@ -50,6 +50,15 @@ def allocate_history(orders: DataFrame, lines: DataFrame, sizes: DataFrame | Non
     return allocate(pairs, groups)
 
 
+def line_shares(orders: DataFrame, lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """``allocate_history`` with just the columns that revenue reports need, and the order's day ``dt``."""
+    return allocate_history(
+        orders.select("id", "create_time", "final_total_amount", "original_total_amount"),
+        lines.select("id", "order_id", "sku_id", "order_price", "sku_num"),
+        sizes,
+    ).withColumn("dt", utc_day("create_time"))
+
+
 def allocate_as_live(orders: DataFrame, lines: DataFrame, wait: Wait, sizes: DataFrame | None = None) -> DataFrame:
     """What the live join with the given ``wait`` makes of a history: fewer pairs, allocated as they arrived."""
     groups = OrderedGroups.sized_by(lines if sizes is None else sizes, "order_id", ["slot", "order_detail_id"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.plans import activity, estimates
+from tillflow.plans import activity, audits, estimates
 from tillflow.queries.defaults import given_or_one_off, output_folder
 from tillflow.shop import Location, Shop
 from tillflow.sources.tables import store
@@ -77,6 +77,11 @@ def device_user_components(spark: SparkSession, inputs: Location) -> DataFrame:
     return activity.identities(Shop.at(spark, inputs).logs)
 
 
+def device_clock_audit(spark: SparkSession, inputs: Location) -> DataFrame:
+    """Per day and app version, the logs without a device or a clock, dated in the future, or uploaded late."""
+    return audits.clock_quality(Shop.at(spark, inputs).logs)
+
+
 def approx_active_devices(spark: SparkSession, inputs: Location, output: str | None = None) -> DataFrame:
     """Store a small sketch per day and channel, and estimate daily, weekly and monthly devices from the store."""
     sketches = estimates.device_sketches(Shop.at(spark, inputs).launches)

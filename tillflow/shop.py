@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
@@ -128,14 +128,14 @@ class Shop:
         buyers = first_orders.new_buyers(self.orders, self.table("user_state"), first_orders.by_creation())
         return first_orders.flag_first_orders(self.orders, buyers)
 
-    def shares(self, orders: DataFrame | None = None) -> DataFrame:
-        """The lines of all orders, or of the given ones, with their SKU, their order's time and their share."""
-        chosen = self.orders if orders is None else orders
-        return payments.allocate_history(
-            chosen.select("id", "dt", "create_time", "final_total_amount", "original_total_amount"),
-            self.lines.select("id", "order_id", "sku_id", "order_price", "sku_num"),
-            sizes=self.table("order_detail"),
-        )
+    def shares(self) -> DataFrame:
+        """The lines of all orders, with their SKU, their order's time and their share of its payment."""
+        return payments.line_shares(self.orders, self.lines, sizes=self.table("order_detail"))
+
+    def shares_between(self, start: Column, end: Column) -> DataFrame:
+        """The ``shares`` of the orders placed from ``start`` until before ``end``, skipping the rest of history."""
+        orders, lines = facts.placed_between(self.table("order_info"), self.table("order_detail"), start, end)
+        return payments.line_shares(orders, lines)
 
     def wide_lines(self, as_of: datetime.date) -> DataFrame:
         """The wide table of the whole history, with the dimensions as they are now."""

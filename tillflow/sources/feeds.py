@@ -7,9 +7,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import having_keys
 from tillflow.schemas import record
 from tillflow.sources.folders import Folder
+from tillflow.sources.scratch import materialize
 
 # A feed below this size is read whole sooner than it is narrowed to some keys.
 NARROWING_BYTES = 4 << 20
@@ -29,8 +30,13 @@ class Feed(ABC):
         """All rows received so far. Each call looks afresh."""
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """At least the rows received so far whose primary key is in the single column of ``keys``."""
-        return self.read() if self.size() < NARROWING_BYTES else lookup(self.read(), keys, *keys.columns, "left_semi")
+        """At least the rows received so far whose primary key is in the single column of ``keys``.
+
+        They are written down, so that a large feed is scanned once however often they are used.
+        """
+        if self.size() < NARROWING_BYTES:
+            return self.read()
+        return materialize(self._having_keys(keys), "wanted-rows")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """This feed's ``rows`` on all cores, for work that is heavy per row. A large feed is never shuffled."""
@@ -41,6 +47,9 @@ class Feed(ABC):
         """The bytes received so far; infinite if that is not known."""
         return math.inf
 
+    def _having_keys(self, keys: DataFrame) -> DataFrame:
+        return having_keys(self.read(), keys)
+
 
 class ParquetFeed(Feed):
     """One Parquet file, or a folder to which files are added in order of arrival."""

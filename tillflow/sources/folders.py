@@ -59,6 +59,13 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def discard(self, name: str) -> None:
         """Remove an entry if this very object made it. Anything that was there before is left alone."""
         if name in self._made:

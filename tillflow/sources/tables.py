@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.operators.joins import having_keys
 from tillflow.schemas import TEXT, record
-from tillflow.sources.feeds import no_rows
+from tillflow.sources.feeds import NARROWING_BYTES, no_rows
 from tillflow.sources.folders import Folder
 
 MAX_FOLDERS = 24
@@ -72,6 +73,10 @@ class Table:
     def is_empty(self) -> bool:
         return not self._commits()
 
+    def superseded(self) -> list[str]:
+        """The paths of the folders that others have replaced. They may be removed once no reader uses them."""
+        return [self.folder / commit.name for commit in sorted(set(self._folders()) - set(self._commits()))]
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A ``batch_id`` that the table already holds adds nothing, which makes a replay harmless.
 
@@ -102,13 +107,15 @@ class Table:
                 else:
                     self.folder.make(name)
 
-    def _commits(self, partition: str | None = None) -> list[Commit]:
-        """The folders in force, oldest first within each partition."""
+    def _folders(self, partition: str | None = None) -> list[Commit]:
         if partition is None:
             partition = f"{self.partition}=*" if self.partition else ""
-        found = map(Commit.parse, self.folder.glob(posixpath.join(partition, "commit=*")))
+        return [Commit.parse(name) for name in self.folder.glob(posixpath.join(partition, "commit=*"))]
+
+    def _commits(self, partition: str | None = None) -> list[Commit]:
+        """The folders in force, oldest first within each partition."""
         reach, in_force = defaultdict(lambda: -1), []
-        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+        for commit in sorted(self._folders(partition), key=lambda commit: (commit.first, -commit.last)):
             if commit.last > reach[commit.partition]:
                 reach[commit.partition] = commit.last
                 in_force.append(commit)
@@ -176,7 +183,7 @@ class KeyedTable(Table):
         self._merge = merge
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """One row per key, optionally only those ``matching`` a row of key columns, or for which ``where`` holds.
+        """One row per key: all, those ``matching`` the distinct values of a key column, or those that meet ``where``.
 
         Both narrow the scan before the merge, so ``where`` must hold for a key's latest row if it does for an older.
         """
@@ -185,7 +192,8 @@ class KeyedTable(Table):
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            is_small = self.folder.size() < NARROWING_BYTES
+            rows = rows.join(matching, matching.columns, "left_semi") if is_small else having_keys(rows, matching)
         if len(commits) > len({commit.partition for commit in commits}):
             rows = self._merge(rows, self.keys)
         rows = rows.select(*self.schema.names)

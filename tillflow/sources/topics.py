@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions.documents import from_document, to_document
 from tillflow.operators.decoding import decode_record, with_document
+from tillflow.operators.joins import having_keys
 from tillflow.sources.feeds import BatchFeed, Feed, batch_name
 from tillflow.sources.folders import Folder
 
@@ -110,15 +111,32 @@ class ChangeFeed(Feed):
     def read(self) -> DataFrame:
         return self._decode(self.messages.read())
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def size(self) -> float:
+        return self.messages.size()
+
+    def _having_keys(self, keys: DataFrame) -> DataFrame:
         """Select by message key first, so that only the wanted bodies are parsed."""
-        return self._decode(self.messages.read_keys(keys.select(keys[0].cast("string").alias("key"))))
+        return self._decode(having_keys(self.messages.read(), keys.select(keys[0].cast("string").alias("key"))))
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         decoded = decode_record(with_document(messages), schemas.CAPTURED_TABLES[self.table])
         return decoded.select(*schemas.INPUTS[self.table].names)
 
 
+class RecordFeed(Feed):
+    """A topic that ``to_messages`` filled, decoded to the fields of ``schema``."""
+
+    def __init__(self, broker: Broker, topic: str, schema: StructType):
+        self.messages = broker.topic(topic)
+        self.schema = schema
+
+    def stream(self) -> DataFrame:
+        return from_messages(self.messages.stream(), self.schema)
+
+    def read(self) -> DataFrame:
+        return from_messages(self.messages.read(), self.schema)
+
+
 def to_messages(rows: DataFrame, topic: str, schema: StructType, key: str) -> DataFrame:
     """Records as JSON messages for ``topic``, each keeping its position and time of arrival."""
     return rows.select(

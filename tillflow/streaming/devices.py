@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators.picking import first_per_key, latest_per_key
-from tillflow.operators.ranges import near_values_of
+from tillflow.operators.ranges import Ranges
 from tillflow.operators.spans import with_session_start
 from tillflow.plans.activity import device_day_rows
 from tillflow.plans.logs import launches, log_defect, usable_logs
@@ -72,7 +72,7 @@ def keep_sessions(run: Run, logs: DataFrame, idle_minutes: int = 30) -> KeyedTab
             F.count_if(~F.col("as_launch")).alias("logs"),
             F.count_if("as_launch").alias("launches"),
         )
-        within_reach = near_values_of(marks, "ts", start="start_ts", end="end_ts", margin=gap)
+        within_reach = Ranges.of(marks, "ts").reach("start_ts", "end_ts", margin=gap)
         stored = sessions.read(matching=marks.select("mid").distinct(), where=within_reach)
         changes = _session_changes(stored.select(*SESSION.names), bursts.select(*SESSION.names), gap)
         sessions.upsert(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import SLOT_SECONDS
 from tillflow.operators.picking import first_per_key
-from tillflow.operators.ranges import near_values_of
+from tillflow.operators.ranges import Ranges
 from tillflow.schemas import LONG, record
 from tillflow.sources.feeds import BatchFeed, batch_name
 from tillflow.sources.folders import Folder
@@ -39,7 +39,7 @@ class Ledger:
             return rows
         leading = self.keys[0]
         earlier = self.table.read().where(F.col("batch_id") < batch_id)
-        nearby = earlier.where(near_values_of(rows, leading, start=leading, end=leading))
+        nearby = earlier.where(Ranges.of(rows, leading).hold(leading))
         # Narrowing the ledger to the batch's keys first means that a small batch never makes Spark shuffle it.
         return rows.join(nearby.join(rows.select(*self.keys), self.keys, "left_semi"), self.keys, "left_anti")
 

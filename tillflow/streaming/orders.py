@@ -57,14 +57,14 @@ def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> None:
 
     def publish(orders: DataFrame, batch_id: int) -> None:
         known = state.read(matching=orders.select("user_id").distinct())
-        with cached(first_orders.new_buyers(orders, known, first_orders.by_arrival())) as newcomers:
+        with cached(first_orders.state_after(orders, known, first_orders.by_arrival())) as buyers:
             enriched = enrichment.enrich_orders_on_arrival(
-                first_orders.flag_first_orders(orders, known.unionByName(newcomers)),
+                first_orders.flag_first_orders(orders, buyers),
                 shop.changes_for("base_province", orders, "province_id"),
                 label_users(shop.changes_for("user_info", orders, "user_id"), as_of),
             )
             messages = to_messages(enriched, ORDER_TOPIC, schemas.ENRICHED_ORDER, key="id")
-            run.together(lambda: state.upsert(newcomers), lambda: run.broker.publish(messages, batch_id))
+            run.together(lambda: state.upsert(buyers.where("is_new")), lambda: run.broker.publish(messages, batch_id))
 
     publish_once = first_deliveries(run, job, publish)
     run.start(

@@ -1,6 +1,7 @@
 """A run of one or more streaming jobs: where they write, where they save progress and when they stop."""
 
 import contextvars
+import json
 import logging
 import threading
 import time
@@ -24,7 +25,8 @@ Handler = Callable[[DataFrame, int], None]
 
 # The arrival time of the row that marks the end of an input: 9999-01-01, in epoch seconds.
 END_OF_INPUT = 253_370_764_800
-LATE_ROW_CHECK_SECONDS = 120
+REPORT_SECONDS = 120
+STOP_GRACE_SECONDS = 30
 
 log = logging.getLogger(__name__)
 # A job copies the session's settings when it starts, so no two may start at once.
@@ -38,7 +40,7 @@ class Run:
     carries on from there. With ``every``, such as ``"5 seconds"``, they keep running. ``final`` declares that nothing
     more will ever arrive, so rows still waiting for a partner or for their window to close are settled too.
     ``lateness`` is the number of seconds by which the arrival times of one input may be out of order. ``lanes`` is
-    the number of tasks over which a join spreads the lines that one order receives at once; each holds the order.
+    the number of tasks over which a new join will spread the lines of each order that is yet to come.
     """
 
     def __init__(
@@ -69,7 +71,7 @@ class Run:
         self.broker = broker or FolderBroker(spark, self.output / "topics")
         self.quarantines: dict[str, Table] = {}
         self._running: dict[str, StreamingQuery] = {}
-        self._last_warned: dict[str, int] = {}
+        self._reported: dict[str, int] = {}
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Run":
@@ -112,17 +114,17 @@ class Run:
                 handler(nothing.union(batch), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.queryName(f"{job} {self.progress.path}").foreachBatch(handle).trigger(**trigger)
         with _starting, setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", on_idle):
             self._running[job] = writer.start(checkpointLocation=self.progress / checkpoint)
         self.output.make(claim)
 
-    def pin(self, job: str, choice: str) -> None:
-        """Record a choice that shapes a job's saved state, and refuse to resume the job under a different one."""
-        pinned = f"{job}/pinned/{choice}"
-        if others := set(self.progress.glob(f"{job}/pinned/*")) - {pinned}:
-            raise ValueError(f"The saved progress is for {others.pop()}, not {choice}. Start the job afresh.")
-        self.progress.make(pinned)
+    def decide_once(self, job: str, decide: Callable[[], dict]) -> dict:
+        """The choices that shape a job's saved state: made at its first start, and the same at every later one."""
+        choices = f"{job}/choices.json"
+        if not self.progress.exists(choices):
+            self.progress.write_text(choices, json.dumps(decide()))
+        return json.loads(self.progress.read_text(choices))
 
     @contextmanager
     def stage(self) -> Iterator[None]:
@@ -133,8 +135,13 @@ class Run:
             self._wait(self._running.keys() - earlier)
 
     def stop(self) -> None:
+        """Stop all jobs, giving batches under way a little while to end. One that is cut off is replayed later."""
+        deadline = time.monotonic() + STOP_GRACE_SECONDS
         while self._running:
-            self._running.popitem()[1].stop()
+            _, query = self._running.popitem()
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.05)
+            query.stop()
 
     def with_end(self, job: str, stream: DataFrame, **values: Column) -> DataFrame:
         """``stream``, joined in a final run by one row that arrives at the end of time and so outlasts every wait.
@@ -176,23 +183,27 @@ class Run:
 
     def _wait(self, jobs: set[str]) -> None:
         """Wait for ``jobs`` to end, and raise as soon as any job of the run fails."""
-        next_check = time.monotonic() + LATE_ROW_CHECK_SECONDS
+        next_report = time.monotonic() + REPORT_SECONDS
         while awaited := jobs & self._running.keys():
             self._running[awaited.pop()].awaitTermination(1)
-            is_due = time.monotonic() >= next_check
+            is_due = time.monotonic() >= next_report
             for job, query in list(self._running.items()):
-                if has_ended := not query.isActive:
-                    self._running.pop(job).awaitTermination()
+                has_ended = not query.isActive
                 if has_ended or is_due:
-                    self._warn_of_late_rows(job, query)
+                    self._report(job, query)
+                if has_ended:
+                    self._running.pop(job).awaitTermination()
             if is_due:
-                next_check += LATE_ROW_CHECK_SECONDS
+                next_report += REPORT_SECONDS
 
-    def _warn_of_late_rows(self, job: str, query: StreamingQuery) -> None:
+    def _report(self, job: str, query: StreamingQuery) -> None:
+        """Log the batches that a job has finished since its last report."""
         for batch in query.recentProgress:
-            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if late and batch.batchId > self._last_warned.get(job, -1):
-                self._last_warned[job] = batch.batchId
+            if batch.batchId <= self._reported.get(job, -1) or "addBatch" not in batch.durationMs:
+                continue
+            self._reported[job] = batch.batchId
+            log.info("Batch %d of %s: %d rows in %d ms.", batch.batchId, job, batch.numInputRows, batch.batchDuration)
+            if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
                 log.warning("Batch %d of %s passed over rows that came later than allowed.", batch.batchId, job)
 
 
