@@ -67,12 +67,9 @@ def test_lookup_as_of_takes_the_highest_seq_that_had_arrived(spark, monkeypatch,
         known = [row for row in changes if wanted is not None and row[0] == wanted and time and row[2] <= time]
         return known[-1][3] if known else None
 
-    found = joins.lookup_as_of(
-        frame(spark, "number int, key int, arrived_at timestamp", facts),
-        frame(spark, "id int, seq int, arrived_at timestamp, name string", changes + changes[:9]),
-        ("key", "id"),
-        {"found": "name"},
-    )
+    with_copies = frame(spark, "id int, seq int, arrived_at timestamp, name string", changes + changes[:9])
+    history = joins.History(with_copies, "key", {"found": "name"})
+    found = joins.lookup_as_of(frame(spark, "number int, key int, arrived_at timestamp", facts), history)
     assert rows_of(found, "number", "found") == [(number, expected(wanted, time)) for number, wanted, time in facts]
 
 

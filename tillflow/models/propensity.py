@@ -5,11 +5,12 @@ from before the cut. The week after the cut only ever measures them.
 """
 
 import datetime
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,10 @@ def repeat_purchase(orders: DataFrame, cut: datetime.date) -> Learned:
         age = _days_before(day)
         past_orders = F.sum(F.when(age > 0, F.col("orders")))
         features = _log_features(
-            past_orders,
-            F.sum(F.when(age.between(1, HORIZON_DAYS), F.col("orders"))),
-            F.min(F.when(age > 0, age)),
-            F.max(age),
+            orders=past_orders,
+            orders_last_week=F.sum(F.when(age.between(1, HORIZON_DAYS), F.col("orders"))),
+            days_since_last=F.min(F.when(age > 0, age)),
+            days_since_first=F.max(age),
         )
         return (
             days.groupBy("user_id")
@@ -52,7 +53,10 @@ def device_churn(launches: DataFrame, cut: datetime.date) -> Learned:
         age = _days_before(day)
         recent_age = F.when(age.between(1, ACTIVE_WITHIN_DAYS), age)
         features = _log_features(
-            F.count(recent_age), F.count_if(recent_age <= HORIZON_DAYS), F.min(recent_age), F.max(recent_age)
+            active_days=F.count(recent_age),
+            active_days_last_week=F.count_if(recent_age <= HORIZON_DAYS),
+            days_since_last=F.min(recent_age),
+            days_since_first=F.max(recent_age),
         )
         return (
             days.groupBy("mid")
@@ -64,8 +68,12 @@ def device_churn(launches: DataFrame, cut: datetime.date) -> Learned:
 
 
 def _learn(examples: Callable[[datetime.date], DataFrame], cut: datetime.date, label: str, baseline: Column) -> Learned:
+    """The summary has the held-out area under the ROC curve, that of ranking by ``baseline``, and the weights."""
     training = examples(cut - datetime.timedelta(days=HORIZON_DAYS)).withColumn("label", F.col(label).cast("double"))
-    scored = materialize(_score(training, examples(cut)).drop("features"), "scores")
+    intercept, weights = _fit(training)
+    log_odds = sum((F.col("features")[name] * weight for name, weight in weights.items()), F.lit(intercept))
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    scored = materialize(examples(cut).withColumn("score", probability).drop("features"), "scores")
     held_out = scored.select(F.col(label).cast("double").alias("label"), "score", (baseline * 1.0).alias("baseline"))
     rows, positives = _outcome_counts(held_out)
 
@@ -74,21 +82,27 @@ def _learn(examples: Callable[[datetime.date], DataFrame], cut: datetime.date, l
         area = evaluator.evaluate(held_out) if 0 < positives < rows else None
         return F.lit(area).cast("double").alias(f"{column}_auc")
 
-    counts = [F.lit(rows).alias("rows"), F.lit(positives).alias(label)]
-    return Learned(scored, scored.sparkSession.range(1).select(*counts, *map(area_under_curve, ("score", "baseline"))))
+    summary = scored.sparkSession.range(1).select(
+        F.lit(rows).alias("rows"),
+        F.lit(positives).alias(label),
+        *map(area_under_curve, ("score", "baseline")),
+        F.lit(intercept).alias("intercept"),
+        *[F.lit(weight).alias(f"weight_of_{name}") for name, weight in weights.items()],
+    )
+    return Learned(scored, summary)
 
 
-def _score(training: DataFrame, subjects: DataFrame) -> DataFrame:
+def _fit(training: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept and each feature's weight. Without both outcomes there is only a smoothed base rate to learn."""
     # The features are small counts, so most examples are alike: each optimizer pass reads only the distinct ones.
     distinct = materialize(training.groupBy("features", "label").agg(F.count("*").alias("weight")), "examples")
     rows, positives = _outcome_counts(distinct, F.col("weight"))
+    names = training.schema["features"].dataType.names
     if not 0 < positives < rows:
-        return subjects.withColumn("score", F.lit((positives + 1) / (rows + 2)))
-    as_vector = array_to_vector(F.col("features"))
-    regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5)
-    model = regression.fit(distinct.withColumn("features", as_vector))
-    predicted = model.transform(subjects.withColumn("features", as_vector))
-    return predicted.select(*subjects.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
+        return math.log((positives + 1) / (rows - positives + 1)), dict.fromkeys(names, 0.0)
+    vectors = distinct.withColumn("features", array_to_vector(F.array("features.*")))
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-5).fit(vectors)
+    return model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
 
 
 def _outcome_counts(examples: DataFrame, weight: Column | int = 1) -> tuple[int, int]:
@@ -104,5 +118,6 @@ def _seen_in_week(age: Column) -> Column:
     return F.max(age.between(1 - HORIZON_DAYS, 0))
 
 
-def _log_features(*counts: Column) -> Column:
-    return F.array(*[F.log1p(F.greatest(count, F.lit(0))) for count in counts]).alias("features")
+def _log_features(**counts: Column) -> Column:
+    logarithms = [F.log1p(F.greatest(count, F.lit(0))).alias(name) for name, count in counts.items()]
+    return F.struct(*logarithms).alias("features")

@@ -1,6 +1,8 @@
 """Lookups of the current or the then-current row of a key."""
 
+import functools
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,37 +44,53 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, keys, key, "left_semi")
 
 
-def lookup_as_of(
-    facts: DataFrame,
-    changes: DataFrame,
-    on: tuple[str, str],
-    columns: Mapping[str, Column | str],
-    at: str = "arrived_at",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``columns`` from the highest-``seq`` change of each fact's key that had arrived by the fact's time ``at``.
+@dataclass(frozen=True, eq=False)
+class History:
+    """The ``changes`` of a dimension, from which facts that point to it through ``fact_key`` take ``columns``.
 
-    ``on`` names the key in the facts and in the changes. A fact with a null key or time, or with no such change, is
-    kept with nulls. Changes need not have arrived in ``seq`` order. They are first counted per key to find long
-    histories, and ``sizes`` may name rows with the same keys that are cheaper to count.
+    Changes need not have arrived in ``seq`` order. They are counted per ``key`` to find long histories, and ``sizes``
+    may name rows with the same keys that are cheaper to count.
     """
-    key, change_key = on
-    values = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
-    versions = changes.where(F.col(change_key).isNotNull()).select(
-        F.col(change_key).alias(key),
-        F.col("arrived_at").alias("_since"),
-        F.struct(F.col("seq").alias("_seq"), *values).alias("_version"),
-    )
-    keys = (changes if sizes is None else sizes).select(F.col(change_key).alias(key)).dropna()
-    busy = keys.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
-    if busy.isEmpty():
-        found = _by_validity(facts, versions, key, at)
-    else:
-        busy = materialize(busy, "busy-keys")
-        quiet_part = _by_validity(facts.join(busy, key, "left_anti"), versions.join(busy, key, "left_anti"), key, at)
-        busy_part = _by_timeline(facts.join(busy, key, "left_semi"), versions.join(busy, key, "left_semi"), key, at)
-        found = quiet_part.unionByName(busy_part)
-    return found.select(*facts.columns, *[f"_version.{name}" for name in columns])
+
+    changes: DataFrame
+    fact_key: str
+    columns: Mapping[str, Column | str]
+    key: str = "id"
+    sizes: DataFrame | None = None
+
+    def versions(self) -> DataFrame:
+        """Each change as a ``_version`` known ``_since`` its arrival. The higher ``seq`` compares as greater."""
+        values = {name: F.col(value) if isinstance(value, str) else value for name, value in self.columns.items()}
+        version = F.struct(F.col("seq").alias("_seq"), *[value.alias(name) for name, value in values.items()])
+        keyed = self.changes.where(F.isnotnull(self.key))
+        return keyed.select(self.key, "arrived_at", version).toDF(self.fact_key, "_since", "_version")
+
+    def busy_keys(self) -> DataFrame:
+        """The keys with a long history."""
+        counted = (self.changes if self.sizes is None else self.sizes).groupBy(self.key).count()
+        busy = counted.where(F.isnotnull(self.key) & (F.col("count") > SHORT_HISTORY))
+        return busy.select(F.col(self.key).alias(self.fact_key))
+
+
+def lookup_as_of(facts: DataFrame, *histories: History, at: str = "arrived_at") -> DataFrame:
+    """From each history, add the highest-``seq`` change of a fact's key that had arrived by the fact's time ``at``.
+
+    A fact with a null key or time, or with no such change, is kept with nulls.
+    """
+    busy_keys = [history.busy_keys() for history in histories]
+    numbered = [keys.select(F.lit(number).alias("number")) for number, keys in enumerate(busy_keys)]
+    having_busy_keys = {row.number for row in functools.reduce(DataFrame.union, numbered).distinct().collect()}
+    for number, history in enumerate(histories):
+        key, versions = history.fact_key, history.versions()
+        if number in having_busy_keys:
+            busy = materialize(busy_keys[number], "busy-keys")
+            quiet_part = _by_validity(*[rows.join(busy, key, "left_anti") for rows in (facts, versions)], key, at)
+            busy_part = _by_timeline(*[rows.join(busy, key, "left_semi") for rows in (facts, versions)], key, at)
+            found = quiet_part.unionByName(busy_part)
+        else:
+            found = _by_validity(facts, versions, key, at)
+        facts = found.select(*facts.columns, *[f"_version.{name}" for name in history.columns])
+    return facts
 
 
 def _by_validity(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

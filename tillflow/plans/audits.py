@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import gross, or_zero, total
 from tillflow.functions.nulls import all_present
 from tillflow.functions.times import utc_day
-from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.operators.joins import History, lookup, lookup_as_of
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans.dimensions import is_delete
 from tillflow.plans.enrichment import with_sku
@@ -125,7 +125,7 @@ def clock_quality(logs: DataFrame, tolerance_minutes: int = 10) -> DataFrame:
 
 def lookup_outcomes(facts: DataFrame, key: str, changes: DataFrame, dimension: str) -> DataFrame:
     """Per day, how the lookup of ``key`` in a dimension's changes went at the moment each fact arrived."""
-    probes = lookup_as_of(facts.select(key, "arrived_at"), changes, (key, "id"), {"deleted": is_delete()})
+    probes = lookup_as_of(facts.select(key, "arrived_at"), History(changes, key, {"deleted": is_delete()}))
     per_key = probes.groupBy(utc_day("arrived_at").alias("dt"), key, "deleted").count()
     ever_seen = changes.select(F.col("id").alias(key), F.lit(True).alias("exists")).distinct()
     status = (

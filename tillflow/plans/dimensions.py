@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.people import age_group, gender_name
-from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.operators.joins import History, lookup, lookup_as_of
 from tillflow.operators.picking import latest_per_key
 from tillflow.operators.running import OrderedGroups
 
@@ -27,6 +27,10 @@ class Parent(NamedTuple):
     name: str
     stored_as: str
 
+    def names(self, changes: DataFrame) -> History:
+        """The names that the table's rows have had, from its ``changes``."""
+        return History(changes, self.sku_key, {self.stored_as: self.name}, key=schemas.primary_key(self.table))
+
 
 SKU_PARENTS = (
     Parent("category3", "base_category3", sku_key="category3_id", name="name", stored_as="category3_name"),
@@ -51,10 +55,7 @@ def label_users(users: DataFrame, as_of: datetime.date) -> DataFrame:
 
 def name_sku_parents(skus: DataFrame, parent_changes: Mapping[str, DataFrame]) -> DataFrame:
     """Copy into each SKU change the names that its parents had when it arrived. ``parent_changes`` is by table."""
-    for parent in SKU_PARENTS:
-        keys = (parent.sku_key, schemas.primary_key(parent.table))
-        skus = lookup_as_of(skus, parent_changes[parent.table], keys, {parent.stored_as: parent.name})
-    return skus
+    return lookup_as_of(skus, *[parent.names(parent_changes[parent.table]) for parent in SKU_PARENTS])
 
 
 def stale_skus(stored_skus: DataFrame, parent_changes: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.times import utc_day, utc_hour
-from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.operators.joins import History, lookup, lookup_as_of
 from tillflow.plans.dimensions import name_sku_parents
 
 # The columns that a fact gains, and the dimension columns that they come from.
@@ -22,8 +22,8 @@ def with_order_time(orders: DataFrame) -> DataFrame:
 
 def enrich_orders_on_arrival(orders: DataFrame, province_changes: DataFrame, user_changes: DataFrame) -> DataFrame:
     """Add the province and the labelled user as they were known when each order arrived."""
-    located = lookup_as_of(with_order_time(orders), province_changes, ("province_id", "id"), PROVINCE_COLUMNS)
-    return lookup_as_of(located, user_changes, ("user_id", "id"), USER_COLUMNS)
+    provinces = History(province_changes, "province_id", PROVINCE_COLUMNS)
+    return lookup_as_of(with_order_time(orders), provinces, History(user_changes, "user_id", USER_COLUMNS))
 
 
 def enrich_lines_on_arrival(
@@ -31,7 +31,7 @@ def enrich_lines_on_arrival(
 ) -> DataFrame:
     """Add family, brand and category from the version of the SKU that was known when each line arrived."""
     named = name_sku_parents(sku_changes, parent_changes)
-    return lookup_as_of(lines, named, ("sku_id", "id"), SKU_COLUMNS, sizes=sku_changes)
+    return lookup_as_of(lines, History(named, "sku_id", SKU_COLUMNS, sizes=sku_changes))
 
 
 def with_current(facts: DataFrame, dimension: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import gross, total
 from tillflow.functions.text import matching_tokens
 from tillflow.operators.baskets import Baskets
-from tillflow.operators.joins import lookup, lookup_as_of
+from tillflow.operators.joins import History, lookup, lookup_as_of
 from tillflow.operators.picking import sorted_page
 from tillflow.plans.enrichment import with_sku
 from tillflow.session import shuffle_partitions
@@ -31,7 +31,7 @@ def search_page(skus: DataFrame, search: str, offset: int, size: int) -> DataFra
 def markdowns(lines: DataFrame, sku_changes: DataFrame) -> DataFrame:
     """Per SKU, what was charged against the list price in force when each line was created."""
     sales = lines.where(F.isnotnull("sku_id")).select("sku_id", "create_time", "order_price", "sku_num")
-    listed = lookup_as_of(sales, sku_changes, ("sku_id", "id"), {"list_price": "price"}, at="create_time")
+    listed = lookup_as_of(sales, History(sku_changes, "sku_id", {"list_price": "price"}), at="create_time")
     priced = F.isnotnull("list_price") & F.isnotnull("order_price") & F.isnotnull("sku_num")
     return listed.groupBy("sku_id").agg(
         F.count("*").alias("lines"),

@@ -1,8 +1,11 @@
-"""Session settings that the jobs rely on."""
+"""The session settings that the jobs rely on, and sharing a session between threads."""
 
-from collections.abc import Iterator
+import contextvars
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -66,3 +69,11 @@ def setting(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, previous)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Do independent steps at the same time, in the caller's job group, and return their results in order."""
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(contextvars.copy_context().run, in_job_group(step)) for step in steps]
+        return [step.result() for step in started]

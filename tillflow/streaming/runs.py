@@ -1,20 +1,17 @@
 """A run of one or more streaming jobs: where they write, where they save progress and when they stop."""
 
-import contextvars
 import json
 import logging
 import threading
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import apply_defaults, setting
+from tillflow.session import apply_defaults, setting, side_by_side
 from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import cached, scratch_path, scratch_scope
@@ -164,10 +161,7 @@ class Run:
 
     def together(self, *steps: Callable[[], None]) -> None:
         """Do independent writes of one batch side by side, so that the batch takes as long as the slowest."""
-        in_job_group = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(len(steps)) as pool:
-            for started in [pool.submit(contextvars.copy_context().run, in_job_group(step)) for step in steps]:
-                started.result()
+        side_by_side(self.spark, *steps)
 
     def _quarantining(self, job: str, stream: DataFrame, handler: Handler) -> Handler:
         quarantine = self.quarantines[job] = Table(self.spark, self.output / f"quarantine/{job}", stream.schema)
