@@ -1,3 +1,7 @@
+import inspect
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import line, money, order, rows_of
@@ -67,3 +71,10 @@ def test_stages_of_the_order_path_run_as_separate_applications(spark, inbox):
 def test_mistyped_input_is_an_error_and_not_an_empty_stream(spark, inbox):
     with pytest.raises(FileNotFoundError):
         command(spark, "dau_job", "--input", f"{inbox.path}x", "--output", inbox.output, "--progress", inbox.progress)
+
+
+def test_catalogue_describes_every_query_once():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    described = [(name, bool(mark)) for name, mark in re.findall(r"^\| `(\w+)`( \*live\*)?", catalogue, re.MULTILINE)]
+    offered = [(name, "run" in inspect.signature(query).parameters) for name, query in cli.all_queries().items()]
+    assert sorted(described) == sorted(offered)
