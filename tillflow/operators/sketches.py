@@ -13,7 +13,7 @@ def sketch_per_group(rows: DataFrame, keys: Sequence[str], build: Column, merge:
     """Per group, its number of ``rows`` and a ``sketch``. ``build`` aggregates rows, and ``merge`` the ``sketch``es.
 
     A plain aggregation has one task merge the sketches that all input tasks made of a group. Here they meet in
-    branches first, so that no task merges more than about the square root of their number.
+    branches first, as many as the square root of the shuffle partitions, which share that work.
     """
     branch = F.spark_partition_id() % math.isqrt(shuffle_partitions(rows.sparkSession))
     branches = rows.groupBy(*keys, branch.alias("branch")).agg(F.count("*").alias("rows"), build.alias("sketch"))

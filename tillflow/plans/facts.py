@@ -46,7 +46,7 @@ def distinct_lines(order_detail: DataFrame) -> DataFrame:
 def placed_between(
     order_info: DataFrame, order_detail: DataFrame, start: Column, end: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The distinct orders placed from ``start`` until before ``end``, and distinct lines that include all of theirs.
+    """The distinct orders placed from ``start`` until before ``end``, and deliveries that include their lines.
 
     A resend may name another time or order than the delivery that counts, so filtering the deliveries by those would
     be wrong. They are narrowed to ranges of ids instead, which keeps all deliveries of an id together.
@@ -55,7 +55,7 @@ def placed_between(
     order_ids = Ranges.of(order_info.where(in_period), "id")
     line_ids = Ranges.of(order_detail.where(order_ids.hold("order_id")), "id")
     orders = distinct_orders(order_info.where(order_ids.hold("id"))).where(in_period)
-    return orders, distinct_lines(order_detail.where(line_ids.hold("id"))).where(order_ids.hold("order_id"))
+    return orders, order_detail.where(line_ids.hold("id"))
 
 
 def order_side(orders: DataFrame) -> DataFrame:

@@ -134,8 +134,8 @@ class Shop:
 
     def shares_between(self, start: Column, end: Column) -> DataFrame:
         """The ``shares`` of the orders placed from ``start`` until before ``end``, skipping the rest of history."""
-        orders, lines = facts.placed_between(self.table("order_info"), self.table("order_detail"), start, end)
-        return payments.line_shares(orders, lines)
+        orders, deliveries = facts.placed_between(self.table("order_info"), self.table("order_detail"), start, end)
+        return payments.line_shares(orders, facts.distinct_lines(deliveries), sizes=deliveries)
 
     def wide_lines(self, as_of: datetime.date) -> DataFrame:
         """The wide table of the whole history, with the dimensions as they are now."""
