@@ -25,7 +25,10 @@ class Wait:
 
     def covers(self, order_at: Column, line_at: Column) -> Column:
         within = line_at.between(order_at - seconds(self.seconds), order_at + seconds(self.seconds))
-        return within if self.slots is None else within & (F.abs(slot(order_at) - slot(line_at)) <= self.slots)
+        if self.slots is None:
+            return within
+        # A stream join evicts by the range above, and would warn in every batch that it cannot use a second one.
+        return within & (slot(order_at) - slot(line_at)).isin(*range(-self.slots, self.slots + 1))
 
 
 # Two messages share a 15-second window sliding by 5 exactly when their slots are at most two apart.
