@@ -39,9 +39,9 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     (key,) = keys.columns
     size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= MAX_BROADCAST_KEY_BYTES:
-        return table.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
-    return lookup(table, keys, key, "left_semi")
+    wanted = keys.where(F.isnotnull(key)).select(F.col(key).alias("_wanted"))
+    matches = F.col(key).eqNullSafe(wanted["_wanted"])
+    return table.join(F.broadcast(wanted) if size <= MAX_BROADCAST_KEY_BYTES else wanted, matches, "left_semi")
 
 
 @dataclass(frozen=True, eq=False)
