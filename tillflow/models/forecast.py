@@ -1,7 +1,8 @@
 """The expected hourly curve of active devices for the coming week.
 
 An hour's forecast is the latest week's typical day, times a factor for the weekday, times the hour's share of a day.
-Levels and factors are medians, so that a one-day campaign is not expected to come back a week later.
+Levels and factors are medians, so that a one-day campaign is not expected to come back a week later. Factors and shares
+are learned from all history, in which a week counts by its traffic and the less the older it is.
 """
 
 import datetime
@@ -13,20 +14,18 @@ from tillflow.functions.times import two_digits
 from tillflow.models.learned import Learned
 from tillflow.sources.scratch import materialize
 
-HISTORY_WEEKS = 4
 
-
-def forecast_week(hourly: DataFrame, first_day: datetime.date) -> Learned:
+def forecast_week(hourly: DataFrame, first_day: datetime.date, half_life_weeks: float = 4) -> Learned:
     """Forecast the 168 hours from ``first_day`` from the ``(dt, hr, value)`` counts before it, beside what happened.
 
     The summary has the mean absolute error, and that of simply repeating the week before.
     """
     offset = F.datediff("dt", F.lit(first_day))
-    placed = hourly.where(offset.between(-7 * HISTORY_WEEKS, 6)).select(
+    placed = hourly.where(offset < 7).select(
         F.floor(offset / 7).alias("week"), F.pmod(offset, 7).alias("weekday"), "hr", "value"
     )
     counts = materialize(placed, "hourly-devices")
-    history = counts.where(F.col("week") < 0)
+    history = counts.where(F.col("week") < 0).withColumn("recency", F.pow(2, F.col("week") / half_life_weeks))
     last_two_weeks = counts.groupBy("weekday", "hr").pivot("week", [-1, 0]).sum("value")
     observed = last_two_weeks.toDF("weekday", "hr", "naive", "actual")
 
@@ -45,16 +44,17 @@ def forecast_week(hourly: DataFrame, first_day: datetime.date) -> Learned:
 
 
 def _day_totals(history: DataFrame) -> DataFrame:
-    """The expected total of each weekday. The windows here span at most the 28 days of history."""
-    days = history.groupBy("week", "weekday").agg(F.sum("value").alias("devices"))
+    """The expected total of each weekday. The windows here hold one row per calendar day."""
+    days = history.groupBy("week", "recency", "weekday").agg(F.sum("value").alias("devices"))
     levelled = days.withColumn("level", F.median("devices").over(Window.partitionBy("week")))
+    rescaled, votes = F.col("devices") / F.col("level") * F.col("latest_level"), F.ceil(F.expr("level * recency"))
     return (
         levelled.withColumn("latest_level", F.max_by("level", "week").over(Window.partitionBy()))
         .groupBy("weekday")
-        .agg(F.median(F.col("devices") / F.col("level") * F.col("latest_level")).alias("day_total"))
+        .agg(F.percentile(rescaled, 0.5, votes).alias("day_total"))
     )
 
 
 def _hour_shares(history: DataFrame) -> DataFrame:
-    hours = history.groupBy("hr").agg(F.sum("value").alias("devices"))
-    return hours.select("hr", (F.col("devices") / F.sum("devices").over(Window.partitionBy())).alias("share"))
+    hours = history.groupBy("hr").agg(F.sum(F.col("value") * F.col("recency")).alias("devices"))
+    return hours.select("hr", F.try_divide("devices", F.sum("devices").over(Window.partitionBy())).alias("share"))
