@@ -68,16 +68,20 @@ class Baskets:
         )
 
     def neighbour_counts(self) -> DataFrame:
-        """Per ``item``, its ``neighbours``: the rest of its largest basket, and the partners that are not in that."""
-        partners = _partners(self._lesser_memberships(), self.members)
-        candidates = partners.selectExpr("item_a", "largest_basket AS basket", "item_b AS item").distinct()
-        elsewhere = candidates.join(self.members, ["basket", "item"], "left_anti")
-        return (
-            self.items.selectExpr("item", "largest.size - 1 AS neighbours")
-            .unionByName(elsewhere.selectExpr("item_a AS item", "1 AS neighbours"))
-            .groupBy("item")
-            .agg(F.sum("neighbours").alias("neighbours"))
-        )
+        """Per ``item``, the number of ``neighbours`` with which it shares a basket.
+
+        Items that are in the very same large baskets form a group, and large baskets are worked through by group, so
+        any number of giant ones with the same contents cost only their size. Pairs of items are listed for small
+        baskets alone, and count unless their groups have met.
+        """
+        large, small = self.members.where(F.col("size") > BLOCK_ITEMS), self.members.where(F.col("size") <= BLOCK_ITEMS)
+        pairs = _partners(small, small).where("item_a != item_b").select("item_a", "item_b").distinct()
+        counts = self.items.select("item", F.lit(0).alias("neighbours"))
+        if not large.isEmpty():
+            groups = _Groups(large)
+            pairs, counts = groups.strangers(pairs), counts.union(groups.neighbour_counts())
+        counts = counts.union(pairs.select("item_a", F.lit(1)))
+        return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank ``score`` of each ``item`` that has a neighbour, a link weighing as many baskets as it has.
@@ -110,6 +114,39 @@ class Baskets:
         return lookup(self.members, largest, "item", "inner").where("basket != largest_basket AND size > 1")
 
 
+class _Groups:
+    """The items of some baskets, grouped by the set of those baskets that they are in."""
+
+    def __init__(self, members: DataFrame):
+        signature, largest = F.bit_xor(F.xxhash64("basket")), F.max(F.struct("size", "basket"))
+        per_item = members.groupBy("item").agg(signature.alias("group"), largest.alias("largest"))
+        self._items = materialize(per_item, "item-groups")
+        grouped = lookup(members, self._items, "item", "inner").withColumn("item", F.col("group"))
+        grouped = grouped.groupBy("basket", "item", "largest").agg(F.count("*").alias("weight"))
+        sizes = grouped.groupBy("basket").agg(F.count("*").alias("size"))
+        self._members = materialize(lookup(grouped, sizes, "basket", "inner"), "group-baskets")
+
+        partners = _partners(self._members.where("basket != largest.basket"), self._members)
+        candidates = partners.selectExpr("item_a AS group", "largest.basket", "item_b AS item").distinct()
+        self._met_elsewhere = materialize(candidates.join(self._members, ["basket", "item"], "left_anti"), "met-groups")
+
+    def neighbour_counts(self) -> DataFrame:
+        """``(item, neighbours)``: the rest of its largest basket, and the groups that it meets only in the others."""
+        weights = self._members.where("basket = largest.basket").select("item", "weight")
+        further = lookup(self._met_elsewhere, weights, "item").groupBy("group").agg(F.sum("weight").alias("further"))
+        return lookup(self._items, further, "group").selectExpr("item", "largest.size - 1 + coalesce(further, 0)")
+
+    def strangers(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``(item_a, item_b)`` that share none of the baskets."""
+        pairs = lookup(pairs, self._items.selectExpr("item AS item_a", "group", "largest.basket"), "item_a")
+        pairs = lookup(pairs, self._items.selectExpr("item AS item_b", "group AS item"), "item_b")
+        for met, key in ((self._members, ("basket", "item")), (self._met_elsewhere, ("group", "item"))):
+            known = met.select(F.struct(*key).alias("meeting"), F.lit(True).alias("has_met"))
+            pairs = lookup(pairs.withColumn("meeting", F.struct(*key)), known, "meeting")
+            pairs = pairs.where(F.isnull("has_met")).drop("meeting", "has_met")
+        return pairs
+
+
 def _blocks() -> Column:
     return F.ceil(F.col("size") / BLOCK_ITEMS)
 
