@@ -11,27 +11,52 @@ from tillflow.functions.money import round_cents
 
 _WIRE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Encloses a number that is parsed as a string. These are noncharacters, which Unicode reserves for such internal use.
+_MARK = "\ufdd0\ufdef\ufdd7"
+_VALUE_ENDS = r"(?=\s*+[,\]}])"
 _INTEGER = r"^-?[0-9]+\z"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def member(path: str, kind: str = "string") -> Column:
+def keeping_numbers(text: Column) -> Column:
+    """JSON text with each number that a parser might alter, which is all but short integers, as a marked string.
+
+    One pass skips strings and whatever else is safe, up to the next such number. Text that was malformed stays so.
+    """
+    safe = rf'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{{0,17}}+){_VALUE_ENDS}'
+    number = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_VALUE_ENDS}"
+    return F.regexp_replace(text, rf"\G((?:{safe})*+)({number})", f'$1"{_MARK}$2{_MARK}"')
+
+
+def member(path: str) -> Column:
     """A member of the parsed ``document``: strings unescaped, other values as JSON text, null if absent or null."""
-    return F.try_variant_get("document", f"$.{path}", kind)
+    return F.replace(_unmarked(_get(path, "string")), F.lit(_MARK))
 
 
 def member_json(path: str) -> Column:
     """A member as compact JSON text, null if absent or null."""
-    value = member(path, "variant")
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    value = _get(path, "variant")
+    return F.when(~F.is_variant_null(value), _unmarked(F.to_json(value)))
+
+
+def string_member(path: str) -> Column:
+    """A member if it is a string, and else null."""
+    text = _get(path, "string")
+    return F.when(F.to_json(_get(path, "variant")).startswith('"') & ~text.startswith(_MARK), text)
+
+
+def counting_member(path: str) -> Column:
+    """A member if it is a whole number from 0, written without exponent, or a string of digits; else null."""
+    whole = rf"^(?:{_MARK}(?=[0-9]+(?:\.0+)?{_MARK})|(?=[0-9]+\z))([0-9]+)"
+    return F.regexp_extract(_get(path, "string"), whole, 1).try_cast("bigint")
 
 
 def has_member(path: str) -> Column:
     """Whether a member is present and neither null nor the empty string. It is not rendered as text to find out."""
-    value = member(path, "variant")
-    return value.isNotNull() & ~F.is_variant_null(value) & ~F.length(member(path, "binary")).eqNullSafe(0)
+    value = _get(path, "variant")
+    return value.isNotNull() & ~F.is_variant_null(value) & ~F.length(_get(path, "binary")).eqNullSafe(0)
 
 
 def convert(text: str, kind: DataType) -> Column:
@@ -57,3 +82,11 @@ def to_document(columns: Sequence[str]) -> Column:
 def from_document(text: Column | str, schema: StructType) -> Column:
     """The struct that ``to_document`` wrote."""
     return F.from_json(text, schema)
+
+
+def _get(path: str, kind: str) -> Column:
+    return F.try_variant_get("document", f"$.{path}", kind)
+
+
+def _unmarked(json_text: Column) -> Column:
+    return F.replace(F.replace(json_text, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))

@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import convert, member
+from tillflow.functions.documents import convert, keeping_numbers, member
 
 
-def with_document(rows: DataFrame) -> DataFrame:
+def with_document(rows: DataFrame, exact_numbers: bool = True) -> DataFrame:
     """Add ``document``, the parsed ``body``, which is null unless the body is exactly one well-formed JSON object.
 
     Spark's parsers stop after the first value and ignore what trails it. The body is therefore parsed as the first
     element of an array whose second is the body's own hash, which is found in second place only if nothing trails.
-    The variant type is used because it keeps decimals digit for digit, where ``from_json`` goes through doubles.
+    Numbers keep their text, unless a job that reads none saves itself the work of ``exact_numbers``.
     """
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    body = keeping_numbers(F.col("body")) if exact_numbers else F.col("body")
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.try_parse_json(F.when(F.btrim("body", F.lit(" \t\r\n")).startswith("{"), sealed))
     is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
     unsealed = F.when(is_whole, F.try_variant_get("document", "$[0]", "variant"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.documents import has_member, member
+from tillflow.functions.documents import counting_member, has_member, member, string_member
 from tillflow.functions.nulls import is_filled
 from tillflow.functions.times import is_plausible_clock, utc_day
 from tillflow.operators.decoding import with_document
@@ -20,7 +20,7 @@ def route_logs(requests: DataFrame) -> DataFrame:
     """Add each body's ``topic`` and its archive day ``dt``: the day of its clock, or failing that of its arrival."""
     topic = F.when(F.isnull("document"), REJECTED).when(has_member("start"), LAUNCH_TOPIC).otherwise(EVENT_TOPIC)
     day = utc_day(F.coalesce(F.timestamp_millis("ts"), "arrived_at"))
-    return _parse(requests).select(*schemas.RAW_FEED.names, topic.alias("topic"), day.alias("dt"))
+    return _parse(requests, exact_numbers=False).select(*schemas.RAW_FEED.names, topic.alias("topic"), day.alias("dt"))
 
 
 def decode_logs(requests: DataFrame) -> DataFrame:
@@ -63,12 +63,21 @@ def launches(logs: DataFrame) -> DataFrame:
     return usable_logs(logs).where("is_launch").withColumn("dt", utc_day(F.timestamp_millis("ts")))
 
 
-def _parse(requests: DataFrame) -> DataFrame:
-    """Add each body's ``document``, and its clock ``ts`` if that is a plausible whole number."""
-    ts = F.col("ts")
-    return (
-        with_document(requests)
-        .withColumn("ts", member("ts"))
-        .withColumn("ts", F.when(ts.rlike(r"^[0-9]+\z"), ts.try_cast("bigint")))
-        .withColumn("ts", F.when(is_plausible_clock(ts), ts))
+def page_events(messages: DataFrame) -> DataFrame:
+    """The bodies that name a page, with their device, clock, day ``dt``, ``page_id`` and seconds of ``stay``."""
+    pages = _parse(messages).select(
+        *schemas.POSITION.names,
+        member("common.mid").alias("mid"),
+        "ts",
+        utc_day(F.timestamp_millis("ts")).alias("dt"),
+        string_member("page.page_id").alias("page_id"),
+        counting_member("page.stay_s").try_cast("int").alias("stay"),
+        "body",
     )
+    return pages.where(is_filled("page_id")).withColumn("body", F.when(log_defect().isNotNull(), F.col("body")))
+
+
+def _parse(requests: DataFrame, exact_numbers: bool = True) -> DataFrame:
+    """Add each body's ``document``, and its clock ``ts`` if that is a plausible whole number."""
+    clocked = with_document(requests, exact_numbers).withColumn("ts", counting_member("ts"))
+    return clocked.withColumn("ts", F.when(is_plausible_clock(F.col("ts")), F.col("ts")))
