@@ -15,6 +15,8 @@ PRICES = [0, 0, 0.01, 1, 1, 10, 10, 40, -10]
 GAPS = [0, 0, 0.001, 1, 4.999, 5, 10, 14.999, 15, 599.999, 600, 600.001, 1300, DAY]
 BIRTHDAYS = ["2004-02-06", "2004-02-05", "1993-02-08", "1993-02-07", "1970-01-01", "2030-01-01"]
 CHANGE_TYPES = ["insert", "insert", "update", "delete", "bootstrap-insert", "DELETE"]
+PAGES = ["home", "home", "Home", "cart ", "", 7, None]
+STAYS = [3, "12", 0, -1, 2**31 - 1, 2**31, "n/a", 1.5, None]
 PEAK = 8 * 3600 + 10
 
 
@@ -136,7 +138,9 @@ class AwkwardShop:
     def _request(self, log: dict) -> dict:
         start = self._pick({}, {"entry": "icon"}, "", "icon", False)
         document = {"ts": self._pick(log["ts"], str(log["ts"])), self._pick("start", "start", "Start"): start}
-        return {"arrived_at": log["arrived_at"], "body": self._body(document | {"common": log["common"]})}
+        number = len(str(log))
+        page = {"page_id": PAGES[number % len(PAGES)], "stay_s": STAYS[number % len(STAYS)]}
+        return {"arrived_at": log["arrived_at"], "body": self._body(document | {"common": log["common"], "page": page})}
 
     def _event(self, table: str, row: dict) -> dict:
         def spelled(value):

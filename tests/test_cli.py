@@ -3,6 +3,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import line, money, order, rows_of
 from tillflow import cli
@@ -68,6 +69,19 @@ def test_stages_of_the_order_path_run_as_separate_applications(spark, inbox):
     assert rows_of(stage("trademark_stat_job", "--last-stage-only"), "amount") == [(money(100),)]
 
 
+@pytest.mark.parametrize("start", ["latest", '{"ODS_ORDER_INFO": {"0": 5, "1": 9}}'])
+def test_consumer_group_and_start_offsets_reach_the_kafka_reader(spark, inbox, monkeypatch, start):
+    def load(reader, **options):
+        raise ConnectionError(options)
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    places = ["--input", "kafka://broker.invalid:9092", "--output", inbox.output, "--progress", inbox.progress]
+    with pytest.raises(ConnectionError) as reached:
+        command(spark, "topic_resume_from_offsets", *places, "--group=redo", "--start", start, "--line-position=1")
+    wanted = {"format": "kafka", "subscribe": "ODS_ORDER_INFO", "kafka.group.id": "redo", "startingOffsets": start}
+    assert wanted.items() <= reached.value.args[0].items()
+
+
 def test_mistyped_input_is_an_error_and_not_an_empty_stream(spark, inbox):
     with pytest.raises(FileNotFoundError):
         command(spark, "dau_job", "--input", f"{inbox.path}x", "--output", inbox.output, "--progress", inbox.progress)

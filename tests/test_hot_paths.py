@@ -1,4 +1,4 @@
-"""Results do not change when a key with a handful of rows counts as hot and every feed as large."""
+"""Results do not change when a key with a handful of rows counts as hot."""
 
 import pytest
 
@@ -6,7 +6,6 @@ from tests.awkward import AwkwardShop
 from tests.support import Inbox, assert_equals_its_sql
 from tillflow.cli import all_queries
 from tillflow.operators import joins, skew
-from tillflow.sources import feeds, tables
 
 QUERIES = [
     "order_wide_buffer_job",
@@ -30,8 +29,6 @@ def awkward(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "hot_limit", lambda rows, partitions: 3)
         patch.setattr(joins, "SHORT_HISTORY", 3)
-        patch.setattr(feeds, "NARROWING_BYTES", 0)
-        patch.setattr(tables, "NARROWING_BYTES", 0)
         yield AwkwardShop(seed=3, in_order=False).deliver(Inbox(spark, tmp_path_factory.mktemp("hot")))
 
 

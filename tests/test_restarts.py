@@ -15,15 +15,12 @@ from tests.awkward import AwkwardShop
 from tests.support import Inbox, app_log, assert_equals_its_sql, assert_same_rows, change, line, money, order, rows_of
 from tillflow import schemas
 from tillflow.cli import all_queries
-from tillflow.operators import skew
-from tillflow.plans.facts import BUFFERED, WINDOWED
 from tillflow.queries import equivalents, feeds, live_orders
-from tillflow.session import CLUSTER_DEFAULTS
 from tillflow.shop import Shop
 from tillflow.sources.scratch import materialize
+from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import FolderBroker
-from tillflow.streaming import devices, dimensions
-from tillflow.streaming.joining import join_streams
+from tillflow.streaming import devices, dimensions, orders, pairs, recovery
 from tillflow.streaming.runs import Run
 
 JOBS_AND_STREAMS = {
@@ -32,27 +29,30 @@ JOBS_AND_STREAMS = {
     "order_wide_buffer_job": list(schemas.FACT_TABLES),
     "stream_unmatched_records": list(schemas.FACT_TABLES),
     "stream_order_completion": list(schemas.FACT_TABLES),
-    "order_job": ["order_info"],
+    "order_job": ["order_info", "user_info", "base_province"],
+    "order_line_job": ["order_detail", "sku_info", "spu_info", "base_trademark", "base_category3"],
     "order_daily_store": ["order_info"],
     "stream_sliding_orders": ["order_info"],
     "stream_dedup_lines": ["order_detail"],
-    "stream_brand_leaderboard": ["order_detail"],
+    "stream_brand_leaderboard": ["order_detail", "sku_info"],
     "log_collector_job": ["log_request"],
     "raw_logs_to_hourly_dau": ["log_request"],
+    "page_traffic_job": ["log_request"],
     "dau_job": ["app_log"],
     "stream_new_devices": ["app_log"],
     "stream_device_sessions": ["app_log"],
     "dim_trademark_job": ["base_trademark"],
-    "dim_sku_job": ["sku_info"],
+    "dim_sku_job": ["sku_info", "spu_info", "base_trademark"],
     "dim_user_job": ["user_info"],
 }
 
 
+@pytest.mark.parametrize("in_order", [True, False], ids=["in_order", "disordered"])
 @pytest.mark.parametrize("name", JOBS_AND_STREAMS)
-def test_three_instalments_and_a_crash_change_nothing(side_by_side, tmp_path_factory, name):
-    def check(spark, name):
+def test_three_instalments_and_a_crash_change_nothing(side_by_side, tmp_path_factory, name, in_order):
+    def check(spark, name, in_order):
         inbox, query = Inbox(spark, tmp_path_factory.mktemp(name)), all_queries()[name]
-        tables = AwkwardShop(seed=2, in_order=True).tables
+        tables = AwkwardShop(seed=2, in_order=in_order).tables
         # Each stream is cut at its own places, in the middle of a slot or of a tie as chance has it.
         cuts = {table: [0, len(rows), len(rows), len(rows)] for table, rows in tables.items()}
         for table in JOBS_AND_STREAMS[name]:
@@ -73,22 +73,36 @@ def test_three_instalments_and_a_crash_change_nothing(side_by_side, tmp_path_fac
     side_by_side(check)
 
 
-def test_payment_split_over_batches_waits_for_its_slot_to_close(spark, tmp_path):
-    session = spark.newSession()
-    for name, value in CLUSTER_DEFAULTS.items():
-        session.conf.set(name, value)
-    inbox = Inbox(session, tmp_path)
-    shop = Shop.at(session, inbox.path).only(schemas.FACT_TABLES)
+@pytest.mark.parametrize("name", ["order_job", "stream_order_completion", "stream_unmatched_records"])
+def test_a_batch_limit_in_a_final_run_changes_nothing(side_by_side, tmp_path_factory, name):
+    def check(spark, name):
+        inbox = Inbox(spark, tmp_path_factory.mktemp(name))
+        inbox.deliver("order_info", order(1, arrives=1, placed=0), order(3, arrives=5000))
+        inbox.deliver("order_info", order(2, arrives=2, placed=-1, original=40))
+        inbox.deliver("order_detail", line(1, 2, 3), line(2, 9, 9000))
+        inbox.deliver("order_detail", line(3, 1, 601))
+        result = all_queries()[name](spark, Shop.at(spark, inbox.path, batch_limit=1), inbox.run(final=True))
+        assert_equals_its_sql(name, result, inbox.path)
+
+    side_by_side(check)
 
-    def shares(**options):
-        wide = live_orders.order_wide_buffer_job(session, shop, inbox.run(**options))
+
+def test_share_is_given_at_once_and_corrected_when_a_line_of_the_same_slot_ranks_before_it(spark, inbox):
+    shop = Shop.at(spark, inbox.path).only(schemas.FACT_TABLES)
+
+    def shares():
+        wide = live_orders.order_wide_buffer_job(spark, shop, inbox.run())
         return rows_of(wide, "order_detail_id", "final_detail_amount")
 
     inbox.deliver("order_info", order(1), order(2, arrives=100))
     inbox.deliver("order_detail", line(9, 1, arrives=-1), line(3, 1, arrives=101))
-    assert shares() == [(9, money(33.33))]
+    assert shares() == [(3, money(33.33)), (9, money(33.33))]
     inbox.deliver("order_detail", line(2, 1, arrives=102), line(9, 1, arrives=103))
-    assert shares(final=True) == [(2, money(33.33)), (3, money(33.34)), (9, money(33.33))]
+    assert shares() == [(2, money(33.33)), (3, money(33.34)), (9, money(33.33))]
+
+    messages = [json.loads(body) for (body,) in rows_of(inbox.run().broker.topic(pairs.WIDE_TOPIC).read(), "body")]
+    corrections = [(m["order_detail_id"], m["revision"], m["replaces"]) for m in messages if "revision" in m]
+    assert (len(messages), corrections) == (4, [(3, 1, {"final_detail_amount": 33.33})])
 
 
 def test_first_order_flag_survives_a_replay_and_ignores_an_older_latecomer(spark, inbox):
@@ -96,30 +110,48 @@ def test_first_order_flag_survives_a_replay_and_ignores_an_older_latecomer(spark
     live_orders.order_job(spark, inbox.path, inbox.run())
     inbox.deliver("order_info", order(4, arrives=2, placed=-1), order(5, arrives=60))
     published = live_orders.order_job(spark, inbox.path, inbox.run())
-    assert rows_of(published, "id", "if_first_order") == [(3, "0"), (4, "1")]
+    assert rows_of(published, "id", "if_first_order") == [(3, "0"), (4, "1"), (5, "0")]
 
     inbox.forget_last_commits()
     inbox.deliver("order_info", order(1, arrives=70, placed=-500), order(None), order(6, create_time=None))
-    run = inbox.run(final=True)
+    run = inbox.run()
     flags = rows_of(live_orders.order_job(spark, inbox.path, run), "id", "if_first_order")
     assert flags == [(1, "0"), (3, "0"), (4, "1"), (5, "0")]
     assert rows_of(run.quarantines["order_enrichment"].read(), "reason") == [("no_create_time",), ("no_id",)]
-    with pytest.raises(ValueError, match="final run has closed"):
-        live_orders.order_job(spark, inbox.path, inbox.run())
+    assert rows_of(run.broker.topic(orders.ORDER_TOPIC).read(), "key") == [("1",), ("3",), ("3",), ("4",), ("5",)]
 
 
-def test_first_order_flag_survives_a_crash_between_state_and_topic(spark, inbox):
-    class Unreachable(FolderBroker):
-        def publish(self, messages, batch_id):
-            raise ConnectionError("no broker")
+@pytest.mark.parametrize("failing", ["topic", "state"])
+def test_first_order_flag_survives_a_crash_between_state_and_topic(spark, inbox, monkeypatch, failing):
+    def fail(*_):
+        raise ConnectionError("gone")
+
+    def append(table, *arguments):
+        (fail if table.keys == ["user_id"] else Table.append)(table, *arguments)
+
+    inbox.deliver("order_info", order(2, placed=5))
+    live_orders.order_job(spark, inbox.path, inbox.run())
+    inbox.deliver("order_info", order(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="gone"):
+        patch.setattr(*((FolderBroker, "publish", fail) if failing == "topic" else (KeyedTable, "append", append)))
+        live_orders.order_job(spark, inbox.path, inbox.run())
 
-    inbox.deliver("order_info", order(1), order(2, placed=5))
-    with pytest.raises(StreamingQueryException, match="no broker"):
-        live_orders.order_job(spark, inbox.path, inbox.run(final=True, broker=Unreachable(spark, inbox.output)))
-    assert rows_of(spark.read.parquet(f"{inbox.output}/purchase_state"), "user_id", "first_order_id") == [(1, 1)]
+    run = inbox.run()
+    assert rows_of(live_orders.order_job(spark, inbox.path, run), "id", "if_first_order") == [(1, "1"), (2, "0")]
+    sent = [json.loads(body) for (body,) in rows_of(run.broker.topic(orders.ORDER_TOPIC).read(), "body")]
+    assert sorted((m["id"], m.get("revision", 0), m["if_first_order"]) for m in sent) == [
+        (1, 0, "1"),
+        (2, 0, "1"),
+        (2, 1, "0"),
+    ]
 
-    orders = live_orders.order_job(spark, inbox.path, inbox.run(final=True))
-    assert rows_of(orders, "id", "if_first_order") == [(1, "1"), (2, "0")]
+
+def test_restart_drill_fails_if_the_join_does_not_crash(spark, inbox, monkeypatch):
+    inbox.deliver("order_info", order(1))
+    inbox.deliver("order_detail", line(1, 1))
+    monkeypatch.setattr(recovery, "_crash", lambda batch, batch_id: None)
+    with pytest.raises(RuntimeError, match="without crashing"):
+        live_orders.order_join_restart(spark, inbox.path)
 
 
 def test_revenue_counts_once_on_a_broker_that_delivers_twice(spark, inbox):
@@ -165,22 +197,10 @@ def test_running_jobs_see_new_files_and_new_parent_names(spark, inbox):
         run.stop()
 
 
-def test_join_state_holds_only_recent_rows_and_is_tied_to_its_wait(spark, inbox):
-    def join(wait):
-        with inbox.run() as run:
-            joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], wait)
-            run.start("join", joined, lambda batch, _: batch.count())
-
-    shop = Shop.at(spark, inbox.path)
-    for number in range(3):
-        inbox.deliver("order_info", order(number, 100 * number))
-        inbox.deliver("order_detail", line(number, number, 100 * number))
-        join(WINDOWED)
-    for side, column in {"left": "order_detail_id", "right": "order_id"}.items():
-        state = spark.read.format("statestore").option("joinSide", side).load(f"{inbox.progress}/join/checkpoint")
-        assert rows_of(state.select(f"value.{column}").distinct()) == [(1,), (2,)]
+def test_saved_progress_of_a_join_is_tied_to_its_wait(spark, inbox):
+    live_orders.order_wide_window_job(spark, inbox.path, inbox.run(), last_stage_only=True)
     with pytest.raises(ValueError, match="Start the job afresh"):
-        join(BUFFERED)
+        live_orders.order_wide_buffer_job(spark, inbox.path, inbox.run(), last_stage_only=True)
 
 
 def test_old_output_is_not_continued_with_new_progress(spark, inbox, tmp_path):
@@ -190,12 +210,26 @@ def test_old_output_is_not_continued_with_new_progress(spark, inbox, tmp_path):
         live_orders.order_daily_store(spark, inbox.path, Run(spark, inbox.output, tmp_path / "elsewhere"))
 
 
-def test_rows_beyond_the_allowed_lateness_are_reported(spark, inbox, caplog):
+def test_order_far_behind_the_others_is_still_in_three_windows(spark, inbox):
     for order_id, arrives in enumerate([1000, 2000, 0]):
         inbox.deliver("order_info", order(order_id, arrives))
-        assert not caplog.text
-        live_orders.stream_sliding_orders(spark, inbox.path, inbox.run())
-    assert "of sliding_orders passed over rows" in caplog.text
+        windows = live_orders.stream_sliding_orders(spark, inbox.path, inbox.run())
+        assert sum(count for (count,) in rows_of(windows, "orders")) == 3 * (order_id + 1)
+
+
+def test_waits_run_out_while_no_line_comes_and_a_late_line_corrects_the_verdict(spark, inbox):
+    def verdicts(**options):
+        table = live_orders.stream_order_completion(spark, inbox.path, inbox.run(**options))
+        return rows_of(table, "order_id", "status")
+
+    inbox.deliver("order_info", order(1, original=40), order(2, arrives=300))
+    assert verdicts() == []
+    inbox.deliver("order_info", order(3, arrives=7200))
+    assert verdicts() == [(1, "timed_out"), (2, "timed_out")]
+    inbox.deliver("order_detail", line(1, 1, 600))
+    assert verdicts(final=True) == [(1, "complete"), (2, "timed_out"), (3, "timed_out")]
+    with pytest.raises(ValueError, match="final run has closed"):
+        verdicts()
 
 
 @pytest.mark.parametrize("topics_reached", [1, 2, 3])
@@ -243,37 +277,3 @@ def test_stage_waits_for_its_own_jobs_only(spark, inbox):
             run.start("within", orders, lambda *_: finished.append("within"))
         stage_ended.set()
     assert finished == ["within", "beside"]
-
-
-@pytest.mark.parametrize("lanes", [1, 32])
-def test_lines_of_one_order_spread_over_the_lanes_and_pair_once(spark, inbox, lanes):
-    inbox.deliver("order_info", order(1))
-    inbox.deliver("order_detail", *[line(number, 1) for number in range(1000)])
-    shop, paired = Shop.at(spark, inbox.path), []
-    with inbox.run(lanes=lanes) as run:
-        joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], WINDOWED)
-        run.start("join", joined, lambda batch, _: paired.extend(rows_of(batch, "order_detail_id")))
-    state = spark.read.format("statestore").option("joinSide", "left").load(f"{inbox.progress}/join/checkpoint")
-    assert state.select("key").distinct().count() == lanes
-    assert paired == [(number,) for number in range(1000)]
-
-
-def test_hot_order_of_the_backlog_spreads_over_all_tasks_and_stays_so_after_a_restart(spark, inbox, monkeypatch):
-    def join(lanes):
-        with inbox.run(lanes=lanes) as run:
-            joined = join_streams(run, "join", shop.feeds["order_info"], shop.feeds["order_detail"], WINDOWED)
-            run.start("join", joined, lambda batch, _: paired.extend(rows_of(batch, "order_detail_id")))
-
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
-    shop, paired = Shop.at(spark, inbox.path), []
-    inbox.deliver("order_info", order(2))
-    inbox.deliver("order_detail", *[line(number, 1) for number in range(200)])
-    join(lanes=1)
-    inbox.deliver("order_info", order(1))
-    inbox.deliver("order_detail", *[line(number, 2) for number in range(200, 1000)])
-    join(lanes=3)
-
-    state = spark.read.format("statestore").option("joinSide", "right").load(f"{inbox.progress}/join/checkpoint")
-    # Noon is the boundary of two periods, and the orders are in each lane of both.
-    assert rows_of(state.groupBy("value.order_id").count()) == [(1, 2 * skew.parts_for_all_tasks(spark)), (2, 2)]
-    assert paired == [(number,) for number in range(1000)]

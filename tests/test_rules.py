@@ -7,6 +7,7 @@ import pytest
 from tests.support import DAY, TODAY, app_log, at, change, clock, line, money, order, rows_of
 from tillflow.cli import all_queries
 from tillflow.queries import dashboard, devices, dimensions, feeds, live_orders, order_history
+from tillflow.streaming import orders
 
 
 def test_payment_shares(spark, inbox):
@@ -75,13 +76,15 @@ def test_backfill_corrects_the_live_device_table(spark, inbox):
     assert rows_of(dashboard.realtime_hour_dau(spark, inbox.path, live_output=inbox.output)) == [("12", None, 1)]
 
 
-def test_line_memory_is_released_when_it_expires(spark, inbox):
+def test_line_memory_is_released_when_it_expires(spark, inbox, monkeypatch):
     inbox.deliver("order_detail", line(1, 1, 0), line(2, 2, 0), line(2, 2, 600), line(3, 3, 700))
     live_orders.stream_dedup_lines(spark, inbox.path, inbox.run())
-    assert rows_of(spark.read.parquet(f"{inbox.progress}/line_deliveries/memory"), "order_id") == [(2,), (3,)]
+    judge, loaded = orders._judge_deliveries, []
+    monkeypatch.setattr(orders, "_judge_deliveries", lambda rows, gap: loaded.extend(rows_of(rows)) or judge(rows, gap))
     inbox.deliver("order_detail", line(1, 1, 1200), line(2, 2, 1200))
     passed = rows_of(live_orders.stream_dedup_lines(spark, inbox.path, inbox.run()), "id", "arrived_at")
     assert passed == [(1, at(0)), (1, at(1200)), (2, at(0)), (3, at(700))]
+    assert [order_id for _, order_id, _, _, arrived_at, _ in loaded if arrived_at < at(1200)] == [2, 2]
 
 
 def test_completion_is_told_before_the_wait_is_over(spark, inbox):
@@ -135,6 +138,15 @@ def test_older_change_does_not_revive_a_deleted_user(spark, inbox):
     assert rows_of(dimensions.user_merge_with_deletes(spark, inbox.path), "id") == [(2,)]
 
 
+def test_rebuild_retires_a_day_that_has_lost_its_last_order(spark, inbox):
+    inbox.deliver("order_info", order(1, seq=10))
+    inbox.deliver("order_detail", line(1, 1))
+    order_history.order_wide_backfill(spark, inbox.path, inbox.output)
+    inbox.deliver("order_info", order(1, placed=-DAY, seq=5))
+    rebuilt = order_history.order_wide_backfill(spark, inbox.path, inbox.output)
+    assert rows_of(rebuilt, "order_detail_id", "dt") == [(1, at(-DAY).date())]
+
+
 @pytest.mark.parametrize(
     "name",
     ["order_wide_backfill", "user_purchase_state", "user_merge_with_deletes", "sku_version_history", "log_decode"],

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, executed_plan, rows_of
+from tests.support import DAY, TODAY, app_log, executed_plan, rows_of
 from tillflow.functions.times import midnight
 from tillflow.operators import joins
 from tillflow.operators.baskets import Baskets
 from tillflow.operators.picking import first_per_key
+from tillflow.operators.ranges import Ranges
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans import facts
 from tillflow.queries import dashboard, order_history, sales
 from tillflow.shop import Shop
+from tillflow.streaming import devices
 
 
 @pytest.fixture
@@ -52,6 +54,38 @@ def test_giant_basket_is_not_expanded_into_pairs(spark):
     assert rows_of(baskets.neighbour_counts().where("item < 3")) == [(-1, 2), (0, 200_000), (1, 200_000), (2, 199_999)]
 
 
+def test_giant_baskets_with_the_same_items_are_not_expanded_either(spark):
+    giants = spark.range(200_000).selectExpr("explode(if(id < 150000, array(0L, 1L), array(1L, 2L))) AS cart", "id")
+    others = spark.sql("VALUES (0L, -2L), (3L, -1L), (3L, -2L), (3L, 0L), (3L, 199999L)")
+    counts = Baskets(giants.union(others), "cart", "id").neighbour_counts().where("item < 2 OR item > 199997")
+    assert dict(rows_of(counts)) == {-2: 150_002, -1: 3, 0: 200_001, 1: 200_000, 199_998: 199_999, 199_999: 200_001}
+
+
+def test_live_device_tiles_read_one_day_and_the_register(spark, inbox):
+    inbox.deliver("app_log", app_log("old", -DAY), app_log("old", 0), app_log("new", 0), app_log("late", 0))
+    for logs in ([], [app_log("late", -2 * DAY)]):
+        inbox.deliver("app_log", *logs)
+        with inbox.run() as run:
+            devices.keep_daily_devices(run, Shop.at(spark, inbox.path).log_stream())
+            devices.keep_device_register(run, Shop.at(spark, inbox.path).log_stream())
+    tiles = dashboard.realtime_total(spark, inbox.path, live_output=inbox.output)
+    assert rows_of(tiles, "place", "value") == [(1, 3), (2, 1), (3, 0)]
+    assert re.search(rf"PartitionFilters: \[[^]]*dt#\d+ >= {TODAY}\), \(dt#\d+ <= {TODAY}", executed_plan(tiles))
+
+
+def test_wide_backfill_deduplicates_the_orders_once(spark, small):
+    wide = Shop.at(spark, small).wide_lines(TODAY)
+    assert not any("order_info" in name for name in wide.inputFiles())
+
+
+def test_a_stray_value_widens_no_range(spark):
+    ids = spark.range(5_000_000, 5_003_000).union(spark.sql("VALUES (4500000L), (-9223372036854775808L), (NULL)"))
+    assert Ranges.of(ids, "id") == Ranges([(-(2**63), -(2**63)), (4_500_000, 4_500_000), (5_000_000, 5_002_999)], 3002)
+    scattered = spark.range(20_000).selectExpr("xxhash64(id) AS id")
+    ranges = Ranges.of(scattered, "id")
+    assert len(ranges.bounds) <= 64 and scattered.where(ranges.hold("id")).count() == ranges.count == 20_000
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, small):
     devices = executed_plan(dashboard.realtime_hour_dau(spark, small))
     assert "struct<common:struct<mid:string>,start_json:string,ts:bigint>" in devices

@@ -1,7 +1,6 @@
 """Stored tables, topics, databases and scratch space."""
 
 import datetime
-import json
 from pathlib import Path
 
 import pytest
@@ -11,10 +10,11 @@ from tests.support import NOON, TODAY, at, executed_plan, frame, money, rows_of
 from tillflow import schemas
 from tillflow.operators.picking import latest_per_key
 from tillflow.schemas import DATE, LONG, MONEY, TEXT, TIME, record
-from tillflow.sources import scratch, tables, topics
+from tillflow.sources import scratch, tables, topics, upkeep
 from tillflow.sources.databases import Database
 from tillflow.sources.folders import Folder
 from tillflow.sources.tables import KeyedTable, Table
+from tillflow.sources.upkeep import Upkeep
 
 ROW = record(dt=DATE, id=LONG, seq=LONG)
 TOMORROW = TODAY + datetime.timedelta(days=1)
@@ -61,7 +61,7 @@ def test_upsert_and_replace_leave_other_days_untouched(spark, tmp_path):
     assert rows_of(snapshot) == [(TODAY, 1, 1), (TOMORROW, 1, 5), (TOMORROW, 2, 6)]
     assert rows_of(table.read()) == [(TODAY, 1, 1), (TOMORROW, 3, 0)]
     assert files(tmp_path / f"dt={TODAY}") == todays_files
-    assert table.superseded() == [f"{tmp_path}/dt={TOMORROW}/commit={numbers}" for numbers in ("0-0", "1-1")]
+    assert [commit.name for commit in Upkeep(table).superseded()] == [f"dt={TOMORROW}/commit={n}-{n}" for n in (0, 1)]
     assert "PartitionFilters: [isnotnull(dt" in executed_plan(table.read().where(F.col("dt") == TODAY))
 
 
@@ -81,8 +81,8 @@ def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 @pytest.mark.parametrize("partition", [None, "dt"])
 def test_compaction_bounds_the_folders_and_removes_only_its_own(spark, tmp_path, monkeypatch, partition):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(upkeep, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(upkeep, "READER_GRACE_SECONDS", 0)
 
     def open_table():
         return KeyedTable(spark, tmp_path, ROW, ["dt", "id"], add_up, partition)
@@ -92,8 +92,11 @@ def test_compaction_bounds_the_folders_and_removes_only_its_own(spark, tmp_path,
 
     open_table().upsert(frame(spark, ROW, [(TODAY, 0, 1)]), batch_id=0)
     from_earlier_run, table = files(tmp_path), open_table()
+    caretaker = Upkeep(table)
     for batch_id in [1, 2, 3, 3, *range(4, 12)]:
         table.upsert(frame(spark, ROW, [(TODAY, batch_id % 2, 1)]), batch_id)
+        caretaker.tidy()
+        assert table.read(before=batch_id).agg(F.sum("seq")).first()[0] == batch_id
 
     assert rows_of(table.read()) == [(TODAY, 0, 6), (TODAY, 1, 6)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
@@ -132,11 +135,6 @@ def test_kafka_records_carry_position_and_change_type(spark):
     assert rows_of(foreign, "seq", "arrived_at") == [(topics.MAX_KAFKA_PARTITIONS + 2, at(9))]
 
 
-def test_kafka_subscription_takes_a_group_and_start_offsets(spark):
-    options = topics.KafkaBroker(spark, "broker.invalid:9092").topic("orders", "reports", {0: 5}).stream_options
-    assert (options["kafka.group.id"], json.loads(options["startingOffsets"])) == ("reports", {"orders": {"0": 5}})
-
-
 def test_records_survive_a_database_and_appending_keeps_them(spark):
     database, rows = Database.at(spark, None), frame(spark, EXTREMES, EXTREME_ROWS)
     database.append(rows, "extremes")
@@ -151,5 +149,5 @@ def test_records_survive_a_database_and_appending_keeps_them(spark):
 def test_replayed_batch_adds_only_its_missing_rows_to_a_database(spark):
     database, rows = Database.at(spark, None), frame(spark, EXTREMES, EXTREME_ROWS)
     for attempt in (rows.where("id = 0"), rows.limit(0), rows, rows):
-        database.append_missing(attempt, "extremes", "id")
+        database.upsert(attempt, "extremes", "id")
     assert rows_of(database.query("SELECT * FROM extremes")) == EXTREME_ROWS

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from tillflow.queries import (
 from tillflow.session import build_session
 from tillflow.shop import Shop
 from tillflow.sources.scratch import release_scratch
-from tillflow.sources.topics import KafkaBroker
+from tillflow.sources.topics import KafkaBroker, Start
 from tillflow.streaming.runs import Run
 
 QUERY_MODULES = (feeds, dimensions, devices, live_orders, order_history, dashboard, sales, products, predictions)
@@ -30,19 +31,27 @@ QUERY_MODULES = (feeds, dimensions, devices, live_orders, order_history, dashboa
 OPTION_HELP = {
     "as_json": "return the dashboard's JSON reply instead of rows",
     "as_of": "the day on which ages and recency are measured",
-    "crash_at": "the UTC time at which the join is made to crash",
+    "consume_from": "where a consumer group without stored positions starts: earliest or latest",
+    "consumer": "the consumer group whose read positions the database keeps",
+    "crash_at": "the UTC time at which the job is made to crash",
     "cut": "the first day that the model may not learn from",
     "date": "the day to report on",
+    "dimensions": "the folder of the stored dimension tables; by default the output",
+    "driver": "the class of the JDBC driver",
     "idle_minutes": "the longest pause within a session",
+    "isolation_level": "the transaction isolation level, such as READ_COMMITTED, or NONE",
     "iterations": "the number of PageRank iterations",
     "last_stage_only": "only follow the topics of the earlier stages, which other applications run",
     "line_position": "the last position of the line topic not to deliver",
     "live_output": "read the tables in this output folder of the live jobs, instead of the inputs",
+    "no_crash": "book without rehearsing a crash, as a job that keeps running must",
     "offset": "the number of hits to skip",
     "order_position": "the last position of the order topic not to deliver",
     "output": "the folder for the tables that the job stores; without it they are discarded",
     "places": "the length of each ranking",
+    "positions_table": "the name of the database table of read positions",
     "preview": "print up to 1,000 rows of each batch",
+    "report_only": "report from the database table as it stands, without running the jobs that fill it",
     "search": "the words to look for, any of which is a match",
     "since": "the UTC day or time from which messages count as new",
     "size": "the number of hits on a page",
@@ -50,6 +59,7 @@ OPTION_HELP = {
     "table": "the name of the database table",
     "url": "the JDBC URL of the database",
 }
+START_HELP = 'where to start on Kafka without saved progress: earliest, latest, or offsets like {"TOPIC":{"0":5}}'
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -86,7 +96,8 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         parameter.name: _run_from(spark, options) if parameter.name == "run" else getattr(options, parameter.name)
         for parameter in _own_parameters(query)
     }
-    return query(spark, Shop.at(spark, options.input, getattr(options, "batch_limit", None)), **values)
+    subscription = {name: value for name, value in vars(options).items() if name in ("batch_limit", "group", "start")}
+    return query(spark, Shop.at(spark, options.input, **subscription), **values)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -125,17 +136,19 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="the folder for tables, topics and quarantined rows")
     command.add_argument("--progress", required=True, help="the folder for saved progress; reuse it to resume")
     command.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of to folders below the output")
-    command.add_argument("--lateness", type=int, default=5, help="seconds by which arrival times may be out of order")
-    command.add_argument("--lanes", type=int, default=4, help="tasks over which a join spreads one order's lines")
+    command.add_argument("--group", help="the Kafka consumer group")
+    command.add_argument("--start", type=_start, default="earliest", help=START_HELP)
+    command.add_argument("--lateness", type=int, default=5, help="seconds of grace before a wait counts as over")
     command.add_argument("--batch-limit", type=int, help="the most input files, or Kafka messages, per micro-batch")
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '5 seconds'")
     mode.add_argument("--final", action="store_true", help="the input has ended: settle the rows that still wait")
 
 
+def _start(text: str) -> Start:
+    return text if text in ("earliest", "latest") else json.loads(text)
+
+
 def _run_from(spark: SparkSession, options: argparse.Namespace) -> Run:
-    if options.final and options.batch_limit:
-        raise ValueError("Catch up with --batch-limit first, and then finish with --final.")
-    broker = KafkaBroker(spark, options.kafka) if options.kafka else None
-    settings = {name: getattr(options, name) for name in ("every", "final", "lateness", "lanes")}
-    return Run(spark, options.output, options.progress, broker=broker, **settings)
+    broker = options.kafka and KafkaBroker(spark, options.kafka, options.batch_limit, options.group, options.start)
+    return Run(spark, options.output, options.progress, options.every, options.final, options.lateness, broker)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tillflow.operators.ranges import Ranges
 from tillflow.operators.running import OrderedGroups
 from tillflow.sources.scratch import materialize
 
@@ -32,16 +34,21 @@ def lookup(
 
 
 def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose key is among the distinct values in the single column of ``keys``.
+    """The rows of a large table whose key is among the values in the single column of ``keys``.
 
-    Left to itself, Spark starts shuffling the table before it knows how few the keys are. So they are measured
-    first, and while they are small enough to broadcast the table is merely scanned.
+    Left to itself, Spark starts shuffling the table before it knows how few the keys are. So they are measured first,
+    and while they are small enough to broadcast the table is merely scanned. Of integer keys, the scan is also told
+    the ranges.
     """
     (key,) = keys.columns
-    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()[0] or 0
+    if keys.schema[key].dataType == LongType():
+        ranges = Ranges.of(keys, key)
+        table, size = table.where(ranges.hold(key)), ranges.count * (8 + BYTES_PER_ENTRY)
+    else:
+        size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + BYTES_PER_ENTRY)).first()[0] or 0
     wanted = keys.where(F.isnotnull(key)).select(F.col(key).alias("_wanted"))
-    matches = F.col(key).eqNullSafe(wanted["_wanted"])
-    return table.join(F.broadcast(wanted) if size <= MAX_BROADCAST_KEY_BYTES else wanted, matches, "left_semi")
+    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_KEY_BYTES else wanted.distinct()
+    return table.join(wanted, F.col(key).eqNullSafe(wanted["_wanted"]), "left_semi")
 
 
 @dataclass(frozen=True, eq=False)

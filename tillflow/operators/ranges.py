@@ -1,36 +1,50 @@
 """Telling a scan which stretches of a large table a small set of rows can concern."""
 
-import functools
-import operator
+import heapq
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BLOCKS = 4096
+MAX_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Ranges:
-    """A few inclusive ranges that hold all of some integers, and others besides.
+    """A few inclusive ranges that hold all of ``count`` integers, and others besides.
 
-    Their conditions are plain comparisons, which Parquet checks against its statistics. For values that tend to grow,
-    like ids and times, most files are thus skipped.
+    Their conditions are plain comparisons, which Parquet checks against the statistics of its files and pages. Where a
+    table is laid out by the column, all but the stretches around those integers are thus skipped.
     """
 
     bounds: Sequence[tuple[int, int]]
+    count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Ranges":
-        """One range per power of two, 129 at most, so that a stray value like a clock reset to 1970 widens no other."""
-        magnitude = F.signum(column) * F.ceil(F.log2(F.abs(F.col(column).cast("double")) + 1))
-        found = rows.where(F.isnotnull(column)).groupBy(magnitude).agg(F.min(column), F.max(column)).collect()
-        return cls([(lowest, highest) for _, lowest, highest in found])
-
-    def hold(self, column: str) -> Column:
-        """Whether a value lies in one of the ranges."""
-        return self.reach(column, column)
+    def of(cls, rows: DataFrame, column: str, block_bits: int = 10) -> "Ranges":
+        """The ranges of a column, from the blocks of fixed width that it occupies, so that a stray value widens none.
+
+        Blocks are joined across all but the widest gaps. Where there are too many to collect, wider ones are taken.
+        """
+        blocks = rows.where(F.isnotnull(column)).groupBy(F.shiftright(F.col(column).cast("long"), min(block_bits, 63)))
+        found = blocks.agg(F.min(column), F.max(column), F.count("*")).limit(MAX_BLOCKS + 1).collect()
+        if len(found) > MAX_BLOCKS:
+            return cls.of(rows, column, block_bits + 10)
+        if not found:
+            return cls([], 0)
+        _, lows, highs, counts = zip(*sorted(found))
+        gaps = {n: lows[n] - highs[n - 1] for n in range(1, len(lows)) if (lows[n] - highs[n - 1]) >> block_bits}
+        cuts = [0, *sorted(heapq.nlargest(MAX_RANGES - 1, gaps, gaps.get)), len(lows)]
+        return cls([(lows[first], highs[stop - 1]) for first, stop in itertools.pairwise(cuts)], sum(counts))
+
+    def hold(self, column: str, margin: int = 0) -> Column:
+        """Whether a value lies in one of the ranges, or within ``margin`` of one."""
+        return self.reach(column, column, margin)
 
     def reach(self, start: str, end: str, margin: int = 0) -> Column:
         """Whether the span from ``start`` to ``end`` comes within ``margin`` of one of the ranges."""
-        overlaps = [(F.col(end) >= low - margin) & (F.col(start) <= high + margin) for low, high in self.bounds]
-        return functools.reduce(operator.or_, overlaps, F.lit(False))
+        overlaps = [f"(`{end}` >= {low - margin} AND `{start}` <= {high + margin})" for low, high in self.bounds]
+        return F.expr(" OR ".join(overlaps) or "false")

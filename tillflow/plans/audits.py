@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import gross, or_zero, total
 from tillflow.functions.nulls import all_present
-from tillflow.functions.times import utc_day
+from tillflow.functions.times import slot_end, utc_day
 from tillflow.operators.joins import History, lookup, lookup_as_of
 from tillflow.operators.running import OrderedGroups
-from tillflow.plans.dimensions import is_delete
+from tillflow.plans.dimensions import current_rows, is_delete
 from tillflow.plans.enrichment import with_sku
 from tillflow.plans.facts import BUFFERED, ORDER_NEEDS, WINDOWED, order_side, pair
 from tillflow.plans.logs import log_defect
@@ -52,17 +52,27 @@ def join_losses(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def brand_corrections(shares: DataFrame, live_shares: DataFrame, skus: DataFrame) -> DataFrame:
-    """Per day and brand, what must be added to the live revenue to get that of the whole history."""
-    true_part = shares.selectExpr("dt", "sku_id", "1 AS missed_lines", "final_detail_amount AS true_amount")
-    live_part = live_shares.selectExpr("dt", "sku_id", "-1 AS missed_lines", "final_detail_amount AS live_amount")
+def brand_corrections(shares: DataFrame, live_shares: DataFrame, sku_changes: DataFrame) -> DataFrame:
+    """Per day and brand, what must be added to the live revenue to get that of the whole history.
+
+    History books a line on the day of its order under its SKU's current brand. The live job books it, if it was paired
+    at all, on the day its window ended and under the brand that the SKU had when the line arrived. ``missed_lines`` is
+    therefore negative where the live job booked lines that belong elsewhere.
+    """
+    true_part = with_sku(shares, current_rows(sku_changes), "tm_id").selectExpr(
+        "dt", "tm_id", "1 AS missed_lines", "final_detail_amount AS true_amount"
+    )
+    booked = live_shares.select(utc_day(slot_end("paired_at")).alias("dt"), "sku_id", "line_at", "final_detail_amount")
+    live_part = lookup_as_of(booked, History(sku_changes, "sku_id", {"tm_id": "tm_id"}), at="line_at").selectExpr(
+        "dt", "tm_id", "-1 AS missed_lines", "final_detail_amount AS live_amount"
+    )
     amounts = [total(name).alias(name) for name in ("live_amount", "true_amount")]
     return (
-        with_sku(true_part.unionByName(live_part, allowMissingColumns=True), skus, "tm_id")
+        true_part.unionByName(live_part, allowMissingColumns=True)
         .groupBy("dt", "tm_id")
         .agg(F.sum("missed_lines").alias("missed_lines"), *amounts)
         .withColumn("correction", (F.col("true_amount") - F.col("live_amount")).cast(MONEY_SUM))
-        .where("missed_lines > 0 OR correction != 0")
+        .where("missed_lines != 0 OR correction != 0")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.documents import convert, member, member_json
+from tillflow.functions.money import total
 from tillflow.functions.nulls import all_present, missing_field
 from tillflow.functions.times import utc_day
 from tillflow.operators.decoding import decode_record, with_document
@@ -56,23 +57,57 @@ def decode_order_inserts(events: DataFrame) -> DataFrame:
 
 
 def status_funnel(events: DataFrame) -> DataFrame:
-    """Of the orders placed on each day, how many were ever reported in each status, and how long that took."""
+    """Of the orders placed on each day, how many were ever reported in each status, and how long that took.
+
+    The time runs until the report arrived, so a few late deliveries dominate the mean. Go by the median.
+    """
     rows = with_document(events).where((member("table") == "order_info") & member("type").isin("insert", "update"))
     fields = schemas.record(id=schemas.LONG, order_status=schemas.TEXT, create_time=schemas.TIME)
     reports = decode_record(rows, fields, under="data").where(all_present(*fields.names))
     delay = F.unix_seconds("arrived_at") - F.unix_seconds("create_time")
+    typical = F.median("seconds").alias("median_seconds"), F.avg("seconds").alias("mean_seconds")
     # The subtotal over all statuses has one row per order, and so counts the day's orders in the same pass.
     return (
         reports.withColumn("dt", utc_day("create_time"))
         .groupingSets([["dt", "id", "order_status"], ["dt", "id"]], "dt", "id", "order_status")
         .agg(F.min(delay).alias("seconds"))
         .groupBy("dt", "order_status")
-        .agg(F.count("*").alias("orders"), F.avg("seconds").alias("mean_seconds"))
+        .agg(F.count("*").alias("orders"), *typical)
         .withColumn("share", F.col("orders") / F.max("orders").over(Window.partitionBy("dt")))
         .where(F.isnotnull("order_status"))
     )
 
 
+def reconcile_payments(events: DataFrame) -> DataFrame:
+    """Per order id, what was ``due`` and ``paid``, when the last payment arrived, and the ``status`` that follows.
+
+    Payments of one order in the same amount are resends of one. The feed is parsed once and both kinds of row go
+    through the same two aggregations, so there is no join, and the rows of a busy order collapse before each shuffle.
+    """
+    inserts = with_document(events).withColumn("source", member("table"))
+    inserts = inserts.where(F.col("source").isin("order_info", "payment_info") & (member("type") == "insert"))
+    terms = schemas.fields_of(schemas.ORDER, *ORDER_NEEDS, "final_total_amount", "expire_time")
+    rows = decode_record(inserts, schemas.record(terms, order_id=schemas.LONG, price=schemas.MONEY), under="data")
+    is_payment = F.col("source") == "payment_info"
+    order_id = F.when(is_payment, F.col("order_id")).when(all_present(*ORDER_NEEDS), F.col("id"))
+    order = F.when(~is_payment, F.struct("seq", F.col("final_total_amount").alias("due"), "expire_time"))
+    status = (
+        F.when(F.isnull("order"), "no_order")
+        .when(F.isnull("paid_at"), "unpaid")
+        .when(~F.col("order.due").eqNullSafe(F.col("paid")), "mismatch")
+        .when(F.col("paid_at") > F.col("order.expire_time"), "late")
+        .otherwise("paid")
+    )
+    return (
+        rows.groupBy(order_id.alias("order_id"), F.when(is_payment, F.col("price")).alias("price"))
+        .agg(F.min(order).alias("order"), F.min(F.when(is_payment, F.col("arrived_at"))).alias("paid_at"))
+        .groupBy("order_id")
+        .agg(F.min("order").alias("order"), total("price").alias("paid"), F.max("paid_at").alias("paid_at"))
+        .where(F.isnotnull("order_id"))
+        .select("order_id", status.alias("status"), "order.due", "paid", "paid_at")
+    )
+
+
 def feed_quality(events: DataFrame) -> DataFrame:
     """Messages per day, table, type and outcome, and how many of them repeat an earlier body.
 

@@ -14,6 +14,8 @@ from tillflow.operators.ranges import Ranges
 
 ORDER_NEEDS = ("id", "create_time")
 LINE_NEEDS = ("id", "order_id")
+# Blocks of ids this wide are few enough to collect in one scan, even for a day with billions of rows.
+DAY_BLOCK_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -27,8 +29,7 @@ class Wait:
         within = line_at.between(order_at - seconds(self.seconds), order_at + seconds(self.seconds))
         if self.slots is None:
             return within
-        # A stream join evicts by the range above, and would warn in every batch that it cannot use a second one.
-        return within & (slot(order_at) - slot(line_at)).isin(*range(-self.slots, self.slots + 1))
+        return within & (F.abs(slot(order_at) - slot(line_at)) <= self.slots)
 
 
 # Two messages share a 15-second window sliding by 5 exactly when their slots are at most two apart.
@@ -55,8 +56,8 @@ def placed_between(
     be wrong. They are narrowed to ranges of ids instead, which keeps all deliveries of an id together.
     """
     in_period = (F.col("create_time") >= start) & (F.col("create_time") < end)
-    order_ids = Ranges.of(order_info.where(in_period), "id")
-    line_ids = Ranges.of(order_detail.where(order_ids.hold("order_id")), "id")
+    order_ids = Ranges.of(order_info.where(in_period), "id", DAY_BLOCK_BITS)
+    line_ids = Ranges.of(order_detail.where(order_ids.hold("order_id")), "id", DAY_BLOCK_BITS)
     orders = distinct_orders(order_info.where(order_ids.hold("id"))).where(in_period)
     return orders, order_detail.where(line_ids.hold("id"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import slot, utc_day
-from tillflow.operators.picking import latest_per_key
+from tillflow.operators.picking import first_per_key
 
 
 def by_creation() -> Column:
@@ -24,32 +24,37 @@ def without_known_buyers(users: DataFrame, state: DataFrame) -> DataFrame:
     return users.join(state.where(F.col("if_consumed") == "1").select("user_id"), "user_id", "left_anti")
 
 
-def new_buyers(orders: DataFrame, state: DataFrame, sequence: Column) -> DataFrame:
-    """Purchase state rows for the buyers whom ``state`` does not know, each with their first order by ``sequence``."""
-    return without_known_buyers(_first_orders(orders, first=sequence), state).select(
+def new_buyers(orders: DataFrame, state: DataFrame) -> DataFrame:
+    """Purchase state rows for the buyers whom ``state`` does not know, each with the order that they placed first."""
+    return without_known_buyers(_first_orders(orders, first=by_creation()), state).select(
         "user_id", F.lit("1").alias("if_consumed"), F.col("first.id").alias("first_order_id")
     )
 
 
-def state_after(orders: DataFrame, state: DataFrame, sequence: Column) -> DataFrame:
-    """The purchase state of every buyer of ``orders`` once those count; ``is_new`` where that changes ``state``."""
-    is_new = F.isnull("if_consumed")
+def state_after(orders: DataFrame, state: DataFrame) -> DataFrame:
+    """The purchase state of every buyer of ``orders`` once those count by arrival; ``is_new`` where it changes.
+
+    A first order that a live job chose keeps its place in that sequence as its ``claim``. An order that is delivered
+    later but arrived sooner takes the flag from it, and names it as ``displaced_id``.
+    """
+    is_new = F.isnull("if_consumed") | (F.col("first") < F.col("claim")).eqNullSafe(True)
     return (
-        _first_orders(orders, first=sequence)
+        _first_orders(orders, first=by_arrival())
         .join(state.where(F.col("if_consumed") == "1"), "user_id", "left")
         .select(
             "user_id",
             F.lit("1").alias("if_consumed"),
             F.when(is_new, F.col("first.id")).otherwise(F.col("first_order_id")).alias("first_order_id"),
+            F.when(is_new, F.col("first")).otherwise(F.col("claim")).alias("claim"),
+            F.when(is_new, F.col("first_order_id")).alias("displaced_id"),
             is_new.alias("is_new"),
         )
     )
 
 
 def merge_purchase_state(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per user. Having ordered is never undone."""
-    ranked = rows.withColumn("has_ordered", F.col("if_consumed").eqNullSafe("1"))
-    return latest_per_key(ranked, keys, ["has_ordered"]).drop("has_ordered")
+    """One row per user. Having ordered is never undone, and a row without a ``claim`` is settled for good."""
+    return first_per_key(rows, keys, [~F.col("if_consumed").eqNullSafe("1"), "claim"])
 
 
 def flag_first_orders(orders: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -5,37 +5,28 @@ total closes the order and takes whatever is left, so the shares of a complete o
 Closing goes by amount rather than by position because no message says how many lines an order has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import or_zero, pro_rata
 from tillflow.functions.times import slot, utc_day
-from tillflow.operators.joins import lookup
 from tillflow.operators.running import OrderedGroups
 from tillflow.operators.skew import salted_join
 from tillflow.plans.facts import Wait, line_side, order_side
+from tillflow.plans.waits import pairs_in_time
 from tillflow.schemas import MONEY
 
 
-def allocate(pairs: DataFrame, groups: OrderedGroups, opening: DataFrame | None = None) -> DataFrame:
-    """Add ``closes`` and the share ``final_detail_amount`` to pairs, taking an order's lines as ``groups`` says.
-
-    ``opening`` continues orders that earlier batches began: per ``order_id``, the ``gross_so_far`` and
-    ``shares_so_far`` of those lines and whether one of them ``closed`` the order.
-    """
-    if opening is None:
-        rows = pairs.withColumns({"gross_so_far": F.lit(0), "shares_so_far": F.lit(0), "closed": F.lit(False)})
-    else:
-        rows = lookup(pairs, opening.select("order_id", "gross_so_far", "shares_so_far", "closed"), "order_id")
-
-    rows = groups.arrange(rows).withColumn("_share", pro_rata("final_total_amount", "gross", "original_total_amount"))
+def allocate(pairs: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Add ``closes`` and the share ``final_detail_amount`` to pairs, taking an order's lines as ``groups`` says."""
+    rows = groups.arrange(pairs).withColumn("_share", pro_rata("final_total_amount", "gross", "original_total_amount"))
     rows = groups.before(rows, _gross_before=(F.sum, "gross"), _shares_before=(F.sum, "_share"))
-    running_gross = or_zero("gross_so_far") + or_zero("_gross_before") + F.col("gross")
+    running_gross = or_zero("_gross_before") + F.col("gross")
     meets_total = (running_gross == F.col("original_total_amount")) & F.isnotnull("final_total_amount")
     rows = groups.before(rows.withColumn("_meets", meets_total), _met_before=(F.max, "_meets"))
 
-    closes = F.expr("_meets IS TRUE AND _met_before IS NOT TRUE AND closed IS NOT TRUE")
-    remainder = F.col("final_total_amount") - or_zero("shares_so_far") - or_zero("_shares_before")
+    closes = F.expr("_meets IS TRUE AND _met_before IS NOT TRUE")
+    remainder = F.col("final_total_amount") - or_zero("_shares_before")
     amount = F.when(closes, remainder.try_cast(MONEY)).otherwise(F.col("_share"))
     return rows.select(*pairs.columns, closes.alias("closes"), amount.alias("final_detail_amount"))
 
@@ -59,9 +50,7 @@ def line_shares(orders: DataFrame, lines: DataFrame, sizes: DataFrame | None = N
     ).withColumn("dt", utc_day("create_time"))
 
 
-def allocate_as_live(orders: DataFrame, lines: DataFrame, wait: Wait, sizes: DataFrame | None = None) -> DataFrame:
-    """What the live join with the given ``wait`` makes of a history: fewer pairs, allocated as they arrived."""
-    groups = OrderedGroups.sized_by(lines if sizes is None else sizes, "order_id", ["slot", "order_detail_id"])
-    pairs = salted_join(line_side(lines), order_side(orders), "order_id", groups.hot, spread_by="order_detail_id")
-    in_time = pairs.where(wait.covers(F.col("order_at"), F.col("line_at")))
-    return allocate(in_time.withColumn("slot", slot(F.greatest("order_at", "line_at"))), groups)
+def allocate_as_live(orders: DataFrame, lines: DataFrame, wait: Wait, hot: Column | None) -> DataFrame:
+    """Pair the lines that arrived within ``wait`` of their order, and allocate them as they could be paired."""
+    pairs = pairs_in_time(orders, lines, wait, hot).withColumn("slot", slot("paired_at"))
+    return allocate(pairs, OrderedGroups("order_id", ["slot", "order_detail_id"], hot))

@@ -12,7 +12,7 @@ from tillflow.queries.defaults import REPORT_DAY, given_or_one_off, output_folde
 from tillflow.shop import Location, Shop
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import store
-from tillflow.streaming import ingest, recovery
+from tillflow.streaming import ingest, pages, recovery
 from tillflow.streaming.runs import Run
 
 
@@ -27,7 +27,7 @@ def log_collector_job(spark: SparkSession, inputs: Location, run: Run | None = N
 def log_decode(spark: SparkSession, inputs: Location, output: str | None = None) -> DataFrame:
     """Flatten raw log bodies into a typed table by day, and quarantine those without a device or a clock."""
     output = output_folder(spark, output)
-    decoded = materialize(logs.decode_logs(Shop.at(spark, inputs).table("log_request")), "decoded-logs")
+    decoded = _keeping_rejected_bodies(logs.decode_logs(Shop.at(spark, inputs).table("log_request")), "defect")
     typed = decoded.withColumns({"status": F.coalesce("defect", F.lit("ok")), **clock_parts("ts")}).select(
         "seq", "status", "is_launch", *schemas.DEVICE.names, "ts", "dt", "hr", "mi"
     )
@@ -37,6 +37,18 @@ def log_decode(spark: SparkSession, inputs: Location, output: str | None = None)
     return typed
 
 
+def page_traffic_job(
+    spark: SparkSession, inputs: Location, run: Run | None = None, last_stage_only: bool = False
+) -> DataFrame:
+    """Keep the views, devices and time spent per day and page, from the collector's event topic."""
+    with given_or_one_off(spark, run) as run:
+        if not last_stage_only:
+            with run.stage():
+                ingest.collect_logs(run, Shop.at(spark, inputs).stream("log_request"))
+        traffic = pages.keep_page_traffic(run, run.broker.topic(logs.EVENT_TOPIC).stream())
+    return traffic.read()
+
+
 def cdc_route_job(spark: SparkSession, inputs: Location, run: Run | None = None) -> DataFrame:
     """Fan the database change feed out to one topic per table; returns the messages on those topics."""
     with given_or_one_off(spark, run) as run:
@@ -48,7 +60,8 @@ def cdc_route_job(spark: SparkSession, inputs: Location, run: Run | None = None)
 
 def cdc_decode_orders(spark: SparkSession, inputs: Location, output: str | None = None) -> DataFrame:
     """Decode the order inserts of the change feed, counting bad values and quarantining unusable orders."""
-    decoded = materialize(changes.decode_order_inserts(Shop.at(spark, inputs).table("cdc_event")), "decoded-orders")
+    events = Shop.at(spark, inputs).table("cdc_event")
+    decoded = _keeping_rejected_bodies(changes.decode_order_inserts(events), "reason")
     rejects = decoded.where(F.isnotnull("reason")).select(*schemas.RAW_FEED.names, "reason")
     store(rejects, f"{output_folder(spark, output)}/quarantine/order_inserts")
     return decoded.select("seq", *schemas.ORDER.names, "bad_values", F.isnull("reason").alias("accepted"))
@@ -64,8 +77,13 @@ def order_status_funnel(spark: SparkSession, inputs: Location) -> DataFrame:
     return changes.status_funnel(Shop.at(spark, inputs).table("cdc_event"))
 
 
+def payment_reconciliation(spark: SparkSession, inputs: Location) -> DataFrame:
+    """Match the change feed's orders with its payments, to find those not paid, paid late or in another amount."""
+    return changes.reconcile_payments(Shop.at(spark, inputs).table("cdc_event"))
+
+
 def topic_delivery_audit(spark: SparkSession, inputs: Location) -> DataFrame:
-    """Replays, disorder and pauses on every input topic, which tell what lateness the live jobs must allow."""
+    """Replays, disorder and pauses on every input topic, which tell how often live results will be revised."""
     shop = Shop.at(spark, inputs)
     return audits.delivery_quality({name: shop.table(name) for name in schemas.INPUTS if name != "user_state"})
 
@@ -80,13 +98,12 @@ def topic_resume_from_offsets(
 ) -> DataFrame:
     """Redeliver the order and line topics from just after a position each; returns what was delivered per day.
 
-    A topic without a given position starts from where it stood at the moment ``since``.
+    A topic that has neither a given position nor start offsets on Kafka starts from where it stood at ``since``.
     """
-    shop = Shop.at(spark, inputs)
-    positions = {
-        table: recovery.position_before(shop.table(table), instant(since)) if given is None else given
-        for table, given in {"order_info": order_position, "order_detail": line_position}.items()
-    }
+    shop, positions = Shop.at(spark, inputs), {"order_info": order_position, "order_detail": line_position}
+    for table, position in positions.items():
+        if position is None and not shop.feeds[table].starts_midway:
+            positions[table] = recovery.position_before(shop.table(table), instant(since))
     with given_or_one_off(spark, run) as run:
         feeds = recovery.redeliver(run, shop, positions)
     delivered = [feed.read().select(F.lit(topic).alias("topic"), "seq", "arrived_at") for topic, feed in feeds.items()]
@@ -97,5 +114,9 @@ def topic_resume_from_offsets(
     )
 
 
+def _keeping_rejected_bodies(decoded: DataFrame, reason: str) -> DataFrame:
+    return materialize(decoded.withColumn("body", F.when(F.isnotnull(reason), F.col("body"))), "decoded")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)

@@ -10,6 +10,7 @@ WITH reports AS (
     WHERE id IS NOT NULL AND order_status IS NOT NULL AND placed_at IS NOT NULL
     GROUP BY dt, id, order_status
 )
-SELECT dt, order_status, count(*) AS orders, avg(seconds) AS mean_seconds, count(*) / day_orders AS share
+SELECT dt, order_status, count(*) AS orders, median(seconds) AS median_seconds, avg(seconds) AS mean_seconds,
+       count(*) / day_orders AS share
 FROM reached
 GROUP BY dt, order_status, day_orders

@@ -66,7 +66,7 @@ BRAND = record(tm_id=LONG, tm_name=TEXT)
 CATEGORY = record(id=LONG, name=TEXT, category2_id=LONG)
 
 USER_STATE = record(user_id=LONG, if_consumed=TEXT)
-PURCHASE_STATE = record(USER_STATE, first_order_id=LONG)
+PURCHASE_STATE = record(USER_STATE, first_order_id=LONG, claim=record(slot=LONG, create_time=TIME, id=LONG))
 
 SKU_LINEAGE = record(spu_id=LONG, tm_id=LONG, category3_id=LONG, spu_name=TEXT, tm_name=TEXT, category3_name=TEXT)
 ENRICHED_LINE = record(LINE, SKU_LINEAGE)

@@ -5,14 +5,14 @@ from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.times import utc_day
 from tillflow.plans import dimensions, enrichment, facts, first_orders, logs, payments
 from tillflow.session import apply_defaults
 from tillflow.sources.feeds import Feed, ParquetFeed, no_rows
-from tillflow.sources.topics import Broker, ChangeFeed, FolderBroker, KafkaBroker
+from tillflow.sources.scratch import materialize
+from tillflow.sources.topics import Broker, ChangeFeed, FolderBroker, KafkaBroker, Start
 
 RAW_FEEDS = ("log_request", "cdc_event")
 
@@ -39,16 +39,24 @@ class Shop:
         self.feeds = feeds
 
     @classmethod
-    def at(cls, spark: SparkSession, location: "Location", batch_limit: int | None = None) -> "Shop":
+    def at(
+        cls,
+        spark: SparkSession,
+        location: "Location",
+        batch_limit: int | None = None,
+        group: str | None = None,
+        start: Start = "earliest",
+    ) -> "Shop":
         """The inputs in a folder of ``<name>.parquet``, at ``kafka://<servers>`` or in ``topics:<folder>``.
 
-        ``batch_limit`` is the most files, or Kafka messages, that one micro-batch takes.
+        ``batch_limit`` is the most files, or Kafka messages, that one micro-batch takes. ``group`` and ``start`` are
+        those of ``KafkaBroker``.
         """
         if isinstance(location, Shop):
             return location
         location = str(location)
         if location.startswith("kafka://"):
-            return cls.on(spark, KafkaBroker(spark, location.removeprefix("kafka://"), batch_limit))
+            return cls.on(spark, KafkaBroker(spark, location.removeprefix("kafka://"), batch_limit, group, start))
         if location.startswith("topics:"):
             return cls.on(spark, FolderBroker(spark, location.removeprefix("topics:")))
         feeds = {
@@ -80,23 +88,14 @@ class Shop:
             return no_rows(self.spark, schemas.INPUTS[name])
         return self._ready_to_parse(name, self.feeds[name].read())
 
-    def changes_for(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """The changes so far of at least those rows of a dimension that the column ``key`` of ``rows`` points to."""
-        if table not in self.feeds:
-            return self.table(table)
-        return self.feeds[table].read_keys(rows.select(F.col(key).alias(schemas.primary_key(table))).distinct())
-
     def current(self, table: str) -> DataFrame:
         """A dimension's current rows, with the key named ``id``."""
         key = schemas.primary_key(table)
         return dimensions.current_rows(self.table(table), key).withColumnRenamed(key, "id")
 
-    def parent_changes(self, skus: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The changes of categories, product families and brands: all of them, or those that ``skus`` point to."""
-        return {
-            table: self.table(table) if skus is None else self.changes_for(table, skus, key)
-            for table, key in ((parent.table, parent.sku_key) for parent in dimensions.SKU_PARENTS)
-        }
+    def parent_changes(self) -> dict[str, DataFrame]:
+        """The changes of categories, product families and brands, by table."""
+        return {parent.table: self.table(parent.table) for parent in dimensions.SKU_PARENTS}
 
     def named_skus(self) -> DataFrame:
         """The current SKUs with the parent names that were copied in when each last changed."""
@@ -125,8 +124,7 @@ class Shop:
     @cached_property
     def flagged_orders(self) -> DataFrame:
         """The orders with ``if_first_order`` as the whole history has it."""
-        buyers = first_orders.new_buyers(self.orders, self.table("user_state"), first_orders.by_creation())
-        return first_orders.flag_first_orders(self.orders, buyers)
+        return self._flagged(self.orders)
 
     def shares(self) -> DataFrame:
         """The lines of all orders, with their SKU, their order's time and their share of its payment."""
@@ -139,10 +137,15 @@ class Shop:
 
     def wide_lines(self, as_of: datetime.date) -> DataFrame:
         """The wide table of the whole history, with the dimensions as they are now."""
-        orders = enrichment.enrich_orders(self.flagged_orders, self.current("base_province"), self.users(as_of))
+        # Flagging reads the orders twice, so they are written down rather than deduplicated twice.
+        flagged = self._flagged(materialize(self.orders.drop("expire_time", "operate_time"), "orders"))
+        orders = enrichment.enrich_orders(flagged, self.current("base_province"), self.users(as_of))
         pairs = payments.allocate_history(orders, self.lines, sizes=self.table("order_detail"))
         return enrichment.wide_lines(enrichment.with_sku(pairs, self.named_skus(), *schemas.SKU_LINEAGE.names))
 
+    def _flagged(self, orders: DataFrame) -> DataFrame:
+        return first_orders.flag_first_orders(orders, first_orders.new_buyers(orders, self.table("user_state")))
+
     def _ready_to_parse(self, name: str, rows: DataFrame) -> DataFrame:
         return self.feeds[name].spread(rows) if name in RAW_FEEDS else rows
 

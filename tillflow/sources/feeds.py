@@ -1,25 +1,26 @@
 """Feeds: sequences of rows that can be followed as a stream or read whole as a table."""
 
+import functools
 import math
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.joins import having_keys
 from tillflow.schemas import record
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import materialize
 
-# A feed below this size is read whole sooner than it is narrowed to some keys.
-NARROWING_BYTES = 4 << 20
 # A feed with less than this per core may be too few files or row groups to keep every core busy.
 SPLIT_BYTES = 16 << 20
 
 
 class Feed(ABC):
-    """Rows with a declared schema."""
+    """Rows with a declared schema. If it ``starts_midway``, its stream leaves out what came before a chosen point."""
+
+    starts_midway = False
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -29,15 +30,6 @@ class Feed(ABC):
     def read(self) -> DataFrame:
         """All rows received so far. Each call looks afresh."""
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """At least the rows received so far whose primary key is in the single column of ``keys``.
-
-        They are written down, so that a large feed is scanned once however often they are used.
-        """
-        if self.size() < NARROWING_BYTES:
-            return self.read()
-        return materialize(self._having_keys(keys), "wanted-rows")
-
     def spread(self, rows: DataFrame) -> DataFrame:
         """This feed's ``rows`` on all cores, for work that is heavy per row. A large feed is never shuffled."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -47,9 +39,6 @@ class Feed(ABC):
         """The bytes received so far; infinite if that is not known."""
         return math.inf
 
-    def _having_keys(self, keys: DataFrame) -> DataFrame:
-        return having_keys(self.read(), keys)
-
 
 class ParquetFeed(Feed):
     """One Parquet file, or a folder to which files are added in order of arrival."""
@@ -90,9 +79,6 @@ class BatchFeed(ParquetFeed):
     def read(self) -> DataFrame:
         return super().read() if self.folder.exists() else no_rows(self.spark, self.schema)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return BatchFeed(self.spark, self.folder / batch_name(batch_id), self.schema).read()
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch visible, whole and only once."""
         if not self.folder.exists(batch_name(batch_id)):
@@ -101,6 +87,28 @@ class BatchFeed(ParquetFeed):
                     self.folder.move(draft, batch_name(batch_id))
 
 
+class Strand(Feed):
+    """One input of a feed of ``interleaved`` ones."""
+
+    def __init__(self, feed: Feed, name: str, schema: StructType):
+        self.feed, self.name, self.schema = feed, name, schema
+
+    def stream(self) -> DataFrame:
+        return self._own(self.feed.stream())
+
+    def read(self) -> DataFrame:
+        return self._own(self.feed.read())
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("input") == self.name).select(*self.schema.names)
+
+
+def interleaved(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Several inputs as one, for a job to follow in step. A row has its ``input`` and nulls for the other ones."""
+    named = [rows.withColumn("input", F.lit(name)) for name, rows in inputs.items()]
+    return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+
+
 def batch_name(batch_id: int) -> str:
     """The name of a micro-batch's folder."""
     return f"batch={batch_id}"

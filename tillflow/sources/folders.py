@@ -66,6 +66,12 @@ class Folder:
         finally:
             stream.close()
 
+    def note_once(self, name: str, text: str) -> str:
+        """The text of a small file, which is ``text`` unless the file was there before."""
+        if not self.exists(name):
+            self.write_text(name, text)
+        return self.read_text(name)
+
     def discard(self, name: str) -> None:
         """Remove an entry if this very object made it. Anything that was there before is left alone."""
         if name in self._made:

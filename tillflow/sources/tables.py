@@ -6,22 +6,19 @@ without changing a file that somebody may be reading. A table has one writer at
 """
 
 import posixpath
-import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.joins import having_keys
 from tillflow.schemas import TEXT, record
-from tillflow.sources.feeds import NARROWING_BYTES, no_rows
+from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
 
-MAX_FOLDERS = 24
-READER_GRACE_SECONDS = 3600
-
 
 class Commit(NamedTuple):
     """One folder of a table."""
@@ -33,136 +30,102 @@ class Commit(NamedTuple):
     @classmethod
     def parse(cls, name: str) -> "Commit":
         partition, leaf = posixpath.split(name)
-        first, last = leaf.removeprefix("commit=").split("-")
-        return cls(partition, int(first), int(last))
+        return cls(partition, *map(int, leaf.removeprefix("commit=").split("-")))
 
     @property
     def name(self) -> str:
         return posixpath.join(self.partition, f"commit={self.first}-{self.last}")
 
-    @property
-    def writes(self) -> int:
-        return self.last - self.first + 1
-
 
 class Table:
-    """A table that micro-batches append to, or that a batch job rebuilds.
-
-    Folders that are combined are laid out by ``sorted_by``, so that a filter on those columns skips most files.
-    """
+    """A table that micro-batches append to, or that a batch job rebuilds. Its files are sorted by ``keys``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition: str | None = None,
-        sorted_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType, partition: str | None = None, keys: Sequence[str] = ()
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = record(schema)
         self.partition = partition
-        self.sorted_by = sorted_by
-        self._superseded_at: dict[str, float] = {}
+        self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._commits())
+    def read(
+        self, matching: DataFrame | None = None, where: Column | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The table as it stands now, or as it stood ``before`` a batch. Later writes do not change the result.
 
-    def is_empty(self) -> bool:
-        return not self._commits()
+        It can be narrowed to the rows ``matching`` the values of one key column and to those that meet ``where``. Both
+        reach the scan, so in a keyed table ``where`` must hold for a key's latest row if it does for an older one.
+        """
+        commits = self.commits(before=before)
+        rows = self.scan(commits, matching).where(F.lit(True) if where is None else where)
+        return self.merge(rows) if len(commits) > len({commit.partition for commit in commits}) else rows
 
-    def superseded(self) -> list[str]:
-        """The paths of the folders that others have replaced. They may be removed once no reader uses them."""
-        return [self.folder / commit.name for commit in sorted(set(self._folders()) - set(self._commits()))]
+    def is_empty(self, before: int | None = None) -> bool:
+        return not self.commits(before=before)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A ``batch_id`` that the table already holds adds nothing, which makes a replay harmless.
-
-        Give a batch id with every write to a table or with none.
-        """
-        crowded: list[list[Commit]] = []
+        """Add rows. A ``batch_id`` that the table already holds adds nothing; give one with every write or none."""
         with self._drafts(rows) as drafts:
             for partition, draft in drafts.items():
-                commits = self._commits(partition)
-                following = commits[-1].last + 1 if commits else 0
+                following = self._following(partition)
                 number = following if batch_id is None else batch_id
                 if number >= following:
-                    commits.append(Commit(partition, number, number))
-                    self.folder.move(draft, commits[-1].name)
-                if len(commits) > MAX_FOLDERS:
-                    crowded.append(_small_tail(commits))
-        if crowded:
-            self._compact(crowded)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, or the whole of an unpartitioned table."""
+                    self.folder.move(draft, Commit(partition, number, number).name)
+
+    def replace(self, rows: DataFrame, whole: bool = False) -> None:
+        """Replace the partitions that ``rows`` fall in. With ``whole``, all others are emptied as well."""
         with self._drafts(rows) as drafts:
-            for partition in drafts if self.partition else [""]:
-                following = max((commit.last + 1 for commit in self._commits(partition)), default=0)
-                name = Commit(partition, 0, following).name
-                if partition in drafts:
-                    self.folder.move(drafts[partition], name)
-                else:
-                    self.folder.make(name)
-
-    def _folders(self, partition: str | None = None) -> list[Commit]:
+            for partition, draft in drafts.items():
+                self.folder.move(draft, Commit(partition, 0, self._following(partition)).name)
+        if whole or not self.partition:
+            for partition in {commit.partition for commit in self.commits()} - drafts.keys():
+                self.folder.make(Commit(partition, 0, self._following(partition)).name)
+
+    def folders(self, partition: str | None = None) -> list[Commit]:
+        """All folders, of one partition or of the table, including those that others have replaced."""
         if partition is None:
             partition = f"{self.partition}=*" if self.partition else ""
         return [Commit.parse(name) for name in self.folder.glob(posixpath.join(partition, "commit=*"))]
 
-    def _commits(self, partition: str | None = None) -> list[Commit]:
+    def commits(self, partition: str | None = None, before: int | None = None) -> list[Commit]:
         """The folders in force, oldest first within each partition."""
         reach, in_force = defaultdict(lambda: -1), []
-        for commit in sorted(self._folders(partition), key=lambda commit: (commit.first, -commit.last)):
-            if commit.last > reach[commit.partition]:
+        for commit in sorted(self.folders(partition), key=lambda commit: (commit.first, -commit.last)):
+            if commit.last > reach[commit.partition] and (before is None or commit.last < before):
                 reach[commit.partition] = commit.last
                 in_force.append(commit)
         return in_force
 
-    def _scan(self, commits: Iterable[Commit]) -> DataFrame:
-        paths = [self.folder / commit.name for commit in commits]
-        if not paths:
+    def scan(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of some folders, as they were written."""
+        if not commits:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(record(self.schema, commit=TEXT)).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = reader.parquet(*[self.folder / commit.name for commit in commits]).select(*self.schema.names)
+        return rows if matching is None else having_keys(rows, matching)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several writes amount to."""
+        return rows
+
+    def _following(self, partition: str) -> int:
+        return max((commit.last + 1 for commit in self.folders(partition)), default=0)
 
     def _drafts(self, rows: DataFrame):
         rows = rows.to(self.schema)
         if self.partition:
             # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-            rows = rows.hint("rebalance", self.partition)
-        return self.folder.drafts(rows, self.partition)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        if self.partition:
-            return rows
-        if self.sorted_by:
-            return rows.repartitionByRange(*self.sorted_by).sortWithinPartitions(*self.sorted_by)
-        return rows.hint("rebalance")
-
-    def _compact(self, tails: list[list[Commit]]) -> None:
-        """Rewrite each run of folders as one, and clear away those that readers have had time to finish with."""
-        replaced = [commit for tail in tails for commit in tail]
-        targets = {tail[0].partition: tail[0]._replace(last=tail[-1].last) for tail in tails}
-        with self._drafts(self._combine(self._scan(replaced))) as drafts:
-            for partition, draft in drafts.items():
-                self.folder.move(draft, targets[partition].name)
-        now = time.monotonic()
-        for name, since in list(self._superseded_at.items()):
-            if now - since >= READER_GRACE_SECONDS:
-                self.folder.discard(name)
-                del self._superseded_at[name]
-        self._superseded_at.update((commit.name, now) for commit in replaced)
+            return self.folder.drafts(rows.hint("rebalance", self.partition), self.partition)
+        return self.folder.drafts(rows.sortWithinPartitions(*self.keys) if self.keys else rows)
 
 
 class KeyedTable(Table):
     """A table with one row per key, kept by upserts whose cost follows the batch rather than the table.
 
-    ``merge`` reduces rows to one per key. It is applied to each write, to reads that span several writes and when
-    folders are combined, so its result must not depend on how rows were grouped or ordered before. A key whose
-    row is true in the column ``tombstone`` counts as deleted; the row is kept so that nothing older can revive it.
+    ``merge`` reduces rows to one per key, and its result must not depend on how they were grouped or ordered before.
+    A key whose row is true in the column ``tombstone`` counts as deleted; the row is kept so that nothing older can
+    revive it.
     """
 
     def __init__(
@@ -177,46 +140,24 @@ class KeyedTable(Table):
     ):
         if partition and partition not in keys:
             raise ValueError(f"The partition column {partition} must be one of the keys {keys}.")
-        super().__init__(spark, path, schema, partition, sorted_by=keys)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, partition, keys)
         self.tombstone = tombstone
         self._merge = merge
 
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """One row per key: all, those ``matching`` the distinct values of a key column, or those that meet ``where``.
-
-        Both narrow the scan before the merge, so ``where`` must hold for a key's latest row if it does for an older.
-        """
-        commits = self._commits()
-        rows = self._scan(commits)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            is_small = self.folder.size() < NARROWING_BYTES
-            rows = rows.join(matching, matching.columns, "left_semi") if is_small else having_keys(rows, matching)
-        if len(commits) > len({commit.partition for commit in commits}):
-            rows = self._merge(rows, self.keys)
-        rows = rows.select(*self.schema.names)
+    def read(self, *narrowing, **options) -> DataFrame:
+        rows = super().read(*narrowing, **options)
         return rows.where(f"NOT {self.tombstone}").drop(self.tombstone) if self.tombstone else rows
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows.select(*self.schema.names), self.keys).select(*self.schema.names)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table. Give a ``batch_id`` where merging twice would count twice, as with sums."""
-        self.append(self._merge(rows.select(*self.schema.names), self.keys), batch_id)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return super()._combine(self._merge(rows, self.keys))
+        self.append(self.merge(rows), batch_id)
 
 
 def store(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Publish a batch job's result at ``path`` and return the stored table. A rerun replaces it."""
+    """Publish a batch job's result at ``path`` and return the stored table. A rerun replaces all of it."""
     table = Table(rows.sparkSession, path, rows.schema, partition)
-    table.replace(rows)
+    table.replace(rows, whole=True)
     return table.read()
-
-
-def _small_tail(commits: list[Commit]) -> list[Commit]:
-    """The newest folders, back to one that outweighs them all, so that a row is rewritten only log(n) times."""
-    start = len(commits) - 2
-    while start > 0 and commits[start - 1].writes <= sum(commit.writes for commit in commits[start:]):
-        start -= 1
-    return commits[start:]

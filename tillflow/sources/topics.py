@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from tillflow import schemas
 from tillflow.functions.documents import from_document, to_document
 from tillflow.operators.decoding import decode_record, with_document
-from tillflow.operators.joins import having_keys
 from tillflow.sources.feeds import BatchFeed, Feed, batch_name
 from tillflow.sources.folders import Folder
 
 # Positions of different Kafka partitions are interleaved into one seq, which leaves room for this many.
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+Start = str | Mapping[str, Mapping[int, int]]
+
 
 class Broker(ABC):
     """Named topics of ``schemas.MESSAGE`` rows. Unless ``exactly_once``, a replayed batch is delivered again."""
@@ -28,6 +29,14 @@ class Broker(ABC):
     def topic(self, name: str) -> Feed:
         """Subscribe to a topic."""
 
+    @abstractmethod
+    def follow(self, name: str, offsets: Mapping[int, int]) -> DataFrame:
+        """Stream a topic's messages with their ``partition`` and ``offset``, from ``offsets`` or else the beginning."""
+
+    @abstractmethod
+    def ends(self, name: str) -> dict[int, int]:
+        """The offset that follows the last message of each partition of a topic."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
         """Send each message of a micro-batch to the topic that its ``topic`` column names.
@@ -37,7 +46,7 @@ class Broker(ABC):
 
 
 class FolderBroker(Broker):
-    """Topics as folders ``topic=<name>``. Each has one publishing job."""
+    """Topics as folders ``topic=<name>``. Each has one publishing job, whose batch ids serve as offsets."""
 
     exactly_once = True
 
@@ -48,6 +57,15 @@ class FolderBroker(Broker):
     def topic(self, name: str) -> Feed:
         return BatchFeed(self.spark, self.folder / f"topic={name}", schemas.MESSAGE)
 
+    def follow(self, name: str, offsets: Mapping[int, int]) -> DataFrame:
+        offset = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]*$", 1).cast("long")
+        messages = self.topic(name).stream().withColumns({"partition": F.lit(0), "offset": offset})
+        return messages.where(F.col("offset") >= offsets.get(0, 0))
+
+    def ends(self, name: str) -> dict[int, int]:
+        batches = self.folder.glob(f"topic={name}/{batch_name('*')}")
+        return {0: max((int(batch.rpartition("=")[2]) + 1 for batch in batches), default=0)}
+
     def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
         turns = {f"topic={name}": turn for turn, name in enumerate(last, start=1)}
         with self.folder.drafts(_addressed(messages), "topic") as drafts:
@@ -58,25 +76,42 @@ class FolderBroker(Broker):
 
 
 class KafkaBroker(Broker):
-    """Topics on Kafka, delivered at least once. Needs Spark's Kafka connector on the class path."""
-
-    def __init__(self, spark: SparkSession, servers: str, messages_per_batch: int | None = None):
+    """Topics on Kafka, delivered at least once. Needs Spark's Kafka connector on the class path.
+
+    Subscriptions may be made as a named consumer ``group``. ``start`` applies only while a job has no saved progress:
+    ``earliest``, ``latest``, or the first offset of each partition by topic, other topics starting at the earliest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        messages_per_batch: int | None = None,
+        group: str | None = None,
+        start: Start = "earliest",
+    ):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers}
         self.messages_per_batch = messages_per_batch
+        self.group = group
+        self.start = start
 
-    def topic(self, name: str, group: str | None = None, start: str | Mapping[int, int] = "earliest") -> "KafkaTopic":
-        """Subscribe, optionally as a named consumer group.
-
-        ``start`` applies only while there is no saved progress: ``earliest``, ``latest`` or an offset per partition.
-        """
+    def topic(self, name: str, start: str | Mapping[int, int] | None = None) -> "KafkaTopic":
+        start = start or (self.start if isinstance(self.start, str) else self.start.get(name, "earliest"))
         following = {"startingOffsets": start if isinstance(start, str) else json.dumps({name: dict(start)})}
-        if group:
-            following["kafka.group.id"] = group
+        if self.group:
+            following["kafka.group.id"] = self.group
         if self.messages_per_batch:
             following["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return KafkaTopic(self.spark, self.options | {"subscribe": name, "includeHeaders": "true"}, following)
 
+    def follow(self, name: str, offsets: Mapping[int, int]) -> DataFrame:
+        return self.topic(name, offsets or "earliest").stream("partition", "offset")
+
+    def ends(self, name: str) -> dict[int, int]:
+        positions = self.topic(name).read("partition", "offset")
+        return dict(positions.groupBy("partition").agg(F.max("offset") + 1).collect())
+
     def publish(self, messages: DataFrame, batch_id: int, last: Sequence[str] = ()) -> None:
         records, topic = to_kafka_records(messages), F.col("topic")
         for turn in [~topic.isin(*last), *[topic == name for name in last]]:
@@ -90,12 +125,13 @@ class KafkaTopic(Feed):
         self.spark = spark
         self.options = options
         self.stream_options = options | stream_options
+        self.starts_midway = stream_options["startingOffsets"] != "earliest"
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.stream_options).load())
+    def stream(self, *kept: str) -> DataFrame:
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.stream_options), *kept)
 
-    def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.options).load())
+    def read(self, *kept: str) -> DataFrame:
+        return from_kafka_records(self.spark.read.load(format="kafka", **self.options), *kept)
 
 
 class ChangeFeed(Feed):
@@ -104,6 +140,7 @@ class ChangeFeed(Feed):
     def __init__(self, broker: Broker, table: str):
         self.messages = broker.topic(schemas.change_topic(table))
         self.table = table
+        self.starts_midway = self.messages.starts_midway
 
     def stream(self) -> DataFrame:
         return self._decode(self.messages.stream())
@@ -111,13 +148,6 @@ class ChangeFeed(Feed):
     def read(self) -> DataFrame:
         return self._decode(self.messages.read())
 
-    def size(self) -> float:
-        return self.messages.size()
-
-    def _having_keys(self, keys: DataFrame) -> DataFrame:
-        """Select by message key first, so that only the wanted bodies are parsed."""
-        return self._decode(having_keys(self.messages.read(), keys.select(keys[0].cast("string").alias("key"))))
-
     def _decode(self, messages: DataFrame) -> DataFrame:
         decoded = decode_record(with_document(messages), schemas.CAPTURED_TABLES[self.table])
         return decoded.select(*schemas.INPUTS[self.table].names)
@@ -162,8 +192,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return _addressed(messages).select("topic", "key", F.col("body").alias("value"), F.array(*headers).alias("headers"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Those from other producers take position and time from Kafka itself."""
+def from_kafka_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Kafka records as messages, plus the ``kept`` columns. Other producers' take position and time from Kafka."""
 
     def header(name: str) -> Column:
         return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
@@ -175,6 +205,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         header("change_type").alias("change_type"),
         F.col("key").cast("string"),
         F.col("value").cast("string").alias("body"),
+        *kept,
     )
 
 

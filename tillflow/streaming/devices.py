@@ -18,7 +18,7 @@ from tillflow.plans.activity import device_day_rows
 from tillflow.plans.logs import launches, log_defect, usable_logs
 from tillflow.schemas import BOOL, DATE, LONG, TEXT, record
 from tillflow.sources.tables import KeyedTable
-from tillflow.streaming.memory import first_deliveries
+from tillflow.streaming.deliveries import FirstDeliveries
 from tillflow.streaming.runs import Run
 
 REGISTERED_DEVICE = record(mid=TEXT, first_dt=DATE, first_ts=LONG, last_ts=LONG, first_ch=TEXT, first_vc=TEXT)
@@ -33,7 +33,7 @@ def daily_device_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def keep_daily_devices(run: Run, logs: DataFrame) -> KeyedTable:
     """Keep the first launch to arrive for each device and day."""
-    table = daily_device_table(run.spark, run.output.path)
+    table = run.tend(daily_device_table(run.spark, run.output.path))
 
     def handle(batch: DataFrame, _: int) -> None:
         table.upsert(device_day_rows(batch))
@@ -42,10 +42,15 @@ def keep_daily_devices(run: Run, logs: DataFrame) -> KeyedTable:
     return table
 
 
+def device_register(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored register of devices."""
+    schema = record(REGISTERED_DEVICE, seq=LONG)
+    return KeyedTable(spark, f"{output}/device_register", schema, ["mid"], _merge_registrations)
+
+
 def keep_device_register(run: Run, logs: DataFrame) -> KeyedTable:
     """Keep every device's first and last launch by its own clock."""
-    schema = record(REGISTERED_DEVICE, seq=LONG)
-    register = KeyedTable(run.spark, run.output / "device_register", schema, ["mid"], _merge_registrations)
+    register = run.tend(device_register(run.spark, run.output.path))
     entries = launches(logs).selectExpr(
         "mid", "dt AS first_dt", "ts AS first_ts", "ts AS last_ts", "ch AS first_ch", "vc AS first_vc", "seq"
     )
@@ -72,15 +77,17 @@ def keep_sessions(run: Run, logs: DataFrame, idle_minutes: int = 30) -> KeyedTab
             F.count_if(~F.col("as_launch")).alias("logs"),
             F.count_if("as_launch").alias("launches"),
         )
-        within_reach = Ranges.of(marks, "ts").reach("start_ts", "end_ts", margin=gap)
+        within_reach = Ranges.of(marks, "ts", gap.bit_length()).reach("start_ts", "end_ts", margin=gap)
         stored = sessions.read(matching=marks.select("mid").distinct(), where=within_reach)
         changes = _session_changes(stored.select(*SESSION.names), bursts.select(*SESSION.names), gap)
         sessions.upsert(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     # An instant counts once as a log and once more as a launch, and either may be learned in any batch.
-    marks = usable_logs(logs).selectExpr("ts", "mid", "explode(array_distinct(array(false, is_launch))) AS as_launch")
-    run.start("device_sessions", marks, first_deliveries(run, "device_sessions", extend, keys=marks.schema))
-    return sessions
+    roles = F.explode(F.array_distinct(F.array(F.lit(False), "is_launch"))).alias("as_launch")
+    marks = usable_logs(logs).select("seq", "ts", "mid", roles)
+    new_marks = FirstDeliveries(run, "device_sessions", marks.schema, ["ts", "mid", "as_launch"])
+    run.start("device_sessions", marks, new_marks.before(extend))
+    return run.tend(sessions)
 
 
 def _merge_registrations(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,59 +6,78 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions.nulls import missing_field
 from tillflow.operators.picking import latest_per_key
 from tillflow.plans.dimensions import is_delete, label_users, name_sku_parents, stale_skus
-from tillflow.schemas import BOOL, INT, LONG, TEXT, record
+from tillflow.schemas import BOOL, INT, LONG, TEXT, TIME, record
 from tillflow.shop import Shop
-from tillflow.sources.scratch import cached, materialize
+from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import KeyedTable
+from tillflow.streaming.lookups import SKU_PARENT_KEYS, Lookups, start_with_lookups
 from tillflow.streaming.runs import Run
 
-SKU_ROW = record(schemas.SKU, category3_name=TEXT, spu_name=TEXT, tm_name=TEXT, seq=LONG)
+# The columns that the stored users and SKUs have besides those of their changes. A SKU's ``revision`` counts the
+# refreshes of its parent names since it last changed, and ``batch_id`` is the batch that named them before that.
+DERIVED = {
+    "user_info": record(age_group=TEXT, gender_name=TEXT),
+    "sku_info": record(category3_name=TEXT, spu_name=TEXT, tm_name=TEXT),
+}
+SKU_BOOKKEEPING = record(arrived_at=TIME, revision=INT, batch_id=LONG)
+
+
+def dimension_table(spark: SparkSession, folder: str, table: str) -> KeyedTable:
+    """The stored table ``dim_<table>``: the latest row of each key, which is stored as ``id``."""
+    fields = StructType(schemas.DIMENSION_TABLES[table].fields[1:])
+    schema, order = record(record(id=LONG), fields, DERIVED.get(table, record()), seq=LONG), ["seq"]
+    if table == "sku_info":
+        schema, order = record(schema, SKU_BOOKKEEPING), ["seq", "revision", "batch_id"]
+    return KeyedTable(spark, f"{folder}/dim_{table}", schema, ["id"], functools.partial(latest_per_key, order=order))
 
 
 def keep_dimension(
-    run: Run, shop: Shop, table: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    run: Run,
+    shop: Shop,
+    table: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    folder: str | None = None,
 ) -> KeyedTable:
-    """Keep ``dim_<table>``: the latest row of each key, stored as ``id``, plus the columns that ``derive`` adds."""
+    """Keep a dimension's table, in ``folder`` or else the run's output, with the columns that ``derive`` adds."""
     changes = derive(shop.stream(table).withColumnRenamed(schemas.primary_key(table), "id"))
-    schema = record(changes.drop(*schemas.CHANGE.names).schema, seq=LONG)
-    stored = KeyedTable(run.spark, run.output / f"dim_{table}", schema, ["id"], latest_per_key)
+    stored = run.tend(dimension_table(run.spark, folder or run.output.path, table))
     run.start(f"dim_{table}", changes, stored.upsert, reject=missing_field(["id"]))
     return stored
 
 
-def keep_users(run: Run, shop: Shop, as_of: datetime.date) -> KeyedTable:
+def keep_users(run: Run, shop: Shop, as_of: datetime.date, folder: str | None = None) -> KeyedTable:
     """Keep the user table, with the gender label and the age group on the day ``as_of``."""
-    return keep_dimension(run, shop, "user_info", functools.partial(label_users, as_of=as_of))
-
-
-def sku_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored SKUs. ``revision`` counts refreshes of the parent names since the SKU itself last changed."""
-    merge = functools.partial(latest_per_key, order=["seq", "revision"])
-    return KeyedTable(spark, f"{output}/dim_sku_info", record(SKU_ROW, revision=INT), ["id"], merge)
+    return keep_dimension(run, shop, "user_info", functools.partial(label_users, as_of=as_of), folder)
 
 
-def keep_skus(run: Run, shop: Shop) -> KeyedTable:
-    """Keep the SKU table. The parents' changes are read anew for each batch, so none is missed while the job runs."""
-    stored = sku_table(run.spark, run.output.path)
+def keep_skus(run: Run, shop: Shop, folder: str | None = None) -> KeyedTable:
+    """Keep the SKU table, with the names that the parents had when each change arrived, however late those come."""
+    stored = run.tend(dimension_table(run.spark, folder or run.output.path, "sku_info"))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(latest_per_key(batch, ["id"])) as skus:
-            stored.upsert(name_sku_parents(skus, shop.parent_changes(skus)).withColumn("revision", F.lit(0)))
+    def handle(lookups: Lookups) -> None:
+        changes, outdated = lookups.facts.drop("change_type"), lookups.outdated(stored)
+        if outdated is not None:
+            changes = changes.union(outdated.select(*changes.columns))
+        skus = lookups.hold(latest_per_key(changes, ["id"]))
+        named = name_sku_parents(skus, lookups.parent_changes(skus))
+        stored.append(named.withColumns({"revision": F.lit(0), "batch_id": F.lit(lookups.batch_id)}))
 
-    run.start("dim_sku_info", shop.stream("sku_info"), handle, reject=missing_field(["id"]))
+    start_with_lookups(run, "dim_sku_info", shop.stream("sku_info"), ["id"], shop, SKU_PARENT_KEYS, handle)
     return stored
 
 
-def keep_all_dimensions(run: Run, shop: Shop, as_of: datetime.date) -> None:
+def keep_all_dimensions(run: Run, shop: Shop, as_of: datetime.date, folder: str | None = None) -> None:
+    """Keep all six dimension tables."""
     for table in ("base_province", "base_category3", "base_trademark", "spu_info"):
-        keep_dimension(run, shop, table)
-    keep_users(run, shop, as_of)
-    keep_skus(run, shop)
+        keep_dimension(run, shop, table, folder=folder)
+    keep_users(run, shop, as_of, folder)
+    keep_skus(run, shop, folder)
 
 
 def refresh_sku_parents(stored: KeyedTable, shop: Shop) -> DataFrame:

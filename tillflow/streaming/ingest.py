@@ -17,7 +17,7 @@ REFERRING_TABLES = ("sku_info", "order_info", "order_detail")
 
 def collect_logs(run: Run, requests: DataFrame) -> Table:
     """Publish well-formed log bodies to the launch or the event topic, and return the archive that keeps them."""
-    archive = Table(run.spark, run.output / "log_archive", ARCHIVED_LOG, partition="dt")
+    archive = run.tend(Table(run.spark, run.output / "log_archive", ARCHIVED_LOG, partition="dt"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run.together(lambda: run.broker.publish(batch, batch_id), lambda: archive.append(batch, batch_id))

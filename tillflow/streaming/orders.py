@@ -1,10 +1,11 @@
 """Jobs on the order stream and on the line stream, each taken by itself."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions.documents import to_document
@@ -13,18 +14,20 @@ from tillflow.functions.nulls import all_present, missing_field
 from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup
 from tillflow.operators.picking import first_per_key, latest_per_key
+from tillflow.operators.ranges import Ranges
 from tillflow.operators.spans import with_session_start
 from tillflow.plans import enrichment, first_orders
 from tillflow.plans.dimensions import label_users
 from tillflow.plans.facts import LINE_NEEDS, ORDER_NEEDS
-from tillflow.schemas import DATE, LONG, MONEY, TEXT, TIME, record
+from tillflow.schemas import BOOL, DATE, LONG, MONEY, MONEY_SUM, TEXT, TIME, record
 from tillflow.shop import Shop
 from tillflow.sources.feeds import BatchFeed
 from tillflow.sources.scratch import cached
 from tillflow.sources.tables import KeyedTable, Table
-from tillflow.sources.topics import to_messages
-from tillflow.streaming.memory import Carry, SlotGate, first_deliveries
-from tillflow.streaming.runs import Run, computed_once
+from tillflow.streaming.deliveries import FirstDeliveries
+from tillflow.streaming.lookups import SKU_PARENT_KEYS, Lookups, start_with_lookups
+from tillflow.streaming.revisions import RevisedTable, revision_messages, revisions
+from tillflow.streaming.runs import Handler, Run, computed_once
 
 # The topics of enriched orders and lines, under the names that their consumers subscribe to.
 ORDER_TOPIC, LINE_TOPIC = "DWD_ORDER_INFO", "DWD_ORDER_DETAIL"
@@ -33,6 +36,7 @@ ORDER_DOCUMENT = record(
     dt=DATE, id=LONG, day_label=TEXT, seq=LONG, user_id=LONG, order_status=TEXT, final_total_amount=MONEY, document=TEXT
 )
 DELIVERY = record(seq=LONG, order_id=LONG, id=LONG, sku_id=LONG, arrived_at=TIME)
+WINDOW = record(window_start=TIME, window_end=TIME, orders=LONG, buyers=LONG, amount=MONEY_SUM)
 
 
 def purchase_state(spark: SparkSession, output: str, opening_state: DataFrame) -> KeyedTable:
@@ -44,47 +48,72 @@ def purchase_state(spark: SparkSession, output: str, opening_state: DataFrame) -
     return state
 
 
-def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> None:
-    """Publish each order once, with its first-order flag, province and buyer.
+def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> Table:
+    """Store and publish each order with its first-order flag, province and buyer, and again if any of these is revised.
 
-    The purchase state records which order was a buyer's first, not just that there was one, so a replayed batch
-    finds its own orders there and flags them as before.
+    The purchase state records which order was a buyer's first, not just that there was one, and is written last. A
+    replayed batch thus flags its orders as before.
     """
-    job = "order_enrichment"
-    stream = shop.stream("order_info")
-    state = purchase_state(run.spark, run.output.path, shop.table("user_state"))
-    gate = SlotGate(run, job, stream.schema, clock="arrived_at", due="arrived_at")
-
-    def publish(orders: DataFrame, batch_id: int) -> None:
-        known = state.read(matching=orders.select("user_id").distinct())
-        with cached(first_orders.state_after(orders, known, first_orders.by_arrival())) as buyers:
-            enriched = enrichment.enrich_orders_on_arrival(
-                first_orders.flag_first_orders(orders, buyers),
-                shop.changes_for("base_province", orders, "province_id"),
-                label_users(shop.changes_for("user_info", orders, "user_id"), as_of),
-            )
-            messages = to_messages(enriched, ORDER_TOPIC, schemas.ENRICHED_ORDER, key="id")
-            run.together(lambda: state.upsert(buyers.where("is_new")), lambda: run.broker.publish(messages, batch_id))
-
-    publish_once = first_deliveries(run, job, publish)
-    run.start(
-        job,
-        run.with_end(job, stream, id=F.lit(0), create_time=F.timestamp_seconds(F.lit(0))),
-        lambda batch, batch_id: publish_once(gate.settle(batch, batch_id).rows, batch_id),
-        reject=missing_field(ORDER_NEEDS),
-    )
-
-
-def enrich_lines(run: Run, shop: Shop) -> None:
-    """Publish each line once, with the product family, brand and category of its SKU."""
-    job = "line_enrichment"
-
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        skus = shop.changes_for("sku_info", lines, "sku_id")
-        enriched = enrichment.enrich_lines_on_arrival(lines, skus, shop.parent_changes(skus))
-        run.broker.publish(to_messages(enriched, LINE_TOPIC, schemas.ENRICHED_LINE, key="id"), batch_id)
-
-    run.start(job, shop.stream("order_detail"), first_deliveries(run, job, publish), reject=missing_field(LINE_NEEDS))
+    job, stream = "order_enrichment", shop.stream("order_info")
+    state = run.tend(purchase_state(run.spark, run.output.path, shop.table("user_state")))
+    stored = run.tend(_enriched_table(run, "enriched_orders", schemas.ENRICHED_ORDER))
+    deliveries = FirstDeliveries(run, job, stream.schema, passed=stored)
+
+    def enrich(orders: DataFrame, lookups: Lookups) -> DataFrame:
+        provinces, users = (lookups.changes_for(table, orders) for table in ("base_province", "user_info"))
+        return enrichment.enrich_orders_on_arrival(orders, provinces, label_users(users, as_of))
+
+    def handle(fresh: DataFrame, lookups: Lookups) -> None:
+        with cached(first_orders.state_after(fresh, state.read(matching=fresh.select("user_id")))) as buyers:
+            orders = first_orders.flag_first_orders(fresh, buyers)
+            displaced = buyers.selectExpr("displaced_id AS id", "'0' AS demoted").where(F.isnotnull("id"))
+            earlier = lookups.outdated(stored, also=displaced.select("id"), before=lookups.batch_id)
+            if earlier is not None:
+                flag = F.coalesce("demoted", "if_first_order")
+                again = earlier.join(displaced, "id", "left").withColumn("if_first_order", flag)
+                orders = orders.union(again.select(*orders.columns))
+            publish = _publisher(run, ORDER_TOPIC, schemas.ENRICHED_ORDER)
+            _revise(run, stored, enrich(orders, lookups), earlier, lookups.batch_id, publish)
+            state.append(buyers.where("is_new"))
+
+    keys = {"base_province": "province_id", "user_info": "user_id"}
+    start_with_lookups(run, job, stream, ORDER_NEEDS, shop, keys, _on_first_deliveries(deliveries, handle))
+    return stored
+
+
+def enrich_lines(run: Run, shop: Shop) -> Table:
+    """Store and publish each line with the family, brand and category of its SKU, and again if these are revised."""
+    stored = _enriched_table(run, "enriched_lines", schemas.ENRICHED_LINE)
+
+    def enrich(lines: DataFrame, lookups: Lookups) -> DataFrame:
+        skus = lookups.changes_for("sku_info", lines)
+        return enrichment.enrich_lines_on_arrival(lines, skus, lookups.parent_changes(skus))
+
+    keys, publish = {"sku_info": "sku_id"} | SKU_PARENT_KEYS, _publisher(run, LINE_TOPIC, schemas.ENRICHED_LINE)
+    keep_enriched(run, "line_enrichment", shop.stream("order_detail"), LINE_NEEDS, shop, keys, stored, enrich, publish)
+    return stored
+
+
+def keep_enriched(
+    run: Run,
+    job: str,
+    facts: DataFrame,
+    required: Sequence[str],
+    shop: Shop,
+    keys: Mapping[str, str],
+    stored: Table,
+    enrich: Callable[[DataFrame, Lookups], DataFrame],
+    sink: Handler,
+) -> None:
+    """Keep each fact's first delivery in ``stored`` as ``enrich`` makes it, and give ``sink`` the ``revisions``."""
+
+    def handle(fresh: DataFrame, lookups: Lookups) -> None:
+        earlier = lookups.outdated(stored, before=lookups.batch_id)
+        rows = fresh if earlier is None else fresh.union(earlier.select(*fresh.columns))
+        _revise(run, stored, enrich(rows, lookups), earlier, lookups.batch_id, sink)
+
+    deliveries = FirstDeliveries(run, job, facts.schema, passed=run.tend(stored))
+    start_with_lookups(run, job, facts, required, shop, keys, _on_first_deliveries(deliveries, handle))
 
 
 def distinct_orders(run: Run, shop: Shop) -> BatchFeed:
@@ -92,13 +121,13 @@ def distinct_orders(run: Run, shop: Shop) -> BatchFeed:
     orders = shop.stream("order_info").select(
         *schemas.POSITION.names, *ORDER_NEEDS, "user_id", "final_total_amount", "original_total_amount"
     )
-    return _distinct_feed(run, "distinct_orders", orders, ORDER_NEEDS)
+    return distinct_feed(run, "distinct_orders", orders, ORDER_NEEDS)
 
 
 def distinct_lines(run: Run, shop: Shop) -> BatchFeed:
     """A feed with the keys and amounts of each line's first complete delivery."""
     lines = shop.stream("order_detail").select(*schemas.POSITION.names, *LINE_NEEDS, "order_price", "sku_num")
-    return _distinct_feed(run, "distinct_lines", lines, LINE_NEEDS)
+    return distinct_feed(run, "distinct_lines", lines, LINE_NEEDS)
 
 
 def store_order_documents(run: Run, orders: DataFrame) -> KeyedTable:
@@ -112,66 +141,99 @@ def store_order_documents(run: Run, orders: DataFrame) -> KeyedTable:
         store.upsert(documents.withColumn("day_label", F.date_format("dt", "yyyyMMdd")), batch_id)
 
     run.start("order_documents", orders, handle, reject=missing_field(ORDER_NEEDS))
-    return store
+    return run.tend(store)
 
 
 def count_sliding_orders(run: Run, orders: DataFrame, length: int = 15, slide: int = 5) -> Table:
-    """Append the orders, buyers and payments of each sliding window of distinct orders, once the window has closed."""
+    """Keep the orders, buyers and payments of each sliding window of distinct orders.
+
+    Buyers cannot be added up, so a batch counts the windows that it touches again, from the orders around its own.
+    """
     job = "sliding_orders"
-    window = F.window("arrived_at", f"{length} seconds", f"{slide} seconds")
-    # Streams have no exact distinct count, so buyers are grouped first and then counted.
-    windows = (
-        run.watermarked(run.with_end(job, orders), "arrived_at")
-        .groupBy(window, "user_id")
-        .agg(F.count("*").alias("orders"), F.sum("final_total_amount").alias("amount"))
-        .groupBy("window")
-        .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"), total("amount").alias("amount"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "orders", "buyers", "amount")
-    )
-    table = Table(run.spark, run.output / job, windows.schema)
-    run.start(job, windows, table.append, on_idle=True)
+    stream = orders.select(F.unix_seconds("arrived_at").alias("second"), "user_id", "final_total_amount")
+    arrivals = run.tend(Table(run.spark, run.progress / f"{job}/arrivals", stream.schema, keys=["second"]))
+    table = run.tend(RevisedTable(run.spark, run.output / job, WINDOW, ["window_start"]))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        around = arrivals.read(where=Ranges.of(batch, "second", block_bits=5).hold("second", length), before=batch_id)
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(around, allowMissingColumns=True)
+        windows = rows.groupBy(F.window(F.timestamp_seconds("second"), f"{length} seconds", f"{slide} seconds")).agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("user_id").alias("buyers"),
+            total("final_total_amount").alias("amount"),
+            F.max("is_new").alias("is_new"),
+        )
+        touched = windows.where("is_new").select("window.*", "orders", "buyers", "amount").toDF(*WINDOW.names)
+        changes = revisions(touched, None, table.keys, batch_id)
+        run.together(lambda: table.append(changes, batch_id), lambda: arrivals.append(batch, batch_id))
+
+    run.start(job, stream, computed_once(count))
     return table
 
 
 def drop_redelivered_lines(run: Run, lines: DataFrame, idle_seconds: int = 600) -> Table:
-    """Append the deliveries whose line id their order does not remember.
+    """Keep every delivery with whether it ``passed``, which it does unless its order remembers its line id.
 
-    An order forgets its line ids when it has been idle for longer than ``idle_seconds``. Unlike a ledger, this
-    memory stays as small as the recent traffic, at the price of letting a very late resend through.
+    An order's memory is its current visit: the deliveries since it was last idle for longer than ``idle_seconds``.
+    Once that has expired, no batch loads it again, except one that brings a late delivery from its time.
     """
     job, gap = "line_deliveries", idle_seconds * 1_000_000
-    passed = Table(run.spark, run.output / job, DELIVERY)
-    memory = Carry(run, job, "memory", record(order_id=LONG, id=LONG, at=LONG))
+    judged = record(DELIVERY, at=LONG, visit_start=LONG, passed=BOOL)
+    table = run.tend(RevisedTable(run.spark, run.output / job, judged, ["at", "seq"]))
+    visit = F.struct("order_id", "visit_start").alias("visit")
+
+    def remembered(batch: DataFrame, batch_id: int) -> DataFrame:
+        orders, moments = batch.select("order_id"), Ranges.of(batch, "at", block_bits=gap.bit_length())
+        awake = table.read(orders, moments.hold("at", gap), batch_id).select(visit).distinct()
+        since = awake.agg(F.min("visit.visit_start")).first()[0]
+        recent = table.read(orders, F.col("at") >= since, batch_id)
+        return lookup(recent.select("*", visit), awake, "visit", "left_semi").drop("visit")
 
-    @computed_once
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A remembered id re-enters as a row without seq at its order's last activity, and goes before any delivery.
-        rows = batch.unionByName(memory.received(batch_id), allowMissingColumns=True)
-        newest = rows.agg(F.max("at")).first()[0]
-        visits = _with_visit_end(rows.withColumn("delivered", F.isnotnull("seq")), gap)
-        with cached(first_per_key(visits, ["order_id", "visit_end", "id"], ["delivered", "at", "seq"])) as firsts:
-            awake = firsts.where(F.col("visit_end") + gap + run.lateness * 1_000_000 >= newest)
-            run.together(
-                lambda: passed.append(firsts.where("delivered"), batch_id),
-                lambda: memory.hand_on(awake.withColumn("at", F.col("visit_end")), batch_id),
-            )
+        if table.is_empty(before=batch_id):
+            return table.append(revisions(_judge_deliveries(batch, gap), None, table.keys, batch_id), batch_id)
+        with cached(remembered(batch, batch_id)) as earlier:
+            rows = _judge_deliveries(batch.union(earlier.select(*batch.columns)), gap)
+            table.append(revisions(rows, earlier, table.keys, batch_id), batch_id)
 
     deliveries = lines.where(all_present(*LINE_NEEDS)).select(*DELIVERY.names, F.unix_micros("arrived_at").alias("at"))
-    run.start(job, deliveries, handle)
-    return passed
+    run.start(job, deliveries, computed_once(handle))
+    return table
 
 
-def _distinct_feed(run: Run, job: str, stream: DataFrame, required: Sequence[str]) -> BatchFeed:
+def distinct_feed(run: Run, job: str, stream: DataFrame, required: Sequence[str]) -> BatchFeed:
+    """A feed with the first delivery of each id that has the ``required`` fields."""
     feed = BatchFeed(run.spark, run.output / job, stream.schema)
-    run.start(job, stream, first_deliveries(run, job, feed.append), reject=missing_field(required))
+    run.start(job, stream, FirstDeliveries(run, job, stream.schema).before(feed.append), reject=missing_field(required))
     return feed
 
 
-def _with_visit_end(rows: DataFrame, gap: int) -> DataFrame:
-    """Add the time of the last row that follows a row of the same order through pauses of at most ``gap``."""
-    placed = rows.withColumn("period", F.struct("order_id", F.expr(f"at - pmod(at, {gap})").alias("since")))
+def _enriched_table(run: Run, name: str, schema: StructType) -> Table:
+    return RevisedTable(run.spark, run.output / name, record(schemas.POSITION, schema), ["id"])
+
+
+def _on_first_deliveries(
+    deliveries: FirstDeliveries, handle: Callable[[DataFrame, Lookups], None]
+) -> Callable[[Lookups], None]:
+    return lambda lookups: deliveries.admit(lookups.facts, lookups.batch_id, lambda fresh, _: handle(fresh, lookups))
+
+
+def _publisher(run: Run, topic: str, schema: StructType) -> Handler:
+    return lambda changes, batch_id: run.broker.publish(revision_messages(changes, topic, schema, "id"), batch_id)
+
+
+def _revise(run: Run, stored: Table, rows: DataFrame, earlier: DataFrame | None, batch_id: int, sink: Handler) -> None:
+    with cached(revisions(rows, earlier, stored.keys, batch_id)) as changes:
+        run.together(lambda: stored.append(changes, batch_id), lambda: sink(changes, batch_id))
+
+
+def _judge_deliveries(deliveries: DataFrame, gap: int) -> DataFrame:
+    """The distinct deliveries of whole visits, with their ``visit_start``. A line's first of a visit has ``passed``."""
+    period = F.struct("order_id", F.expr(f"at - pmod(at, {gap})").alias("since"))
+    placed = deliveries.withColumn("period", period)
     spans = placed.groupBy("period", "order_id").agg(F.min("at").alias("start"), F.max("at").alias("end"))
-    ends = with_session_start(spans, "order_id", "start", "end", gap).selectExpr(
-        "period", "max(end) OVER (PARTITION BY order_id, session_start) AS visit_end"
-    )
-    return lookup(placed, ends, "period", "inner").drop("period")
+    starts = with_session_start(spans, "order_id", "start", "end", gap)
+    starts = starts.selectExpr("period", "session_start AS visit_start")
+    visits = lookup(placed.distinct(), starts, "period", "inner").drop("period")
+    firsts = first_per_key(visits, ["order_id", "visit_start", "id"], ["at", "seq"]).selectExpr("seq", "true AS passed")
+    return visits.join(firsts, "seq", "left").fillna({"passed": False})

@@ -1,33 +1,34 @@
 """A run of one or more streaming jobs: where they write, where they save progress and when they stop."""
 
-import json
 import logging
-import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillflow.session import apply_defaults, setting, side_by_side
+from tillflow.schemas import TEXT, record
+from tillflow.session import apply_defaults, side_by_side
 from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import cached, scratch_path, scratch_scope
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Broker, FolderBroker
+from tillflow.sources.upkeep import Upkeep
 
 Handler = Callable[[DataFrame, int], None]
+AnyTable = TypeVar("AnyTable", bound=Table)
 
 # The arrival time of the row that marks the end of an input: 9999-01-01, in epoch seconds.
 END_OF_INPUT = 253_370_764_800
-REPORT_SECONDS = 120
+# How often batches are logged and tables tidied while jobs run.
+ROUTINE_SECONDS = 30
 STOP_GRACE_SECONDS = 30
 
 log = logging.getLogger(__name__)
-# A job copies the session's settings when it starts, so no two may start at once.
-_starting = threading.Lock()
 
 
 class Run:
@@ -35,9 +36,8 @@ class Run:
 
     By default the jobs work through what has arrived and stop; a later run with the same ``output`` and ``progress``
     carries on from there. With ``every``, such as ``"5 seconds"``, they keep running. ``final`` declares that nothing
-    more will ever arrive, so rows still waiting for a partner or for their window to close are settled too.
-    ``lateness`` is the number of seconds by which the arrival times of one input may be out of order. ``lanes`` is
-    the number of tasks over which a new join will spread the lines of each order that is yet to come.
+    more will ever arrive, so rows still waiting for a partner are settled too. ``lateness`` is the number of seconds of
+    grace before a wait counts as over; a partner that is delivered even later corrects the verdict.
     """
 
     def __init__(
@@ -49,14 +49,9 @@ class Run:
         final: bool = False,
         lateness: int = 5,
         broker: Broker | None = None,
-        lanes: int = 4,
     ):
         if every and final:
             raise ValueError("A run that keeps following its inputs cannot be final.")
-        if lateness < 1:
-            raise ValueError("Arrival times may tie, so lateness must be at least one second.")
-        if lanes < 1:
-            raise ValueError("A join needs at least one lane.")
         apply_defaults(spark)
         self.spark = spark
         self.output = Folder(spark, output)
@@ -64,9 +59,9 @@ class Run:
         self.every = every
         self.final = final
         self.lateness = lateness
-        self.lanes = lanes
         self.broker = broker or FolderBroker(spark, self.output / "topics")
         self.quarantines: dict[str, Table] = {}
+        self._upkeep: dict[str, Upkeep] = {}
         self._running: dict[str, StreamingQuery] = {}
         self._reported: dict[str, int] = {}
 
@@ -83,20 +78,21 @@ class Run:
         try:
             if error is None:
                 self._wait(set(self._running))
+                self.tidy()
         finally:
             self.stop()
 
     def start(
-        self, job: str, stream: DataFrame, handler: Handler, reject: Column | None = None, on_idle: bool = False
+        self, job: str, stream: DataFrame, handler: Handler, reject: Column | None = None, checkpoint: str | None = None
     ) -> None:
         """Hand each micro-batch of ``stream`` to ``handler``, and save progress after it returns.
 
         A batch is handed over again after a failure, so the handler must be safe to repeat. Rows for which ``reject``
-        gives a reason go to the job's quarantine table instead. ``on_idle`` is for streams that emit rows when the
-        watermark moves, and so need a batch even without input.
+        gives a reason go to the job's quarantine table instead. A job that saves its progress elsewhere names a
+        throwaway ``checkpoint``.
         """
-        checkpoint, claim = f"{job}/checkpoint", f"_written_by/{job}"
-        if self.output.exists(claim) and not self.progress.exists(checkpoint):
+        own_checkpoint, claim = f"{job}/checkpoint", f"_written_by/{job}"
+        if not checkpoint and self.output.exists(claim) and not self.progress.exists(own_checkpoint):
             # Batch ids would start again at 0, and the tables would take the new batches for replays.
             raise ValueError(f"{job} has written to {self.output.path} before, but not with this progress location.")
         if reject is not None:
@@ -105,23 +101,29 @@ class Run:
         nothing = no_rows(self.spark, stream.schema)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # The union moves the batch into the caller's session. A stateful stream's own session has adaptive
-            # execution switched off, and with it the splitting of hot keys.
+            # The union moves the batch from the stream's copy of the session into the caller's, with its settings.
             with scratch_scope():
                 handler(nothing.union(batch), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.queryName(f"{job} {self.progress.path}").foreachBatch(handle).trigger(**trigger)
-        with _starting, setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", on_idle):
-            self._running[job] = writer.start(checkpointLocation=self.progress / checkpoint)
+        self._running[job] = writer.start(checkpointLocation=checkpoint or self.progress / own_checkpoint)
         self.output.make(claim)
 
-    def decide_once(self, job: str, decide: Callable[[], dict]) -> dict:
-        """The choices that shape a job's saved state: made at its first start, and the same at every later one."""
-        choices = f"{job}/choices.json"
-        if not self.progress.exists(choices):
-            self.progress.write_text(choices, json.dumps(decide()))
-        return json.loads(self.progress.read_text(choices))
+    def tend(self, table: AnyTable) -> AnyTable:
+        """Take on the upkeep of a table that a job of this run writes to."""
+        self._upkeep[table.folder.path] = Upkeep(table)
+        return table
+
+    def tidy(self) -> None:
+        """Compact the tended tables. The thread that waits for the jobs does so, outside their batches."""
+        for upkeep in self._upkeep.values():
+            upkeep.tidy()
+
+    def quarantine(self, job: str, schema: StructType) -> Table:
+        """The table for the rows that a job cannot use, each with a ``reason``."""
+        self.quarantines[job] = Table(self.spark, self.output / f"quarantine/{job}", record(schema, reason=TEXT))
+        return self.tend(self.quarantines[job])
 
     @contextmanager
     def stage(self) -> Iterator[None]:
@@ -140,10 +142,10 @@ class Run:
                 time.sleep(0.05)
             query.stop()
 
-    def with_end(self, job: str, stream: DataFrame, **values: Column) -> DataFrame:
-        """``stream``, joined in a final run by one row that arrives at the end of time and so outlasts every wait.
+    def with_end(self, job: str, stream: DataFrame) -> DataFrame:
+        """``stream``, joined in a final run by a row of nulls that arrives at the end of time and so ends every wait.
 
-        ``values`` fill the columns that the row needs to get past the job's filters; the others are null.
+        Other rows may still follow it, and then correct what was settled without them.
         """
         ends = Folder(self.spark, self.progress / f"{job}/end")
         ends.make()
@@ -152,19 +154,15 @@ class Run:
             ends.write_text(f"marker-{len(ends.glob('marker-*'))}", "end")
         elif ends.glob("marker-*"):
             raise ValueError(f"A final run has closed {job}. Start it afresh with new output and progress locations.")
-        values["arrived_at"] = F.timestamp_seconds(F.lit(END_OF_INPUT))
-        marker = self.spark.readStream.text(ends.path).withColumns(values).drop("value")
+        marker = self.spark.readStream.text(ends.path).selectExpr(f"timestamp_seconds({END_OF_INPUT}) AS arrived_at")
         return stream.unionByName(marker, allowMissingColumns=True)
 
-    def watermarked(self, stream: DataFrame, column: str) -> DataFrame:
-        return stream.withWatermark(column, f"{self.lateness} seconds")
-
     def together(self, *steps: Callable[[], None]) -> None:
         """Do independent writes of one batch side by side, so that the batch takes as long as the slowest."""
         side_by_side(self.spark, *steps)
 
     def _quarantining(self, job: str, stream: DataFrame, handler: Handler) -> Handler:
-        quarantine = self.quarantines[job] = Table(self.spark, self.output / f"quarantine/{job}", stream.schema)
+        quarantine = self.quarantine(job, stream.schema)
 
         @computed_once
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -177,10 +175,10 @@ class Run:
 
     def _wait(self, jobs: set[str]) -> None:
         """Wait for ``jobs`` to end, and raise as soon as any job of the run fails."""
-        next_report = time.monotonic() + REPORT_SECONDS
+        next_routine = time.monotonic() + ROUTINE_SECONDS
         while awaited := jobs & self._running.keys():
             self._running[awaited.pop()].awaitTermination(1)
-            is_due = time.monotonic() >= next_report
+            is_due = time.monotonic() >= next_routine
             for job, query in list(self._running.items()):
                 has_ended = not query.isActive
                 if has_ended or is_due:
@@ -188,7 +186,8 @@ class Run:
                 if has_ended:
                     self._running.pop(job).awaitTermination()
             if is_due:
-                next_report += REPORT_SECONDS
+                self.tidy()
+                next_routine = time.monotonic() + ROUTINE_SECONDS
 
     def _report(self, job: str, query: StreamingQuery) -> None:
         """Log the batches that a job has finished since its last report."""
@@ -197,8 +196,6 @@ class Run:
                 continue
             self._reported[job] = batch.batchId
             log.info("Batch %d of %s: %d rows in %d ms.", batch.batchId, job, batch.numInputRows, batch.batchDuration)
-            if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                log.warning("Batch %d of %s passed over rows that came later than allowed.", batch.batchId, job)
 
 
 def computed_once(handler: Handler) -> Handler:
