@@ -32,7 +32,8 @@ def brute_force(text: str, items: list[str], matching: Matching) -> list[dict]:
         length = min(len(item), matching.passage_chars)
         starts = {*range(0, len(item) - length, matching.stride), len(item) - length}
         edits = [fewest_edits(item[start : start + length], normalised(text)) for start in starts]
-        if len(item) >= matching.min_chars and (found := [n for n in edits if n <= length * matching.error_rate + 1e-9]):
+        found = [count for count in edits if count <= length * matching.error_rate + 1e-9]
+        if found and len(item) >= matching.min_chars:
             matches.append({"item_id": item_id, "edits": min(found), "passages": len(found)})
     return matches
 
@@ -80,7 +81,7 @@ def test_leaks_are_found_anywhere_in_any_form(spark, shard_chars):
     documents = spark.createDataFrame(rows + rows[1:4], DOCUMENTS).selectExpr("*", "1 AS matches", "2 AS contaminated")
     found = find_contamination(documents, benchmark, shard_chars=shard_chars).collect()
     assert len(found) == len(cases)
-    assert {row.doc_id: [match.item_id for match in row.matches] for row in found} == {n: c[1] for n, c in cases.items()}
+    assert all([match.item_id for match in row.matches] == cases[row.doc_id][1] for row in found)
     assert all(row.contaminated == bool(row.matches) for row in found)
 
     kept = drop_contaminated(documents, benchmark, shard_chars=shard_chars)

@@ -79,7 +79,7 @@ def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     documents = spark.createDataFrame(rows, DOCUMENTS).selectExpr(*[f"{v} AS {n}" for n, v in clashing.items()], "*")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted((row.doc_id, row.component_id) for row in kept.collect()) == [(n, "component_id") for n in range(3, 7)]
+    assert sorted((row.doc_id, row.size) for row in kept.collect()) == [(doc_id, "size") for doc_id in range(3, 7)]
 
 
 def test_empty_table(spark):

@@ -54,8 +54,8 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
 
 
 def test_mix_repeats_whole_rows_by_a_table_of_weights(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "c d", None), (3, "e f", "unlisted"), (None, "g", "x"), (4, None, "x")]
-    documents = spark.createDataFrame(rows, SOURCED).selectExpr("*", "7 AS size", "8 AS copy", "9 AS key", "0 AS target")
+    rows = [*[(1, "a b", "x")] * 2, (2, "c d", None), (3, "e f", "unlisted"), (None, "g", "x"), (4, None, "x")]
+    documents = spark.createDataFrame(rows, SOURCED).selectExpr("*", "7 size", "8 copy", "9 key", "0 target")
     mixed = mix(documents, spark.createDataFrame([("x", 2), (None, 1)], "source string, weight int"))
     assert sorted((row.doc_id, row.copy, row.size) for row in mixed.collect()) == [(1, 1, 7), (1, 2, 7), (2, 1, 7)]
 

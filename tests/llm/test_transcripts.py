@@ -45,7 +45,7 @@ def unmarked_answers(seed: int, count: int) -> list[tuple]:
 
 
 def test_roles_are_recovered_without_training(spark):
-    rows = spark.createDataFrame([(text,) for text in CASES] * 2, "transcript string").selectExpr("*", "1 turns", "2 chat")
+    rows = spark.createDataFrame([(text, 1, 2) for text in CASES] * 2, "transcript string, turns int, chat int")
     formatted = format_transcripts(rows).collect()
     assert len(formatted) == 2 * len(CASES)
     assert {row.transcript: [tuple(turn) for turn in row.turns] for row in formatted} == CASES
@@ -74,7 +74,7 @@ def test_viterbi_finds_the_best_of_all_paths(transcript):
 
     def likelihood(path) -> float:
         steps = zip((6, *path), path, symbols)
-        return sum(model.transitions[before, state] + model.emissions[state, seen].sum() for before, state, seen in steps)
+        return sum(model.transitions[last, state] + model.emissions[state, seen].sum() for last, state, seen in steps)
 
     best = max(map(likelihood, itertools.product(range(6), repeat=len(symbols))))
     assert likelihood(model.best_path(symbols)) == pytest.approx(best)

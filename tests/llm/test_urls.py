@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from tests.llm.support import plan_of, prose
 from tillflow.llm.urls import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
 
@@ -43,7 +41,7 @@ def test_parts_and_rules(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = spark.createDataFrame([(url,) for url in expected] * 2, "url string").selectExpr("*", "1 AS host", "2 AS rule")
+    pages = spark.createDataFrame([(url, 1, 2) for url in expected] * 2, "url string, host int, rule int")
     rows = judge_urls(pages, UrlModel([0.0] * 8, bias=-1.0), RULES).collect()
     assert len(rows) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected

@@ -37,7 +37,7 @@ def awkward_pages() -> list[tuple]:
     return [(page_id, urls[page_id % 4], html) for page_id, html in enumerate(htmls, start=-2)]
 
 
-@pytest.mark.parametrize("pages", [None, awkward_pages(), awkward_pages()[:1], []], ids=["sample", "odd", "one", "none"])
+@pytest.mark.parametrize("pages", [None, awkward_pages(), awkward_pages()[:1], []], ids="sample odd one none".split())
 def test_round_trip_equals_sql(spark, medium, tmp_path, pages):
     table = read_table(spark, medium, "pages") if pages is None else spark.createDataFrame(pages, PAGES)
     table.write.parquet(f"{tmp_path}/pages.parquet")
@@ -47,7 +47,8 @@ def test_round_trip_equals_sql(spark, medium, tmp_path, pages):
 
 def test_written_files_follow_the_format(spark, tmp_path):
     rows, folder = awkward_pages(), tmp_path / "a b%20"
-    pages = spark.createDataFrame([*rows, *rows[:4], (None, None, "x")], PAGES).selectExpr("*", "1 payload", "2 content")
+    pages = spark.createDataFrame([*rows, *rows[:4], (None, None, "x")], PAGES)
+    pages = pages.selectExpr("*", "1 AS payload", "2 AS content")
     write_archives(pages, str(folder))
     records = read_archives(spark, str(folder)).collect()
     assert sorted(int(row.headers["page-id"]) for row in records) == [row[0] for row in rows]
@@ -57,7 +58,8 @@ def test_written_files_follow_the_format(spark, tmp_path):
         magic, size = struct.unpack_from("<II", data)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size]))
         alone = zstandard.ZstdDecompressor(dict_data=dictionary).decompress(data[row.offset :])
-        assert magic == 0x184D2A5D and dictionary.dict_id() == zstandard.get_frame_parameters(data[row.offset :]).dict_id
+        assert magic == 0x184D2A5D
+        assert dictionary.dict_id() == zstandard.get_frame_parameters(data[row.offset :]).dict_id
         assert alone.startswith(b"WARC/1.1\r\n") and alone.endswith(row.payload + b"\r\n\r\n")
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))

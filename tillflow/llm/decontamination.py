@@ -31,9 +31,9 @@ _BLANK = ord(" ")
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak: a passage of an item that a document repeats with at most ``error_rate`` edits a character.
+    """What counts as a leak: an item's passage that a document repeats with at most ``error_rate`` edits a character.
 
-    Items are covered with passages of ``passage_chars`` characters, one every ``stride``; the default is about 13 words.
+    Items are covered with passages of ``passage_chars`` characters, by default about 13 words, one every ``stride``.
     A shorter item is one passage, and one below ``min_chars`` is too common to tell anything. Case is ignored, and any
     run of characters other than letters and digits counts as one blank.
     """

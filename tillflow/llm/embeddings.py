@@ -67,7 +67,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_bytes
 
 
 def _tiles(codes: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal the codes into even blocks, and copy each block to the tile ``(low, high)`` that it shares with each other."""
+    """Deal the codes into even blocks, and copy each to the tile ``(low, high)`` that it shares with each other one."""
     spark = codes.sparkSession
     codes = codes.withColumn("width", F.size("codes"))
     size = codes.agg(F.sum(F.col("width") + _ROW_BYTES)).first()[0] or 0
@@ -86,11 +86,12 @@ def _quantise(vectors: pa.Array) -> pa.Array:
     codes = np.rint(stretched)
     scale = 1 / np.sqrt(np.add.reduceat(stretched**2, offsets[:-1]))
     error = scale * np.sqrt(np.add.reduceat((stretched - codes) ** 2, offsets[:-1]))
-    return pa.StructArray.from_arrays([lists(codes.astype(np.int8), offsets), scale, error], ["codes", "scale", "error"])
+    fields = [lists(codes.astype(np.int8), offsets), scale, error]
+    return pa.StructArray.from_arrays(fields, ["codes", "scale", "error"])
 
 
 def _possible_links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs of rows of a tile, sorted by block, whose cosine may reach ``threshold``, and whether it surely does."""
+    """The pairs in a tile, sorted by block, whose cosine may reach ``threshold``, and whether it surely does."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left_rows = None if low == high else int((tile["block"].to_numpy() == low).sum())
     codes = flat(tile["codes"])[0].reshape(len(tile), -1)

@@ -23,7 +23,8 @@ WITH sized AS (
 ), levels AS (
     SELECT *, (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER fuller, 0))
               / (sum(weight) OVER () - coalesce(sum(weight) OVER fuller, 0)) AS level
-    FROM weighted WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM weighted
+    WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), targets AS (
     SELECT source, source_size, least(3 * source_size, weight * max(level) OVER ())::DOUBLE AS target FROM levels
 )
@@ -125,7 +126,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 
 def _pareto_rank(seed: int) -> Column:
-    """The odds of a uniform draw over the odds of inclusion: zero for a certain document, infinite for a hopeless one."""
+    """The odds of a uniform draw over the odds of inclusion: zero if that is certain, infinite if impossible."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
     inclusion = F.col("inclusion")
     return F.coalesce(F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion), F.lit(float("inf")))

@@ -123,7 +123,7 @@ class _PieceVocabulary:
     def read(cls, path: Path) -> "_PieceVocabulary":
         model = SentencePieceProcessor(model_proto=path.read_bytes())
         joins_words = any("▁" in piece.lstrip("▁") for piece in model.id_to_piece(list(range(len(model)))))
-        keeps_text = model.normalize("a  \x01​ﬁ ") == "▁a▁▁\x01​ﬁ▁"
+        keeps_text = model.normalize("a  \x01\u200bﬁ ") == "▁a▁▁\x01\u200bﬁ▁"
         return cls(path.read_bytes(), keeps_text and not joins_words)
 
     def encoder(self) -> Callable[[list[str]], list]:

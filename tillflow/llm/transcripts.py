@@ -30,7 +30,14 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _NAME = r"([^\W\d_][\w.'-]{0,23}(?: [\w.'-]{1,24})?)"
 _CLOCK = r"(?:[\[(]?\d{1,2}:\d\d(?::\d\d)?(?: ?[AaPp][Mm])?[\])]? )?"
-_SHAPES = (rf"#{{1,4}} {_NAME}(?::|$)", rf"\*\*{_NAME}(?::\*\*|\*\*:)", rf"\[{_NAME}\]:?", rf"<{_NAME}>", rf"{_NAME}[:：]")
+# The shapes of a marker: a heading, bold type, square or angle brackets, and a plain name with a colon.
+_SHAPES = (
+    rf"#{{1,4}} {_NAME}(?::|$)",
+    rf"\*\*{_NAME}(?::\*\*|\*\*:)",
+    rf"\[{_NAME}\]:?",
+    rf"<{_NAME}>",
+    rf"{_NAME}[:：]",
+)
 _MARKER = re.compile(rf"{_CLOCK}(?:{'|'.join(_SHAPES)})(?: |$|(?<=：))")
 _ROLE_OF_WORD = {word: ROLES.index(role) for role, words in ROLE_WORDS.items() for word in words}
 

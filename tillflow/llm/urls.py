@@ -57,7 +57,7 @@ class UrlModel:
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and then up to ``?`` or ``#``.
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; then up to ``?`` or ``#``.
 
     Both are empty for null and for a text without ``://``.
     """
@@ -66,7 +66,7 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 
 
 def url_features(host: Column, path: Column, buckets: int = FEATURES) -> Column:
-    """``(bucket, value)`` for each n-gram of host and path. Each part is scaled by itself, so neither drowns the other."""
+    """``(bucket, value)`` for each n-gram of host and path. The two are scaled apart, so neither drowns the other."""
 
     def of_part(name: str, text: Column) -> Column:
         # Separators all look alike, so that a word has the same n-grams wherever it stands.
