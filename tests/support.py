@@ -2,7 +2,10 @@
 
 import datetime
 import itertools
+import threading
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -132,3 +135,32 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return its physical plan as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def lose_cached_blocks(spark: SparkSession) -> list[int]:
+    """Drop all cached data, as the loss of the only executor would, and return the ids of what was dropped."""
+    rdd_ids = list(spark._jsc.getPersistentRDDs())
+    for rdd_id in rdd_ids:
+        spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+    return rdd_ids
+
+
+@contextmanager
+def repeated_losses(spark: SparkSession, seconds_between: float) -> Iterator[None]:
+    """Within a ``with`` block, Spark again and again loses all that the only executor holds."""
+    ended = threading.Event()
+
+    def lose_everything():
+        environment = spark._jsc.sc().env()
+        while not ended.wait(seconds_between):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            lose_cached_blocks(spark)
+
+    loser = threading.Thread(target=lose_everything)
+    loser.start()
+    try:
+        yield
+        assert loser.is_alive()
+    finally:
+        ended.set()
+        loser.join()

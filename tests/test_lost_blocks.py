@@ -1,42 +1,12 @@
 """Whatever is cached or shuffled may vanish with an executor, and must then be recomputed to the same result."""
 
-import threading
-
 import pytest
 
-from tests.support import assert_equals_its_sql
+from tests.support import assert_equals_its_sql, lose_cached_blocks, repeated_losses
 from tillflow.cli import all_queries
 from tillflow.operators import skew
 from tillflow.sources import scratch
 
-SECONDS_BETWEEN_LOSSES = 2
-
-
-def lose_cached_blocks(spark) -> list[int]:
-    rdd_ids = list(spark._jsc.getPersistentRDDs())
-    for rdd_id in rdd_ids:
-        spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
-    return rdd_ids
-
-
-@pytest.fixture
-def repeated_losses(spark):
-    """Every few seconds, Spark loses all that the only executor holds."""
-    ended = threading.Event()
-
-    def lose_everything():
-        environment = spark._jsc.sc().env()
-        while not ended.wait(SECONDS_BETWEEN_LOSSES):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            lose_cached_blocks(spark)
-
-    loser = threading.Thread(target=lose_everything)
-    loser.start()
-    yield
-    assert loser.is_alive()
-    ended.set()
-    loser.join()
-
 
 @pytest.mark.parametrize("name", ["order_wide_buffer_job", "stream_device_sessions", "sku_copurchase_rank"])
 def test_result_survives_the_loss_of_every_cached_block(spark, small, monkeypatch, name):
@@ -52,6 +22,7 @@ def test_result_survives_the_loss_of_every_cached_block(spark, small, monkeypatc
 
 
 @pytest.mark.parametrize("name", ["trademark_stat_job", "stream_order_completion", "order_wide_backfill"])
-def test_result_survives_losses_at_any_moment(spark, small, monkeypatch, repeated_losses, name):
+def test_result_survives_losses_at_any_moment(spark, small, monkeypatch, name):
     monkeypatch.setattr(skew, "hot_limit", lambda rows, partitions: 5)
-    assert_equals_its_sql(name, all_queries()[name](spark, small), small)
+    with repeated_losses(spark, seconds_between=2):
+        assert_equals_its_sql(name, all_queries()[name](spark, small), small)
