@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def qualified(self) -> str:
+        """The path in full and with its scheme, which names the same place on every machine."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
