@@ -87,7 +87,8 @@ def test_leaks_are_found_anywhere_in_any_form(spark, shard_chars):
     kept = drop_contaminated(documents, benchmark, shard_chars=shard_chars)
     assert kept.columns == documents.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["3", "3", "4", "5", "None"]
-    assert "Exchange" not in plan_of(kept)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
 
 
 def test_query_flags_the_documents_that_hold_an_item(spark, medium):

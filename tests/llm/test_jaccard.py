@@ -3,11 +3,14 @@ import random
 import re
 import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import DOCUMENTS, groups_of, prose, reworded
 from tillflow.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tillflow.llm.links import smallest_reachable
+from tillflow.llm.packed import DEALT, PackedReduction
 from tillflow.llm.queries import jaccard_join, read_table
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -61,6 +64,18 @@ def test_equals_brute_force_at_any_block_size(side_by_side, words, percent, bloc
     side_by_side(check)
 
 
+def test_packed_reduction_over_several_levels(spark):
+    sums = PackedReduction(np.add.reduceat, bits=7, bits_per_level=3)
+    pairs = spark.range(0, 30_000, 1, 5).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 4000)) AS key", "id AS value")
+
+    def deal(batches):
+        for batch in batches:
+            yield from sums.deal(*map(np.asarray, batch.columns)).to_batches()
+
+    found = sums.finish(pairs.mapInArrow(deal, DEALT), lambda *both: pa.table(both, ["k", "v"]), "k long, v long")
+    assert sorted(found.collect()) == sorted(pairs.groupBy("key").sum("value").collect())
+
+
 def test_query_equals_brute_force(spark, medium):
     texts = dict(read_table(spark, medium, "documents").select("doc_id", "text").collect())
     assert as_dict(jaccard_join(spark, medium)) == brute_force(texts)

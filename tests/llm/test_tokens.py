@@ -11,7 +11,7 @@ from tillflow.llm.tokens import _JsonVocabulary, _PieceVocabulary, count_tokens,
 FRAGMENTS = [
     *[" ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"],
     *["word", "It", "'s", "'ll", "'", "12", ".", "!?", "à", "e\u0301", "\u0301", "мир", "世界", "😀", "▁", "Σ"],
-    *["<|endoftext|>", "<|endof", "<s>"],
+    *["<|endoftext|>", "<|endof", "<s>", ",", "。", "、", "々"],
 ]
 
 

@@ -70,11 +70,12 @@ def test_archives_of_other_writers_and_their_faults(spark, tmp_path):
     with_dictionary = zstandard.ZstdCompressor(dict_data=dictionary).compress(record())
     pack = zstandard.ZstdCompressor(write_checksum=True, write_content_size=False).compress
     good = pack(record())
-    # All but the first three files are corrupted on purpose.
+    # All but the first four files are corrupted on purpose.
     files = {
         "plain": (good + skippable(3, b"note") + good, [None, None]),
         "raw_dictionary": (skippable(13, dictionary.as_bytes()) + with_dictionary, [None]),
         "folded": (pack(record(Note="first\r\n\tsecond")), [None]),
+        "bare_line_ends": (pack(record(b"HTTP/1.0 200 OK\n\nhello", Content_Type="application/http")), [None]),
         "no_dictionary": (with_dictionary, ["ictionary"]),
         "late_dictionary": (good + skippable(13, dictionary.as_bytes()), [None, "must come first"]),
         "cut_off": (good + good[:-9], [None, "ends within"]),

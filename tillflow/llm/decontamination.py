@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import lists, members, offsets_of, run_starts, spans
-from tillflow.llm.rows import map_texts, readable, settle
+from tillflow.llm.rows import broadcast, map_texts, readable, settle
 from tillflow.operators.running import OrderedGroups
 
 SHARD_CHARS = 2_000_000
@@ -27,6 +27,7 @@ MATCHES = "array<struct<item_id: long, edits: int, passages: int>>"
 _HITS_AT_ONCE = 1 << 19
 _ALIGNED_AT_ONCE = 4096
 _BLANK = ord(" ")
+_LOWER_HALF = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,14 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), shard_chars: int = SHARD_CHARS
 ) -> DataFrame:
     """The rows whose ``text`` leaks no item of the ``benchmark``, unchanged. Each is judged alone, by its text only."""
-    for matches in _searches(benchmark, matching, shard_chars):
-        documents = documents.where(F.size(matches) == 0)
-    return documents
+    first, *others = _searches(benchmark, matching, shard_chars)
+    if others:
+        # Further shards get passes of their own, so that no task holds more than one index.
+        digest = F.sha2("text", 256)
+        found = [documents.where(F.size(matches) > 0).select(digest.alias("digest")) for matches in others]
+        leaked = settle(functools.reduce(DataFrame.union, found).distinct(), "leaked-texts")
+        documents = documents.join(leaked, digest == leaked["digest"], "left_anti")
+    return documents.where(F.size(first) == 0)
 
 
 def _searches(benchmark: DataFrame, matching: Matching, shard_chars: int) -> Iterator[Column]:
@@ -97,8 +103,8 @@ def _searches(benchmark: DataFrame, matching: Matching, shard_chars: int) -> Ite
         items = settle(items.withColumn("shard", F.expr(f"coalesce(ahead, 0) div {shard_chars}")), "benchmark")
 
     def search(shard: pa.Table) -> Column:
-        index = benchmark.sparkSession.sparkContext.broadcast(_Index(shard, matching).fields())
-        return map_texts(lambda texts: _Index.restored(index.value, matching).search(texts), "text", MATCHES)
+        index = broadcast(benchmark.sparkSession, _Index(shard, matching))
+        return map_texts(lambda texts: index.value.search(texts), "text", MATCHES)
 
     for number in range(shards):
         yield search(items.where(F.col("shard") == number).select("item_id", "text").toArrow())
@@ -155,16 +161,6 @@ class _Index:
         self.first_gram = offsets_of(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
         self.occupied = np.diff(self.first_gram) > 0
 
-    def fields(self) -> dict:
-        """The index as plain arrays, which can be broadcast to executors that lack this module."""
-        return {name: value for name, value in vars(self).items() if name != "matching"}
-
-    @classmethod
-    def restored(cls, fields: dict, matching: Matching) -> "_Index":
-        index = cls.__new__(cls)
-        vars(index).update(fields, matching=matching)
-        return index
-
     @property
     def half_band(self) -> int:
         """The diagonals that one match can span. A band has twice as many, so every match lies within some band."""
@@ -202,19 +198,24 @@ class _Index:
             yield from self._full_passages(*self._full_bands(position, gram), starts)
 
     def _full_bands(self, position: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hits, as position, q-gram and band, in the bands where a whole item has enough. Sorted by band."""
-        strip = (position - self.gram_start[gram] + len(self.chars)) // self.half_band
-        cell = (self.gram_item[gram].astype(np.int64) << 32) + strip + 1
+        """The hits, as position, q-gram and band, in the bands where a whole item has enough. Sorted by band.
+
+        Diagonals are cut into strips of half a band. A cell is one item's strip, with the item in its upper 32 bits,
+        and a band is named after the first of its two cells.
+        """
+        strip = (position - self.gram_start[gram] + len(self.chars)) // self.half_band + 1
+        cell = (self.gram_item[gram].astype(np.int64) << 32) + strip
         ordered = np.sort(cell)
-        fewest = max(int(self.needed[self.length > 0].min()) - 1, 0)
-        promising = np.unique(ordered[fewest:][ordered[fewest:] - ordered[: max(len(ordered) - fewest, 0)] <= 1])
+        # Among sorted cells, a band can be full only where the hit that would fill it is still in the next cell.
+        filling = ordered.take(np.arange(len(ordered)) + self.needed[ordered >> 32] - 1, mode="clip")
+        promising = np.unique(ordered[filling - ordered <= 1])
         bands = np.union1d(promising - 1, promising)
         shared = np.searchsorted(ordered, bands + 2) - np.searchsorted(ordered, bands)
         bands = bands[shared >= self.needed[bands >> 32]]
 
-        near = np.zeros(strip.max() + 3, bool)
-        near[bands & 0xFFFFFFFF] = near[(bands & 0xFFFFFFFF) + 1] = True
-        hit = np.repeat(np.flatnonzero(near[strip + 1]), 2)
+        near = np.zeros(strip.max() + 2, bool)
+        near[bands & _LOWER_HALF] = near[(bands & _LOWER_HALF) + 1] = True
+        hit = np.repeat(np.flatnonzero(near[strip]), 2)
         band = cell[hit] - np.arange(len(hit)) % 2
         kept = np.flatnonzero(np.isin(band, bands))
         kept = kept[np.argsort(band[kept], kind="stable")]
@@ -233,8 +234,8 @@ class _Index:
             lowest = np.searchsorted(self.passage_stop, at + self.matching.q)
             hit, place = members(np.maximum(np.searchsorted(self.passage_start, at, "right") - lowest, 0))
             cells, shared = np.unique((group[hit] << 32) + lowest[hit] + place, return_counts=True)
-            first, passage = firsts[part][cells >> 32], cells & 0xFFFFFFFF
-            regions = np.column_stack([text[first], passage, (band[first] & 0xFFFFFFFF) - 1])
+            first, passage = firsts[part][cells >> 32], cells & _LOWER_HALF
+            regions = np.column_stack([text[first], passage, (band[first] & _LOWER_HALF) - 1])
             yield regions[(shared >= self.needed[self.passage_item[passage]]) & (text[first] >= 0)]
 
     def _align(

@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import byte_batches, flat, lists, members, offsets_of, run_starts, scramble, spans, utf8
+from tillflow.llm.arrays import byte_batches, flat, lists, members, offsets_of, scramble, spans, utf8
 from tillflow.llm.links import TALLY, Tally, pairs_where, slab_pairs, with_groups
-from tillflow.llm.rows import one_row_per_id, settle
+from tillflow.llm.packed import DEALT, PackedReduction
+from tillflow.llm.rows import one_row_per_id, settle, settle_alone
 from tillflow.llm.words import find_words, hash_spans
 from tillflow.operators.joins import having_keys, lookup
 
@@ -59,23 +60,11 @@ def jaccard_groups(
     sets = settle(_shingle_sets(texts, words, with_shingles=False), "set-sizes")
     classes = sets.where("size > 0").groupBy("fingerprint", "size")
     classes = settle(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
-
-    entries = classes.agg(F.sum("size")).first()[0] or 0
-    private = _private_counts(texts, words, buckets=entries // (2 * block_entries) + 1)
-    counted = classes.join(private, F.col("fingerprint.owner") == private["owner"], "left")
-    hopeful = counted.where(F.col("size") - F.coalesce("private", F.lit(0)) >= _least_overlap(F.col("size"), percent))
-    hopeful = settle(hopeful.select("id", "copies"), "hopeful-rows")
-    matrix = _shingle_sets(having_keys(texts, hopeful.selectExpr("id AS doc_id")), words, with_shingles=True)
-    matrix = settle(matrix.drop("fingerprint"), "incidence")
-
-    visits = _visits(_blocked(_probes(matrix, percent), block_entries), percent)
-    tiles = matrix.join(hopeful, "id").join(visits, "id")
-    tiles = tiles.withColumns({"low": F.least("block", "visited"), "high": F.greatest("block", "visited")})
-    tallies = tiles.groupBy("low", "high").applyInArrow(lambda tile: _multiply_tile(tile, percent), TALLY)
+    tallies = settle_alone(texts.sparkSession, lambda: _product(texts, classes, words, percent, block_entries), "links")
 
     records = lookup(sets, classes.selectExpr("fingerprint", "id AS representative", "copies"), "fingerprint")
     records = records.withColumn("representative", F.coalesce("representative", "id")).fillna({"copies": 1})
-    grouped = with_groups(records, settle(tallies, "tallies"))
+    grouped = with_groups(records, tallies)
     return grouped.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -89,6 +78,21 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
     return having_keys(documents, settle(kept, "kept-ids"))
 
 
+def _product(texts: DataFrame, classes: DataFrame, words: int, percent: int, block_entries: int) -> DataFrame:
+    """The tallies of all tiles of the product, which has a row for each of the ``classes`` of equal sets."""
+    private = _private_counts(texts, words, classes.agg(F.sum("size")).first()[0] or 0, block_entries)
+    counted = classes.join(private, F.col("fingerprint.owner") == private["owner"], "left")
+    hopeful = counted.where(F.col("size") - F.coalesce("private", F.lit(0)) >= _least_overlap(F.col("size"), percent))
+    hopeful = settle(hopeful.select("id", "copies"), "hopeful-rows")
+    matrix = _shingle_sets(having_keys(texts, hopeful.selectExpr("id AS doc_id")), words, with_shingles=True)
+    matrix = settle(matrix.drop("fingerprint"), "incidence")
+
+    visits = _visits(_blocked(_probes(matrix, percent), block_entries), percent)
+    tiles = matrix.join(hopeful, "id").join(visits, "id")
+    tiles = tiles.withColumns({"low": F.least("block", "visited"), "high": F.greatest("block", "visited")})
+    return tiles.groupBy("low", "high").applyInArrow(lambda tile: _multiply_tile(tile, percent), TALLY)
+
+
 def _least_overlap(size: Column, percent: int) -> Column:
     """The fewest shingles that a set shares with any partner, and so also the smallest size of a partner."""
     return F.ceil(size * percent / 100)
@@ -147,48 +151,32 @@ def _shingle_sets(texts: DataFrame, words: int, with_shingles: bool) -> DataFram
     return texts.mapInArrow(describe, schema + (", shingles array<long>" if with_shingles else ""))
 
 
-def _private_counts(texts: DataFrame, words: int, buckets: int) -> DataFrame:
+def _private_counts(texts: DataFrame, words: int, entries: int, block_entries: int) -> DataFrame:
     """``(owner, private)``: for each set, a number of its shingles that surely are in no other set.
 
-    Any lower bound will do, so this shuffle, the only one that follows the size of the whole corpus, is kept small.
-    It carries the half of all shingles that hash lowest, by 32 bits each within their bucket, and once per batch.
+    This is the only shuffle that follows the size of the whole corpus. Any lower bound will do, so it looks for
+    witnesses among just the half of all shingles whose hash is positive.
     """
-
-    def bucketed(order: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        """One row of lists per bucket. ``order`` holds ascending 63-bit hashes."""
-        bucket = (order >> 32) * buckets >> 31
-        starts = run_starts(bucket)
-        cut = {name: lists(values, np.append(starts, len(bucket))) for name, values in columns.items()}
-        return pa.table({"bucket": bucket[starts], **cut})
+    owners_by_shingle = PackedReduction.sized(_sole_owner, entries // 2, block_entries)
+    counts_by_owner = PackedReduction.sized(np.add.reduceat, entries // 2, block_entries)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch["text"][rows] for batch in batches for rows in byte_batches(batch["text"], 2 << 20)):
             sets = _Sets.of(part, words)
             shingles, owners = sets.shingles.view(np.int64), np.repeat(sets.checksums(0), sets.sizes)
-            shingles, owners = _sole_owners(shingles[shingles >= 0], owners[shingles >= 0])
-            yield from bucketed(shingles, shingles=shingles.astype(np.int32), owners=owners).to_batches()
-
-    def count(postings: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(flat(postings["shingles"])[0], flat(postings["owners"])[0])
-        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-        return bucketed((owners >> 1) + (1 << 62), owners=owners, counts=counts)
+            yield from owners_by_shingle.deal(shingles[shingles > 0], owners[shingles > 0]).to_batches()
 
-    def add_up(counts: pa.Table) -> pa.Table:
-        owners, which = np.unique(flat(counts["owners"])[0], return_inverse=True)
-        return pa.table({"owner": owners, "private": np.bincount(which, flat(counts["counts"])[0]).astype(np.int64)})
+    def credit(shingles: np.ndarray, owners: np.ndarray) -> pa.Table:
+        return counts_by_owner.deal(*np.unique(owners[owners != _SHARED], return_counts=True))
 
-    postings = texts.select("text").mapInArrow(post, "bucket long, shingles array<int>, owners array<long>")
-    counts = postings.groupBy("bucket").applyInArrow(count, "bucket long, owners array<long>, counts array<long>")
-    return counts.groupBy("bucket").applyInArrow(add_up, "owner long, private long")
+    credits = owners_by_shingle.finish(texts.select("text").mapInArrow(post, DEALT), credit, DEALT)
+    counts = counts_by_owner.finish(credits, lambda *sums: pa.table(sums, ["key", "sum"]), "key long, sum long")
+    return counts.toDF("owner", "private")
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in order, each with its only owner or else marked as shared."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    starts = run_starts(shingles)
+def _sole_owner(owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
     lowest, highest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
-    return shingles[starts], np.where(lowest == highest, lowest, _SHARED)
+    return np.where(lowest == highest, lowest, _SHARED)
 
 
 def _probes(matrix: DataFrame, percent: int) -> DataFrame:

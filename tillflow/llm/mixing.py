@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.rows import one_row_per_id, quoted_columns, settle
 from tillflow.operators.joins import lookup
-from tillflow.operators.running import OrderedGroups, ranked
+from tillflow.operators.running import ranked
 
 MAX_COPIES = 3
 
@@ -68,6 +68,7 @@ def plan_mix(
     wish = F.log1p("size") if priority is None else F.greatest(F.nanvl("priority", F.lit(0.0)), F.lit(0.0))
     sized = sized.withColumn("priority", wish)
     totals = sized.groupBy("source").agg(
+        F.count("*").alias("documents"),
         F.sum("size").alias("source_size"),
         # A decimal sum is the same in any order, and so is then the draw.
         F.sum((F.col("priority") * F.col("size")).cast("decimal(38,9)")).cast("double").alias("mass"),
@@ -78,11 +79,8 @@ def plan_mix(
     sources = sources.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})
     rows = lookup(sized, sources.withColumn("key", F.struct("source")).drop("source"), "key", "inner")
     inclusion = F.least(F.coalesce(F.try_divide(F.col("rest") * F.col("priority"), "mass"), F.lit(0.0)), F.lit(1.0))
-    rows = rows.withColumns({"inclusion": inclusion, "key": F.to_json("key")}).withColumn("rank", _pareto_rank(seed))
-
-    in_rank_order = OrderedGroups.sized_by(sized.select(F.to_json("key").alias("key")), "key", ["rank", "doc_id"])
-    rows = in_rank_order.before(in_rank_order.arrange(rows), ahead=(F.sum, "size"))
-    drawn = F.coalesce("ahead", F.lit(0)) + F.col("size") / 2 < F.col("rest")
+    rows = _with_words_ahead(rows.withColumn("inclusion", inclusion).withColumn("rank", _pareto_rank(seed)))
+    drawn = F.col("ahead") + F.col("size") / 2 < F.col("rest")
     rows = rows.withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + drawn.cast("long")).otherwise(0))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
@@ -126,7 +124,28 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 
 def _pareto_rank(seed: int) -> Column:
-    """The odds of a uniform draw over the odds of inclusion: zero if that is certain, infinite if impossible."""
+    """The logarithm of the odds of a uniform draw over those of inclusion. Certain documents rank first."""
+
+    def log_odds(probability: Column) -> Column:
+        return F.log(F.greatest(probability, F.lit(1e-100))) - F.log(F.greatest(1 - probability, F.lit(1e-100)))
+
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
-    inclusion = F.col("inclusion")
-    return F.coalesce(F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion), F.lit(float("inf")))
+    return log_odds(uniform) - log_odds(F.col("inclusion"))
+
+
+def _with_words_ahead(rows: DataFrame) -> DataFrame:
+    """Add ``ahead``, the words of a document's source that rank before it.
+
+    No source is sorted in one task. Ranks are cut into slices that are summed first, so finely that the number of a
+    source's slices and the size of each both follow the square root of its number of documents.
+    """
+
+    def sum_before(group: Sequence[str], *order: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(earlier), F.lit(0))
+
+    part = ["key", "slice"]
+    sliced = rows.withColumn("slice", F.floor(F.col("rank") * F.sqrt("documents") / 8))
+    offsets = sliced.groupBy(*part).agg(F.sum("size").alias("size")).select(*part, sum_before(["key"], "slice"))
+    joined = sliced.join(offsets.toDF(*part, "ahead"), part)
+    return joined.withColumn("ahead", F.col("ahead") + sum_before(part, "rank", "doc_id"))

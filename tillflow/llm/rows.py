@@ -1,22 +1,35 @@
 """Steps on whole tables that several corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import byte_batches
 from tillflow.session import setting
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, scratch_path, scratch_scope
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffle files that it took to make them."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
         return materialize(rows, label)
 
 
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like ``settle`` for the result of ``build``, also removing the tables that were settled on the way to it."""
+    path = scratch_path(spark, label)
+    with scratch_scope(), setting(spark, _FREE_SHUFFLE_FILES, True):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def readable(text: Column | str) -> Column:
     """A text that Python can decode: null becomes empty, and broken UTF-8 the replacement character."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -32,6 +45,16 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, retu
     return F.arrow_udf(in_batches, returns).asNondeterministic()(readable(text))
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which the executors need not have."""
+
+    class WithItsClass:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsClass())
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` without null ids and with one row for each id: of differing rows, the one whose JSON hashes highest.
 

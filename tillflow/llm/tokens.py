@@ -1,4 +1,4 @@
-"""Counting the tokens of texts exactly as a tokenizer would, without ever holding the tokens of a long text.
+"""Counting the tokens of texts exactly as a tokenizer would, without holding all the tokens of a long text.
 
 Texts are cut at boundaries that no token of the vocabulary can cross, and the pieces are dealt into batches of equal
 bytes, so one huge text spreads over many batches and many tiny ones share one. A batch encodes each distinct piece
@@ -9,7 +9,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillflow.llm.arrays import byte_batches, offsets_of, spans, utf8
-from tillflow.llm.rows import readable
+from tillflow.llm.rows import broadcast, readable
 
 BATCH_BYTES = 16 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -29,6 +29,7 @@ _ENCODED_AT_ONCE = 128 << 10
 # The bytes that end no white space character, in any script.
 _ENDS_WORD = np.ones(256, bool)
 _ENDS_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace() or code == 0x180E]] = False
+_IS_ALPHANUMERIC = np.array([byte < 0x80 and chr(byte).isalnum() for byte in range(256)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -47,15 +48,13 @@ def count_tokens(documents: DataFrame, vocabulary: str | Path, batch_bytes: int
     kinds = {".json": _JsonVocabulary, ".model": _PieceVocabulary}
     if path.suffix not in kinds or path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is not a .json or .model vocabulary of at most {MAX_VOCABULARY_BYTES} bytes.")
-    kind = kinds[path.suffix]
-    shipped = documents.sparkSession.sparkContext.broadcast(astuple(kind.read(path)))
+    shipped = broadcast(documents.sparkSession, kinds[path.suffix].read(path))
 
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded = kind(*shipped.value)
-        encode = loaded.encoder()
+        cuts, encode = shipped.value.cuts, shipped.value.encoder()
         for texts in batches:
             parts = [texts[rows] for rows in byte_batches(texts, batch_bytes)] or [texts]
-            yield pa.array(np.concatenate([_count(part, loaded.cuts, encode, batch_bytes) for part in parts]))
+            yield pa.array(np.concatenate([_count(part, cuts, encode, batch_bytes) for part in parts]))
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     # The count is deterministic, but each expression that uses it would otherwise get a copy of the function.
@@ -93,8 +92,8 @@ class _JsonVocabulary:
         by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
         added = settings.get("added_tokens") or []
-        takes_space = any(token.get("rstrip") or re.search(r"\s", token["content"]) for token in added)
-        return cls(definition, bool(by_pattern and not alters_text and not takes_space))
+        spans_a_cut = any(token.get("rstrip") or re.search(r"[\s.,\u3000-\u303f]", token["content"]) for token in added)
+        return cls(definition, bool(by_pattern and not alters_text and not spans_a_cut))
 
     def encoder(self) -> Callable[[list[str]], list]:
         # Spark gives each task one core.
@@ -105,10 +104,18 @@ class _JsonVocabulary:
         return lambda pieces: tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut where white space begins: no match of the pattern runs on into it, and none looks back."""
+        """Cut where white space begins, and before a full stop or comma that follows a letter or digit.
+
+        No match of the pattern runs across such a place, and none looks back.
+        """
         is_cut = np.zeros(len(data) + 1, bool)
         if self.can_cut:
             is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & _ENDS_WORD[data[:-1]]
+            stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[stops] = _IS_ALPHANUMERIC[data[stops - 1]]
+            # Their ideographic forms, U+3001 and U+3002, after an ideograph from U+5000 to U+8FFF.
+            stops = 3 + np.flatnonzero((data[3:-2] == 0xE3) & (data[4:-1] == 0x80))
+            is_cut[stops] = np.isin(data[stops + 2], (0x81, 0x82)) & np.isin(data[stops - 3], range(0xE5, 0xE9))
         return data, offsets, is_cut
 
 

@@ -11,7 +11,7 @@ import itertools
 import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -69,6 +69,7 @@ def write_archives(
     if target.glob("*"):
         raise FileExistsError(f"{folder} is not empty.")
     target.make()
+    location = target.qualified()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -81,7 +82,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[start : start + 64] for batch in batches for start in range(0, len(batch), 64))
         formatted = (_format(date=date, **page) for part in parts for page in part.to_pylist())
-        _write_archive(formatted, folder, f"part-{TaskContext.get().partitionId():05}.warc.zst")
+        _write_archive(formatted, location, f"part-{TaskContext.get().partitionId():05}.warc.zst")
         yield from ()
 
     records.mapInArrow(write, "nothing boolean").write.format("noop").mode("append").save()
@@ -125,7 +126,7 @@ def read_archives(
     return small.union(large).mapInArrow(read, schema)
 
 
-def _take(items: Iterator, size, most: int, budget: int) -> list:
+def _take(items: Iterator, size: Callable[..., int], most: int, budget: int) -> list:
     """The next items, until there are ``most`` of them or their sizes reach ``budget``."""
     taken = []
     for item in items:
@@ -137,9 +138,7 @@ def _take(items: Iterator, size, most: int, budget: int) -> list:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and name for a path as Hadoop spells it, which leaves special characters unescaped."""
-    if not re.match(r"\w+:/", path):
-        return FileSystem.from_uri(path)
+    """Arrow's file system and name for a full path as Hadoop spells it, with special characters unescaped."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
@@ -284,7 +283,7 @@ def _parse(frame: bytes) -> dict:
 
     payload = rest[:-4]
     if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(b"\r\n\r\n")[2]
+        payload = b"".join(re.split(rb"\r?\n\r?\n", payload, maxsplit=1)[1:])
     method, _, digest = headers.get("warc-payload-digest", "").partition(":")
     is_whole = kind != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys()
     if is_whole and method.lower() == "sha1":

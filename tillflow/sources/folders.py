@@ -88,7 +88,7 @@ class Folder:
             self.discard(name)
 
     @contextmanager
-    def drafts(self, rows: DataFrame, partition: str | None = None) -> Iterator[dict[str, str]]:
+    def drafts(self, rows: DataFrame, partition: str | None = None, **options: int) -> Iterator[dict[str, str]]:
         """Write ``rows`` as Parquet where readers do not look, ready to be moved into place.
 
         Yields the folder written for each partition, such as ``dt=2024-01-15``. Unpartitioned rows come under the
@@ -97,11 +97,11 @@ class Folder:
         draft = self.reserve("_draft")
         try:
             if partition:
-                rows.write.partitionBy(partition).parquet(self / draft)
+                rows.write.options(**options).partitionBy(partition).parquet(self / draft)
                 yield {posixpath.basename(name): name for name in self.glob(f"{draft}/{partition}=*")}
             else:
                 # A partitioned write, unlike a plain one, leaves no file behind when there are no rows.
-                rows.withColumn("draft", F.lit(0)).write.partitionBy("draft").parquet(self / draft)
+                rows.withColumn("draft", F.lit(0)).write.options(**options).partitionBy("draft").parquet(self / draft)
                 yield {"": name for name in self.glob(f"{draft}/draft=*")}
         finally:
             self.discard(draft)

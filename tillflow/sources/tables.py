@@ -19,6 +19,9 @@ from tillflow.schemas import TEXT, record
 from tillflow.sources.feeds import no_rows
 from tillflow.sources.folders import Folder
 
+# A lookup reads whole Parquet pages, so these hold a tenth of the usual rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 class Commit(NamedTuple):
     """One folder of a table."""
@@ -117,7 +120,7 @@ class Table:
         if self.partition:
             # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
             return self.folder.drafts(rows.hint("rebalance", self.partition), self.partition)
-        return self.folder.drafts(rows.sortWithinPartitions(*self.keys) if self.keys else rows)
+        return self.folder.drafts(rows.sortWithinPartitions(*self.keys) if self.keys else rows, **SMALL_PAGES)
 
 
 class KeyedTable(Table):

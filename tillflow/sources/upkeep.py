@@ -3,7 +3,7 @@
 import itertools
 import time
 
-from tillflow.sources.tables import Commit, Table
+from tillflow.sources.tables import SMALL_PAGES, Commit, Table
 
 MAX_FOLDERS = 12
 READER_GRACE_SECONDS = 3600
@@ -37,7 +37,7 @@ class Upkeep:
         table, keys = self.table, self.table.keys
         rows = table.merge(table.scan(commits))
         rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows.hint("rebalance")
-        with table.folder.drafts(rows.to(table.schema), table.partition) as drafts:
+        with table.folder.drafts(rows.to(table.schema), table.partition, **SMALL_PAGES) as drafts:
             for draft in drafts.values():
                 table.folder.move(draft, commits[0]._replace(last=commits[-1].last).name)
 

@@ -65,7 +65,7 @@ def keep_skus(run: Run, shop: Shop, folder: str | None = None) -> KeyedTable:
         if outdated is not None:
             changes = changes.union(outdated.select(*changes.columns))
         skus = lookups.hold(latest_per_key(changes, ["id"]))
-        named = name_sku_parents(skus, lookups.parent_changes(skus))
+        named = name_sku_parents(skus, lookups.changes_of(SKU_PARENT_KEYS, skus))
         stored.append(named.withColumns({"revision": F.lit(0), "batch_id": F.lit(lookups.batch_id)}))
 
     start_with_lookups(run, "dim_sku_info", shop.stream("sku_info"), ["id"], shop, SKU_PARENT_KEYS, handle)

@@ -31,6 +31,8 @@ from tillflow.streaming.runs import Handler, Run, computed_once
 
 # The topics of enriched orders and lines, under the names that their consumers subscribe to.
 ORDER_TOPIC, LINE_TOPIC = "DWD_ORDER_INFO", "DWD_ORDER_DETAIL"
+# The dimensions of an order, and the columns that point to them.
+ORDER_KEYS = {"base_province": "province_id", "user_info": "user_id"}
 
 ORDER_DOCUMENT = record(
     dt=DATE, id=LONG, day_label=TEXT, seq=LONG, user_id=LONG, order_status=TEXT, final_total_amount=MONEY, document=TEXT
@@ -60,7 +62,7 @@ def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> Table:
     deliveries = FirstDeliveries(run, job, stream.schema, passed=stored)
 
     def enrich(orders: DataFrame, lookups: Lookups) -> DataFrame:
-        provinces, users = (lookups.changes_for(table, orders) for table in ("base_province", "user_info"))
+        provinces, users = lookups.changes_of(ORDER_KEYS, orders).values()
         return enrichment.enrich_orders_on_arrival(orders, provinces, label_users(users, as_of))
 
     def handle(fresh: DataFrame, lookups: Lookups) -> None:
@@ -76,8 +78,7 @@ def enrich_orders(run: Run, shop: Shop, as_of: datetime.date) -> Table:
             _revise(run, stored, enrich(orders, lookups), earlier, lookups.batch_id, publish)
             state.append(buyers.where("is_new"))
 
-    keys = {"base_province": "province_id", "user_info": "user_id"}
-    start_with_lookups(run, job, stream, ORDER_NEEDS, shop, keys, _on_first_deliveries(deliveries, handle))
+    start_with_lookups(run, job, stream, ORDER_NEEDS, shop, ORDER_KEYS, _on_first_deliveries(deliveries, handle))
     return stored
 
 
@@ -87,7 +88,7 @@ def enrich_lines(run: Run, shop: Shop) -> Table:
 
     def enrich(lines: DataFrame, lookups: Lookups) -> DataFrame:
         skus = lookups.changes_for("sku_info", lines)
-        return enrichment.enrich_lines_on_arrival(lines, skus, lookups.parent_changes(skus))
+        return enrichment.enrich_lines_on_arrival(lines, skus, lookups.changes_of(SKU_PARENT_KEYS, skus))
 
     keys, publish = {"sku_info": "sku_id"} | SKU_PARENT_KEYS, _publisher(run, LINE_TOPIC, schemas.ENRICHED_LINE)
     keep_enriched(run, "line_enrichment", shop.stream("order_detail"), LINE_NEEDS, shop, keys, stored, enrich, publish)
