@@ -7,6 +7,7 @@ import sys
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -14,6 +15,7 @@ from tests.support import repeated_losses
 from tillflow.llm import queries
 from tillflow.llm.__main__ import parse_arguments, save_result
 from tillflow.llm.quality import QualityModel
+from tillflow.llm.rows import ARROW_BATCH_BYTES, bound_batches
 
 
 @pytest.mark.parametrize("query", [queries.jaccard_join, queries.source_mix, queries.warc_round_trip])
@@ -36,3 +38,14 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, pyarrow, sys; print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a']))[0])"
     bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     assert subprocess.check_output([sys.executable, "-c", program], input=score, cwd=tmp_path, env=bare) == b"0.5\n"
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session, length = spark.newSession(), ARROW_BATCH_BYTES // 8
+    bound_batches(session)
+    texts = session.range(40, numPartitions=1).selectExpr(f"rpad(string(id), {length}, 'x') AS text")
+    seen = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(seen) >= 40 * length and max(seen) <= ARROW_BATCH_BYTES + 2 * length

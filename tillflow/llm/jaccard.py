@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import byte_batches, flat, lists, members, offsets_of, scramble, spans, utf8
 from tillflow.llm.links import TALLY, Tally, pairs_where, slab_pairs, with_groups
 from tillflow.llm.packed import DEALT, PackedReduction
-from tillflow.llm.rows import one_row_per_id, settle, settle_alone
+from tillflow.llm.rows import bound_batches, one_row_per_id, settle, settle_alone
 from tillflow.llm.words import find_words, hash_spans
 from tillflow.operators.joins import having_keys, lookup
 
@@ -55,6 +55,7 @@ def jaccard_groups(
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be above 0 and at most 100.")
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = one_row_per_id(texts, "doc_id")
     sets = settle(_shingle_sets(texts, words, with_shingles=False), "set-sizes")

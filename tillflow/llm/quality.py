@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import Adam, flat, lists, members, offsets_of, sigmoid, utf8
-from tillflow.llm.rows import labelled_sample, map_texts
+from tillflow.llm.rows import bound_batches, labelled_sample, map_texts
 
 TRAINING_ROWS = 8000
 TRAINING_CHUNKS = 8
@@ -110,6 +110,7 @@ def fit_quality(
         chunks, counts = _chunks(texts, max_chunks)
         return lists(chunks.ravel().view(np.int8), offsets_of(counts * CHUNK_BYTES))
 
+    bound_batches(documents.sparkSession)
     sample = labelled_sample(documents, labels, label, max_rows)
     chunked = map_texts(example, "text", "array<byte>").alias("chunks")
     examples = sample.select(F.xxhash64("text").alias("order"), "label", chunked).toArrow().sort_by("order")

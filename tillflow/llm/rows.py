@@ -12,9 +12,20 @@ from tillflow.llm.arrays import byte_batches
 from tillflow.session import setting
 from tillflow.sources.scratch import materialize, scratch_path, scratch_scope
 
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Each task holds several copies of a batch outside the heap, where Spark neither counts nor spills them.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffle files that it took to make them."""
     with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import Adam, byte_batches, flat, lists, members, offsets_of, run_starts, sigmoid, utf8
-from tillflow.llm.rows import labelled_sample, map_texts, settle
+from tillflow.llm.rows import bound_batches, labelled_sample, map_texts, settle
 from tillflow.llm.words import find_words, hash_spans
 from tillflow.sources.scratch import scratch_scope
 
@@ -61,6 +61,7 @@ def fit_toxicity(
     abuse their worst passage holds, and cut into ``flag_grades`` equal parts. Without a toxic and a clean example the
     model calls everything clean.
     """
+    bound_batches(documents.sparkSession)
     with scratch_scope():
         sample = settle(labelled_sample(documents, labels, label, max_rows), "toxicity-sample")
         terms = _telling_terms(sample, max_terms)
