@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.llm.mixing import SOURCE_TARGETS_SQL, mix, plan_mix
+from tillflow.llm.mixing import SOURCE_TARGETS_SQL, mix, plan_mix, word_count
 from tillflow.llm.queries import read_table, source_mix
 from tillflow.operators import skew
 
@@ -29,6 +29,16 @@ def uneven_corpus() -> list[tuple]:
     return [(doc_id, *row) for doc_id, row in enumerate(rows)]
 
 
+def test_words_are_counted_between_ascii_white_space_only(spark):
+    # Made-up byte strings, some of them deliberately broken UTF-8.
+    chance = random.Random(2)
+    pieces = [bytes([byte]) for byte in b"a \t\n\x0b\x0c\r\x00\x08\x0e\x1f\xe2\xff"] + ["\xa0\u3000😀".encode()]
+    texts = [b"".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(500)] + [None, b"w " * 700_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, raw binary")
+    counted = rows.select("doc_id", word_count(F.col("raw").cast("string")))
+    assert dict(counted.collect()) == {doc_id: len((text or b"").split()) for doc_id, text in enumerate(texts)}
+
+
 def test_query_meets_its_targets(spark, medium):
     assert_meets_targets(source_mix(spark, medium).toPandas(), read_table(spark, medium, "documents").toPandas())
 

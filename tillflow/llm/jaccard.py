@@ -26,7 +26,7 @@ from tillflow.llm.arrays import byte_batches, flat, lists, members, offsets_of,
 from tillflow.llm.links import TALLY, Tally, pairs_where, slab_pairs, with_groups
 from tillflow.llm.packed import DEALT, PackedReduction
 from tillflow.llm.rows import bound_batches, one_row_per_id, settle, settle_alone
-from tillflow.llm.words import find_words, hash_spans
+from tillflow.llm.words import find_words, hash_spans, not_white_space
 from tillflow.operators.joins import having_keys, lookup
 
 BLOCK_ENTRIES = 1 << 20
@@ -109,7 +109,7 @@ class _Sets:
     @classmethod
     def of(cls, texts: pa.Array, words: int) -> "_Sets":
         data, offsets = utf8(pc.ascii_lower(texts))
-        starts, lengths, counts = find_words((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+        starts, lengths, counts = find_words(not_white_space(data), offsets)
         # Blanks after each text keep shingles within it, and fill up the only shingle of a short one.
         homes = offsets_of(counts + words)
         sequence = np.zeros(homes[-1] + words, np.uint64)

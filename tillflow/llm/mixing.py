@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.rows import one_row_per_id, quoted_columns, settle
+from tillflow.llm.arrays import utf8
+from tillflow.llm.rows import bound_batches, map_texts, one_row_per_id, quoted_columns, settle
+from tillflow.llm.words import find_words, not_white_space
 from tillflow.operators.joins import lookup
 from tillflow.operators.running import ranked
 
@@ -34,7 +37,12 @@ SELECT doc_id, size, source_size, target FROM sized JOIN targets ON sized.source
 
 def word_count(text: Column | str) -> Column:
     """The number of runs without ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+    def count(texts: pa.Array) -> pa.Array:
+        data, offsets = utf8(texts)
+        return pa.array(find_words(not_white_space(data), offsets)[2], pa.int64())
+
+    return map_texts(count, text, "long")
 
 
 def plan_mix(
@@ -61,12 +69,38 @@ def plan_mix(
     source is a source, and texts without words are never taken. Rows without an id are left out, rows that repeat an
     id count once, and other columns are ignored. A null or negative priority ranks last.
     """
+    rows = _draw(_sized(one_row_per_id(documents, "doc_id"), priority), weights, share, max_copies, seed)
+    rows = rows.withColumn("copies", _copies(F.col("drawn")))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
+
+
+def mix(documents: DataFrame, weights: Sequence[float] | DataFrame, **options) -> DataFrame:
+    """The mixed corpus: each document as often as ``plan_mix`` takes it, numbered from 1 in a column ``copy``.
+
+    All columns are kept, except one that is itself named ``copy``.
+    """
+    documents = one_row_per_id(documents, "doc_id")
+    wanted = plan_mix(documents, weights, **options).where("copies > 0").selectExpr("doc_id", "copies AS copy")
+    documents = documents.drop("copy")
+    numbers = F.explode(F.sequence(F.lit(1), "copy")).alias("copy")
+    return documents.join(settle(wanted, "mix"), "doc_id").select(*quoted_columns(documents), numbers)
+
+
+def _sized(documents: DataFrame, priority: Column | None, *carried: Column) -> DataFrame:
+    """What the draw needs of each document. Its ``key`` is a struct, within which the null source is like any other."""
+    bound_batches(documents.sparkSession)
     given = [] if priority is None else [priority.cast("double").alias("priority")]
-    sized = one_row_per_id(documents, "doc_id").select("doc_id", "source", word_count("text").alias("size"), *given)
-    # Within a struct the null source is an ordinary key.
-    sized = settle(sized, "sizes").withColumn("key", F.struct("source"))
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"), *given, *carried)
     wish = F.log1p("size") if priority is None else F.greatest(F.nanvl("priority", F.lit(0.0)), F.lit(0.0))
-    sized = sized.withColumn("priority", wish)
+    return sized.withColumns({"key": F.struct("source"), "priority": wish})
+
+
+def _draw(
+    sized: DataFrame, weights: Sequence[float] | DataFrame, share: float, max_copies: int, seed: int
+) -> DataFrame:
+    """Add each source's ``target``, as ``whole`` copies and a ``rest``, and whether a document is ``drawn`` for it."""
+    sized = settle(sized, "sizes")
     totals = sized.groupBy("source").agg(
         F.count("*").alias("documents"),
         F.sum("size").alias("source_size"),
@@ -77,25 +111,19 @@ def plan_mix(
 
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = sources.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})
-    rows = lookup(sized, sources.withColumn("key", F.struct("source")).drop("source"), "key", "inner")
-    inclusion = F.least(F.coalesce(F.try_divide(F.col("rest") * F.col("priority"), "mass"), F.lit(0.0)), F.lit(1.0))
-    rows = _with_words_ahead(rows.withColumn("inclusion", inclusion).withColumn("rank", _pareto_rank(seed)))
-    drawn = F.col("ahead") + F.col("size") / 2 < F.col("rest")
-    rows = rows.withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + drawn.cast("long")).otherwise(0))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
+    rows = _with_words_ahead(_with_ranks(sized, sources.withColumn("key", F.struct("source")).drop("source"), seed))
+    return rows.withColumn("drawn", F.col("ahead") + F.col("size") / 2 < F.col("rest"))
 
 
-def mix(documents: DataFrame, weights: Sequence[float] | DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document as often as ``plan_mix`` takes it, numbered from 1 in a column ``copy``.
+def _with_ranks(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add the columns of each document's source, and the ``inclusion`` and ``rank`` that follow from them."""
+    inclusion = F.least(F.coalesce(F.try_divide(F.col("rest") * F.col("priority"), "mass"), F.lit(0.0)), F.lit(1.0))
+    rows = lookup(sized, sources, "key", "inner")
+    return rows.withColumn("inclusion", inclusion).withColumn("rank", _pareto_rank(seed))
 
-    All columns are kept, except one that is itself named ``copy``.
-    """
-    documents = one_row_per_id(documents, "doc_id")
-    wanted = plan_mix(documents, weights, **options).where("copies > 0").selectExpr("doc_id", "copies AS copy")
-    documents = documents.drop("copy")
-    numbers = F.explode(F.sequence(F.lit(1), "copy")).alias("copy")
-    return documents.join(settle(wanted, "mix"), "doc_id").select(*quoted_columns(documents), numbers)
+
+def _copies(drawn: Column) -> Column:
+    return F.when(F.col("size") == 0, 0).when(drawn, F.col("whole") + 1).otherwise(F.col("whole"))
 
 
 def _weighted(sources: DataFrame, weights: Sequence[float] | DataFrame) -> DataFrame:

@@ -7,6 +7,11 @@ from tillflow.llm.arrays import members, scramble
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def not_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are anything but ASCII white space."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def find_words(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and length of every run of bytes marked ``in_word``, and the number of runs in each text."""
     joined = np.zeros(len(in_word) + 1, bool)
