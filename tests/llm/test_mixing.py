@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
 import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.support import plan_of
 from tillflow.llm.mixing import SOURCE_TARGETS_SQL, mix, plan_mix, word_count
 from tillflow.llm.queries import read_table, source_mix
 from tillflow.operators import skew
@@ -70,6 +72,16 @@ def test_mix_repeats_whole_rows_by_a_table_of_weights(spark):
     assert sorted((row.doc_id, row.copy, row.size) for row in mixed.collect()) == [(1, 1, 7), (1, 2, 7), (2, 1, 7)]
 
 
+@pytest.mark.parametrize("priority", [None, "nullif(doc_id % 5, 4) - 1"])
+def test_mix_takes_what_was_planned_without_shuffling_texts(spark, priority):
+    documents = spark.createDataFrame(uneven_corpus(), SOURCED).selectExpr("*", "1 `row`", "2 `last`", "3 `a.b`")
+    options = {"share": 0.7, "seed": 3, "priority": priority and F.expr(priority)}
+    mixed = mix(documents, (5, 2, 1), **options)
+    assert mixed.columns == [*documents.columns, "copy"] and "hashpartitioning" not in plan_of(mixed)
+    planned = plan_mix(documents, (5, 2, 1), **options).where("copies > 0").select("doc_id", "copies")
+    assert Counter(row.doc_id for row in mixed.collect()) == dict(planned.collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert [row.taken for row in plan_mix(spark.createDataFrame(rows, SOURCED), (5, 2, 1)).collect()] == [0] * len(rows)

@@ -75,16 +75,28 @@ def plan_mix(
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
 
 
-def mix(documents: DataFrame, weights: Sequence[float] | DataFrame, **options) -> DataFrame:
+def mix(
+    documents: DataFrame,
+    weights: Sequence[float] | DataFrame,
+    share: float = 1.0,
+    max_copies: int = MAX_COPIES,
+    priority: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """The mixed corpus: each document as often as ``plan_mix`` takes it, numbered from 1 in a column ``copy``.
 
-    All columns are kept, except one that is itself named ``copy``.
+    All columns are kept, except one that is itself named ``copy``. A source's sample is all documents up to some rank,
+    so each works out its rank again and compares it with that cut-off. Texts are thus joined with a row per source, not
+    per document, and are not shuffled while those rows fit a broadcast. ``priority`` must be the same each time.
     """
-    documents = one_row_per_id(documents, "doc_id")
-    wanted = plan_mix(documents, weights, **options).where("copies > 0").selectExpr("doc_id", "copies AS copy")
-    documents = documents.drop("copy")
-    numbers = F.explode(F.sequence(F.lit(1), "copy")).alias("copy")
-    return documents.join(settle(wanted, "mix"), "doc_id").select(*quoted_columns(documents), numbers)
+    documents, place = one_row_per_id(documents, "doc_id"), F.struct("rank", "doc_id")
+    draw = _draw(_sized(documents, priority), weights, share, max_copies, seed)
+    sources = draw.groupBy("key", "whole", "rest", "mass")
+    cut_offs = settle(sources.agg(F.max(F.when(F.col("drawn"), place)).alias("last")), "cut-offs")
+    whole_row = F.struct(*quoted_columns(documents.drop("copy"))).alias("row")
+    rows = _with_ranks(_sized(documents, priority, whole_row), cut_offs, seed)
+    wanted = rows.withColumn("copies", _copies(place <= F.col("last"))).where("copies > 0")
+    return wanted.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def _sized(documents: DataFrame, priority: Column | None, *carried: Column) -> DataFrame:
