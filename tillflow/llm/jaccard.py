@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import byte_batches, flat, lists, members, offsets_of, scramble, spans, utf8
 from tillflow.llm.links import TALLY, Tally, pairs_where, slab_pairs, with_groups
 from tillflow.llm.packed import DEALT, PackedReduction
-from tillflow.llm.rows import bound_batches, one_row_per_id, settle, settle_alone
+from tillflow.llm.rows import bound_batches, one_row_per_id, settle, settle_alone, without_ids
 from tillflow.llm.words import find_words, hash_spans, not_white_space
 from tillflow.operators.joins import having_keys, lookup
 
@@ -75,8 +75,8 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
     Null and blank texts all stay. Rows without an id go, and of rows that repeat an id at most one stays.
     """
     documents = one_row_per_id(documents, "doc_id")
-    kept = jaccard_groups(documents, words, percent).where("doc_id = component_id").select("doc_id")
-    return having_keys(documents, settle(kept, "kept-ids"))
+    surplus = jaccard_groups(documents, words, percent).where("doc_id != component_id").select("doc_id")
+    return without_ids(documents, surplus)
 
 
 def _product(texts: DataFrame, classes: DataFrame, words: int, percent: int, block_entries: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import byte_batches
+from tillflow.operators.joins import BYTES_PER_ENTRY, MAX_BROADCAST_KEY_BYTES
 from tillflow.session import setting
 from tillflow.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -81,6 +82,13 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(repeated, key, "left_anti").unionByName(chosen.select("row.*")).select(*quoted_columns(rows))
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` less those named in the single integer column of ``ids``, which are broadcast if they are few enough."""
+    ids = settle(ids, "unwanted-ids")
+    fit = ids.count() * (8 + BYTES_PER_ENTRY) <= MAX_BROADCAST_KEY_BYTES
+    return rows.join(F.broadcast(ids) if fit else ids, ids.columns, "left_anti").select(*quoted_columns(rows))
+
+
 def quoted_columns(rows: DataFrame) -> list[str]:
     """The column names of ``rows`` in a form that ``select`` takes literally."""
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
