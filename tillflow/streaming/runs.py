@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tillflow.sources.scratch import cached, scratch_path, scratch_scope
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Broker, FolderBroker
 from tillflow.sources.upkeep import Upkeep
+from tillflow.streaming.sizing import small_tasks
 
 Handler = Callable[[DataFrame, int], None]
 AnyTable = TypeVar("AnyTable", bound=Table)
@@ -64,6 +65,7 @@ class Run:
         self._upkeep: dict[str, Upkeep] = {}
         self._running: dict[str, StreamingQuery] = {}
         self._reported: dict[str, int] = {}
+        self._settings = ExitStack()
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Run":
@@ -107,6 +109,7 @@ class Run:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.queryName(f"{job} {self.progress.path}").foreachBatch(handle).trigger(**trigger)
+        self._settings.enter_context(small_tasks(self.spark))
         self._running[job] = writer.start(checkpointLocation=checkpoint or self.progress / own_checkpoint)
         self.output.make(claim)
 
@@ -136,11 +139,12 @@ class Run:
     def stop(self) -> None:
         """Stop all jobs, giving batches under way a little while to end. One that is cut off is replayed later."""
         deadline = time.monotonic() + STOP_GRACE_SECONDS
-        while self._running:
-            _, query = self._running.popitem()
-            while query.status["isTriggerActive"] and time.monotonic() < deadline:
-                time.sleep(0.05)
-            query.stop()
+        with self._settings:
+            while self._running:
+                _, query = self._running.popitem()
+                while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                    time.sleep(0.05)
+                query.stop()
 
     def with_end(self, job: str, stream: DataFrame) -> DataFrame:
         """``stream``, joined in a final run by a row of nulls that arrives at the end of time and so ends every wait.
