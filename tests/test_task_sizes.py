@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, line
+from tests.support import NOON, TODAY, Inbox, line, rows_of
+from tillflow.operators import skew
+from tillflow.operators.running import OrderedGroups
+from tillflow.plans import audits
 from tillflow.shop import Shop
 
 
@@ -16,6 +19,11 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(session, tmp_path)
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000, raising=False)
+
+
 def rows_per(part: Column, rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()]
 
@@ -32,3 +40,19 @@ def test_backlog_of_files_is_read_a_few_at_a_time(inbox, own, most):
         run.start("lines", lines, lambda batch, _: sizes.extend(rows_per(F.spark_partition_id(), batch)))
     assert sum(sizes) == 40 and max(sizes) <= most
     assert inbox.spark.conf.get(name, None) == own
+
+
+def test_long_group_is_sorted_in_tasks_of_bounded_size(inbox, tiny_tasks):
+    rows = inbox.spark.range(30_000).selectExpr("0 AS key", "id AS step")
+    groups = OrderedGroups.sized_by(rows, "key", ["step"])
+    counted = groups.before(groups.arrange(rows), ahead=(F.sum, F.lit(1))).withColumn("task", F.spark_partition_id())
+    right = F.count_if(F.expr("coalesce(ahead, 0) = step")).alias("rows")
+    sizes = [task.rows for task in counted.groupBy("task").agg(right).collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 6000
+
+
+def test_copies_that_span_several_tasks_count_as_one_message(inbox, tiny_tasks):
+    seq = F.least("id", F.lit(20_000))
+    arrival = F.timestamp_seconds(seq + int(NOON.timestamp()))
+    topic = inbox.spark.range(0, 30_000, 1, 12).select(seq.alias("seq"), arrival.alias("arrived_at"))
+    assert rows_of(audits.delivery_quality({"orders": topic})) == [("orders", TODAY, 20_001, 9999, 0, 1000)]

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import find_hot_keys, parts_for_all_tasks
+from tillflow.operators.skew import measure_keys, parts_for_all_tasks, tasks_for
+from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
@@ -26,16 +27,18 @@ class OrderedGroups:
     A window function puts each group in one task. The groups whose key meets the condition ``hot`` are instead cut
     into equal ranges; each range is scanned on its own and then takes over the totals of the ranges beside it.
     Pass rows through ``arrange`` once, then through ``before`` and ``after`` as often as needed.
+    ``size`` is the number of rows, if known. Ranges and tasks then become more as it grows, rather than larger.
     """
 
     key: str
     order: Sequence[str]
     hot: Column | None = None
+    size: int = 0
 
     @classmethod
     def sized_by(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
         """Count ``rows`` per key to learn which groups, if any, need splitting."""
-        return cls(key, order, find_hot_keys(rows, key))
+        return cls(key, order, *measure_keys(rows, key))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Assign hot rows to ranges. The bounds are sampled, so the assignment is written down to pin it."""
@@ -43,9 +46,15 @@ class OrderedGroups:
             return rows
         # Rows that tie, such as copies, are told apart by the partition they came from, so that they can be cut too.
         hot_rows = rows.where(self.hot).withColumn(_RANGE, F.spark_partition_id())
-        ranges = hot_rows.repartitionByRange(parts_for_all_tasks(rows.sparkSession), self.key, *self.order, _RANGE)
+        parts = max(parts_for_all_tasks(rows.sparkSession), tasks_for(self.size))
+        ranges = hot_rows.repartitionByRange(parts, self.key, *self.order, _RANGE)
         pinned = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
-        return pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
+        arranged = pinned.unionByName(rows.where(~self.hot).withColumn(_RANGE, F.lit(_UNSPLIT)))
+        tasks = tasks_for(self.size or pinned.count())
+        if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+            return arranged
+        # Spark would combine the ranges by their compressed size, which for narrow rows puts millions in one sort.
+        return arranged.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), self.key, _RANGE)
 
     def before(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add a column for each ``name=(F.sum | F.max | F.min, value)`` over the group's earlier rows."""

@@ -1,5 +1,7 @@
 """Finding the keys that would overload one task, and joining on them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,28 +11,37 @@ from tillflow.session import shuffle_partitions
 MIN_HOT_ROWS = 20_000
 # Buckets, salts and ranges reach their tasks by hash, so it takes several per task to even out the load.
 PARTS_PER_TASK = 4
+# About as many rows as one task should sort or cache.
+ROWS_PER_TASK = 200_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than a shuffle partition's fair share of ``rows``, and so fewer than there are partitions.
+def measure_keys(rows: DataFrame, key: str) -> tuple[Column | None, int]:
+    """A condition for the hot keys of ``rows``, None if there are none, and the number of rows that have a key.
 
+    Hot keys have more than a shuffle partition's fair share of the rows, and so are fewer than there are partitions.
     Rows are first counted per hash bucket, which shuffles next to nothing, and single keys only within the buckets
     that are heavy enough to hold a hot one.
     """
     keyed, bucket = rows.where(F.isnotnull(key)), F.pmod(F.xxhash64(key), parts_for_all_tasks(rows.sparkSession))
     loads = dict(keyed.groupBy(bucket).count().collect())
-    limit = hot_limit(sum(loads.values()), shuffle_partitions(rows.sparkSession))
+    size = sum(loads.values())
+    limit = hot_limit(size, shuffle_partitions(rows.sparkSession))
     heavy_buckets = [number for number, load in loads.items() if load > limit]
     if not heavy_buckets:
-        return []
+        return None, size
     sizes = keyed.where(bucket.isin(heavy_buckets)).groupBy(key).count()
-    return [row[key] for row in sizes.where(F.col("count") > limit).collect()]
+    keys = [row[key] for row in sizes.where(F.col("count") > limit).collect()]
+    return (F.col(key).isin(keys) if keys else None), size
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition for the ``hot_keys`` of ``rows``; None if there are none."""
-    keys = hot_keys(rows, key)
-    return F.col(key).isin(keys) if keys else None
+    """A condition for the hot keys of ``rows``; None if there are none."""
+    return measure_keys(rows, key)[0]
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks should share that many rows."""
+    return math.ceil(rows / ROWS_PER_TASK)
 
 
 def parts_for_all_tasks(spark: SparkSession) -> int:

@@ -80,15 +80,17 @@ def delivery_quality(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic and day: replayed copies, how far arrival times ran backwards, and the longest pause."""
     labelled = [rows.select(F.lit(name).alias("topic"), "seq", "arrived_at") for name, rows in topics.items()]
     received = functools.reduce(DataFrame.unionByName, labelled)
-    messages = received.groupBy("topic", "seq", "arrived_at").count().withColumn("at", F.unix_millis("arrived_at"))
-    by_position = OrderedGroups.sized_by(received, "topic", ["seq"])
-    advance = or_zero(F.col("at") - F.col("reached"))
+    by_position = OrderedGroups.sized_by(received, "topic", ["seq", "arrived_at"])
+    at, position = F.unix_millis("arrived_at"), F.struct(*by_position.order)
+    # Copies sort next to each other, so finding them takes no hash table with an entry for every message.
+    is_copy = position.eqNullSafe(F.col("previous"))
+    advance = or_zero(at - F.col("reached"))
     return (
-        by_position.before(by_position.arrange(messages), reached=(F.max, "at"))
+        by_position.before(by_position.arrange(received), reached=(F.max, at), previous=(F.max, position))
         .groupBy("topic", utc_day("arrived_at").alias("dt"))
         .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.col("count") - 1).alias("copies"),
+            F.count_if(~is_copy).alias("messages"),
+            F.count_if(is_copy).alias("copies"),
             F.greatest(F.max(-advance), F.lit(0)).alias("worst_disorder_ms"),
             F.greatest(F.max(advance), F.lit(0)).alias("longest_pause_ms"),
         )
