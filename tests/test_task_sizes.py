@@ -1,5 +1,7 @@
 """More input makes more tasks, not larger ones."""
 
+import threading
+
 import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from tests.support import NOON, TODAY, Inbox, line, rows_of
 from tillflow.operators import skew
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans import audits
+from tillflow.session import shuffle_partitions, side_by_side
 from tillflow.shop import Shop
+from tillflow.streaming.runs import computed_once
 
 
 @pytest.fixture
@@ -56,3 +60,20 @@ def test_copies_that_span_several_tasks_count_as_one_message(inbox, tiny_tasks):
     arrival = F.timestamp_seconds(seq + int(NOON.timestamp()))
     topic = inbox.spark.range(0, 30_000, 1, 12).select(seq.alias("seq"), arrival.alias("arrived_at"))
     assert rows_of(audits.delivery_quality({"orders": topic})) == [("orders", TODAY, 20_001, 9999, 0, 1000)]
+
+
+def test_overlapping_batches_shuffle_as_the_largest_needs(inbox, tiny_tasks):
+    spark, seen = inbox.spark, []
+    both_begun, large_ended = threading.Barrier(2, timeout=60), threading.Event()
+
+    def large():
+        computed_once(lambda *_: (both_begun.wait(), seen.append(shuffle_partitions(spark))))(spark.range(9000), 0)
+        large_ended.set()
+
+    def outlast(*_):
+        both_begun.wait()
+        large_ended.wait(60)
+        seen.append(shuffle_partitions(spark))
+
+    side_by_side(spark, large, lambda: computed_once(outlast)(spark.range(5000), 0))
+    assert [*seen, shuffle_partitions(spark)] == [9, 5, 2]

@@ -18,7 +18,7 @@ from tillflow.sources.scratch import cached, scratch_path, scratch_scope
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Broker, FolderBroker
 from tillflow.sources.upkeep import Upkeep
-from tillflow.streaming.sizing import small_tasks
+from tillflow.streaming.sizing import partitions_for, small_tasks
 
 Handler = Callable[[DataFrame, int], None]
 AnyTable = TypeVar("AnyTable", bound=Table)
@@ -203,11 +203,14 @@ class Run:
 
 
 def computed_once(handler: Handler) -> Handler:
-    """Wrap a handler that uses its batch several times, so that the stream's own work is not repeated."""
+    """Wrap a handler that uses its batch several times, so that the stream's own work is not repeated.
+
+    The handler's shuffles get as many partitions as the size of the batch calls for.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Without the alias, Spark would flatten a union of the batch with other rows and so miss the cache.
-        with cached(batch.alias("batch")) as rows:
+        with cached(batch.alias("batch")) as rows, partitions_for(rows.sparkSession, rows.count()):
             handler(rows, batch_id)
 
     return handle

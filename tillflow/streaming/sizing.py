@@ -3,18 +3,24 @@
 Spark sizes tasks by compressed bytes, while a batch is cached decoded and uncompressed, at about five times that size.
 """
 
+import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
-from tillflow.session import setting
+from tillflow.operators.skew import tasks_for
+from tillflow.session import setting, shuffle_partitions
 
 # The most bytes that each setting may name while jobs run.
 CEILINGS = {
     "spark.sql.files.maxPartitionBytes": 16 << 20,
 }
 
+# Per session, its own number of shuffle partitions followed by those that its batches under way need.
+_needs: dict[SparkSession, list[int]] = {}
+_lock = threading.Lock()
+
 
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
@@ -26,3 +32,24 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
             if own is None or as_bytes(own) > ceiling:
                 lowered.enter_context(setting(spark, name, str(ceiling)))
         yield
+
+
+@contextmanager
+def partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Shuffle into enough partitions for that many rows within a ``with`` block. Spark only ever combines them.
+
+    Jobs share their session, so the largest batch under way decides, and the last to end restores the session's number.
+    """
+    tasks = tasks_for(rows)
+    with _lock:
+        needs = _needs.setdefault(spark, [shuffle_partitions(spark)])
+        needs.append(tasks)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needs))
+    try:
+        yield
+    finally:
+        with _lock:
+            del needs[needs.index(tasks, 1)]
+            if len(needs) == 1:
+                del _needs[spark]
+            spark.conf.set("spark.sql.shuffle.partitions", max(needs))
