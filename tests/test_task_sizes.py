@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NOON, TODAY, Inbox, line, rows_of
+from tillflow import schemas
 from tillflow.operators import skew
 from tillflow.operators.running import OrderedGroups
 from tillflow.plans import audits
+from tillflow.queries import live_orders
 from tillflow.session import shuffle_partitions, side_by_side
 from tillflow.shop import Shop
+from tillflow.streaming.pairs import WIDE_TOPIC
 from tillflow.streaming.runs import computed_once
 
+# A name of 1 KB that hardly compresses, made up for the tests.
+LONG_NAME = "array_join(transform(sequence(0, 7), n -> sha2(string(id * 8 + n), 512)), '') AS sku_name"
+
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -32,6 +38,13 @@ def rows_per(part: Column, rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()]
 
 
+def deliver_many(inbox: Inbox, table: str, rows: int, *columns: str) -> None:
+    """Add rows with the ids from 0, all made and delivered at noon."""
+    made = inbox.spark.range(0, rows, 1, 8).selectExpr("id", "id AS seq", *columns)
+    timed = made.withColumns({"arrived_at": F.lit(NOON), "create_time": F.lit(NOON)})
+    timed.to(schemas.INPUTS[table]).write.mode("append").parquet(f"{inbox.path}/{table}.parquet")
+
+
 @pytest.mark.parametrize(("own", "most"), [(None, 4), ("1g", 4), ("1m", 1)])
 def test_backlog_of_files_is_read_a_few_at_a_time(inbox, own, most):
     name, sizes = "spark.sql.files.maxPartitionBytes", []
@@ -77,3 +90,12 @@ def test_overlapping_batches_shuffle_as_the_largest_needs(inbox, tiny_tasks):
 
     side_by_side(spark, large, lambda: computed_once(outlast)(spark.range(5000), 0))
     assert [*seen, shuffle_partitions(spark)] == [9, 5, 2]
+
+
+def test_buffered_join_does_not_combine_wide_rows_into_large_tasks(inbox):
+    inbox.spark.conf.set("spark.sql.shuffle.partitions", "16")
+    deliver_many(inbox, "order_info", 48_000)
+    deliver_many(inbox, "order_detail", 48_000, "id AS order_id", "id AS sku_id", LONG_NAME)
+    live_orders.order_wide_buffer_job(inbox.spark, inbox.path, run := inbox.run())
+    sizes = rows_per(F.input_file_name(), run.broker.topic(WIDE_TOPIC).read())
+    assert sum(sizes) == 48_000 and max(sizes) < 12_000
