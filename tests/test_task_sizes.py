@@ -99,3 +99,13 @@ def test_buffered_join_does_not_combine_wide_rows_into_large_tasks(inbox):
     live_orders.order_wide_buffer_job(inbox.spark, inbox.path, run := inbox.run())
     sizes = rows_per(F.input_file_name(), run.broker.topic(WIDE_TOPIC).read())
     assert sum(sizes) == 48_000 and max(sizes) < 12_000
+
+
+def test_windowed_join_takes_more_tasks_for_a_larger_batch(inbox, tiny_tasks):
+    inbox.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    deliver_many(inbox, "order_info", 6000)
+    deliver_many(inbox, "order_detail", 6000, "id AS order_id", "id AS sku_id")
+    live_orders.order_wide_window_job(inbox.spark, inbox.path, run := inbox.run())
+    sizes = rows_per(F.input_file_name(), run.broker.topic(WIDE_TOPIC).read())
+    assert sum(sizes) == 6000 and max(sizes) < 1000
+    assert shuffle_partitions(inbox.spark) == 2
