@@ -109,3 +109,12 @@ def test_windowed_join_takes_more_tasks_for_a_larger_batch(inbox, tiny_tasks):
     sizes = rows_per(F.input_file_name(), run.broker.topic(WIDE_TOPIC).read())
     assert sum(sizes) == 6000 and max(sizes) < 1000
     assert shuffle_partitions(inbox.spark) == 2
+
+
+def test_lines_of_a_best_seller_are_shared_between_tasks(inbox):
+    inbox.spark.conf.set("spark.sql.shuffle.partitions", "16")
+    deliver_many(inbox, "sku_info", 1000, "id AS tm_id")
+    deliver_many(inbox, "order_detail", 48_000, "id AS order_id", "if(id % 3 = 0, id % 1000, 1) AS sku_id", LONG_NAME)
+    lines = live_orders.order_line_job(inbox.spark, inbox.path, inbox.run())
+    sizes = rows_per(F.input_file_name(), lines.where("tm_id = sku_id"))
+    assert sum(sizes) == 48_000 and max(sizes) < 16_000

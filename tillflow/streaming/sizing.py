@@ -16,7 +16,10 @@ from tillflow.session import setting, shuffle_partitions
 CEILINGS = {
     "spark.sql.files.maxPartitionBytes": 16 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 8 << 20,
 }
+# A partition of a join is split from this many times the median size.
+SKEW_FACTOR = 2
 
 # Per session, its own number of shuffle partitions followed by those that its batches under way need.
 _needs: dict[SparkSession, list[int]] = {}
@@ -25,13 +28,16 @@ _lock = threading.Lock()
 
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Hold the session to the ``CEILINGS`` within a ``with`` block. Lower values of its own stay as they are."""
+    """Hold the session to the ``CEILINGS`` and ``SKEW_FACTOR`` within a ``with`` block. Its own lower values stay."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     with ExitStack() as lowered:
         for name, ceiling in CEILINGS.items():
             own = spark.conf.get(name, None)
             if own is None or as_bytes(own) > ceiling:
                 lowered.enter_context(setting(spark, name, str(ceiling)))
+        factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+        if float(spark.conf.get(factor)) > SKEW_FACTOR:
+            lowered.enter_context(setting(spark, factor, str(SKEW_FACTOR)))
         yield
 
 
