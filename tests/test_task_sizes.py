@@ -14,6 +14,7 @@ from tillflow.plans import audits
 from tillflow.queries import live_orders
 from tillflow.session import shuffle_partitions, side_by_side
 from tillflow.shop import Shop
+from tillflow.streaming.lookups import Lookups, start_with_lookups
 from tillflow.streaming.pairs import WIDE_TOPIC
 from tillflow.streaming.runs import computed_once
 
@@ -38,9 +39,9 @@ def rows_per(part: Column, rows: DataFrame) -> list[int]:
     return [row["count"] for row in rows.select(part.alias("part")).groupBy("part").count().collect()]
 
 
-def deliver_many(inbox: Inbox, table: str, rows: int, *columns: str) -> None:
+def deliver_many(inbox: Inbox, table: str, rows: int, *columns: str, files: int = 8) -> None:
     """Add rows with the ids from 0, all made and delivered at noon."""
-    made = inbox.spark.range(0, rows, 1, 8).selectExpr("id", "id AS seq", *columns)
+    made = inbox.spark.range(0, rows, 1, files).selectExpr("id", "id AS seq", *columns)
     timed = made.withColumns({"arrived_at": F.lit(NOON), "create_time": F.lit(NOON)})
     timed.to(schemas.INPUTS[table]).write.mode("append").parquet(f"{inbox.path}/{table}.parquet")
 
@@ -118,3 +119,15 @@ def test_lines_of_a_best_seller_are_shared_between_tasks(inbox):
     lines = live_orders.order_line_job(inbox.spark, inbox.path, inbox.run())
     sizes = rows_per(F.input_file_name(), lines.where("tm_id = sku_id"))
     assert sum(sizes) == 48_000 and max(sizes) < 16_000
+
+
+def test_large_row_group_of_facts_is_shared_between_tasks(inbox):
+    def measure(lookups: Lookups) -> None:
+        sizes.extend(rows_per(F.spark_partition_id(), lookups.facts))
+
+    inbox.spark.conf.set("spark.sql.shuffle.partitions", "16")
+    deliver_many(inbox, "order_detail", 48_000, LONG_NAME, files=1)
+    shop, sizes = Shop.at(inbox.spark, inbox.path), []
+    with inbox.run() as run:
+        start_with_lookups(run, "lines", shop.stream("order_detail"), ["id"], shop, {}, measure)
+    assert sum(sizes) == 48_000 and max(sizes) < 12_000
